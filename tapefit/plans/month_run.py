@@ -1,0 +1,66 @@
+"""A whole month in one run: stored pages, observations, matrices, fits, leaderboard."""
+
+import functools
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tapefit.functions.scores import NOISE, WEIGHT_NOISE, is_on_board
+from tapefit.operators import pages
+from tapefit.operators.matrices import MODEL, build_matrices, candidate_models, prepared
+from tapefit.operators.matrix_quality import model_statuses, unfitted_models
+from tapefit.operators.observations import MEASURES, as_cells
+from tapefit.operators.regression import coefficient_rows, fit_least_squares, prediction_rows
+from tapefit.operators.scaling import training_sets
+from tapefit.session import run_together
+from tapefit.sources.inputs import Data, Inputs
+from tapefit.sources.outputs import OutputFolder
+
+
+def pages_to_leaderboard(
+    spark: SparkSession, data: Data, out_dir: str | None = None, *, month: str = "202110"
+) -> DataFrame:
+    """Run a month from its stored pages to the ranked leaderboard, resuming after a stop.
+
+    Every stage is a table under `<out_dir>/months/<month>`. A stage counts as finished only once it
+    is published, and is skipped as long as the inputs are the same. The table `skipped` says why
+    any watched model has no result.
+    """
+    inputs = Inputs.of(spark, data)
+    out = OutputFolder(spark, OutputFolder(spark, out_dir).path(f"months/{month}"))
+    tickers, targets = inputs.tickers(), inputs.targets()
+    requests = inputs.table("scanner_pages").where(pages.in_page_month(month))
+    read = ["scanner_pages", "watchlists", "alert_names", "field_catalog"]
+    stage = functools.partial(out.stage, fingerprint=inputs.fingerprint(read, month))
+
+    def collect() -> DataFrame:
+        records = pages.collected_records(requests, tickers, inputs.alerts())
+        return records.select(*pages.PAGE_DAY, "record_no", "field_name", *MEASURES)
+
+    def rank() -> DataFrame:
+        return (
+            coefficient_rows(fits.where(is_on_board(F.col("r2_value"), NOISE)), WEIGHT_NOISE)
+            .withColumns({"n_days": F.size("dates"), "coeff_abs": F.abs("coefficient")})
+            .select(*MODEL, "input_name", "n_days", "r2_value", "coefficient", "coeff_abs")
+            .orderBy(F.desc("r2_value"), F.desc("coeff_abs"), *MODEL, "input_name")
+        )
+
+    def explain_gaps() -> DataFrame:
+        skipped = unfitted_models(model_statuses(matrices, tickers, targets), fits)
+        failed = pages.failed_days(requests).groupBy("ticker").agg(F.min("page_date").alias("day"))
+        return skipped.join(failed, "ticker", "left").selectExpr(
+            *MODEL, "IF(day IS NULL, status, 'failed_request') AS reason", "day AS first_failed_day"
+        )
+
+    cells = as_cells(pages.records_as_rows(stage("observations", build=collect)))
+    matrices = stage(
+        "matrices", build=lambda: build_matrices(candidate_models(cells, tickers, targets))
+    )
+    fits = stage("results", build=lambda: fit_least_squares(training_sets(prepared(matrices))))
+    board, *_ = run_together(
+        spark,
+        lambda: stage("leaderboard", build=rank),
+        lambda: stage("predictions", build=lambda: prediction_rows(fits)),
+        lambda: stage("skipped", build=explain_gaps),
+    )
+    return board
