@@ -41,7 +41,8 @@ def write_observation_files(
     lines: DataFrame, folder: str, order: list[Column | str], *, split_large: bool = False
 ) -> int:
     """Write observation lines by ticker and month, and return the number of files."""
-    stem = _in_ticker_folder(names.to_folder_name(F.concat_ws("_", "ticker", "file_month")))
+    ticker, month = (names.to_folder_name(F.col(name)) for name in ("ticker", "file_month"))
+    stem = F.concat(ticker, F.lit("/"), ticker, F.lit("_"), month)
     columns = _columns(OBSERVATION_HEADINGS)
     return write_csv_files(lines, folder, stem, columns, order, split_large=split_large)
 
@@ -49,11 +50,8 @@ def write_observation_files(
 def read_observation_files(spark: SparkSession, folder: str, months: str = "[0-9]*") -> DataFrame:
     """The lines of the files whose month matches a glob pattern. Other files are never opened."""
     lines = _read(spark, folder, f"*_{months}{{.csv,.part*.csv}}", OBSERVATION_HEADINGS)
-    prefix = F.concat("ticker", F.lit("_"))
-    rest = F.substr("file_name", F.length(prefix) + 1)
-    month = F.regexp_replace(rest, r"(\.part[0-9]+)?\.csv\z", "")
-    is_monthly = F.col("file_name").startswith(prefix) & rest.rlike(r"\A[0-9]")
-    return lines.where(is_monthly).withColumn("file_month", month)
+    month = F.regexp_extract("path", r"(?s)\A([^/]*)/\1_([0-9].*?)(?:\.part[0-9]+)?\.csv\z", 2)
+    return lines.withColumn("file_month", names.percent_decoded(month)).where("file_month != ''")
 
 
 def write_matrix_files(matrices: DataFrame, folder: str) -> int:
@@ -188,11 +186,12 @@ def _read(spark: SparkSession, folder: str, pattern: str, headings: dict[str, st
         **READ_OPTIONS,
     )
     # Spark reports paths as URIs, which adds a layer of escapes to those of the names themselves.
-    folder_name = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+    path = names.percent_decoded(F.substring_index("_metadata.file_path", "/", -2))
     return lines.withColumns(
         {
-            "ticker": names.from_folder_name(names.percent_decoded(folder_name)),
-            "file_name": names.percent_decoded(names.percent_decoded(F.col("_metadata.file_name"))),
+            "path": path,
+            "ticker": names.from_folder_name(F.substring_index(path, "/", 1)),
+            "file_name": names.percent_decoded(F.substring_index(path, "/", -1)),
             "saved_at": F.col("_metadata.file_modification_time"),
             "line_id": F.monotonically_increasing_id(),
         }
