@@ -1,11 +1,22 @@
-"""Nested constants."""
+"""Settings and small figures as constants of a plan."""
 
 import json
+from collections.abc import Sequence
 
-from pyspark.sql import Column
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 
 def literal(value: list | dict, data_type: str) -> Column:
     """Lists and dicts as one constant of a declared type, which also holds when they are empty."""
     return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
+def local_table(spark: SparkSession, records: Sequence[Sequence], schema: str) -> DataFrame:
+    """A few rows as a DataFrame whose size Spark knows."""
+    columns = StructType.fromDDL(schema)
+    named = [dict(zip(columns.names, record)) for record in records]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(columns)), columns)

@@ -3,6 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Marks the high value of a filter in the names of targets and columns.
+HIGH_SUFFIX = "_Max"
+
 # File names drop all ASCII punctuation but the backslash.
 FILE_NAME_PUNCTUATION = r"[\p{Punct}&&[^\\]]"
 
@@ -28,6 +31,11 @@ def ticker_day_key(ticker: Column, day: Column) -> Column:
     return F.concat(ticker, F.lit("_"), day_key(day))
 
 
+def target_field(target_name: Column) -> Column:
+    """The name under which a catalog target is observed."""
+    return F.regexp_replace(target_name, rf"{HIGH_SUFFIX}\z", "")
+
+
 def model_file_stem(ticker: Column, target: Column, ending: str) -> Column:
     """The name of a model's file without `.csv`. Different targets can get the same name."""
     return F.regexp_replace(F.concat(ticker, target, F.lit(ending)), FILE_NAME_PUNCTUATION, "")

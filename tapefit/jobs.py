@@ -15,11 +15,11 @@ from tapefit.plans import (
     model_search,
     model_studies,
     model_upkeep,
-    month_run,
     pooled_models,
     preparation,
     reporting,
     role_features,
+    whole_runs,
 )
 from tapefit.streaming import observation_streams, page_streams, result_streams
 
@@ -34,7 +34,7 @@ MODULES = (
     model_search,
     pooled_models,
     model_upkeep,
-    month_run,
+    whole_runs,
     reporting,
     auditing,
     exploration,

@@ -11,8 +11,8 @@ MAX_SWEEPS = 100_000
 
 
 def predict(fit: dict, x: np.ndarray) -> np.ndarray:
-    """A fit's output per day. Unlike a matrix product, this sum treats equal days exactly alike."""
-    return fit["intercept"] + (np.asarray(fit["coefficients"])[:, None] * x).sum(axis=0)
+    """A fit's output per day. Unlike a matrix product, a running sum treats equal days alike."""
+    return fit["intercept"] + (np.asarray(fit["coefficients"])[:, None] * x).cumsum(axis=0)[-1]
 
 
 def centred(series: np.ndarray) -> np.ndarray:

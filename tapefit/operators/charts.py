@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tapefit.functions.literals import literal
 from tapefit.functions.names import PREDICTIONS_ENDING, model_file_name, result_file_stem
 from tapefit.functions.parsing import finite, number_to_date
 from tapefit.functions.scores import denoise, r_squared, score_label
@@ -51,14 +52,25 @@ def wanted_charts(
 
 def chart_series(charts: DataFrame, points: DataFrame) -> DataFrame:
     """The dated points of every chart whose ticker has results. A missing score shows as 0."""
-    title = F.concat("target_name", F.lit(", R2="), score_label(F.col("r2_value")))
-    titled = charts.where("has_results").fillna({"r2_value": 0.0}).withColumn("title", title)
     dated = points.dropna(subset="obs_date").distinct()
-    return dated.join(titled, SERIES).select(
+    return dated.join(_titled(charts.where("has_results")), SERIES).select(
         *MODEL, "target_no", "row_id", "obs_date", "actual", "predicted", "r2_value", "title"
     )
 
 
+def fitted_series(predictions: DataFrame, targets: Sequence[Target]) -> DataFrame:
+    """Chart series straight from the predictions of fresh fits, which carry their `r2_value`."""
+    catalog_order = literal([target.name for target in targets], "array<string>")
+    target_no = F.array_position(catalog_order, F.col("target_name"))
+    return _titled(predictions).withColumn("target_no", target_no)
+
+
+def last_point_per_day(series: DataFrame) -> DataFrame:
+    """Where a stored series repeats a day, the point that was loaded last."""
+    values = (F.max_by(name, "row_id").alias(name) for name in ("actual", "predicted"))
+    return series.groupBy("ticker", "target_no", "title", "obs_date").agg(*values)
+
+
 def chart_gaps(charts: DataFrame, points: DataFrame) -> DataFrame:
     """The charts that can't be drawn or lack a score, with the first reason that applies."""
     files = points.groupBy(*SERIES).agg(F.count("obs_date").alias("n_dated"))
@@ -94,3 +106,8 @@ def series_errors(points: DataFrame) -> DataFrame:
             denoise(F.sqrt(F.avg(F.col("change") * F.col("change")))).alias("naive_rmse"),
         )
     )
+
+
+def _titled(charts: DataFrame) -> DataFrame:
+    title = F.concat("target_name", F.lit(", R2="), score_label(F.col("r2_value")))
+    return charts.fillna({"r2_value": 0.0}).withColumn("title", title)

@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapefit.operators.frames import local_table
+from tapefit.functions.literals import local_table
 
 # A pivot updates every one of its columns for every row. Pivoting blocks of this many slots keeps
 # that cost, and the size of the generated code, the same for any number of fields.
@@ -33,6 +33,7 @@ def ticker_histories(
     Repeats are resolved before the first shuffle, whose keys include the day. So a history's size
     is bounded by calendar days x slots, however often its ticker was downloaded.
     """
+    # Slots come from a dictionary, whose size was checked when it was read.
     places = local_table(
         cells.sparkSession,
         [(*slot, *divmod(number, BLOCK_WIDTH)) for number, slot in enumerate(slots)],
@@ -40,7 +41,7 @@ def ticker_histories(
     )
     entries = (
         cells.where(F.col("field_name").isin(sorted({slot.field_name for slot in slots})))
-        .join(places, "field_name")
+        .join(F.broadcast(places), "field_name")
         .selectExpr(
             *keys,
             "obs_date",

@@ -109,10 +109,15 @@ def _compare(queries: DataFrame, members: DataFrame, n_nearest: int) -> DataFram
     """For each query and tile of its cell's members, the nearest of those members."""
 
     def nearest_in_tile(query_names, query_profiles, member_names, member_profiles):
-        for ticker, profile in zip(query_names, query_profiles):
-            distances = np.sqrt(((member_profiles - profile) ** 2).sum(axis=1))
-            best = np.argsort(distances, kind="stable")[:n_nearest]
-            yield {"ticker": ticker, "nearest": [(distances[i], member_names[i]) for i in best]}
+        # One matrix product shortlists the members; only those get their exact distance.
+        rough = (member_profiles**2).sum(axis=1) - 2 * query_profiles @ member_profiles.T
+        last = min(n_nearest, len(member_names)) - 1
+        shortlisted = rough <= np.partition(rough, last, axis=1)[:, [last]] + 1e-9
+        for ticker, profile, is_close in zip(query_names, query_profiles, shortlisted):
+            close = np.flatnonzero(is_close)
+            distances = np.sqrt(((member_profiles[close] - profile) ** 2).sum(axis=1))
+            nearest = sorted(zip(distances, (member_names[member] for member in close)))
+            yield {"ticker": ticker, "nearest": nearest[:n_nearest]}
 
     tiles = _tiles(queries, "query").join(_tiles(members, "member"), "cell")
     packed = ["query_names", "query_profiles", "member_names", "member_profiles"]

@@ -86,9 +86,14 @@ def newest_downloads(parsed: DataFrame) -> DataFrame:
     return parsed.join(newest, DOWNLOAD, "left_semi").select(*parsed.columns).distinct()
 
 
-def month_changes(before: DataFrame, after: DataFrame, merged: DataFrame) -> DataFrame:
+def month_sizes(rows: DataFrame) -> DataFrame:
+    """The number of rows of each ticker-month."""
+    return rows.groupBy(*TICKER_MONTH).agg(F.count("*").alias("n_rows"))
+
+
+def month_changes(sizes_before: DataFrame, after: DataFrame, merged: DataFrame) -> DataFrame:
     """Per ticker-month of a table after the `merged` ones went in: its outcome and its sizes."""
-    old = before.groupBy(*TICKER_MONTH).agg(F.count("*").alias("rows_before"))
+    old = sizes_before.withColumnRenamed("n_rows", "rows_before")
     new = after.groupBy(*TICKER_MONTH).agg(
         F.count("*").alias("rows_after"),
         F.count_distinct("obs_date").cast("int").alias("n_days"),

@@ -9,7 +9,7 @@ from tapefit.functions.markup import cell_text, holds_link, table_rows
 from tapefit.functions.names import month_key
 from tapefit.functions.parsing import is_not_a_number, to_number
 from tapefit.operators.frames import computed_once, watched
-from tapefit.operators.observations import MEASURES, TICKER_MONTH
+from tapefit.operators.observations import DOWNLOAD, MEASURES, TICKER_MONTH
 
 HTTP_OK = 200
 # A table row of this many cells is an alert, a longer one a filter, a shorter one layout.
@@ -134,7 +134,8 @@ def records_as_rows(records: DataFrame) -> DataFrame:
 def records_as_downloads(records: DataFrame) -> DataFrame:
     """Collected months as downloads, saved when their last page came. Reads `records` twice."""
     saved = records.groupBy(*TICKER_MONTH).agg(F.max("fetched_at").alias("saved_at"))
-    return records_as_rows(records).join(saved, TICKER_MONTH)
+    rows = records_as_rows(records).join(saved, TICKER_MONTH)
+    return rows.select("row_id", *DOWNLOAD, "obs_date", "field_name", *MEASURES)
 
 
 def with_page_markers(records: DataFrame, pages: DataFrame) -> DataFrame:

@@ -12,11 +12,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapefit.functions.literals import literal
+from tapefit.functions.literals import literal, local_table
 from tapefit.functions.scores import denoise, r_squared
 from tapefit.functions.series import after
 from tapefit.numerics import linear
-from tapefit.operators.frames import local_table
 from tapefit.operators.matrices import MODEL
 from tapefit.operators.per_model import numpy_rows, solve_each
 from tapefit.session import materialise
@@ -89,7 +88,7 @@ class Pool:
 
         used = ["x", "input_names", "pooled_inputs", "knots", "intercept", "coefficients"]
         predicted = solve_each(
-            self._models.join(fitted, "target_name"),
+            self._models.join(F.broadcast(fitted), "target_name"),
             apply,
             reads=["n_train", *used],
             adds="predicted array<double>",

@@ -1,18 +1,16 @@
 """Tickers described by how often each alert fires for them, and grouped by that behaviour."""
 
-import math
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tapefit.functions.literals import literal
-from tapefit.operators.frames import local_table
+from tapefit.functions.literals import literal, local_table
 from tapefit.operators.histories import Slot, ticker_histories
 
 PROFILES_PER_TASK = 50_000
+MIN_TASKS = 4
 MAX_CLUSTERING_ATTEMPTS = 10
 
 
@@ -39,7 +37,7 @@ def k_means_centres(points: DataFrame, n_points: int, k: int, **settings) -> lis
     if k < 2 or n_points <= k:
         return [point.profile for point in points.orderBy("profile").take(k)]
     ordered = (
-        points.repartition(math.ceil(n_points / PROFILES_PER_TASK), "profile")
+        points.repartition(max(MIN_TASKS, n_points // PROFILES_PER_TASK), "profile")
         .sortWithinPartitions("profile")
         .select(array_to_vector("profile").alias("features"), "weight")
     )
@@ -66,8 +64,8 @@ def cluster_tickers(profiles: DataFrame, n_clusters: int) -> tuple[DataFrame, Da
         "centre int, cluster_no int, n_tickers bigint, mean array<double>",
     )
     to_mean = distance(F.col("profile"), F.col("mean")).alias("distance")
-    placed = members.join(clusters, "centre").select("ticker", "n_days", "cluster_no", to_mean)
-    return placed, clusters.drop("centre")
+    placed = members.join(F.broadcast(clusters), "centre")
+    return placed.select("ticker", "n_days", "cluster_no", to_mean), clusters.drop("centre")
 
 
 def _assign(profiles: DataFrame, centres: list[list[float]]) -> DataFrame:

@@ -5,11 +5,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapefit.functions.literals import literal
+from tapefit.functions.names import HIGH_SUFFIX
 from tapefit.operators.frames import watched
 from tapefit.operators.matrices import days_needed
 from tapefit.operators.observations import MEASURES, TICKER_MONTH
 from tapefit.session import cores, materialise
-from tapefit.sources.dictionaries import HIGH_SUFFIX, Roles
+from tapefit.sources.dictionaries import Roles
 
 ROLE_FILL_THRESHOLD = 0.7
 SHARED_SET_SUPPORT = 0.5

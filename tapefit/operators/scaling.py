@@ -51,8 +51,9 @@ def standardise(models: DataFrame, *, on_train_days: bool = False) -> DataFrame:
 
 
 def training_sets(matrices: DataFrame) -> DataFrame:
-    """The models that are long enough to have a test day, split and standardised."""
-    return standardise(split_by_date(matrices).where("n_test > 0"))
+    """The models that have a test day and whose sums don't overflow, split and standardised."""
+    scalable = "forall(array_append(x_scale.sd, y_scale.sd), sd -> sd > 0 AND sd < double('inf'))"
+    return standardise(split_by_date(matrices).where("n_test > 0")).where(scalable)
 
 
 def with_validation_days(models: DataFrame) -> DataFrame:

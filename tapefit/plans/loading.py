@@ -9,6 +9,7 @@ from tapefit.operators.observations import (
     is_usable,
     line_faults,
     month_changes,
+    month_sizes,
     newest_downloads,
     parse_lines,
     typed_rows,
@@ -31,7 +32,7 @@ def load_observations(spark: SparkSession, data: Data, out_dir: str | None = Non
     table = out.table("typed_observations", month="file_month")
     run_together(
         spark,
-        lambda: table.append_new(typed_rows(lines).distinct(), ["row_id"]),
+        lambda: table.append_new(typed_rows(lines).distinct(), ["row_id"], within=lines),
         lambda: quarantine_lines(out, lines),
     )
     return table.read()
@@ -64,28 +65,33 @@ def replace_month_downloads(
 
     Batches may come in any order, cut a download in two, or be applied twice.
     """
-    table = _downloads_table(OutputFolder(spark, out_dir))
+    out = OutputFolder(spark, out_dir)
+    table = out.table("current_downloads", month="file_month", by_ticker=True)
     for batch in load_order_batches(Inputs.of(spark, data).table("observations"), batches):
-        table.merge(parse_lines(batch), newest_downloads)
+        table.merge(parse_lines(batch), newest_downloads, within=batch)
     return table.read().where(is_usable())
 
 
 def merge_page_observations(
     spark: SparkSession, data: Data, out_dir: str | None = None
 ) -> DataFrame:
-    """Merge freshly collected months into the stored downloads, and tell what became of each."""
-    inputs = Inputs.of(spark, data)
-    table = _downloads_table(OutputFolder(spark, out_dir))
-    records = collected_records(inputs.table("scanner_pages"), inputs.tickers(), inputs.alerts())
-    before, records = run_together(
-        spark,
-        lambda: table.overwrite(newest_downloads(parse_lines(inputs.table("observations")))),
-        lambda: materialise(records),
-    )
-    collected = records.select(*TICKER_MONTH).distinct()
-    table.replace_groups(records_as_downloads(records).select(*before.columns), collected)
-    return month_changes(before.where(is_usable()), table.read().where(is_usable()), collected)
+    """Merge freshly collected months into the stored downloads, and tell what became of each.
 
+    The table `merged_observations` starts as the newest downloads, and is started again only when
+    those change. Collected ticker-months then replace their stored rows in one update.
+    """
+    inputs, out = Inputs.of(spark, data), OutputFolder(spark, out_dir)
+    table = out.table("merged_observations", month="file_month", by_ticker=True)
+    start = inputs.fingerprint(["observations"])
+
+    def store_downloads() -> DataFrame:
+        if table.manifest().notes.get("start") != start:
+            downloads = newest_downloads(parse_lines(inputs.table("observations")))
+            table.overwrite(downloads.where(is_usable()), start=start)
+        return out.stage("months_before_merge", start, lambda: month_sizes(table.read()))
 
-def _downloads_table(out: OutputFolder) -> StoredTable:
-    return out.table("current_downloads", month="file_month", by_ticker=True)
+    records = collected_records(inputs.table("scanner_pages"), inputs.tickers(), inputs.alerts())
+    before, records = run_together(spark, store_downloads, lambda: materialise(records))
+    collected = records.select(*TICKER_MONTH).distinct()
+    table.replace_groups(records_as_downloads(records), collected, start=start)
+    return month_changes(before, table.read(), collected)

@@ -6,8 +6,9 @@ import itertools
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapefit.functions.literals import local_table
 from tapefit.functions.scores import WEIGHT_NOISE
-from tapefit.operators.frames import local_table, watched
+from tapefit.operators.frames import watched
 from tapefit.operators.matrices import MODEL
 from tapefit.operators.observations import TICKER_MONTH, as_cells, typed_rows
 from tapefit.operators.regression import coefficient_rows
@@ -18,6 +19,7 @@ from tapefit.sources.outputs import OutputFolder
 
 DEFAULT_SINCE = datetime.date(2021, 10, 1)
 DEFAULT_MONTHS_PER_STEP = 12
+WEIGHT = [*MODEL, "input_name"]
 
 
 def refit_changed_tickers(
@@ -35,24 +37,24 @@ def refit_changed_tickers(
     preparation = Preparation(spark, data)
     table = OutputFolder(spark, out_dir).table("refitted_results", by_ticker=True)
     is_new = F.col("saved_at") >= datetime.datetime.combine(since, datetime.time(), datetime.UTC)
+    figures = ["n_train", "coefficient", "r2_value"]
 
-    def results(rows: DataFrame, tickers: DataFrame, refitted: bool) -> DataFrame:
-        fits = fit_cells(as_cells(rows), tickers, preparation.targets)
-        return coefficient_rows(fits.withColumn("refitted", F.lit(refitted))).select(
-            *MODEL, "input_name", "refitted", "n_train", "coefficient", "r2_value"
-        )
+    def results(rows: DataFrame, tickers: DataFrame, update: datetime.date | None) -> DataFrame:
+        fits = coefficient_rows(fit_cells(as_cells(rows), tickers, preparation.targets))
+        return fits.select(*WEIGHT, *figures, F.lit(update).cast("date").alias("update"))
 
     def store_first_results() -> None:
         if not table.manifest().version:
-            table.overwrite(results(preparation.rows().where(~is_new), preparation.tickers, False))
+            table.overwrite(results(preparation.rows().where(~is_new), preparation.tickers, None))
 
     def find_changed() -> DataFrame:
         arrived = typed_rows(preparation.inputs.table("observations").where(is_new))
         return materialise(watched(arrived.select("ticker").distinct(), preparation.tickers))
 
     _, changed = run_together(spark, store_first_results, find_changed)
-    table.replace_groups(results(preparation.rows(), changed, True), changed)
-    return table.read()
+    table.replace_groups(results(watched(preparation.rows(), changed), changed, since), changed)
+    refitted = F.col("update").eqNullSafe(since).alias("refitted")
+    return table.read().select(*WEIGHT, refitted, *figures)
 
 
 def monthly_model_backfill(
@@ -76,7 +78,10 @@ def monthly_model_backfill(
     pending = [month] if month else sorted(_stored_months(lines) - finished)
 
     steps = list(itertools.batched(pending, months_per_step))
-    for step in steps if steps or finished else [()]:
+    if not steps and not finished:
+        # Without any observations, one empty step still creates the table.
+        steps = [()]
+    for step in steps:
         cells = as_cells(typed_rows(lines.where(F.col("file_month").isin(list(step)))))
         fits = fit_cells(cells, tickers, targets, TICKER_MONTH)
         figures = ["n_train", "n_test", "coefficient", "r2_value"]

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapefit.operators import charts, results
+from tapefit.operators.drawing import chart_pages
 from tapefit.operators.frames import load_order_batches
 from tapefit.operators.ranking import top_rows
 from tapefit.session import materialise, run_together
 from tapefit.sources.inputs import Data, Inputs
 from tapefit.sources.outputs import OutputFolder
 from tapefit.sources.text_files import write_csv_files
-from tapefit.sources.ticker_folders import LEADERBOARD_HEADINGS
+from tapefit.sources.ticker_folders import write_chart_files, write_leaderboard_files
 
 CHART_MONTH = "202109"
 
@@ -20,25 +21,22 @@ def results_leaderboard(
 ) -> DataFrame:
     """Combine a month's result files of all watched tickers into one ranked leaderboard.
 
-    The CSV table `leaderboards/<month>` holds it in rank order, part file after part file.
-    Combined files are never read back in. Tickers without files are reported.
+    It replaces the month's combined CSV file; combined files are never read back in. Tickers
+    without files and the row counts before and after filtering are reported.
     """
     inputs, out = Inputs.of(spark, data), OutputFolder(spark, out_dir)
     tickers = inputs.tickers()
     lines = materialise(results.month_lines(inputs.table("past_results"), tickers, month))
     board = results.leaderboard(lines)
-    combined = board.orderBy("board_rank").select(
-        *(F.col(name).alias(heading) for heading, name in LEADERBOARD_HEADINGS.items())
-    )
     rows_before, rows_after, *_ = run_together(
         spark,
         lines.count,
         board.count,
-        lambda: out.table(f"leaderboards/{month}", csv=True).overwrite(combined),
+        lambda: write_leaderboard_files(board, out.ticker_folders(), month),
         lambda: out.report("tickers_without_results", tickers.join(lines, "ticker", "left_anti")),
     )
     out.summarise("results_leaderboard", rows_before=rows_before, rows_after=rows_after)
-    return board
+    return board.select("row_id", "board_rank", *results.MODEL_MONTH, *results.FIGURES, "coeff_abs")
 
 
 def prediction_chart_series(
@@ -60,6 +58,19 @@ def prediction_chart_series(
     return stored.drop("target_no")
 
 
+def draw_prediction_charts(
+    spark: SparkSession, data: Data, out_dir: str | None = None, *, month: str = CHART_MONTH
+) -> DataFrame:
+    """Draw one SVG page per ticker, with a panel of actual and predicted values for each target.
+
+    Returns the number of panels and days on each page.
+    """
+    series = charts.chart_series(*_charts_and_points(Inputs.of(spark, data), month))
+    drawings = materialise(chart_pages(charts.last_point_per_day(series)))
+    write_chart_files(drawings, OutputFolder(spark, out_dir).ticker_folders())
+    return drawings.drop("svg")
+
+
 def chart_gap_report(spark: SparkSession, data: Data, *, month: str = CHART_MONTH) -> DataFrame:
     """List the watched tickers and targets whose chart is missing or lacks a score, and why."""
     return charts.chart_gaps(*_charts_and_points(Inputs.of(spark, data), month))
@@ -78,7 +89,8 @@ def upsert_result_files(
 
     Late older files and replayed ones change nothing.
     """
-    table = OutputFolder(spark, out_dir).table("current_results", month="ticker_date", by_ticker=True)
+    out = OutputFolder(spark, out_dir)
+    table = out.table("current_results", month="ticker_date", by_ticker=True)
     for batch in load_order_batches(_past_results(spark, data), batches):
         table.merge(results.result_lines(batch), results.latest_fits)
     return table.read().select(*results.CURRENT_RESULT)
@@ -110,6 +122,7 @@ def derive_field_catalog(
         F.lit("derived_field_catalog"),
         {"Targets": F.col("target_field"), "Inputs": F.col("input_name")},
         order=["target_field", "input_pos"],
+        even_if_empty=["derived_field_catalog"],
     )
     return proposal
 

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapefit.functions.literals import local_table
 from tapefit.functions.scores import WEIGHT_NOISE
 from tapefit.operators import roles
-from tapefit.operators.frames import local_table
 from tapefit.operators.observations import in_months, typed_rows
 from tapefit.operators.regression import coefficient_rows, fit_least_squares
 from tapefit.operators.roles import COLUMN, ROLE_FILL_THRESHOLD

@@ -1,4 +1,4 @@
-"""A whole month in one run: stored pages, observations, matrices, fits, leaderboard."""
+"""Whole runs: from stored pages to the leaderboard, and from observations to finished charts."""
 
 import functools
 
@@ -7,12 +7,17 @@ from pyspark.sql import functions as F
 
 from tapefit.functions.scores import NOISE, WEIGHT_NOISE, is_on_board
 from tapefit.operators import pages
+from tapefit.operators.charts import fitted_series
+from tapefit.operators.drawing import chart_pages
 from tapefit.operators.matrices import MODEL, build_matrices, candidate_models, prepared
 from tapefit.operators.matrix_quality import model_statuses, unfitted_models
 from tapefit.operators.observations import MEASURES, as_cells
 from tapefit.operators.regression import coefficient_rows, fit_least_squares, prediction_rows
+from tapefit.operators.results import fits_as_lines, leaderboard
 from tapefit.operators.scaling import training_sets
-from tapefit.session import run_together
+from tapefit.plans.stages import Preparation
+from tapefit.session import materialise, run_together
+from tapefit.sources import ticker_folders
 from tapefit.sources.inputs import Data, Inputs
 from tapefit.sources.outputs import OutputFolder
 
@@ -64,3 +69,31 @@ def pages_to_leaderboard(
         lambda: stage("skipped", build=explain_gaps),
     )
     return board
+
+
+def observations_to_charts(
+    spark: SparkSession, data: Data, out_dir: str | None = None, *, month: str = "202109"
+) -> DataFrame:
+    """Fit a month's models and deliver their files: results, predictions, charts and leaderboard.
+
+    Every ticker's folder gets its result file, a prediction file per target and a page of charts.
+    Returns the chart series.
+    """
+    preparation = Preparation(spark, data, month)
+    folder = OutputFolder(spark, out_dir).ticker_folders()
+    fits = materialise(fit_least_squares(preparation.training_sets()))
+    lines = fits_as_lines(coefficient_rows(fits))
+    series = fitted_series(prediction_rows(fits, "r2_value"), preparation.targets)
+
+    def rank() -> None:
+        board = leaderboard(lines, ties=[*MODEL, "coefficient_field"])
+        ticker_folders.write_leaderboard_files(board, folder, month)
+
+    run_together(
+        spark,
+        rank,
+        lambda: ticker_folders.write_result_files(lines, folder, month),
+        lambda: ticker_folders.write_prediction_files(series, folder),
+        lambda: ticker_folders.write_chart_files(chart_pages(series), folder),
+    )
+    return series.drop("target_no")

@@ -10,8 +10,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from tapefit.functions.names import HIGH_SUFFIX
+
 MAX_LINES_SETTING = "spark.sql.pivotMaxValues"
-HIGH_SUFFIX = "_Max"
 INPUT_ROLE = "Input"
 TARGET_ROLE = "Target"
 

@@ -43,6 +43,11 @@ CSV_SCHEMAS = {
 }
 
 
+def column_names(table: str) -> list[str]:
+    """The columns of an input table, in order."""
+    return [column.split()[0] for column in SCHEMAS[table].split(",")]
+
+
 @dataclass(frozen=True)
 class Inputs:
     """A folder of `<table>.parquet` inputs, and CSV files that stand in for the hand-kept ones."""
@@ -78,7 +83,7 @@ class Inputs:
             F.col("_metadata.file_name").alias("list_name"),
             (F.monotonically_increasing_id() + 1).alias("line_no"),
         )
-        return lines.select(*(column.split()[0] for column in SCHEMAS[name].split(",")))
+        return lines.select(*column_names(name))
 
     def tickers(self) -> DataFrame:
         """The watched tickers, each once and exactly as written."""

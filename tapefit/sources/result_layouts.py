@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapefit.sources.csv_dialect import READ_OPTIONS
+from tapefit.sources.csv_dialect import READ_OPTIONS, WRITE_OPTIONS
 
 _SCORE_COLUMNS = {
     "row_id": "bigint",
@@ -19,25 +19,22 @@ LAYOUTS = {
 }
 
 
-def split_by_layout(past_results: DataFrame) -> dict[str, DataFrame]:
-    """The lines that belong in each layout, once each and with that layout's columns."""
+def write_layout(past_results: DataFrame, folder: str, layout: str) -> None:
+    """Write the lines that belong in a layout, each once, into a new subfolder of that name."""
     has_coefficient = F.col("coefficient_field").isNotNull()
-    belongs = {"linear": has_coefficient, "search": ~has_coefficient}
-    return {
-        layout: past_results.where(belongs[layout]).select(*columns).distinct()
-        for layout, columns in LAYOUTS.items()
-    }
+    lines = past_results.where(has_coefficient == ("coefficient_field" in LAYOUTS[layout]))
+    lines.select(*LAYOUTS[layout]).distinct().write.csv(f"{folder}/{layout}", **WRITE_OPTIONS)
 
 
-def read_layouts(spark: SparkSession, folders: dict[str, list[str]]) -> DataFrame:
-    """Read the folders of each layout into one table. Columns that a layout lacks are null.
+def read_layouts(spark: SparkSession, folder: str) -> DataFrame:
+    """Read both layouts into one table by column name. Columns that a layout lacks are null.
 
     Every file's header is checked against its layout, so columns can't be mixed up by position.
     """
 
     def read(layout: str) -> DataFrame:
         schema = ", ".join(f"{name} {data_type}" for name, data_type in LAYOUTS[layout].items())
-        lines = spark.read.csv(folders[layout], schema, enforceSchema=False, **READ_OPTIONS)
+        lines = spark.read.csv(f"{folder}/{layout}", schema, enforceSchema=False, **READ_OPTIONS)
         # No text of a layout is ever missing, so an empty cell is an empty text.
         return lines.fillna("")
 

@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
 from tapefit.session import cores
-from tapefit.sources.csv_dialect import READ_OPTIONS, WRITE_OPTIONS
 from tapefit.sources.filesystem import SharedPath
 
 BUCKETS_SETTING = "spark.tapefit.tickerBuckets"
@@ -41,7 +40,7 @@ class Manifest:
 
 
 class StoredTable:
-    """A Parquet or CSV table, optionally partitioned by month and by a hash of the ticker.
+    """A Parquet table, optionally partitioned by month and by a hash of the ticker.
 
     `month` names a yyyyMM or date column. With `by_ticker` the rows are also spread over ticker
     buckets, so that an update for a few tickers rewrites only a slice of their month; a folder per
@@ -56,14 +55,12 @@ class StoredTable:
         month: str | None = None,
         by_ticker: bool = False,
         order: Sequence[Column | str] = (),
-        csv: bool = False,
     ):
         self._spark = spark
         self._root = SharedPath(spark, path)
         self._month = month
         self._by_ticker = by_ticker
         self._order = ["ticker", *order] if by_ticker else list(order)
-        self._csv = csv
         self._written_here: set[str] = set()
 
     def manifest(self) -> Manifest:
@@ -165,8 +162,7 @@ class StoredTable:
         if not current.version:
             raise FileNotFoundError(f"no table has been written to {self._root}")
         reader = self._spark.read.schema(StructType.fromJson(current.schema))
-        paths = [f"{self._root}/{folder}" for folder in folders]
-        return reader.csv(paths, **READ_OPTIONS) if self._csv else reader.parquet(*paths)
+        return reader.parquet(*(f"{self._root}/{folder}" for folder in folders))
 
     def _write(self, current: Manifest, rows: DataFrame) -> list[str]:
         """Write `rows` into a new folder and return its partition folders."""
@@ -178,17 +174,14 @@ class StoredTable:
         if self._order:
             rows = rows.sortWithinPartitions(*columns, *self._order)
         folder = f"v{current.version + 1}-{uuid.uuid4().hex[:8]}"
-        writer = rows.write.partitionBy(*columns) if columns else rows.write
-        if self._csv:
-            writer.csv(f"{self._root}/{folder}", **WRITE_OPTIONS)
-        else:
-            writer.parquet(f"{self._root}/{folder}")
+        rows.write.parquet(f"{self._root}/{folder}", partitionBy=list(columns) or None)
         return self._root.glob("/".join([folder, *(f"{name}=*" for name in columns)]))
 
     def _publish(self, current: Manifest, rows: DataFrame, replaced: list[str], notes: dict):
         written = self._write(current, rows)
         folders = sorted(set(current.folders).difference(replaced).union(written))
-        new = Manifest(current.buckets, current.version + 1, rows.schema.jsonValue(), folders, notes)
+        schema = rows.schema.jsonValue()
+        new = Manifest(current.buckets, current.version + 1, schema, folders, notes)
         (self._root / f"_manifests/{new.version:08d}.json").create_text(json.dumps(asdict(new)))
 
         # A stream would otherwise pile up one copy of a month per batch. The previous version

@@ -14,10 +14,12 @@ import pyarrow.fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapefit.functions.literals import local_table
 from tapefit.sources.csv_dialect import csv_line
 from tapefit.sources.filesystem import SharedPath
 
 BYTE_ORDER_MARK = "\ufeff"
+LINES_PER_WRITE = 1000
 
 
 def write_text_files(pieces: DataFrame, folder: str) -> int:
@@ -42,8 +44,8 @@ def write_text_files(pieces: DataFrame, folder: str) -> int:
             filesystem.create_dir(posixpath.dirname(path))
             with filesystem.open_output_stream(draft, buffer_size=1 << 16) as stream:
                 stream.write(header.encode())
-                for _, _, text in lines:
-                    stream.write(f"{text}\n".encode())
+                for chunk in itertools.batched(lines, LINES_PER_WRITE):
+                    stream.write("".join(f"{text}\n" for _, _, text in chunk if text).encode())
             filesystem.move(draft, path)
             n_files += 1
         yield pa.record_batch({"n_files": [n_files]})
@@ -65,13 +67,18 @@ def write_csv_files(
     order: Sequence[Column | str],
     *,
     split_large: bool = False,
+    even_if_empty: Sequence[str] = (),
 ) -> int:
     """Write each row as a line of the file `<folder>/<stem>.csv`. `columns` are keyed by heading.
 
     Where nothing bounds a file's size, pass `split_large`: files are then named
     `<stem>.part<n>.csv`, and Spark spreads the rows of an oversized stem over several of them.
+    The stems `even_if_empty` get a file with or without rows, so no outdated content stays in it.
     """
-    named = rows.withColumn("stem", stem)
+    named = rows.withColumns({"stem": stem, "is_line": F.lit(True)})
+    if even_if_empty:
+        blanks = local_table(rows.sparkSession, [(name,) for name in even_if_empty], "stem string")
+        named = named.unionByName(blanks, allowMissingColumns=True)
     if split_large:
         named = named.hint("rebalance", "stem")
         ending = F.concat(F.lit(".part"), F.spark_partition_id(), F.lit(".csv"))
@@ -81,6 +88,6 @@ def write_csv_files(
     pieces = named.sortWithinPartitions("stem", *order).select(
         F.concat("stem", ending).alias("file"),
         csv_header(csv_line(*map(F.lit, columns))).alias("header"),
-        csv_line(*columns.values()).alias("text"),
+        F.when(F.col("is_line"), csv_line(*columns.values())).alias("text"),
     )
     return write_text_files(pieces, folder)

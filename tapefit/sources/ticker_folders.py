@@ -5,6 +5,8 @@
     BRK.B/BRK.B_Input_Var.csv, BRK.B_Output_Var.csv      the role matrices
     BRK.B/BRK.B_InputToTarget_202109_regr_results.csv    scores and coefficients
     BRK.B/BRKBJitter PREDICTIONS.csv                     actual and predicted test days
+    BRK.B/BRK.B_plot_predictions.svg                     their charts
+    202109_InputToTarget_RegressionResults_Combined.csv  the month's leaderboard
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -12,7 +14,6 @@ from pyspark.sql import functions as F
 
 from tapefit.functions import names
 from tapefit.sources.csv_dialect import READ_OPTIONS, quoted
-from tapefit.sources.dictionaries import HIGH_SUFFIX
 from tapefit.sources.filesystem import SharedPath
 from tapefit.sources.text_files import csv_header, write_csv_files, write_text_files
 
@@ -36,6 +37,10 @@ LEADERBOARD_HEADINGS = {**RESULT_HEADINGS, "Coeff_Abs": "coeff_abs"}
 PREDICTION_HEADINGS = {"Date": "date_value", "Actual": "actual", "Predictions": "predicted"}
 MATRIX_DAY_HEADING = "DATE_VALUE"
 
+CHART_ENDING = "_plot_predictions.svg"
+LEADERBOARD_STEM = "%s_InputToTarget_RegressionResults_Combined"
+LEADERBOARD_ROWS_PER_FILE = 1_000_000
+
 
 def write_observation_files(
     lines: DataFrame, folder: str, order: list[Column | str], *, split_large: bool = False
@@ -83,7 +88,7 @@ def write_role_matrix_files(matrices: DataFrame, folder: str) -> int:
 
 
 def write_result_files(
-    results: DataFrame, folder: str, month: str | None = None, ending: str = ""
+    lines: DataFrame, folder: str, month: str | None = None, ending: str = ""
 ) -> int:
     """Write each ticker's results into one file, best score first; return the number of files.
 
@@ -91,13 +96,6 @@ def write_result_files(
     search have no coefficient columns; an `ending` keeps their files apart.
     """
     order = [F.desc("r2_value"), F.desc("target_field")]
-    lines = results.withColumn("target_field", _target_field()).withColumnsRenamed(
-        {
-            "model_month": "ticker_date",
-            "input_name": "coefficient_field",
-            "coefficient": "coefficient_value",
-        }
-    )
     best_month = F.first("ticker_date").over(Window.partitionBy("ticker").orderBy(*order))
     lines = lines.withColumn("file_month", F.lit(month) if month else best_month)
     name = F.concat(names.result_file_stem(F.col("ticker"), F.col("file_month")), F.lit(ending))
@@ -112,10 +110,32 @@ def read_result_files(spark: SparkSession, folder: str) -> DataFrame:
     return _typed(lines, r2_value="double", coefficient_value="double")
 
 
+def write_leaderboard_files(board: DataFrame, folder: str, month: str) -> int:
+    """Write a ranked board as the month's combined file, and return the number of files.
+
+    A board that no spreadsheet could open continues in `.part2.csv` and so on, each written by its
+    own task. Parts that an earlier, longer board left are emptied.
+    """
+    name = LEADERBOARD_STEM % month
+    earlier = SharedPath(board.sparkSession, folder).glob(f"{name}.part*.csv")
+    part = F.ceil(F.col("board_rank") / LEADERBOARD_ROWS_PER_FILE)
+    return write_csv_files(
+        board,
+        folder,
+        F.when(part == 1, name).otherwise(F.concat(F.lit(f"{name}.part"), part)),
+        _columns(LEADERBOARD_HEADINGS),
+        ["board_rank"],
+        even_if_empty=[name, *(file.removesuffix(".csv") for file in earlier)],
+    )
+
+
 def write_prediction_files(predictions: DataFrame, folder: str) -> int:
     """Write each model's actual and predicted days, and return the number of files."""
     named = predictions.withColumns(
-        {"target": _unambiguous(_target_field()), "date_value": names.day_key(F.col("obs_date"))}
+        {
+            "target": _unambiguous(names.target_field(F.col("target_name"))),
+            "date_value": names.day_key(F.col("obs_date")),
+        }
     )
     stem = names.model_file_stem(F.col("ticker"), F.col("target"), names.PREDICTIONS_ENDING)
     columns = _columns(PREDICTION_HEADINGS)
@@ -128,6 +148,15 @@ def read_prediction_files(spark: SparkSession, folder: str) -> DataFrame:
     return _typed(lines, date_value="int", actual="double", predicted="double")
 
 
+def write_chart_files(drawings: DataFrame, folder: str) -> int:
+    """Write each ticker's page of charts, and return the number of files."""
+    name = F.concat(names.to_folder_name(F.col("ticker")), F.lit(CHART_ENDING))
+    files = drawings.select(
+        _in_ticker_folder(name).alias("file"), F.lit("").alias("header"), F.col("svg").alias("text")
+    )
+    return write_text_files(files, folder)
+
+
 def _columns(headings: dict[str, str]) -> dict[str, Column]:
     return {heading: F.col(name) for heading, name in headings.items()}
 
@@ -136,10 +165,6 @@ def _typed(lines: DataFrame, **types: str) -> DataFrame:
     return lines.withColumns({name: F.col(name).try_cast(kind) for name, kind in types.items()})
 
 
-def _target_field() -> Column:
-    return F.regexp_replace("target_name", rf"{HIGH_SUFFIX}\z", "")
-
-
 def _in_ticker_folder(name: Column) -> Column:
     return F.concat(names.to_folder_name(F.col("ticker")), F.lit("/"), name)
 
@@ -153,7 +178,9 @@ def _unambiguous(target: Column) -> Column:
     return F.concat(target, F.when(is_alone, "").otherwise(checksum))
 
 
-def _write_matrices(matrices: DataFrame, folder: str, input_name: Column, target_name: Column) -> int:
+def _write_matrices(
+    matrices: DataFrame, folder: str, input_name: Column, target_name: Column
+) -> int:
     """Write rows of (ticker, side, dates, column_names, values), one file per row."""
 
     def line(first: Column, others: Column) -> Column:

@@ -7,12 +7,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tapefit.functions.literals import local_table
 from tapefit.session import cores
 from tapefit.sources.filesystem import SharedPath
 from tapefit.sources.inputs import SCHEMAS, Data, Inputs
 from tapefit.sources.outputs import OutputFolder
 
 REPLAY_BATCHES = 3
+REPLAY_ROWS_PER_FILE = 50_000
 MAX_FILES_PER_BATCH = 1000
 # By default Spark would ignore a file that arrives with a modification time over a week old.
 MAX_FILE_AGE = "36500d"
@@ -65,12 +67,12 @@ class StreamJob:
             .option("maxFileAge", MAX_FILE_AGE)
             .parquet(self._landing.folder)
         )
-        interval = self._landing.interval
+        checkpoint, interval = self.out.path("checkpoint"), self._landing.interval
         writer = (
             transform(arrivals)
             .writeStream.outputMode("update")
             .foreachBatch(update)
-            .option("checkpointLocation", self.out.path("checkpoint"))
+            .option("checkpointLocation", checkpoint)
             .trigger(**{"processingTime": interval} if interval else {"availableNow": True})
         )
         with _state_settings(self._spark):
@@ -79,20 +81,22 @@ class StreamJob:
             query.awaitTermination()
         finally:
             query.stop()
+        if not SharedPath(self._spark, checkpoint).last_match("commits/[0-9]*"):
+            # Nothing has ever arrived. An empty batch creates the tables, so they can be read.
+            update(transform(local_table(self._spark, [], SCHEMAS[self._table])), -1)
 
     def _replay(self) -> Landing:
-        """The table's own folder, or a copy cut in load order if it has too few files."""
-        rows, folder = self.inputs.table(self._table), self.inputs.path(self._table)
-        n_files = len(rows.inputFiles())
+        """The table's own folder or, if it has too few files to make batches of, a cut-up copy."""
+        rows = self.inputs.table(self._table)
+        folder, n_files = str(self.inputs.path(self._table)), len(rows.inputFiles())
         if n_files < REPLAY_BATCHES:
-            version = self.inputs.fingerprint([self._table])[:16]
-            folder = SharedPath(self._spark, self.out.path(f"landing/{version}"))
-            if not (folder / "_SUCCESS").exists():
-                rows.repartitionByRange(REPLAY_BATCHES, rows.columns[0]).write.parquet(
-                    str(folder), mode="append"
-                )
-            return Landing(self.out.path("landing/*"), files_per_batch=1)
-        return Landing(str(folder), min(math.ceil(n_files / REPLAY_BATCHES), MAX_FILES_PER_BATCH))
+            landing = SharedPath(self._spark, self.out.path("landing"))
+            copy = landing / self.inputs.fingerprint([self._table])[:16]
+            if not (copy / "_SUCCESS").exists():
+                file_size = min(math.ceil(rows.count() / REPLAY_BATCHES), REPLAY_ROWS_PER_FILE)
+                rows.write.option("maxRecordsPerFile", file_size).parquet(str(copy), mode="append")
+            folder, n_files = f"{landing}/*", len(copy.glob("*.parquet"))
+        return Landing(folder, min(math.ceil(n_files / REPLAY_BATCHES), MAX_FILES_PER_BATCH))
 
 
 @contextlib.contextmanager

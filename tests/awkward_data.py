@@ -113,7 +113,7 @@ def _observations(chance):
     keys += ["B.B_2021091 ", "B.B_20210914\n", "B.B_00000101", "B.B_+2021091", "B.B_２0210914"]
     for key in [*keys, "20210914", "b.b_20210914", "B.B_20200229"]:
         yield "B.B", "202109", saved_at, key, "Peak", "3", None, "oops"
-    for name in [None, "", " ", "peak", "Line\nbreak\r\nand \\\"quote\"\r", "﻿#x", "Notice " * 3000]:
+    for name in [None, "", " ", "peak", "Line\nbreak\r\nand \\\"quote\"\r", "\ufeff#x", "Notice " * 3000]:
         yield "B.B", "202109", saved_at, "B.B_20210914", name, "1", "2", "3"
     for day_no in range(12):
         for record in _day_records(chance, day_no, 0):

@@ -1,16 +1,23 @@
 """Building input tables, running SQL over them, and comparing results."""
 
+import contextlib
+import csv
 import datetime
 import functools
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
+from tapefit.sources.filesystem import SharedPath
 from tapefit.sources.inputs import SCHEMAS
+from tapefit.sources.stored_table import StoredTable
 from tapefit.statements import statement
 
 ARROW_TYPES = {
@@ -92,3 +99,48 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     pd.testing.assert_frame_equal(
         actual, expected, check_dtype=False, rtol=tolerance, atol=tolerance
     )
+
+
+def stored(spark, folder) -> DataFrame:
+    """The current rows of an output table."""
+    return StoredTable(spark, folder).read()
+
+
+def csv_rows(path: Path) -> list[list[str]]:
+    with path.open(encoding="utf-8-sig", newline="") as file:
+        return list(csv.reader(file))
+
+
+def spreadsheet_csv(path: Path, *lines: str) -> str:
+    """A CSV file as spreadsheets save it: byte order mark, CRLF, no final line end."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes("\r\n".join(lines).encode("utf-8-sig"))
+    return str(path)
+
+
+def page(*records) -> str:
+    """A page with an alert row per (name, value) and a filter row per (name, low, high)."""
+    alert = "<tr><td>{1}</td><td/><td>{0}</td><td/></tr>"
+    measure = "<tr><td>{0}</td><td/><td>{1}</td><td>{2}</td><td/></tr>"
+    return "".join((alert if len(cells) == 2 else measure).format(*cells) for cells in records)
+
+
+class Stop(Exception):
+    """Stands for a job being killed."""
+
+
+@contextlib.contextmanager
+def stopping_at(table: str, version: int, *, published: bool = False):
+    """Expect the block to be stopped just before, or just after, a table version is published."""
+    create_text = SharedPath.create_text
+
+    def create_or_stop(path: SharedPath, text: str) -> None:
+        is_due = str(path).endswith(f"/{table}/_manifests/{version:08d}.json")
+        if published or not is_due:
+            create_text(path, text)
+        if is_due:
+            raise Stop("stopped on purpose")
+
+    with mock.patch.object(SharedPath, "create_text", create_or_stop):
+        with pytest.raises((Stop, StreamingQueryException), match="stopped on purpose"):
+            yield

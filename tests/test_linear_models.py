@@ -5,7 +5,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from tapefit.plans import linear_models, model_upkeep, month_run, role_features
+from tapefit.plans import linear_models, model_upkeep, role_features, whole_runs
 from tapefit.sources.stored_table import StoredTable
 from tapefit.statements import statement
 from tapefit.streaming import observation_streams, page_streams
@@ -98,7 +98,7 @@ def test_pages_to_leaderboard(spark, data):
         if r2 is not None and 0 < root(r2) < 1 - 1e-9
     ]
     assert expected
-    assert_same_rows(month_run.pages_to_leaderboard(spark, data), expected)
+    assert_same_rows(whole_runs.pages_to_leaderboard(spark, data), expected)
 
 
 def page_scores(data):
