@@ -4,22 +4,34 @@ All repetitions in the patterns are possessive, so long pages need neither backt
 """
 
 import html
+import html.entities
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+
+from tapefit.functions.literals import literal
 
 # The rest of a tag after its name. A ">" inside a quoted attribute value doesn't end it.
 _TAG_END = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+>"""
 _ATTRIBUTE = r"""[^\s/>=]++(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))?+"""
+_TAG_REST = rf"/?[A-Za-z]{_TAG_END}"
+_ROW_CONTENT = rf"(?:[^<]++|<(?!/?tr[\s/>])(?:{_TAG_REST})?+)*+"
+_CELL_CONTENT = rf"(?:[^<]++|<(?!/?t[dh][\s/>])(?:{_TAG_REST})?+)*+"
 
 COMMENT = r"<!--(?:[^-]++|-(?!->))*+(?:-->|\z)"
-CLOSED_ROW = rf"(?i)<tr(?=[\s/>]){_TAG_END}((?:[^<]++|<(?!/?tr[\s/>]))*+)</tr\s*+>"
-CELL = rf"(?i)<t[dh](?=[\s/>]){_TAG_END}((?<=/>)|(?:[^<]++|<(?!/?t[dh][\s/>]))*+)"
-ANY_TAG = rf"</?[A-Za-z]{_TAG_END}"
+CLOSED_ROW = rf"(?i)<tr(?=[\s/>]){_TAG_END}({_ROW_CONTENT})</tr\s*+>"
+CELL = rf"(?i)<t[dh](?=[\s/>]){_TAG_END}((?<=/>)|{_CELL_CONTENT})"
+ANY_TAG = f"<{_TAG_REST}"
 LINK = rf"(?i)<[a-z][^\s/>]*+(?:[\s/]*+(?!href[\s=/>]){_ATTRIBUTE})*+[\s/]*+href[\s=/>]"
+ENTITY_OR_TEXT = r"&#[0-9]++;?|&#[xX][0-9a-fA-F]++;?|&[A-Za-z0-9]*+;?|[^&]++"
+
+# HTML's named entities, and the numbers that it reads as Windows-1252. Spark searches a map from
+# its start, so the entities of everyday characters come first.
+_ENTITY_NAMES = [*html.entities.html5, *(f"#{number};" for number in range(128, 160))]
+ENTITIES = {
+    entity: html.unescape(entity)
+    for entity in sorted((f"&{name}" for name in _ENTITY_NAMES), key=html.unescape)
+}
 
 
 def table_rows(page: Column, min_cells: int) -> Column:
@@ -38,11 +50,24 @@ def holds_link(cell: Column) -> Column:
 def cell_text(cell: Column) -> Column:
     """What a cell shows: its markup without tags and with entities decoded, not trimmed."""
     untagged = F.when(cell.contains("<"), F.regexp_replace(cell, ANY_TAG, "")).otherwise(cell)
-    return F.arrow_udf(_decode_entities, StringType())(untagged)
+    pieces = F.transform(F.regexp_extract_all(untagged, F.lit(ENTITY_OR_TEXT), 0), _decoded)
+    return F.when(cell.contains("&"), F.array_join(pieces, "")).otherwise(untagged)
+
+
+def _decoded(piece: Column) -> Column:
+    """The character that an entity stands for. Plain text and unknown names stay as they are."""
+    listed = literal(ENTITIES, "map<string, string>")[piece]
+    numbered = F.when(piece.startswith("&#"), _numbered_character(piece))
+    return F.when(piece.startswith("&"), F.coalesce(listed, numbered, piece)).otherwise(piece)
+
+
+def _numbered_character(entity: Column) -> Column:
+    """The character of a decimal or hexadecimal entity; U+FFFD if the number stands for none."""
 
+    def number(pattern: str, base: int) -> Column:
+        return F.conv(F.regexp_extract(entity, pattern, 1), base, 10).cast("int")
 
-def _decode_entities(texts: pa.Array) -> pa.Array:
-    """Spark has no HTML entity table. Only a batch's distinct texts with an "&" are decoded."""
-    escaped = texts.filter(pc.match_substring(texts, "&")).unique()
-    decoded = pa.array(map(html.unescape, escaped.to_pylist()), texts.type)
-    return pc.coalesce(decoded.take(pc.index_in(texts, escaped)), texts)
+    code = F.coalesce(number(r"#0*(\d{1,7})\b", 10), number(r"(?i)#x0*(\w{1,6})\b", 16))
+    is_character = code.between(1, 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
+    character = F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")
+    return F.when(is_character, character).otherwise("\ufffd")

@@ -103,8 +103,8 @@ def input_target_correlations(cells: DataFrame, roles: Roles) -> DataFrame:
     Pairs are never formed per day: one matrix product per target gives all its correlations.
     """
     n_inputs, target_names = len(roles.inputs), roles.targets
-    slots = [Slot(name, "alert_value") for name in roles.inputs]
-    slots += [Slot(name, "value1") for name in target_names]
+    slots = [Slot(name) for name in roles.inputs]
+    slots += [Slot(name, "value1", last_wins=False) for name in target_names]
     days = f"filter(grid, day -> array_max(slice(day, 1, {n_inputs})) IS NOT NULL)"
     histories = computed_once(ticker_histories(cells, slots), days=F.expr(days))
 
@@ -121,7 +121,6 @@ def input_target_correlations(cells: DataFrame, roles: Roles) -> DataFrame:
         correlate,
         reads=["days"],
         adds="target_field string, n_days int, correlations array<double>",
-        drops=["days"],
     )
     named = F.arrays_zip(literal(roles.inputs, "array<string>"), "correlations")
     return (

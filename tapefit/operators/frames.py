@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapefit.session import materialise
+
 
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that they are evaluated once per row.
@@ -23,6 +25,14 @@ def watched(rows: DataFrame, tickers: DataFrame) -> DataFrame:
     return rows.join(tickers, "ticker", "left_semi").select(*rows.columns)
 
 
+def touched_groups(rows: DataFrame, *key: str) -> DataFrame:
+    """The distinct keys of a batch.
+
+    They are stored, so that Spark knows their size when it plans their joins with a large table.
+    """
+    return materialise(rows.select(*key).distinct())
+
+
 def load_order_batches(rows: DataFrame, n_batches: int) -> list[DataFrame]:
     """Cut a table into ranges of `row_id`, which Parquet statistics let each scan skip to."""
     first, last = rows.agg(F.min("row_id"), F.max("row_id")).first()

@@ -8,38 +8,92 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapefit.functions.literals import local_table
+from tapefit.operators.frames import watched
 
 # A pivot updates every one of its columns for every row. Pivoting blocks of this many slots keeps
 # that cost, and the size of the generated code, the same for any number of fields.
 BLOCK_WIDTH = 16
 
+# How each layer of a history is aggregated for the slot at one place of a block.
+_LAYERS = {
+    "grid": "max_by(value, IF(place = {place}, precedence, NULL))",
+    "precedences": "max(IF(place = {place}, precedence, NULL))",
+}
+
 
 class Slot(NamedTuple):
-    """A column of the grid: one of a field's values (`alert_value`, `value1` or `value2`)."""
+    """A column of the grid: one of a field's values, from its last row of the day or its first."""
 
     field_name: str
-    measure: str
+    measure: str = "alert_value"
+    last_wins: bool = True
 
 
 def ticker_histories(
-    cells: DataFrame, slots: Sequence[Slot], keys: Sequence[str] = ("ticker",)
+    cells: DataFrame,
+    slots: Sequence[Slot],
+    keys: Sequence[str] = ("ticker",),
+    tickers: DataFrame | None = None,
+    *,
+    with_precedences: bool = False,
 ) -> DataFrame:
-    """One row per `keys` with `dates`, ascending, and `grid[day][slot]`.
+    """One row per `keys` with `dates`, ascending, and `grid[day][slot]`; of `tickers`, if given.
 
-    `cells` may repeat a day and field: the last alert value wins, and the first filter value. In
-    the grid, null means that there was no row and NaN that the winning row was blank. Only days
-    with a row for some slot are present.
+    `cells` may repeat a day and field. In the grid, null means that there was no row and NaN that
+    the winning row was blank. Only days with a row for some slot are present. `precedences` is a
+    second grid that holds each winner's row id, bitwise inverted where the first row wins.
 
     Repeats are resolved before the first shuffle, whose keys include the day. So a history's size
     is bounded by calendar days x slots, however often its ticker was downloaded.
     """
+    layers = list(_LAYERS) if with_precedences else ["grid"]
+    n_blocks = max(1, math.ceil(len(slots) / BLOCK_WIDTH))
+
+    def block_of(layer: str) -> str:
+        winners = (_LAYERS[layer].format(place=place) for place in range(BLOCK_WIDTH))
+        return f"array({', '.join(winners)}) AS {layer}"
+
+    def day_of(layer: str) -> str:
+        empty = f"array_repeat(NULL, {BLOCK_WIDTH})"
+        parts = (f"coalesce(blocks[{block}].{layer}, {empty})" for block in range(n_blocks))
+        return f"concat({', '.join(parts)}) AS {layer}"
+
+    blocks = (
+        _entries(cells, slots, keys)
+        .groupBy(*keys, "obs_date", "block")
+        .agg(F.expr(f"struct({', '.join(map(block_of, layers))}) AS layers"))
+    )
+    day = f"struct(obs_date, {', '.join(map(day_of, layers))})"
+    return (
+        (blocks if tickers is None else watched(blocks, tickers))
+        .repartition(*keys)
+        .groupBy(*keys, "obs_date")
+        .agg(F.expr("map_from_entries(collect_list(struct(block, layers))) AS blocks"))
+        .groupBy(*keys)
+        .agg(F.expr(f"sort_array(collect_list({day})) AS days"))
+        .selectExpr(*keys, "days.obs_date AS dates", *(f"days.{layer}" for layer in layers))
+    )
+
+
+def n_filled(slot: str, grid: str = "grid") -> str:
+    """SQL for the number of days on which a slot holds a number."""
+    return f"size(filter({grid}, day -> day[{slot}] < double('NaN')))"
+
+
+def zero_filled(slot: str, days: str, grid: str = "grid") -> str:
+    """SQL for a slot's series over the given day positions, with 0 for gaps and blanks."""
+    return f"transform({days}, day -> coalesce(nanvl({grid}[day][{slot}], 0D), 0D))"
+
+
+def _entries(cells: DataFrame, slots: Sequence[Slot], keys: Sequence[str]) -> DataFrame:
+    """One row per cell and slot that it feeds. Of a day's entries, the highest precedence wins."""
     # Slots come from a dictionary, whose size was checked when it was read.
     places = local_table(
         cells.sparkSession,
         [(*slot, *divmod(number, BLOCK_WIDTH)) for number, slot in enumerate(slots)],
-        "field_name string, measure string, block int, place int",
+        "field_name string, measure string, last_wins boolean, block int, place int",
     )
-    entries = (
+    return (
         cells.where(F.col("field_name").isin(sorted({slot.field_name for slot in slots})))
         .join(F.broadcast(places), "field_name")
         .selectExpr(
@@ -47,26 +101,10 @@ def ticker_histories(
             "obs_date",
             "block",
             "place",
-            "IF(measure = 'alert_value', last_row_id, ~first_row_id) AS precedence",
+            "IF(last_wins, last_row_id, ~first_row_id) AS precedence",
             """coalesce(
                 CASE measure WHEN 'alert_value' THEN alert_value WHEN 'value1' THEN value1
                              ELSE value2 END,
                 double('NaN')) AS value""",
         )
     )
-    winners = ", ".join(
-        f"max_by(value, IF(place = {place}, precedence, NULL))" for place in range(BLOCK_WIDTH)
-    )
-    empty_block = f"array_repeat(double(NULL), {BLOCK_WIDTH})"
-    n_blocks = max(1, math.ceil(len(slots) / BLOCK_WIDTH))
-    whole_day = ", ".join(f"coalesce(blocks[{block}], {empty_block})" for block in range(n_blocks))
-    return (
-        entries.groupBy(*keys, "obs_date", "block")
-        .agg(F.expr(f"array({winners}) AS values"))
-        .repartition(*keys)
-        .groupBy(*keys, "obs_date")
-        .agg(F.expr("map_from_entries(collect_list(struct(block, values))) AS blocks"))
-        .groupBy(*keys)
-        .agg(F.expr(f"sort_array(collect_list((obs_date, concat({whole_day}) AS values))) AS days"))
-        .selectExpr(*keys, "days.obs_date AS dates", "days.values AS grid")
-    )

@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapefit.functions.literals import literal
-from tapefit.operators.frames import computed_once, watched
-from tapefit.operators.histories import Slot, ticker_histories
+from tapefit.operators.frames import computed_once
+from tapefit.operators.histories import Slot, n_filled, ticker_histories, zero_filled
 from tapefit.sources.dictionaries import Target
 
 FILL_THRESHOLD = 0.5
@@ -44,17 +44,16 @@ def candidate_models(
 ) -> DataFrame:
     """One row per watched history and target, with all that the fill rule and alignment decide.
 
+    An input takes the alert value of its last row of the day, a target the value of its first.
     `input_days`, `target_days` and `aligned_days` are positions in `dates`. `inputs` describes the
     declared inputs, and `kept` those filled on at least `n_needed` days. The catalog is applied
     after the shuffles, so an input that feeds many targets is still moved only once.
     """
     n_needed = days_needed(F.size("input_days"), threshold)
     slots, declared = _declare(targets)
-    histories = watched(ticker_histories(cells, slots, keys), tickers)
-    fill_counts = F.expr(
-        f"""transform(sequence(0, {max(len(slots) - 1, 0)}),
-            slot -> size(filter(grid, day -> day[slot] < double('NaN'))))"""
-    )
+    histories = ticker_histories(cells, slots, keys, tickers)
+    all_slots = f"sequence(0, {max(len(slots) - 1, 0)})"
+    fill_counts = F.expr(f"transform({all_slots}, slot -> {n_filled('slot')})")
     models = computed_once(histories, fill_counts=fill_counts).select("*", F.inline(declared))
 
     all_days = "sequence(0, size(dates) - 1)"
@@ -93,10 +92,8 @@ def build_matrices(candidates: DataFrame, keys: Sequence[str] = ("ticker",)) ->
                     WHEN size(aligned_days) = 0 THEN 'no_common_days' END"""
         ),
     )
-
-    def series(slot: str) -> str:
-        return f"transform(aligned_days, day -> coalesce(nanvl(grid[day][{slot}], 0D), 0D))"
-
+    x = f"transform(kept.slot, slot -> {zero_filled('slot', 'aligned_days')})"
+    y = zero_filled("target_slot", "aligned_days")
     return judged.selectExpr(
         *keys,
         "target_name",
@@ -104,8 +101,8 @@ def build_matrices(candidates: DataFrame, keys: Sequence[str] = ("ticker",)) ->
         "obstacle",
         "kept.name AS input_names",
         "transform(aligned_days, day -> dates[day]) AS dates",
-        f"IF(obstacle IS NULL, transform(kept.slot, slot -> {series('slot')}), NULL) AS x",
-        f"IF(obstacle IS NULL, {series('target_slot')}, NULL) AS y",
+        f"IF(obstacle IS NULL, {x}, NULL) AS x",
+        f"IF(obstacle IS NULL, {y}, NULL) AS y",
     )
 
 
@@ -136,12 +133,14 @@ def _declare(targets: Sequence[Target]) -> tuple[list[Slot], Column]:
     """The slots that the targets need, and the targets as a constant that points into them."""
     numbers: dict[Slot, int] = {}
 
-    def slot(field_name: str, measure: str) -> int:
-        return numbers.setdefault(Slot(field_name, measure), len(numbers))
+    def number(slot: Slot) -> int:
+        return numbers.setdefault(slot, len(numbers))
 
     def target_slot(target: Target) -> int | None:
         # The rows of a target that lists itself count as input rows, which leaves it none.
-        return None if target.field in target.inputs else slot(target.field, target.measure)
+        if target.field in target.inputs:
+            return None
+        return number(Slot(target.field, target.measure, last_wins=False))
 
     declared = [
         {
@@ -150,7 +149,7 @@ def _declare(targets: Sequence[Target]) -> tuple[list[Slot], Column]:
             "measure": target.measure,
             "target_slot": target_slot(target),
             "declared_names": target.inputs,
-            "input_slots": [slot(name, "alert_value") for name in target.inputs],
+            "input_slots": [number(Slot(name)) for name in target.inputs],
         }
         for target in targets
     ]

@@ -122,4 +122,4 @@ def _compare(queries: DataFrame, members: DataFrame, n_nearest: int) -> DataFram
     tiles = _tiles(queries, "query").join(_tiles(members, "member"), "cell")
     packed = ["query_names", "query_profiles", "member_names", "member_profiles"]
     adds = "ticker string, nearest array<struct<distance: double, peer: string>>"
-    return solve_each(tiles, nearest_in_tile, packed, adds, drops=packed)
+    return solve_each(tiles, nearest_in_tile, packed, adds).select("ticker", "nearest")

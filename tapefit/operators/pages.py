@@ -50,7 +50,8 @@ def successful_pages(requests: DataFrame) -> DataFrame:
 
 def current_pages(requests: DataFrame) -> DataFrame:
     """The latest page of each ticker and day. Older pages are dropped before the shuffle."""
-    latest = F.max_by(F.struct("fetched_at", "fetch_id", "html"), request_order())
+    details = requests.drop(*PAGE_DAY, "http_status").columns
+    latest = F.max_by(F.struct(*details), request_order())
     return (
         requests.where(succeeded())
         .groupBy(*PAGE_DAY)
@@ -80,18 +81,18 @@ def page_records(pages: DataFrame) -> DataFrame:
         *carried, F.posexplode(table_rows(F.col("html"), ALERT_CELLS)).alias("position", "cells")
     )
     cells = F.col("cells")
+    high = F.when((F.size(cells) > ALERT_CELLS) & ~holds_link(cells[3]), cells[3])
     shown = computed_once(
         rows,
         is_alert=F.size(cells) == ALERT_CELLS,
-        first=cell_text(cells[0]),
-        third=cell_text(cells[2]),
-        fourth=cell_text(F.when((F.size(cells) > ALERT_CELLS) & ~holds_link(cells[3]), cells[3])),
+        shown=F.transform(F.array(cells[0], cells[2], high), cell_text),
     )
-    is_alert, first, third = F.col("is_alert"), F.col("first"), F.col("third")
+    is_alert = F.col("is_alert")
+    first, third, fourth = (F.col("shown")[place] for place in range(3))
     texts = {
         "alert_value": F.when(is_alert, first),
         "value1": F.when(~is_alert, third),
-        "value2": F.col("fourth"),
+        "value2": fourth,
     }
     values = []
     for name, text in texts.items():

@@ -6,62 +6,54 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import ArrayType, StructType
 
 
 def solve_each(
-    models: DataFrame,
-    solver: Callable[..., Iterable[dict]],
-    reads: Sequence[str],
-    adds: str,
-    drops: Sequence[str] = (),
+    models: DataFrame, solver: Callable[..., Iterable[dict]], reads: Sequence[str], adds: str
 ) -> DataFrame:
     """Call `solver` with the `reads` columns of every row, and emit a row per dict that it yields.
 
-    The dicts fill the columns declared in `adds`; all other columns but `drops` are carried along.
-    Nothing is shuffled, and thousands of models share an Arrow batch. A model on which the solver
-    breaks down numerically gives no rows and doesn't stop the others.
+    The dicts fill the new columns declared in `adds`. Nothing is shuffled, only the `reads` leave
+    the JVM, and thousands of models share an Arrow batch. A model on which the solver breaks down
+    numerically gives no rows and doesn't stop the others.
     """
-    carried = [field for field in models.schema if field.name not in drops]
-    carried_names = [field.name for field in carried]
-    added = StructType.fromDDL(adds)
-    added_arrow = to_arrow_schema(added)
-
-    def solve_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            origins, solutions = [], []
-            for row_no, arguments in enumerate(numpy_rows(batch, reads)):
-                try:
-                    solved = list(solver(*arguments))
-                except np.linalg.LinAlgError as error:
-                    logging.getLogger(__name__).warning("skipped a model: %s", error)
-                    continue
-                origins += [row_no] * len(solved)
-                solutions += solved
-            old = batch.select(carried_names).take(pa.array(origins, pa.int32()))
-            new = pa.RecordBatch.from_pylist(solutions, added_arrow)
-            yield pa.record_batch(old.columns + new.columns, names=carried_names + added.names)
-
-    return models.mapInArrow(solve_partition, StructType(carried + added.fields).toNullable())
-
-
-def numpy_rows(batch: pa.RecordBatch, columns: Sequence[str]) -> Iterator[tuple]:
+    solutions_type = ArrayType(StructType.fromDDL(adds))
+    arrow_type = to_arrow_type(solutions_type)
+
+    def solve(arguments: tuple) -> list[dict]:
+        try:
+            return list(solver(*arguments))
+        except np.linalg.LinAlgError as error:
+            logging.getLogger(__name__).warning("skipped a model: %s", error)
+            return []
+
+    def solve_batch(*columns: pa.Array) -> pa.Array:
+        return pa.array([solve(arguments) for arguments in numpy_rows(columns)], arrow_type)
+
+    return models.select("*", F.inline(F.arrow_udf(solve_batch, solutions_type)(*reads)))
+
+
+def numpy_rows(columns: Sequence[pa.Array]) -> Iterator[tuple]:
     """The rows of a batch. Arrays of doubles become vectors and arrays of those matrices."""
-    return zip(*(_values(batch.column(name)) for name in columns))
+    return zip(*map(_values, columns))
 
 
 def _values(column: pa.Array) -> list:
     if _is_vector(column.type):
-        ends = np.cumsum(column.value_lengths().to_numpy())
-        return np.split(column.flatten().to_numpy(zero_copy_only=False), ends)[:-1]
+        return _cut(column.flatten().to_numpy(zero_copy_only=False), column)
     if pa.types.is_list(column.type) and _is_vector(column.type.value_type):
-        return [
-            row.values.flatten().to_numpy(zero_copy_only=False).reshape(len(row), -1)
-            for row in column
-        ]
+        return [np.array(vectors) for vectors in _cut(_values(column.flatten()), column)]
     return column.to_pylist()
 
 
+def _cut(elements: Sequence, lists: pa.ListArray) -> list:
+    """Divide the flattened `elements` among the `lists` that they came from."""
+    ends = np.cumsum(lists.value_lengths().to_numpy()).tolist()
+    return [elements[start:end] for start, end in zip([0, *ends], ends)]
+
+
 def _is_vector(data_type: pa.DataType) -> bool:
     return pa.types.is_list(data_type) and pa.types.is_float64(data_type.value_type)

@@ -53,7 +53,7 @@ class Pool:
         def sum_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sums: ByTarget = {}
             for batch in batches:
-                for target, names, n_train, x, y in numpy_rows(batch, batch.schema.names):
+                for target, names, n_train, x, y in numpy_rows(batch.columns):
                     x = _widened(x[:, :n_train], names, inputs[target])
                     sums[target] = sums.get(target, 0) + statistic(target, x, y[:n_train]).ravel()
             for target, total in sums.items():
@@ -86,13 +86,12 @@ class Pool:
             fit = {"intercept": intercept, "coefficients": coefficients}
             yield {"predicted": linear.predict(fit, terms)}
 
-        used = ["x", "input_names", "pooled_inputs", "knots", "intercept", "coefficients"]
+        weights = ["pooled_inputs", "knots", "intercept", "coefficients"]
         predicted = solve_each(
             self._models.join(F.broadcast(fitted), "target_name"),
             apply,
-            reads=["n_train", *used],
+            reads=["n_train", "x", "input_names", *weights],
             adds="predicted array<double>",
-            drops=used,
         )
         known = [after(F.col(name), F.col("n_train")) for name in ("dates", "y")]
         days = F.inline(F.arrays_zip(*known, "predicted"))

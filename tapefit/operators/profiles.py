@@ -16,7 +16,7 @@ MAX_CLUSTERING_ATTEMPTS = 10
 
 def alert_profiles(cells: DataFrame, alerts: list[str]) -> DataFrame:
     """Per ticker, `profile[i]` is the share of its alert days on which alert i fired."""
-    histories = ticker_histories(cells, [Slot(name, "alert_value") for name in alerts])
+    histories = ticker_histories(cells, [Slot(name) for name in alerts])
     profile = f"""transform(sequence(0, {max(len(alerts) - 1, 0)}),
         slot -> size(filter(grid, day -> nanvl(day[slot], 0D) > 0)) / size(grid))"""
     return histories.selectExpr("ticker", "size(grid) AS n_days", f"{profile} AS profile")

@@ -92,7 +92,6 @@ def collinearity(models: DataFrame) -> DataFrame:
         lambda x: [{"shares": linear.shares_explained_by_others(x)}],
         reads=["x"],
         adds="shares array<double>",
-        drops=["x"],
     )
     inputs = "inline(arrays_zip(input_names, constant, shares)) AS (input_name, is_constant, share)"
     share = F.when(~F.col("is_constant"), denoise(F.col("share")))
@@ -106,7 +105,7 @@ def collinearity(models: DataFrame) -> DataFrame:
 
 
 def with_test_score(fits: DataFrame) -> DataFrame:
-    """Add `r2`, `r2_value` and `test_mse` of the standardised `predicted` test days."""
+    """Replace `x` and `y` by `r2`, `r2_value` and `test_mse` of the `predicted` test days."""
     test = accuracy(after(F.col("y"), F.col("n_train")), F.col("predicted"))
     return (
         computed_once(fits, test=test)
@@ -118,7 +117,7 @@ def with_test_score(fits: DataFrame) -> DataFrame:
                 "r2_value": signed_root(F.col("test.r2")),
             }
         )
-        .drop("test", "y")
+        .drop("test", "x", "y")
     )
 
 
@@ -159,4 +158,4 @@ def _fit(
 
     adds = ["coefficients array<double>", "intercept double", "predicted array<double>", *details]
     reads = ["x", "y", "n_train", *arguments]
-    return with_test_score(solve_each(models, solve, reads, ", ".join(adds), drops=["x"]))
+    return with_test_score(solve_each(models, solve, reads, ", ".join(adds)))

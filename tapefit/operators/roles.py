@@ -1,106 +1,66 @@
 """One input and one target matrix per ticker and month, and the features that tickers share."""
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapefit.functions.literals import literal
-from tapefit.functions.names import HIGH_SUFFIX
-from tapefit.operators.frames import watched
+from tapefit.operators.frames import computed_once
+from tapefit.operators.histories import Slot, n_filled, ticker_histories, zero_filled
 from tapefit.operators.matrices import days_needed
-from tapefit.operators.observations import MEASURES, TICKER_MONTH
+from tapefit.operators.observations import TICKER_MONTH
 from tapefit.session import cores, materialise
 from tapefit.sources.dictionaries import Roles
 
 ROLE_FILL_THRESHOLD = 0.7
 SHARED_SET_SUPPORT = 0.5
+SIDES = ["input", "target"]
 COLUMN = ["side", "column_name"]
 
 
-def role_cells(rows: DataFrame, tickers: DataFrame, roles: Roles) -> DataFrame:
-    """One value per ticker-month, day and column; the last row of a day and field counts.
+def role_matrices(
+    cells: DataFrame, tickers: DataFrame, roles: Roles, threshold: float = ROLE_FILL_THRESHOLD
+) -> DataFrame:
+    """One row per watched ticker-month that keeps a column on both sides.
 
-    An input gives one column, a target F gives F (low) and F_Max (high). The established matrices
-    have one irregularity, which is kept: where the counting row is also the day's first target
-    row, F holds the high value and F_Max stays empty. `opens_day` marks one cell per side and day.
+    `input` and `target` are its matrices, each with its own `dates`, its kept `column_names` in
+    dictionary order, and a series of `values` per column with 0 for gaps. Both sides need their
+    share of the input side's days.
     """
-    field = F.col("field_name")
-    latest = (
-        rows.where(field.isin(roles.inputs + roles.targets))
-        .groupBy(*TICKER_MONTH, "obs_date", "field_name")
-        .agg(
-            F.min("row_id").alias("first_row_id"),
-            F.max("row_id").alias("last_row_id"),
-            *(F.max_by(measure, "row_id").alias(measure) for measure in MEASURES),
-        )
-    )
-    day_start = F.min("first_row_id").over(Window.partitionBy(*TICKER_MONTH, "obs_date", "side"))
-    columns = f"""IF(side = 'input',
-        array((field_name AS column_name, alert_value AS value)),
-        array((field_name AS column_name, IF(last_row_id = day_start, value2, value1) AS value),
-              (concat(field_name, '{HIGH_SUFFIX}') AS column_name,
-               IF(last_row_id = day_start, NULL, value2) AS value)))"""
-    return (
-        watched(latest, tickers)
-        .repartition(*TICKER_MONTH)
-        .withColumn("side", F.when(field.isin(roles.inputs), "input").otherwise("target"))
-        .withColumn("day_start", day_start)
-        .selectExpr("*", f"inline({columns})")
-        .selectExpr(
-            *TICKER_MONTH,
-            *COLUMN,
-            "obs_date",
-            "value",
-            "first_row_id = day_start AND column_name = field_name AS opens_day",
-        )
-    )
+    n_needed = days_needed(F.size("input_days"), threshold)
 
+    def days(side: str) -> Column:
+        has_row = f"array_max({side}_grid[day]) IS NOT NULL"
+        return F.expr(f"filter(sequence(0, size(dates) - 1), day -> {has_row})")
 
-def kept_role_columns(
-    rows: DataFrame, tickers: DataFrame, roles: Roles, threshold: float = ROLE_FILL_THRESHOLD
-) -> DataFrame:
-    """One row per kept column of the ticker-months that keep a column on both sides.
+    def kept(side: str) -> Column:
+        slots = f"transform({side}_names, (name, slot) -> slot)"
+        return F.expr(f"filter({slots}, slot -> {n_filled('slot', f'{side}_grid')} >= n_needed)")
 
-    `dates` are the days of the column's side, and `values` its series with 0 for gaps. Callers
-    that read neither don't pay for them.
-    """
-    month = Window.partitionBy(*TICKER_MONTH)
-    side = Window.partitionBy(*TICKER_MONTH, "side")
-    is_input, kept = F.col("side") == "input", F.col("kept")
-    n_needed = days_needed(F.sum(F.when(is_input, F.col("n_opened"))).over(month), threshold)
-    columns = (
-        role_cells(rows, tickers, roles)
-        .groupBy(*TICKER_MONTH, *COLUMN)
-        .agg(
-            F.expr("count(value) AS n_filled"),
-            F.expr("count_if(opens_day) AS n_opened"),
-            F.expr("collect_list(obs_date) FILTER (WHERE opens_day) AS opened"),
-            F.expr("map_from_entries(collect_list((obs_date, value))) AS by_day"),
-        )
-    )
-    values = "transform(dates, day -> coalesce(by_day[day], 0D)) AS values"
-    return (
-        columns.withColumn("dates", F.sort_array(F.flatten(F.collect_list("opened").over(side))))
-        .withColumn("kept", F.col("n_filled") >= n_needed)
-        .withColumn("has_input", F.bool_or(kept & is_input).over(month))
-        .withColumn("has_target", F.bool_or(kept & ~is_input).over(month))
-        .where("kept AND has_input AND has_target")
-        .selectExpr(*TICKER_MONTH, *COLUMN, "dates", values)
-    )
+    def matrix(side: str) -> str:
+        series = zero_filled("slot", f"{side}_days", f"{side}_grid")
+        return f"""named_struct(
+            'dates', transform({side}_days, day -> dates[day]),
+            'column_names', transform({side}_kept, slot -> {side}_names[slot]),
+            'values', transform({side}_kept, slot -> {series})) AS {side}"""
 
+    months = _role_grids(cells, tickers, roles)
+    months = computed_once(months, input_days=days("input"), target_days=days("target"))
+    months = months.withColumn("n_needed", n_needed)
+    months = computed_once(months, input_kept=kept("input"), target_kept=kept("target"))
+    two_sided = months.where("size(input_kept) > 0 AND size(target_kept) > 0")
+    return two_sided.selectExpr(*TICKER_MONTH, *map(matrix, SIDES))
 
-def role_matrices(columns: DataFrame) -> DataFrame:
-    """One row per ticker-month and side: `dates`, `column_names` and a series per column."""
-    return (
-        columns.groupBy(*TICKER_MONTH, "side", "dates")
-        .agg(F.expr("sort_array(collect_list((column_name, values))) AS columns"))
-        .selectExpr("* EXCEPT (columns)", "columns.column_name AS column_names", "columns.values")
-    )
+
+def matrix_sides(matrices: DataFrame) -> DataFrame:
+    """One row per ticker-month and `side`, with that side's matrix."""
+    sides = matrices.unpivot(TICKER_MONTH, SIDES, "side", "matrix")
+    return sides.select(*TICKER_MONTH, "side", "matrix.*")
 
 
-def role_matrix_cells(matrices: DataFrame) -> DataFrame:
-    """Role matrices in long form: one row per column and day."""
-    return matrices.selectExpr(
+def side_cells(sides: DataFrame) -> DataFrame:
+    """Matrix sides in long form: one row per column and day."""
+    return sides.selectExpr(
         "*", "inline(arrays_zip(column_names, values)) AS (column_name, series)"
     ).selectExpr(
         *TICKER_MONTH, *COLUMN, "inline(arrays_zip(dates, series)) AS (obs_date, cell_value)"
@@ -108,48 +68,51 @@ def role_matrix_cells(matrices: DataFrame) -> DataFrame:
 
 
 def role_models(matrices: DataFrame) -> DataFrame:
-    """A model's matrix per kept target column: all kept inputs, on the days that both sides have."""
-
-    def side(name: str):
-        return F.expr(f"first((dates, column_names, values)) FILTER (WHERE side = '{name}')")
+    """A model's matrix per kept target column: all kept inputs, on the days of both sides."""
 
-    def aligned(name: str) -> str:
-        return f"""transform({name}.values, series ->
-            filter(series, (value, day) -> array_contains(dates, {name}.dates[day])))"""
+    def aligned(side: str) -> str:
+        return f"""transform({side}.values, series ->
+            filter(series, (value, day) -> array_contains(dates, {side}.dates[day])))"""
 
     return (
-        matrices.groupBy(*TICKER_MONTH)
-        .agg(side("input").alias("inputs"), side("target").alias("targets"))
-        .withColumn("dates", F.array_intersect("inputs.dates", "targets.dates"))
-        .withColumn("x", F.expr(aligned("inputs")))
+        computed_once(matrices, dates=F.array_intersect("input.dates", "target.dates"))
+        .withColumn("x", F.expr(aligned("input")))
         .selectExpr(
             *TICKER_MONTH,
-            "inputs.column_names AS input_names",
+            "input.column_names AS input_names",
             "dates",
             "x",
-            f"inline(arrays_zip(targets.column_names, {aligned('targets')})) AS (target_column, y)",
+            f"inline(arrays_zip(target.column_names, {aligned('target')})) AS (target_column, y)",
         )
     )
 
 
-def common_columns(columns: DataFrame) -> DataFrame:
-    """The columns of one month that every one of its tickers keeps. Reads `columns` twice."""
-    kept = columns.groupBy(*COLUMN).agg(F.count("*").alias("n_tickers"))
-    return kept.where(F.col("n_tickers") == columns.agg(F.count_distinct("ticker")).scalar())
+def kept_names(matrices: DataFrame) -> DataFrame:
+    """One row per ticker-month, with only the names of its kept `input` and `target` columns."""
+    return matrices.selectExpr(*TICKER_MONTH, *(f"{side}.column_names AS {side}" for side in SIDES))
 
 
-def common_columns_by_list(columns: DataFrame, watchlists: DataFrame, roles: Roles) -> DataFrame:
+def common_columns(kept: DataFrame) -> DataFrame:
+    """The columns that every ticker of one month keeps. Reads the `kept` names twice."""
+    return (
+        kept.unpivot([], SIDES, "side", "names")
+        .select("side", F.explode("names").alias("column_name"))
+        .groupBy(*COLUMN)
+        .agg(F.count("*").alias("n_tickers"))
+        .where(F.col("n_tickers") == kept.agg(F.count("*")).scalar())
+    )
+
+
+def common_columns_by_list(kept: DataFrame, watchlists: DataFrame, roles: Roles) -> DataFrame:
     """Per watchlist and month, how many tickers keep each column and which is the first not to."""
-    target_columns = {name + ending for name in roles.targets for ending in ("", HIGH_SUFFIX)}
     declared = [{"side": "input", "column_name": name} for name in roles.inputs]
-    declared += [{"side": "target", "column_name": name} for name in sorted(target_columns)]
+    declared += [{"side": "target", "column_name": name} for name in roles.target_columns]
     each_column = F.inline(literal(declared, "array<struct<side: string, column_name: string>>"))
+    is_kept = F.expr("array_contains(IF(side = 'input', input, target), column_name)")
     return (
-        columns.groupBy(*TICKER_MONTH)
-        .agg(F.collect_list(F.struct(*COLUMN)).alias("kept"))
-        .join(watchlists.distinct(), "ticker")
+        kept.join(watchlists.distinct(), "ticker")
         .select("*", each_column)
-        .withColumn("is_kept", F.array_contains("kept", F.struct(*COLUMN)))
+        .withColumn("is_kept", is_kept)
         .groupBy("list_name", "file_month", *COLUMN)
         .agg(
             F.count("*").alias("n_tickers"),
@@ -161,14 +124,10 @@ def common_columns_by_list(columns: DataFrame, watchlists: DataFrame, roles: Rol
     )
 
 
-def frequent_input_sets(columns: DataFrame, min_support: float = SHARED_SET_SUPPORT) -> DataFrame:
+def frequent_input_sets(kept: DataFrame, min_support: float = SHARED_SET_SUPPORT) -> DataFrame:
     """All sets of inputs that are kept together in at least `min_support` of the ticker-months."""
-    baskets = materialise(
-        columns.where("side = 'input'")
-        .groupBy(*TICKER_MONTH)
-        .agg(F.collect_list("column_name").alias("items"))
-    )
-    miner = FPGrowth(minSupport=min_support, numPartitions=cores(columns.sparkSession))
+    baskets = materialise(kept.select(F.col("input").alias("items")))
+    miner = FPGrowth(minSupport=min_support, numPartitions=cores(kept.sparkSession))
     sets = miner.fit(baskets).freqItemsets.select(F.sort_array("items").alias("items"), "freq")
     # Subsets of a frequent set are frequent, so a set is maximal unless one more input extends it.
     extended = sets.selectExpr(
@@ -183,18 +142,57 @@ def frequent_input_sets(columns: DataFrame, min_support: float = SHARED_SET_SUPP
     )
 
 
-def input_fill(cells: DataFrame, threshold: float = ROLE_FILL_THRESHOLD) -> DataFrame:
-    """How well each input of a ticker-month is filled, from the inputs' merged daily cells."""
-    day = Window.partitionBy(*TICKER_MONTH, "obs_date")
-    n_input_days = F.sum("n_opened").over(Window.partitionBy(*TICKER_MONTH)).cast("int")
+def input_fill(
+    cells: DataFrame, inputs: list[str], threshold: float = ROLE_FILL_THRESHOLD
+) -> DataFrame:
+    """How well each input that a ticker-month has rows of is filled."""
+    described = f"""transform(names, (name, slot) -> named_struct(
+        'input_name', name,
+        'n_filled', {n_filled("slot")},
+        'is_seen', exists(grid, day -> day[slot] IS NOT NULL)))"""
     return (
-        cells.repartition(*TICKER_MONTH)
-        .withColumn("opens_day", F.col("last_row_id") == F.min("last_row_id").over(day))
-        .groupBy(*TICKER_MONTH, F.col("field_name").alias("input_name"))
-        .agg(
-            F.count("alert_value").cast("int").alias("n_filled"),
-            F.count_if("opens_day").alias("n_opened"),
-        )
-        .select(*TICKER_MONTH, "input_name", n_input_days.alias("n_input_days"), "n_filled")
+        ticker_histories(cells, [Slot(name) for name in inputs], TICKER_MONTH)
+        .withColumn("names", literal(inputs, "array<string>"))
+        .selectExpr(*TICKER_MONTH, "size(dates) AS n_input_days", f"inline({described})")
+        .where("is_seen")
+        .select(*TICKER_MONTH, "input_name", "n_input_days", "n_filled")
         .withColumn("kept", F.col("n_filled") >= days_needed(F.col("n_input_days"), threshold))
     )
+
+
+def _role_grids(cells: DataFrame, tickers: DataFrame, roles: Roles) -> DataFrame:
+    """Per ticker-month, `dates` and for each side its column `names` and a `grid` of their values.
+
+    The last row of a day and field counts. An input gives one column, a target F gives F (low) and
+    F_Max (high). The established matrices have one irregularity, which is kept: where the counting
+    row is also the day's first target row, F holds the high value and F_Max stays empty.
+    """
+    first_rows = [Slot(name, "value1", last_wins=False) for name in roles.targets]
+    slots = [Slot(name) for name in roles.inputs] + first_rows
+    slots += [Slot(name, measure) for name in roles.targets for measure in ("value1", "value2")]
+    number = {slot: position for position, slot in enumerate(slots)}
+    sources = [
+        {
+            "usual": number[Slot(field, measure)],
+            "opening": number[Slot(field, "value2")] if measure == "value1" else None,
+        }
+        for field, measure in roles.target_columns.values()
+    ]
+    histories = ticker_histories(cells, slots, TICKER_MONTH, tickers, with_precedences=True)
+    n_inputs = len(roles.inputs)
+    first_target_row = f"~array_max(slice(day, {n_inputs + 1}, {len(first_rows)}))"
+    histories = computed_once(
+        histories,
+        input_names=literal(roles.inputs, "array<string>"),
+        target_names=literal(list(roles.target_columns), "array<string>"),
+        sources=literal(sources, "array<struct<usual: int, opening: int>>"),
+        opening_rows=F.expr(f"transform(precedences, day -> {first_target_row})"),
+    )
+    return computed_once(
+        histories,
+        input_grid=F.expr(f"transform(grid, day -> slice(day, 1, {n_inputs}))"),
+        target_grid=F.expr(
+            """transform(grid, (values, day) -> transform(sources, slot -> values[
+                IF(precedences[day][slot.usual] = opening_rows[day], slot.opening, slot.usual)]))"""
+        ),
+    )

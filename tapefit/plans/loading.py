@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapefit.operators.frames import load_order_batches
+from tapefit.operators.frames import load_order_batches, touched_groups
 from tapefit.operators.observations import (
     TICKER_MONTH,
     daily_cells_with_repeats,
@@ -68,7 +68,7 @@ def replace_month_downloads(
     out = OutputFolder(spark, out_dir)
     table = out.table("current_downloads", month="file_month", by_ticker=True)
     for batch in load_order_batches(Inputs.of(spark, data).table("observations"), batches):
-        table.merge(parse_lines(batch), newest_downloads, within=batch)
+        table.merge(parse_lines(batch), touched_groups(batch, *TICKER_MONTH), newest_downloads)
     return table.read().where(is_usable())
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tapefit.operators import charts, results
 from tapefit.operators.drawing import chart_pages
-from tapefit.operators.frames import load_order_batches
+from tapefit.operators.frames import load_order_batches, touched_groups
 from tapefit.operators.ranking import top_rows
 from tapefit.session import materialise, run_together
 from tapefit.sources.inputs import Data, Inputs
@@ -92,7 +92,8 @@ def upsert_result_files(
     out = OutputFolder(spark, out_dir)
     table = out.table("current_results", month="ticker_date", by_ticker=True)
     for batch in load_order_batches(_past_results(spark, data), batches):
-        table.merge(results.result_lines(batch), results.latest_fits)
+        lines = results.result_lines(batch)
+        table.merge(lines, touched_groups(lines, "ticker", "ticker_date"), results.latest_fits)
     return table.read().select(*results.CURRENT_RESULT)
 
 

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from tapefit.functions.literals import local_table
 from tapefit.functions.scores import WEIGHT_NOISE
 from tapefit.operators import roles
-from tapefit.operators.observations import in_months, typed_rows
+from tapefit.operators.observations import as_cells, in_months, typed_rows
 from tapefit.operators.regression import coefficient_rows, fit_least_squares
-from tapefit.operators.roles import COLUMN, ROLE_FILL_THRESHOLD
+from tapefit.operators.roles import ROLE_FILL_THRESHOLD
 from tapefit.operators.scaling import training_sets
 from tapefit.session import materialise, run_together
 from tapefit.sources.dictionaries import invalid_role_lines
@@ -35,17 +35,17 @@ def prepare_role_matrices(
     days. Returns one row per ticker, kept column and day.
     """
     inputs, out = Inputs.of(spark, data), OutputFolder(spark, out_dir)
-    matrices = roles.role_matrices(_kept_columns(inputs, month, threshold))
+    sides = roles.matrix_sides(_matrices(inputs, month, threshold))
     table = out.table("role_matrices", month="file_month", by_ticker=True, order=["side"])
     ticker_months = inputs.tickers().withColumn("file_month", F.lit(month))
     stored, _ = run_together(
         spark,
-        lambda: table.replace_groups(matrices, ticker_months),
+        lambda: table.replace_groups(sides, ticker_months),
         lambda: out.report("invalid_role_lines", invalid_role_lines(inputs.table("field_roles"))),
     )
     if export_csv:
         write_role_matrix_files(stored, out.ticker_folders())
-    return roles.role_matrix_cells(stored).drop("file_month")
+    return roles.side_cells(stored).drop("file_month")
 
 
 def common_features(
@@ -58,10 +58,10 @@ def common_features(
 ) -> DataFrame:
     """Find the columns that every watched ticker keeps, and write each side's as a JSON array."""
     out = OutputFolder(spark, out_dir)
-    kept = _kept_columns(Inputs.of(spark, data), month, threshold).select("ticker", *COLUMN)
+    kept = roles.kept_names(_matrices(Inputs.of(spark, data), month, threshold))
     common = out.table("common_features").overwrite(roles.common_columns(materialise(kept)))
     files = (
-        local_table(spark, [("input",), ("target",)], "side string")
+        local_table(spark, [(side,) for side in roles.SIDES], "side string")
         .join(common, "side", "left")
         .groupBy(F.format_string("common_%s_features.txt", "side").alias("file"))
         .agg(F.to_json(F.sort_array(F.collect_list("column_name"))).alias("text"))
@@ -75,7 +75,7 @@ def common_features_by_list(
 ) -> DataFrame:
     """Find the common and nearly common columns of every watchlist and month in one run."""
     inputs = Inputs.of(spark, data)
-    kept = _kept_columns(inputs, None, threshold)
+    kept = roles.kept_names(_matrices(inputs, None, threshold))
     return roles.common_columns_by_list(kept, inputs.table("watchlists"), inputs.roles())
 
 
@@ -83,7 +83,8 @@ def shared_input_sets(
     spark: SparkSession, data: Data, *, threshold: float = ROLE_FILL_THRESHOLD
 ) -> DataFrame:
     """Find all sets of inputs that are kept together in at least half of the ticker-months."""
-    return roles.frequent_input_sets(_kept_columns(Inputs.of(spark, data), None, threshold))
+    matrices = _matrices(Inputs.of(spark, data), None, threshold)
+    return roles.frequent_input_sets(roles.kept_names(matrices))
 
 
 def role_regressions(
@@ -94,15 +95,15 @@ def role_regressions(
     threshold: float = ROLE_FILL_THRESHOLD,
 ) -> DataFrame:
     """Regress every kept target column of a ticker's role matrices on all its kept inputs."""
-    matrices = roles.role_matrices(_kept_columns(Inputs.of(spark, data), month, threshold))
+    matrices = _matrices(Inputs.of(spark, data), month, threshold)
     fits = fit_least_squares(training_sets(roles.role_models(matrices)))
     return coefficient_rows(fits, WEIGHT_NOISE).select(
         "ticker", "target_column", "input_name", "n_train", "coefficient", "r2_value"
     )
 
 
-def _kept_columns(inputs: Inputs, month: str | None, threshold: float) -> DataFrame:
-    """The kept columns of one month, or of each stored month on its own."""
+def _matrices(inputs: Inputs, month: str | None, threshold: float) -> DataFrame:
+    """The role matrices of one month, or of each stored month on its own."""
     lines = inputs.table("observations")
     rows = typed_rows(lines.where(in_months(month)) if month else lines)
-    return roles.kept_role_columns(rows, inputs.tickers(), inputs.roles(), threshold)
+    return roles.role_matrices(as_cells(rows), inputs.tickers(), inputs.roles(), threshold)

@@ -33,11 +33,23 @@ class Target:
 
 @dataclass(frozen=True)
 class Roles:
-    """The fields that serve as inputs, and those that serve as targets."""
+    """The fields that serve as inputs and those that serve as targets, in dictionary order."""
 
     inputs: list[str]
     targets: list[str]
 
+    @property
+    def target_columns(self) -> dict[str, tuple[str, str]]:
+        """Field and measure by column name: F holds the low value of target F, F_Max its high one.
+
+        A target that is itself named F_Max keeps that name for its low value.
+        """
+        columns = {}
+        for name in self.targets:
+            columns[name] = (name, "value1")
+            columns.setdefault(name + HIGH_SUFFIX, (name, "value2"))
+        return columns
+
 
 def allowed_alerts(lines: DataFrame) -> list[str]:
     """The distinct alerts of an allow-list, sorted."""
@@ -64,10 +76,12 @@ def ignored_catalog_lines(lines: DataFrame) -> DataFrame:
 
 def field_roles(lines: DataFrame) -> Roles:
     """The roles of a dictionary. A field that is given both roles is an input."""
-    named = _fetch(lines.dropna())
-    inputs = {line.alert_filter_name for line in named if line.input_target == INPUT_ROLE}
-    targets = {line.alert_filter_name for line in named if line.input_target == TARGET_ROLE}
-    return Roles(sorted(inputs), sorted(targets - inputs))
+    named = sorted(_fetch(lines.dropna()), key=lambda line: line.line_no)
+    inputs, targets = (
+        dict.fromkeys(line.alert_filter_name for line in named if line.input_target == role)
+        for role in (INPUT_ROLE, TARGET_ROLE)
+    )
+    return Roles(list(inputs), [name for name in targets if name not in inputs])
 
 
 def invalid_role_lines(lines: DataFrame) -> DataFrame:

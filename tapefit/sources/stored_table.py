@@ -83,14 +83,12 @@ class StoredTable:
     def read_groups(self, groups: DataFrame) -> DataFrame:
         """The rows that match a row of `groups`. Only partitions that can hold them are opened."""
         current = self.manifest()
-        stored = self._read(current, self._folders_of(current, groups))
-        return stored.join(groups, groups.columns, "left_semi").select(*stored.columns)
+        return _matching(self._read(current, self._folders_of(current, groups)), groups)
 
     def overwrite(self, rows: DataFrame, **notes) -> DataFrame:
         """Replace the whole table and return it as stored."""
         current = self.manifest()
-        self._publish(current, rows, current.folders, notes)
-        return self.read()
+        return self._publish(current, rows, current.folders, notes)
 
     def replace_groups(self, rows: DataFrame, groups: DataFrame, **notes) -> DataFrame:
         """Put `rows` in place of all that match a row of `groups`, and return them as stored.
@@ -98,34 +96,28 @@ class StoredTable:
         A group for which `rows` holds nothing is thereby deleted.
         """
         current = self.manifest()
-        touched = self._folders_of(current, groups)
-        if touched:
-            others = self._read(current, touched).join(groups, groups.columns, "left_anti")
-            rows = rows.unionByName(others)
-        self._publish(current, rows, touched, notes)
-        return self.read_groups(groups) if current.folders else self.read()
+        return self._replace(current, self._folders_of(current, groups), rows, groups, notes)
 
     def merge(
-        self,
-        rows: DataFrame,
-        resolve: Callable[[DataFrame], DataFrame],
-        within: DataFrame | None = None,
-        **notes,
-    ) -> None:
-        """Rewrite the partitions that `rows` fall in as `resolve` of their old and new rows.
-
-        Finding those partitions takes a pass over `rows`, or over `within`: any DataFrame that has
-        all their months and tickers and is cheaper to compute.
+        self, rows: DataFrame, groups: DataFrame, resolve: Callable[[DataFrame], DataFrame], **notes
+    ) -> DataFrame:
+        """Replace the `groups` by `resolve` of their stored rows and `rows`; return them as stored.
+
+        Every row must belong to one of the groups. Other rows of their partitions are only copied.
         """
         current = self.manifest()
-        touched = self._folders_of(current, within or rows)
+        touched = self._folders_of(current, groups)
         if touched:
-            stored = self._read(current, touched)
+            stored = _matching(self._read(current, touched), groups)
             rows = stored.union(rows.select(*stored.columns))
-        self._publish(current, resolve(rows), touched, notes)
+        return self._replace(current, touched, resolve(rows), groups, notes)
 
     def append_new(self, rows: DataFrame, key: list[str], within: DataFrame | None = None) -> None:
-        """Add the rows whose key the table lacks, rewriting nothing. `within` is as in `merge`."""
+        """Add the rows whose key the table lacks, rewriting nothing.
+
+        Finding their partitions takes a pass over `rows`, or over `within`: any DataFrame that has
+        all their months and tickers and is cheaper to compute.
+        """
         current = self.manifest()
         touched = self._folders_of(current, within or rows)
         if touched:
@@ -167,7 +159,11 @@ class StoredTable:
     def _write(self, current: Manifest, rows: DataFrame) -> list[str]:
         """Write `rows` into a new folder and return its partition folders."""
         columns = self._partitioning(current, rows)
-        rows = rows.withColumns(columns)
+        if columns:
+            # Generated, not projected: Spark would fold a constant month out of the sort below,
+            # and then replace that sort by its own.
+            named = F.struct(*(column.alias(name) for name, column in columns.items()))
+            rows = rows.select("*", F.inline(F.array(named)))
         if "bucket" in columns:
             # Unlike a repartition, a rebalance splits the bucket of a hot ticker over many tasks.
             rows = rows.hint("rebalance", *columns)
@@ -177,7 +173,18 @@ class StoredTable:
         rows.write.parquet(f"{self._root}/{folder}", partitionBy=list(columns) or None)
         return self._root.glob("/".join([folder, *(f"{name}=*" for name in columns)]))
 
-    def _publish(self, current: Manifest, rows: DataFrame, replaced: list[str], notes: dict):
+    def _replace(
+        self, current: Manifest, touched: list[str], rows: DataFrame, groups: DataFrame, notes: dict
+    ) -> DataFrame:
+        if not touched:
+            return self._publish(current, rows, [], notes)
+        others = self._read(current, touched).join(groups, groups.columns, "left_anti")
+        return _matching(self._publish(current, rows.unionByName(others), touched, notes), groups)
+
+    def _publish(
+        self, current: Manifest, rows: DataFrame, replaced: list[str], notes: dict
+    ) -> DataFrame:
+        """Write `rows`, put them in force instead of the `replaced` folders, and read them back."""
         written = self._write(current, rows)
         folders = sorted(set(current.folders).difference(replaced).union(written))
         schema = rows.schema.jsonValue()
@@ -190,3 +197,8 @@ class StoredTable:
         for folder in expired:
             (self._root / folder).remove()
         self._written_here = (self._written_here - expired).union(written)
+        return self._read(new, written)
+
+
+def _matching(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    return rows.join(groups, groups.columns, "left_semi").select(*rows.columns)

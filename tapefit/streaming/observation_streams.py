@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapefit.operators.frames import touched_groups
 from tapefit.operators.observations import TICKER_MONTH, as_cells, merge_cells, typed_rows
 from tapefit.operators.roles import input_fill
 from tapefit.plans.loading import quarantine_lines
 from tapefit.plans.stages import fit_cells
-from tapefit.session import materialise, run_together
+from tapefit.session import run_together
 from tapefit.sources.dictionaries import catalog_fields
 from tapefit.sources.inputs import Data
-from tapefit.sources.stored_table import StoredTable
 from tapefit.streaming.runner import Landing, StreamJob
 
 
@@ -22,9 +22,10 @@ def stream_daily_cells(
     table = job.out.table("cells", month="obs_date", by_ticker=True)
 
     def update(lines: DataFrame, batch_id: int) -> None:
+        cells = as_cells(typed_rows(lines))
         run_together(
             spark,
-            lambda: table.merge(as_cells(typed_rows(lines)), merge_cells),
+            lambda: table.merge(cells, touched_groups(cells, "ticker", "obs_date"), merge_cells),
             lambda: quarantine_lines(job.out, lines),
         )
 
@@ -37,13 +38,15 @@ def stream_fill_monitor(
 ) -> DataFrame:
     """Watch which inputs of each ticker-month are filled well enough to be kept."""
     job = StreamJob("fill_monitor", "observations", spark, data, out_dir, landing)
-    is_input = F.col("field_name").isin(job.inputs.roles().inputs)
+    inputs = job.inputs.roles().inputs
+    is_input = F.col("field_name").isin(inputs)
     cells = job.out.table("cells", month="file_month", by_ticker=True)
     figures = job.out.table("fill", month="file_month", by_ticker=True)
 
     def update(lines: DataFrame, batch_id: int) -> None:
-        touched = _absorb(cells, as_cells(typed_rows(lines).where(is_input)))
-        figures.replace_groups(input_fill(cells.read_groups(touched)), touched)
+        touched = touched_groups(lines, *TICKER_MONTH)
+        merged = cells.merge(as_cells(typed_rows(lines).where(is_input)), touched, _monthly_cells)
+        figures.replace_groups(input_fill(merged, inputs), touched)
 
     job.run(update)
     return figures.read()
@@ -58,14 +61,15 @@ def stream_model_refresh(
     """
     job = StreamJob("model_refresh", "observations", spark, data, out_dir, landing)
     tickers, targets = job.inputs.tickers(), job.inputs.targets()
-    is_catalogued = F.col("field_name").isin(catalog_fields(targets))
+    is_used = F.col("field_name").isin(catalog_fields(targets))
     cells = job.out.table("cells", month="file_month", by_ticker=True)
     models = job.out.table("models", month="file_month", by_ticker=True, order=["target_name"])
     summary = [*TICKER_MONTH, "target_name", "n_inputs", "n_train", "n_test", "r2_value"]
 
     def update(lines: DataFrame, batch_id: int) -> None:
-        touched = _absorb(cells, as_cells(typed_rows(lines).where(is_catalogued)))
-        fits = fit_cells(cells.read_groups(touched), tickers, targets, TICKER_MONTH)
+        touched = touched_groups(lines, *TICKER_MONTH)
+        merged = cells.merge(as_cells(typed_rows(lines).where(is_used)), touched, _monthly_cells)
+        fits = fit_cells(merged, tickers, targets, TICKER_MONTH)
         fits = fits.withColumn("n_inputs", F.size("input_names"))
         models.replace_groups(fits.select(*summary, "input_names", "coefficients"), touched)
 
@@ -73,8 +77,5 @@ def stream_model_refresh(
     return models.read().select(*summary)
 
 
-def _absorb(table: StoredTable, cells: DataFrame) -> DataFrame:
-    """Merge cells into a table of monthly cells, and return the ticker-months that they touch."""
-    touched = materialise(cells.select(*TICKER_MONTH).distinct())
-    table.merge(cells, lambda rows: merge_cells(rows, TICKER_MONTH), within=touched)
-    return touched
+def _monthly_cells(cells: DataFrame) -> DataFrame:
+    return merge_cells(cells, TICKER_MONTH)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tapefit.operators import fetching, pages
-from tapefit.operators.frames import watched
+from tapefit.operators.frames import touched_groups, watched
 from tapefit.operators.observations import MEASURES
 from tapefit.operators.scoring import score_pages
 from tapefit.plans.collection import quarantine_page_values
@@ -25,12 +25,16 @@ def stream_page_ingest(
     table = job.out.table("records", month="page_date", by_ticker=True)
 
     def update(requests: DataFrame, batch_id: int) -> None:
-        current = watched(pages.current_pages(requests), tickers)
-        records = materialise(pages.page_records(current).where(pages.is_collected(alerts)))
-        marked = pages.with_page_markers(records, current)
+        found = pages.page_records(watched(pages.current_pages(requests), tickers))
+        records, arrived = run_together(
+            spark,
+            lambda: materialise(found.where(pages.is_collected(alerts))),
+            lambda: materialise(watched(pages.current_pages(requests.drop("html")), tickers)),
+        )
+        marked = pages.with_page_markers(records, arrived)
         run_together(
             spark,
-            lambda: table.merge(marked, pages.newest_page_records),
+            lambda: table.merge(marked, arrived.select(*pages.PAGE_DAY), pages.newest_page_records),
             lambda: quarantine_page_values(job.out, records),
         )
 
@@ -91,7 +95,8 @@ def stream_collection_runs(
         # Even a replayed batch is read to its end, which is what commits its state.
         spans = materialise(fetching.request_spans(new_requests))
         if table.manifest().notes.get("batch_id") != batch_id:
-            table.merge(spans, fetching.merge_spans, batch_id=batch_id)
+            tickers = spans.select("ticker").distinct()
+            table.merge(spans, tickers, fetching.merge_spans, batch_id=batch_id)
 
     job.run(update, lambda requests: requests.drop("html").dropDuplicates(["fetch_id"]))
     return table.read().selectExpr(

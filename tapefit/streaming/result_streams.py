@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapefit.operators.frames import watched
+from tapefit.operators.frames import touched_groups, watched
 from tapefit.operators.results import latest_fits, monthly_top_rows, result_lines
 from tapefit.sources.inputs import Data
 from tapefit.streaming.runner import Landing, StreamJob
@@ -28,8 +28,9 @@ def stream_leaderboard(
 
     def update(past_results: DataFrame, batch_id: int) -> None:
         lines = result_lines(past_results)
-        current.merge(lines, latest_fits)
-        months = lines.select("ticker_date").distinct()
+        touched = touched_groups(lines, "ticker", "ticker_date")
+        current.merge(lines, touched, latest_fits)
+        months = touched.select("ticker_date").distinct()
         candidates = watched(current.read_groups(months), tickers)
         boards.replace_groups(monthly_top_rows(candidates, limit), months)
 

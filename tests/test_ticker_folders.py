@@ -68,8 +68,8 @@ def test_role_matrix_files_and_invalid_roles(spark, tiny_data, tmp_path):
     assert csv_rows(tmp_path / "tickers/B.B/B.B_Input_Var.csv")[-1] == ["20210910", "10.0"]
     # "Gap (%)" opens each day, so it shows its high value and has no column for it.
     assert csv_rows(tmp_path / "tickers/B.B/B.B_Output_Var.csv")[:2] == [
-        ["DATE_VALUE", "Gap ($)", "Gap ($)_Max", "Gap (%)"],
-        ["20210901", "-1.0", "0.25", "0.5"],
+        ["DATE_VALUE", "Gap (%)", "Gap ($)", "Gap ($)_Max"],
+        ["20210901", "0.5", "-1.0", "0.25"],
     ]
     invalid = stored(spark, tmp_path / "reports/invalid_role_lines")
     assert_same_rows(invalid, [(4, "Put/Call", "target")])
