@@ -38,6 +38,8 @@ JOB_OPTIONS = {
     "export_csv": {"action": "store_true", "help": "also write CSV files by ticker"},
     "run_day": {"type": datetime.date.fromisoformat, "help": "the last day to request"},
     "url_format": {"help": "the page address, with %%s for the ticker and %%d for the time"},
+    "connections": {"type": int, "help": "how many pages are fetched at a time"},
+    "pause": {"type": float, "help": "the seconds that a connection waits before each request"},
     "since": {"type": datetime.date.fromisoformat, "help": "the UTC day from which rows are new"},
     "batches": {"type": int, "help": "the number of updates in which rows are applied"},
     "months_per_step": {"type": int, "help": "how many months are finished at a time"},
@@ -62,12 +64,12 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """One subcommand per job, and two for getting data in and looking at outputs."""
-    parser = argparse.ArgumentParser(prog="tapefit", description="Stock-scanner analytics on Spark.")
+    """One subcommand per job, and three for getting data in and looking after outputs."""
+    parser = argparse.ArgumentParser("tapefit", description="Stock-scanner analytics on Spark.")
     commands = parser.add_subparsers(required=True, dest="command", metavar="COMMAND")
     for name, job in JOBS.items():
-        description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        text = inspect.getdoc(job)
+        command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         _add_job_options(command, job)
 
     command = commands.add_parser("import", help="Turn per-ticker CSV files into a data folder.")
@@ -79,6 +81,11 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("table", help="the table's folder")
     command.add_argument("--rows", type=int, default=20, help="how many rows to print")
     command.set_defaults(run=lambda spark, got: StoredTable(spark, got.table).read().show(got.rows))
+
+    command = commands.add_parser("folders", help="List the Parquet folders of an output table.")
+    command.add_argument("table", help="the table's folder")
+    command.add_argument("--unused", action="store_true", help="list those no longer in force")
+    command.set_defaults(run=_list_folders)
     return parser
 
 
@@ -92,19 +99,27 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
     for name, parameter in parameters.items():
         if parameter.kind is parameter.KEYWORD_ONLY:
             flag = f"--{name.replace('_', '-')}"
-            command.add_argument(flag, default=parameter.default, **JOB_OPTIONS[name])
+            option = command.add_argument(flag, default=parameter.default, **JOB_OPTIONS[name])
+            if parameter.default:
+                option.help += " (default: %(default)s)"
     if "landing" in parameters:
         command.add_argument("--files-per-batch", type=int, default=MAX_FILES_PER_BATCH)
         command.add_argument("--interval", help='keep watching the landing folder, e.g. "1 minute"')
     command.set_defaults(run=_run_job)
 
 
+def _list_folders(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    table = StoredTable(spark, arguments.table)
+    for folder in table.unused_folders() if arguments.unused else table.folders():
+        print(folder)
+
+
 def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
     job, given = JOBS[arguments.command], vars(arguments)
     inputs = Inputs(spark, arguments.data, **{f"{name}_csv": given[name] for name in CSV_OPTIONS})
     options = {name: value for name, value in given.items() if name in JOB_OPTIONS}
     if options.get("landing"):
-        options["landing"] = Landing(arguments.landing, arguments.files_per_batch, arguments.interval)
+        options["landing"] = Landing(given["landing"], given["files_per_batch"], given["interval"])
     if "out_dir" in inspect.signature(job).parameters:
         result = job(spark, inputs, arguments.out, **options)
     else:

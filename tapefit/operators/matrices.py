@@ -113,9 +113,11 @@ def prepared(matrices: DataFrame) -> DataFrame:
 
 def matrix_cells(matrices: DataFrame) -> DataFrame:
     """Matrices in long form: one row per model, day and input."""
+    inputs = "inline(arrays_zip(input_names, x)) AS (input_name, series)"
+    days = "inline(arrays_zip(dates, series, y)) AS (obs_date, x, y)"
     return (
-        matrices.selectExpr("*", "inline(arrays_zip(input_names, x)) AS (input_name, series)")
-        .selectExpr(*MODEL, "input_name", "inline(arrays_zip(dates, series, y)) AS (obs_date, x, y)")
+        matrices.selectExpr("*", inputs)
+        .selectExpr(*MODEL, "input_name", days)
         .select(*MODEL, "obs_date", "input_name", "x", "y")
     )
 

@@ -19,6 +19,8 @@ from tapefit.session import materialise
 # The share of a profile's search radius within which other cells are visited. At 1 the search is
 # exact. Over dozens of alerts a peer rarely lies straight across a border, so less loses very few.
 DEFAULT_REACH = 0.5
+# Where profiles differ in few alerts it often does, so the nearest cells get the full radius.
+FULLY_SEARCHED_CELLS = 4
 # This bounds the broadcast: one profile per cell.
 MAX_CELLS = 1 << 16
 # Cells are compared in tiles of about this many profiles a side, however crowded they are.
@@ -40,8 +42,8 @@ def nearest_peers(profiles: DataFrame, n_peers: int, reach: float = DEFAULT_REAC
 
     nearby = materialise(_compare(queries, members, n_nearest))
     radius = F.coalesce(F.get("nearest.distance", n_nearest - 1), F.lit(math.inf))
-    radii = nearby.groupBy("ticker").agg(F.min(radius * reach).alias("radius"))
-    visits = _cells_within_reach(queries.join(radii, "ticker"), centres)
+    radii = nearby.groupBy("ticker").agg(F.min(radius).alias("radius"))
+    visits = _cells_within_reach(queries.join(radii, "ticker"), centres, reach)
     found = nearby.unionByName(_compare(visits, members, n_nearest))
 
     peers = found.select("ticker", F.inline("nearest"))
@@ -75,14 +77,16 @@ def _locate(points: DataFrame, centres: Broadcast) -> DataFrame:
     return solve_each(points, locate, reads=["profile"], adds="cell int")
 
 
-def _cells_within_reach(queries: DataFrame, centres: Broadcast) -> DataFrame:
-    """One row per query and other cell whose border with the query's cell is within its radius."""
+def _cells_within_reach(queries: DataFrame, centres: Broadcast, reach: float) -> DataFrame:
+    """One row per query and other cell whose border with the query's cell is within reach."""
 
     def visit(profile, home, radius):
         squared = ((centres.value - profile) ** 2).sum(axis=1)
         apart = np.linalg.norm(centres.value - centres.value[home], axis=1)
         to_border = (squared - squared[home]) / np.maximum(2 * apart, 1e-300)
-        for cell in np.flatnonzero(to_border <= radius + 1e-12):
+        shares = np.full(len(squared), reach, dtype=float)
+        shares[np.argsort(squared)[:FULLY_SEARCHED_CELLS]] = 1
+        for cell in np.flatnonzero(to_border <= radius * shares + 1e-12):
             if cell != home:
                 yield {"cell": cell}
 

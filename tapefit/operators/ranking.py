@@ -44,10 +44,11 @@ def exact_medians(rows: DataFrame, keys: list[str], value: Column, name: str) ->
     """The median of each group's non-null values; of an even count, the mean of the middle two.
 
     Spark's `median` holds a group's values in one task. Here all values are sorted by ranges and
-    the middle ones are looked up by position.
+    the middle ones are looked up by position. A hash of its row lets a value that fills much of a
+    group spread over several ranges.
     """
-    values = rows.select(*keys, value.alias("value")).dropna(subset="value")
-    numbered = number_rows(values, [*keys, "value"], "position")
+    values = rows.select(*keys, value.alias("value"), F.hash(*rows.columns).alias("tie"))
+    numbered = number_rows(values.dropna(subset="value"), [*keys, "value", "tie"], "position")
     ends = F.min("position") + F.max("position")
     middles = numbered.groupBy(*keys).agg(
         F.array(F.shiftright(ends, 1), F.shiftright(ends + 1, 1)).alias("positions")

@@ -14,6 +14,7 @@ from tapefit.operators.observations import MEASURES, TICKER_MONTH
 from tapefit.session import materialise, run_together
 from tapefit.sources.inputs import Data, Inputs
 from tapefit.sources.outputs import OutputFolder
+from tapefit.sources.scanner import PAUSE_SECONDS, fetch_pages
 from tapefit.sources.ticker_folders import write_observation_files
 
 DEFAULT_RUN_DAY = datetime.date(2021, 10, 29)
@@ -34,6 +35,29 @@ def request_manifest(
     return table.overwrite(manifest)
 
 
+def download_pages(
+    spark: SparkSession,
+    data: Data,
+    out_dir: str | None = None,
+    *,
+    run_day: datetime.date | None = None,
+    url_format: str = PAGE_URL,
+    connections: int = 1,
+    pause: float = PAUSE_SECONDS,
+) -> DataFrame:
+    """Fetch the watched tickers' pages of the month up to `run_day`, or today, and store them.
+
+    They are added to `scanner_pages.parquet`, so `out_dir` can serve as the data folder of the
+    batch jobs, and that table as the landing folder of the page streams. Returns the whole table.
+    """
+    out = OutputFolder(spark, out_dir)
+    last_day = run_day or datetime.datetime.now(datetime.UTC).date()
+    manifest = month_to_date_requests(Inputs.of(spark, data).tickers(), last_day, url_format)
+    fetched = fetch_pages(manifest, connections, pause)
+    fetched.write.parquet(out.path("scanner_pages.parquet"), mode="append")
+    return Inputs(spark, out.path("")).table("scanner_pages")
+
+
 def refetch_backlog(
     spark: SparkSession,
     data: Data,

@@ -53,7 +53,8 @@ def standardised_split_cells(
     spark: SparkSession, data: Data, *, month: str | None = None
 ) -> DataFrame:
     """Publish every model's standardised train and test cells, with the moments to undo scaling."""
-    return standardised_cells(standardise(split_by_date(Preparation(spark, data, month).matrices())))
+    matrices = Preparation(spark, data, month).matrices()
+    return standardised_cells(standardise(split_by_date(matrices)))
 
 
 def column_fill_profile(spark: SparkSession, data: Data, *, month: str | None = None) -> DataFrame:

@@ -94,5 +94,5 @@ def _fetch(lines: DataFrame) -> list[Row]:
     limit = int(lines.sparkSession.conf.get(MAX_LINES_SETTING))
     fetched = lines.take(limit + 1)
     if len(fetched) > limit:
-        raise ValueError(f"dictionary has over {limit} lines; raise {MAX_LINES_SETTING} to allow it")
+        raise ValueError(f"a dictionary of over {limit} lines needs a higher {MAX_LINES_SETTING}")
     return fetched

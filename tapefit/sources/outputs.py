@@ -33,7 +33,9 @@ class OutputFolder:
         """A table inside the folder; `layout` is passed to `StoredTable`."""
         return StoredTable(self._spark, self.path(name), **layout)
 
-    def replace_tickers(self, name: str, rows: DataFrame, tickers: DataFrame, **layout) -> DataFrame:
+    def replace_tickers(
+        self, name: str, rows: DataFrame, tickers: DataFrame, **layout
+    ) -> DataFrame:
         """Replace all that a table holds for `tickers`. Other watchlists keep their rows."""
         return self.table(name, by_ticker=True, **layout).replace_groups(rows, tickers)
 

@@ -1,0 +1,76 @@
+"""Fetching the pages of a request manifest from the scanner."""
+
+import datetime
+import http.client
+import time
+import urllib.error
+import urllib.request
+from collections.abc import Callable
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tapefit.sources.inputs import column_names
+
+PAUSE_SECONDS = 1.0
+TIMEOUT_SECONDS = 60
+# How long to wait before each try of a request that got no answer so far.
+WAITS_BEFORE_TRIES = (0, 0.5, 1, 2)
+MAX_CONNECTIONS = 1024
+
+Answer = tuple[int | None, str | None]
+
+
+def http_get(url: str) -> Answer:
+    """Status and body of an address, or nulls if several tries brought no answer."""
+    for wait in WAITS_BEFORE_TRIES:
+        time.sleep(wait)
+        try:
+            with urllib.request.urlopen(url, timeout=TIMEOUT_SECONDS) as response:
+                charset = response.headers.get_content_charset("utf-8")
+                # Only HTTP has statuses. A page from an archive's file: address is a success.
+                status = response.status or http.HTTPStatus.OK.value
+                return status, response.read().decode(charset, "replace")
+        except urllib.error.HTTPError as refusal:
+            return refusal.code, None
+        except (OSError, UnicodeError, http.client.HTTPException):
+            continue
+    return None, None
+
+
+def fetch_pages(
+    manifest: DataFrame,
+    connections: int = 1,
+    pause: float = PAUSE_SECONDS,
+    get: Callable[[str], Answer] = http_get,
+) -> DataFrame:
+    """One row per request made, in the layout of `scanner_pages`. Every action fetches anew.
+
+    The tickers are divided among `connections` tasks, which each `pause` before every request. A
+    ticker's days are fetched newest first, and its first failure ends its run but no other's.
+    """
+    if not 1 <= connections <= MAX_CONNECTIONS:
+        raise ValueError(f"connections must lie between 1 and {MAX_CONNECTIONS}")
+
+    def fetch_ticker(days: pd.DataFrame) -> pd.DataFrame:
+        answers = []
+        for day in days.sort_values("page_date", ascending=False).itertuples():
+            time.sleep(pause)
+            now = datetime.datetime.now(datetime.UTC)
+            status, body = get(day.url)
+            answers.append((day.ticker, day.page_date, now, status, body))
+            if status != http.HTTPStatus.OK:
+                break
+        return pd.DataFrame(answers)
+
+    schema = "ticker string, page_date date, fetched_at timestamp, http_status int, html string"
+    # A connection makes at most one request per microsecond, so these ids never repeat.
+    fetch_id = F.unix_micros("fetched_at") * MAX_CONNECTIONS + F.spark_partition_id()
+    return (
+        manifest.repartition(connections, "ticker")
+        .groupBy("ticker")
+        .applyInPandas(fetch_ticker, schema)
+        .withColumn("fetch_id", fetch_id)
+        .select(*column_names("scanner_pages"))
+    )

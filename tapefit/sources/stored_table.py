@@ -75,6 +75,13 @@ class StoredTable:
         """The folders that hold the current rows, for readers outside this library."""
         return [f"{self._root}/{folder}" for folder in self.manifest().folders]
 
+    def unused_folders(self) -> list[str]:
+        """The folders that replaced versions and stopped writes have left, for housekeeping."""
+        in_force = self.manifest().folders
+        depth = max((folder.count("/") for folder in in_force), default=0)
+        written = set(self._root.glob("v[0-9]*" + "/*=*" * depth))
+        return [f"{self._root}/{folder}" for folder in sorted(written.difference(in_force))]
+
     def read(self) -> DataFrame:
         """All current rows."""
         current = self.manifest()

@@ -60,7 +60,7 @@ class StreamJob:
         update: Callable[[DataFrame, int], None],
         transform: Callable[[DataFrame], DataFrame] = lambda arrivals: arrivals,
     ) -> None:
-        """Call `update(batch, batch_id)` for each batch of the arrivals, after their `transform`."""
+        """Call `update(batch, batch_id)` for each batch of arrivals, after their `transform`."""
         arrivals = (
             self._spark.readStream.schema(SCHEMAS[self._table])
             .option("maxFilesPerTrigger", self._landing.files_per_batch)
@@ -101,7 +101,7 @@ class StreamJob:
 
 @contextlib.contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """While a stream starts, choose disk-backed state, one store per core, unless told otherwise."""
+    """Start a stream with disk-backed state and one store per core, unless told otherwise."""
     choices = {
         "spark.sql.streaming.stateStore.providerClass": DISK_STATE_STORE,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",

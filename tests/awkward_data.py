@@ -45,7 +45,8 @@ CATALOG = [
     (None, "Peak"),
 ]
 ROLES = [(name, "Input") for name in ALERTS] + [(name, "Target") for name in FILTERS]
-ROLES += [("Peak", "Target"), ("Odd", "input"), ("Blank", None), (None, "Input"), ("Self", "Target")]
+ROLES += [("Peak", "Target"), ("Odd", "input"), ("Blank", None), (None, "Input")]
+ROLES += [("Self", "Target")]
 
 
 def write_awkward_tables(folder: Path) -> str:
@@ -113,7 +114,8 @@ def _observations(chance):
     keys += ["B.B_2021091 ", "B.B_20210914\n", "B.B_00000101", "B.B_+2021091", "B.B_２0210914"]
     for key in [*keys, "20210914", "b.b_20210914", "B.B_20200229"]:
         yield "B.B", "202109", saved_at, key, "Peak", "3", None, "oops"
-    for name in [None, "", " ", "peak", "Line\nbreak\r\nand \\\"quote\"\r", "\ufeff#x", "Notice " * 3000]:
+    broken = "Line\nbreak\r\nand \\\"quote\"\r"
+    for name in [None, "", " ", "peak", broken, "\ufeff#x", "Notice " * 3000]:
         yield "B.B", "202109", saved_at, "B.B_20210914", name, "1", "2", "3"
     for day_no in range(12):
         for record in _day_records(chance, day_no, 0):
@@ -143,7 +145,8 @@ def _pages(chance):
         fetched_at = utc("2021-11-02T09:58:00")
         for day_no in list(range(-12, 34)) * (3 if ticker == "HOT" else 1):
             day = datetime.date(2021, 10, 1) + datetime.timedelta(days=day_no)
-            fetched_at += datetime.timedelta(seconds=chance.choice([0, 2, 2, 60, 60.000001, -500, 900]))
+            pause = chance.choice([0, 2, 2, 60, 60.000001, -500, 900])
+            fetched_at += datetime.timedelta(seconds=pause)
             if chance.random() < 0.2:
                 continue
             if chance.random() < 0.1:
@@ -165,7 +168,8 @@ def _results(chance):
             saved_at = utc(f"2021-10-0{chance.randint(1, 2)}")
             for target in chance.sample(FILTERS, 4):
                 score = chance.choice(odd_numbers + [chance.random()] * 9)
-                for field in [None] if "search" in ending else chance.choices([*ALERTS, "", " x\n"], k=4):
+                fields = [*ALERTS, "", " x\n"]
+                for field in [None] if "search" in ending else chance.choices(fields, k=4):
                     weight = chance.choice(odd_numbers + [chance.gauss(0, 1)] * 9)
                     own_score = chance.choice([score] * 5 + [0.75])
                     yield ticker, name, saved_at, month, target, own_score, field, weight
@@ -177,5 +181,7 @@ def _predictions(chance):
         letters = "".join(letter for letter in ticker if letter not in "./_=%+")
         for day in chance.sample(days, chance.choice([0, 1, 1, 12, 20])):
             actual = 0.7 if target == "Level" else chance.choice([None, math.nan, *range(9)])
-            predicted = actual if ticker < "B" else chance.choice([math.inf, *[chance.random()] * 9])
+            predicted = actual
+            if ticker >= "B":
+                predicted = chance.choice([math.inf, *[chance.random()] * 9])
             yield ticker, f"{letters}{target}PREDICTIONS.csv", day, actual, predicted

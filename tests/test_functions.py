@@ -46,7 +46,8 @@ def python_date(text):
 def test_numbers_are_parsed_strictly(apply, settings, ansi):
     settings("spark.sql.ansi.enabled", ansi)
     texts = ["".join(text) for n in range(5) for text in itertools.product("07.e-+ d\n", repeat=n)]
-    texts += ["NaN", "inf", "0x1p3", "1_0", "1,5", "٥", "−4", "1e999", "1e-999", "9" * 40, "9" * 400]
+    texts += ["NaN", "inf", "0x1p3", "1_0", "1,5", "٥", "−4", "1e999", "1e-999"]
+    texts += ["9" * 40, "9" * 400]
     assert apply(parsing.to_number, texts) == [python_number(text) for text in texts]
 
 
@@ -116,5 +117,5 @@ def test_r_squared_edge_cases(apply):
         ([[1.0, 3.0], [3.0, 1.0]], -3),
     ]
     pairs, expected = zip(*cases)
-    found = apply(lambda pair: series.accuracy(pair[0], pair[1])["r2"], pairs, "array<array<double>>")
-    assert found == list(expected)
+    found = apply(lambda pair: series.accuracy(pair[0], pair[1]), pairs, "array<array<double>>")
+    assert [figures["r2"] for figures in found] == list(expected)

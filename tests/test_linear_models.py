@@ -155,7 +155,8 @@ def worked_example(tmp_path_factory):
     for number, (rising, turning) in enumerate(zip(RISING, TURNING), 1):
         day = 20210900 + number
         alerts = {"x": number, "twice x": 2 * number, "zero": 0, "huge": f"1.{number}e308"}
-        filters = dict.fromkeys(["plain", "redundant", "overflowing"], rising) | {"turning": turning}
+        filters = dict.fromkeys(["plain", "redundant", "overflowing"], rising)
+        filters["turning"] = turning
         lines += [(day, name, value, None, None) for name, value in alerts.items()]
         lines += [(day, name, None, value, None) for name, value in filters.items()]
     pairs = [("plain", "x"), ("turning", "x"), ("overflowing", "huge")]

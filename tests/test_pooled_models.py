@@ -32,7 +32,8 @@ def test_robust_pooled_regressions(spark, data):
         objective = losses.mean() + 1e-6 * weights @ weights
         mae = np.abs(test_y - test_x @ weights - intercept).mean()
         for name, weight in zip(names, weights):
-            expected.append((target, name, snap(weight, 1e-6), snap(intercept, 1e-6), objective, mae))
+            fitted = snap(weight, 1e-6), snap(intercept, 1e-6)
+            expected.append((target, name, *fitted, objective, mae))
     assert_same_rows(pooled_models.robust_pooled_regressions(spark, data), expected)
 
 

@@ -1,0 +1,63 @@
+"""Fetching pages. No test touches a network: pages are made-up files, and answers are staged."""
+
+import datetime
+import urllib.error
+from unittest import mock
+
+import pytest
+
+from tapefit.functions.literals import local_table
+from tapefit.operators.fetching import month_to_date_requests
+from tapefit.plans import collection
+from tapefit.sources import scanner
+from tapefit.sources.inputs import Inputs
+from tests.support import assert_same_rows, page, spreadsheet_csv
+
+RUN_DAY = datetime.date(2021, 10, 3)
+# 03:00 UTC on the first three days of the month.
+TIMES = [1633057200, 1633143600, 1633230000]
+
+
+def test_a_failure_ends_the_run_of_its_ticker_only(spark):
+    def get(url):
+        return (503, None) if url == f"B/{TIMES[1]}" else (200, url)
+
+    tickers = local_table(spark, [("A",), ("B",)], "ticker string")
+    manifest = month_to_date_requests(tickers, RUN_DAY, "%s/%d")
+    made = sorted(scanner.fetch_pages(manifest, connections=2, pause=0, get=get).collect())
+    assert len({request.fetch_id for request in made}) == 5
+
+    def run_of(ticker):
+        return [(row.page_date.day, row.http_status) for row in made if row.ticker == ticker]
+
+    assert run_of("A") == [(3, 200), (2, 200), (1, 200)]
+    assert run_of("B") == [(3, 200), (2, 503)]
+
+
+def test_downloads_add_up_and_can_be_collected(spark, tmp_path):
+    watchlist = spreadsheet_csv(tmp_path / "list.csv", "Ticker", "A")
+    alerts = spreadsheet_csv(tmp_path / "alerts.csv", "Alert", "Peak σ")
+    inputs = Inputs(spark, str(tmp_path / "data"), watchlist_csv=watchlist, alerts_csv=alerts)
+    options = {"run_day": RUN_DAY, "url_format": f"file://{tmp_path}/%s-%d.html", "pause": 0}
+    for value in (1, 2):
+        for time in TIMES:
+            (tmp_path / f"A-{time}.html").write_text(page(("Peak σ", value)), encoding="utf-8")
+        pages = collection.download_pages(spark, inputs, inputs.folder, **options)
+    assert pages.count() == 6
+    collected = collection.collect_month_observations(spark, inputs)
+    expected = [(f"A_2021100{day}", 2) for day in (1, 2, 3)]
+    assert_same_rows(collected.select("ticker_date", "alert_value"), expected)
+
+
+@pytest.mark.parametrize(
+    ("error", "answer", "n_tries"),
+    [
+        (urllib.error.HTTPError("address", 404, "gone", None, None), (404, None), 1),
+        (urllib.error.URLError("unreachable"), (None, None), 4),
+        (TimeoutError(), (None, None), 4),
+    ],
+)
+def test_only_requests_without_an_answer_are_tried_again(error, answer, n_tries):
+    with mock.patch("urllib.request.urlopen", side_effect=error) as tries, mock.patch("time.sleep"):
+        assert scanner.http_get("https://scanner.example/day") == answer
+    assert tries.call_count == n_tries

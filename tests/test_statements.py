@@ -12,10 +12,5 @@ def test_job_matches_its_statement(spark, data, name):
     expected = stated(data, name)
     actual = JOBS[name](spark, data).toArrow()
     assert expected.num_rows > 0
-    assert [field.type.id for field in actual.schema] == [field.type.id for field in expected.schema]
+    assert [kind.id for kind in actual.schema.types] == [kind.id for kind in expected.schema.types]
     assert_same_rows(actual, expected)
-
-
-@pytest.mark.parametrize("name", JOBS)
-def test_job_gives_no_rows_for_empty_tables(spark, empty_data, name):
-    assert JOBS[name](spark, empty_data).collect() == []

@@ -72,6 +72,29 @@ def test_only_old_versions_of_the_same_run_are_removed(spark, tmp_path, rows):
     assert sorted(folder.name[:2] for folder in tmp_path.glob("v*")) == ["v1", "v4", "v5"]
 
 
+def test_replaced_and_unpublished_folders_are_listed_as_unused(table, rows):
+    assert table.unused_folders() == []
+    before = table.folders()
+    changed = rows(("T1", "202109", 50))
+    table.replace_groups(changed, changed.drop("value"))
+    [replaced] = set(before) - set(table.folders())
+    assert table.unused_folders() == [replaced]
+    with stopping_at("table", version=3):
+        table.overwrite(changed)
+    assert len(table.unused_folders()) == 2
+
+
+def test_merging_resolves_only_the_given_groups(table, rows):
+    def total(group_rows):
+        summed = (F.sum("value") + 100).cast("int").alias("value")
+        return group_rows.groupBy("ticker", "month").agg(summed)
+
+    new = rows(("T1", "202109", 50), ("NEW", "202110", 7))
+    merged = [("T1", "202109", 151), ("NEW", "202110", 107)]
+    assert_same_rows(table.merge(new, new.drop("value"), total), merged)
+    assert_same_rows(table.read(), merged + [row for row in START if row[:2] != ("T1", "202109")])
+
+
 def test_files_are_sorted_by_ticker_and_order(table, rows):
     shuffled = rows(*((f"T{n % 7}", "", -n) for n in range(200))).repartition(3)
     table.overwrite(shuffled.withColumn("month", F.lit("202109")))

@@ -24,7 +24,9 @@ from tests.support import (
     write_tables,
 )
 
-OBSERVATION_HEADER = '"Ticker_Date","Alert_Filter_Name","Alert_Value","Filter_Value1","Filter_Value2"'
+OBSERVATION_HEADER = (
+    '"Ticker_Date","Alert_Filter_Name","Alert_Value","Filter_Value1","Filter_Value2"'
+)
 SVG = "{http://www.w3.org/2000/svg}"
 
 
@@ -95,17 +97,18 @@ def test_exported_results_and_predictions_come_back_by_import(spark, tiny_data,
     results = Inputs(spark, data).table("past_results")
     linear = results.where("file_name = 'B.B_InputToTarget_202109_regr_results.csv'")
     assert_same_rows(
-        linear.selectExpr("coefficient_field input_name", "coefficient_value coefficient", "r2_value"),
-        fitted.select("input_name", "coefficient", "r2_value"),
+        linear.select("coefficient_field", "coefficient_value", "r2_value"),
+        fitted.select("input_name", "coefficient", "r2_value").collect(),
         tolerance=0,
     )
     assert to_pandas(linear.orderBy("row_id")).r2_value.is_monotonic_decreasing
     assert set(to_pandas(linear).target_field) == {"Put/Call", "Gap (%)", "Gap ($)"}
     search = results.where("file_name LIKE '%_search.csv' AND coefficient_field IS NULL")
     assert_same_rows(search.select("r2_value"), searched.select("r2_value"), tolerance=0)
+    date_value = "int(date_format(obs_date, 'yyyyMMdd')) AS date_value"
     assert_same_rows(
         Inputs(spark, data).table("past_predictions").select("date_value", "actual", "predicted"),
-        predicted.selectExpr("int(date_format(obs_date, 'yyyyMMdd')) date_value", "actual", "predicted"),
+        predicted.selectExpr(date_value, "actual", "predicted"),
         tolerance=0,
     )
 
@@ -170,12 +173,12 @@ def test_a_derived_catalog_can_be_used_as_the_catalog(spark, small_data, tmp_pat
 
 
 def test_charts_are_drawn_to_scale_in_catalog_order(spark, tmp_path):
-    result_file = "T_InputToTarget_202109_regr_results.csv"
+    result_file, saved_at = "T_InputToTarget_202109_regr_results.csv", utc("2021-10-01")
     data = write_tables(
         tmp_path / "data",
         watchlists=[("list", "T")],
         field_catalog=[(1, "Z & <z>_Max", "Peak"), (2, "A", "Peak")],
-        past_results=[(1, "T", result_file, utc("2021-10-01"), "202109", "Z & <z>", 0.5, "Peak", 1)],
+        past_results=[(1, "T", result_file, saved_at, "202109", "Z & <z>", 0.5, "Peak", 1)],
         past_predictions=[
             (1, "T", "TZ  zPREDICTIONS.csv", 20210905, 10, 5),
             (2, "T", "TZ  zPREDICTIONS.csv", 20210902, 5, None),
@@ -186,7 +189,8 @@ def test_charts_are_drawn_to_scale_in_catalog_order(spark, tmp_path):
     reporting.draw_prediction_charts(spark, data, tmp_path)
     drawing = ElementTree.parse(tmp_path / "tickers/T/T_plot_predictions.svg")
     panels = drawing.findall(f"{SVG}g[@class='panel']")
-    assert [panel.findtext(f"{SVG}text") for panel in panels] == ["Z & <z>_Max, R2=0.5", "A, R2=0.0"]
+    titles = [panel.findtext(f"{SVG}text") for panel in panels]
+    assert titles == ["Z & <z>_Max, R2=0.5", "A, R2=0.0"]
     assert [line.get("points") for line in panels[0].iter(f"{SVG}polyline")] == [
         "0.0,130.0 105.0,65.0 420.0,0.0",
         "0.0,65.0 420.0,65.0",
