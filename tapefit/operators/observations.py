@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tapefit.functions.parsing import is_not_a_number, to_number, trailing_date
 from tapefit.operators.frames import computed_once
+from tapefit.session import materialise
 
 MEASURES = ["alert_value", "value1", "value2"]
 RAW_MEASURES = ["alert_value", "filter_value1", "filter_value2"]
@@ -30,13 +31,7 @@ def is_usable() -> Column:
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Type every raw line. Faulty days and values become null."""
-    return _with_day(lines).select(
-        "row_id",
-        *DOWNLOAD,
-        "obs_date",
-        F.col("alert_filter_name").alias("field_name"),
-        *(to_number(F.col(raw)).alias(name) for raw, name in zip(RAW_MEASURES, MEASURES)),
-    )
+    return _typed(lines.withColumn("obs_date", trailing_date(F.col("ticker_date"))))
 
 
 def typed_rows(lines: DataFrame) -> DataFrame:
@@ -45,7 +40,7 @@ def typed_rows(lines: DataFrame) -> DataFrame:
     Copies of a line are still in it. Most jobs pick one winner per day and field, which copies
     can't change, and so save the shuffle; those that count rows add `distinct()`.
     """
-    return parse_lines(lines).where(is_usable())
+    return _typed(_with_day(lines)).where(is_usable())
 
 
 def line_faults(lines: DataFrame) -> DataFrame:
@@ -80,10 +75,11 @@ def newest_downloads(parsed: DataFrame) -> DataFrame:
 
     Unusable lines take part, so that a newest download without a usable line still displaces the
     older ones. An aggregate and a join are used because Spark can split both for a hot ticker,
-    which it can't do for a window.
+    which it can't do for a window. The winners are stored first: if they prove few enough to
+    broadcast, older downloads are dropped at the scan.
     """
-    newest = parsed.groupBy(*TICKER_MONTH).agg(F.max("saved_at").alias("saved_at"))
-    return parsed.join(newest, DOWNLOAD, "left_semi").select(*parsed.columns).distinct()
+    newest = materialise(parsed.groupBy(*TICKER_MONTH).agg(F.max("saved_at").alias("saved_at")))
+    return parsed.distinct().join(newest, DOWNLOAD, "left_semi").select(*parsed.columns)
 
 
 def month_sizes(rows: DataFrame) -> DataFrame:
@@ -164,6 +160,16 @@ def _with_day(lines: DataFrame) -> DataFrame:
     return computed_once(lines, obs_date=trailing_date(F.col("ticker_date")))
 
 
+def _typed(dated: DataFrame) -> DataFrame:
+    return dated.select(
+        "row_id",
+        *DOWNLOAD,
+        "obs_date",
+        F.col("alert_filter_name").alias("field_name"),
+        *(to_number(F.col(raw)).alias(name) for raw, name in zip(RAW_MEASURES, MEASURES)),
+    )
+
+
 def _winners() -> list[Column]:
     return [
         F.min("first_row_id").alias("first_row_id"),

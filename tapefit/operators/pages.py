@@ -1,6 +1,7 @@
 """From stored scanner pages to alert and filter records."""
 
 import datetime
+import functools
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -80,32 +81,7 @@ def page_records(pages: DataFrame) -> DataFrame:
     rows = pages.select(
         *carried, F.posexplode(table_rows(F.col("html"), ALERT_CELLS)).alias("position", "cells")
     )
-    cells = F.col("cells")
-    high = F.when((F.size(cells) > ALERT_CELLS) & ~holds_link(cells[3]), cells[3])
-    shown = computed_once(
-        rows,
-        is_alert=F.size(cells) == ALERT_CELLS,
-        shown=F.transform(F.array(cells[0], cells[2], high), cell_text),
-    )
-    is_alert = F.col("is_alert")
-    first, third, fourth = (F.col("shown")[place] for place in range(3))
-    texts = {
-        "alert_value": F.when(is_alert, first),
-        "value1": F.when(~is_alert, third),
-        "value2": fourth,
-    }
-    values = []
-    for name, text in texts.items():
-        digits = F.replace(text, F.lit(","), F.lit(""))
-        values.append(to_number(digits).alias(name))
-        values.append(F.when(is_not_a_number(digits), text).alias(f"bad_{name}"))
-    return shown.select(
-        *carried,
-        (F.col("position") + 1).alias("record_no"),
-        F.when(is_alert, "alert").otherwise("filter").alias("kind"),
-        F.when(is_alert, third).otherwise(first).alias("field_name"),
-        *values,
-    )
+    return computed_once(rows, **_shown_cells()).select(*carried, *_record_columns())
 
 
 def value_faults(records: DataFrame) -> DataFrame:
@@ -152,3 +128,30 @@ def newest_page_records(marked: DataFrame) -> DataFrame:
     page_rank = F.rank().over(Window.partitionBy(*PAGE_DAY).orderBy(request_order().desc()))
     newest = marked.withColumn("page_rank", page_rank).where("page_rank = 1")
     return newest.drop("page_rank").distinct()
+
+
+@functools.cache
+def _shown_cells() -> dict[str, Column]:
+    """Of a row's `cells`: whether it is an alert, and the texts of its cells 1, 3 and 4."""
+    cells = F.col("cells")
+    high = F.when((F.size(cells) > ALERT_CELLS) & ~holds_link(cells[3]), cells[3])
+    return {
+        "is_alert": F.size(cells) == ALERT_CELLS,
+        "shown": F.transform(F.array(cells[0], cells[2], high), cell_text),
+    }
+
+
+@functools.cache
+def _record_columns() -> list[Column]:
+    is_alert = F.col("is_alert")
+    first, third, fourth = (F.col("shown")[place] for place in range(3))
+    columns = [
+        (F.col("position") + 1).alias("record_no"),
+        F.when(is_alert, "alert").otherwise("filter").alias("kind"),
+        F.when(is_alert, third).otherwise(first).alias("field_name"),
+    ]
+    for name, text in zip(MEASURES, [F.when(is_alert, first), F.when(~is_alert, third), fourth]):
+        digits = F.replace(text, F.lit(","), F.lit(""))
+        columns.append(to_number(digits).alias(name))
+        columns.append(F.when(is_not_a_number(digits), text).alias(f"bad_{name}"))
+    return columns

@@ -1,8 +1,9 @@
 """Linear models per ticker and target: Spark splits, scales and scores, NumPy solves."""
 
+import functools
 from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapefit.functions.names import month_key
@@ -106,9 +107,8 @@ def collinearity(models: DataFrame) -> DataFrame:
 
 def with_test_score(fits: DataFrame) -> DataFrame:
     """Replace `x` and `y` by `r2`, `r2_value` and `test_mse` of the `predicted` test days."""
-    test = accuracy(after(F.col("y"), F.col("n_train")), F.col("predicted"))
     return (
-        computed_once(fits, test=test)
+        computed_once(fits, test=_test_accuracy())
         .withColumns(
             {
                 "model_month": month_key(F.array_min("dates")),
@@ -140,6 +140,11 @@ def prediction_rows(fits: DataFrame, *carried: str) -> DataFrame:
     )
 
 
+@functools.cache
+def _test_accuracy() -> Column:
+    return accuracy(after(F.col("y"), F.col("n_train")), F.col("predicted"))
+
+
 def _fit(
     models: DataFrame,
     train: Callable[..., Iterable[dict]],

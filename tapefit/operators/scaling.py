@@ -4,6 +4,7 @@ In every split the first `n_train` days of a row's series train, and the last `n
 schemes here reorder or cut the series to that form, so one fitting step serves them all.
 """
 
+import functools
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -39,15 +40,8 @@ def standardise(models: DataFrame, *, on_train_days: bool = False) -> DataFrame:
     The moments come from all days, which is how the published scores are defined. Backtests ask
     for those of the train days alone.
     """
-
-    def scale_of(series: Column) -> Column:
-        return bind(head(series, F.col("n_train")), moments) if on_train_days else moments(series)
-
-    x, y = F.col("x"), F.col("y")
-    measured = computed_once(models, x_scale=F.transform(x, scale_of), y_scale=scale_of(y))
-    return measured.withColumn("actual", y).withColumns(
-        {"x": F.zip_with(x, "x_scale", scaled), "y": scaled(y, F.col("y_scale"))}
-    )
+    scales, standardised = _scaling_columns(on_train_days)
+    return computed_once(models, **scales).withColumns({"actual": F.col("y"), **standardised})
 
 
 def training_sets(matrices: DataFrame) -> DataFrame:
@@ -138,6 +132,18 @@ def standardised_cells(standardised: DataFrame) -> DataFrame:
     )
 
 
+@functools.cache
+def _scaling_columns(on_train_days: bool) -> tuple[dict[str, Column], dict[str, Column]]:
+    """The scales and the scaled series. Cached, as building them takes a thousand JVM calls."""
+
+    def scale_of(series: Column) -> Column:
+        return bind(head(series, F.col("n_train")), moments) if on_train_days else moments(series)
+
+    x, y = F.col("x"), F.col("y")
+    scales = {"x_scale": F.transform(x, scale_of), "y_scale": scale_of(y)}
+    return scales, {"x": F.zip_with(x, "x_scale", scaled), "y": scaled(y, F.col("y_scale"))}
+
+
 def _map_series(models: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
     """Reorder or cut all day series of each model alike."""
     names = [name for name in ("dates", "y", "actual") if name in models.columns]

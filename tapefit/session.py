@@ -1,8 +1,10 @@
 """Session settings, the shared scratch folder and lineage cuts."""
 
+import contextlib
+import contextvars
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
@@ -10,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tapefit.sources.filesystem import SharedPath
 
+_short_lived = contextvars.ContextVar("short_lived_folders")
+
 
 def create_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
     """Start or reuse a session suited to the jobs. `settings` win over the library's choices."""
@@ -64,9 +68,23 @@ def scratch_folder(spark: SparkSession) -> str:
     """Make a new folder inside the shared one. It is removed when the application ends."""
     folder = SharedPath(spark, shared_folder(spark)) / f"tapefit-{uuid.uuid4().hex}"
     folder.make_temporary_folder()
+    _short_lived.get([]).append(folder)
     return str(folder)
 
 
+@contextlib.contextmanager
+def short_lived_scratch() -> Iterator[None]:
+    """Remove the scratch folders that a block makes as soon as it ends, so loops don't pile up."""
+    folders: list[SharedPath] = []
+    token = _short_lived.set(folders)
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        for folder in folders:
+            folder.remove()
+
+
 def materialise(rows: DataFrame) -> DataFrame:
     """Cut lineage through a table in the shared folder, so a lost executor loses none of it."""
     spark = rows.sparkSession
@@ -78,5 +96,8 @@ def materialise(rows: DataFrame) -> DataFrame:
 def run_together(spark: SparkSession, *actions: Callable) -> list:
     """Submit independent Spark actions at the same time and return their results in order."""
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [
+            pool.submit(contextvars.copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
     return [future.result() for future in running]

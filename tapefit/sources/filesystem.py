@@ -73,6 +73,7 @@ class SharedPath:
     def remove(self) -> None:
         """Remove a folder. Only for folders that the caller made itself in this run."""
         self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)
 
     def _matches(self, pattern: str):
         return self._fs.globStatus(self._path.suffix(f"/{pattern}")) or []

@@ -7,7 +7,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapefit.session import scratch_folder
+from tapefit.session import scratch_folder, short_lived_scratch
 from tapefit.sources.filesystem import SharedPath
 from tapefit.sources.stored_table import StoredTable
 
@@ -20,6 +20,7 @@ class OutputFolder:
     def __init__(self, spark: SparkSession, path: str | None = None):
         self._spark = spark
         self._root = str(path) if path else scratch_folder(spark)
+        self._tables: dict[str, StoredTable] = {}
 
     def path(self, name: str) -> str:
         """The place of an export inside the folder."""
@@ -30,8 +31,10 @@ class OutputFolder:
         return self.path("tickers")
 
     def table(self, name: str, **layout) -> StoredTable:
-        """A table inside the folder; `layout` is passed to `StoredTable`."""
-        return StoredTable(self._spark, self.path(name), **layout)
+        """A table inside the folder. When it is first asked for, `layout` goes to `StoredTable`."""
+        if name not in self._tables:
+            self._tables[name] = StoredTable(self._spark, self.path(name), **layout)
+        return self._tables[name]
 
     def replace_tickers(
         self, name: str, rows: DataFrame, tickers: DataFrame, **layout
@@ -50,9 +53,10 @@ class OutputFolder:
         if table.manifest().notes.get("fingerprint") == fingerprint:
             log.info("%s is up to date", name)
             return table.read() if tickers is None else table.read_groups(tickers)
-        if tickers is None:
-            return table.overwrite(build(), fingerprint=fingerprint)
-        return table.replace_groups(build(), tickers, fingerprint=fingerprint)
+        with short_lived_scratch():
+            if tickers is None:
+                return table.overwrite(build(), fingerprint=fingerprint)
+            return table.replace_groups(build(), tickers, fingerprint=fingerprint)
 
     def report(self, name: str, rows: DataFrame) -> None:
         """Record under `reports/` what the latest run skipped or found."""

@@ -26,6 +26,7 @@ from tapefit.sources.filesystem import SharedPath
 
 BUCKETS_SETTING = "spark.tapefit.tickerBuckets"
 CORES_PER_BUCKET = 8
+MAX_APPENDS = 32
 
 
 @dataclass(frozen=True)
@@ -38,6 +39,11 @@ class Manifest:
     folders: list[str] = field(default_factory=list)
     notes: dict = field(default_factory=dict)
 
+    @property
+    def file(self) -> str:
+        """Where it lies within the table."""
+        return f"_manifests/{self.version:08d}.json"
+
 
 class StoredTable:
     """A Parquet table, optionally partitioned by month and by a hash of the ticker.
@@ -120,16 +126,20 @@ class StoredTable:
         return self._replace(current, touched, resolve(rows), groups, notes)
 
     def append_new(self, rows: DataFrame, key: list[str], within: DataFrame | None = None) -> None:
-        """Add the rows whose key the table lacks, rewriting nothing.
+        """Add the rows whose key the table lacks.
 
         Finding their partitions takes a pass over `rows`, or over `within`: any DataFrame that has
-        all their months and tickers and is cheaper to compute.
+        all their months and tickers and is cheaper to compute. Nothing is rewritten until those
+        partitions consist of `MAX_APPENDS` writes, which are then combined.
         """
         current = self.manifest()
         touched = self._folders_of(current, within or rows)
+        combined = touched if len(_writes_of(touched)) >= MAX_APPENDS else []
         if touched:
             rows = rows.join(self._read(current, touched), key, "left_anti").select(*rows.columns)
-        self._publish(current, rows, [], {})
+        if combined:
+            rows = rows.unionByName(self._read(current, combined)).hint("rebalance")
+        self._publish(current, rows, combined, {})
 
     def _partitioning(self, current: Manifest, rows: DataFrame) -> dict[str, Column]:
         """The partition columns that can be computed from the columns of `rows`."""
@@ -163,7 +173,7 @@ class StoredTable:
         reader = self._spark.read.schema(StructType.fromJson(current.schema))
         return reader.parquet(*(f"{self._root}/{folder}" for folder in folders))
 
-    def _write(self, current: Manifest, rows: DataFrame) -> list[str]:
+    def _write(self, current: Manifest, rows: DataFrame, folder: str) -> list[str]:
         """Write `rows` into a new folder and return its partition folders."""
         columns = self._partitioning(current, rows)
         if columns:
@@ -176,7 +186,6 @@ class StoredTable:
             rows = rows.hint("rebalance", *columns)
         if self._order:
             rows = rows.sortWithinPartitions(*columns, *self._order)
-        folder = f"v{current.version + 1}-{uuid.uuid4().hex[:8]}"
         rows.write.parquet(f"{self._root}/{folder}", partitionBy=list(columns) or None)
         return self._root.glob("/".join([folder, *(f"{name}=*" for name in columns)]))
 
@@ -192,20 +201,26 @@ class StoredTable:
         self, current: Manifest, rows: DataFrame, replaced: list[str], notes: dict
     ) -> DataFrame:
         """Write `rows`, put them in force instead of the `replaced` folders, and read them back."""
-        written = self._write(current, rows)
+        new_folder = f"v{current.version + 1}-{uuid.uuid4().hex[:8]}"
+        written = self._write(current, rows, new_folder)
         folders = sorted(set(current.folders).difference(replaced).union(written))
         schema = rows.schema.jsonValue()
         new = Manifest(current.buckets, current.version + 1, schema, folders, notes)
-        (self._root / f"_manifests/{new.version:08d}.json").create_text(json.dumps(asdict(new)))
+        (self._root / new.file).create_text(json.dumps(asdict(new)))
 
         # A stream would otherwise pile up one copy of a month per batch. The previous version
         # stays for running readers, and what earlier runs wrote is never removed.
-        expired = self._written_here.difference(current.folders)
-        for folder in expired:
-            (self._root / folder).remove()
-        self._written_here = (self._written_here - expired).union(written)
+        needed = {current.file, *current.folders, *_writes_of(current.folders)}
+        for path in self._written_here - needed:
+            (self._root / path).remove()
+        self._written_here = (self._written_here & needed) | {new.file, new_folder, *written}
         return self._read(new, written)
 
 
+def _writes_of(folders: list[str]) -> set[str]:
+    """The top folders, one per write, in which partition folders lie."""
+    return {folder.partition("/")[0] for folder in folders}
+
+
 def _matching(rows: DataFrame, groups: DataFrame) -> DataFrame:
     return rows.join(groups, groups.columns, "left_semi").select(*rows.columns)

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tapefit.functions.literals import local_table
-from tapefit.session import cores
+from tapefit.session import cores, short_lived_scratch
 from tapefit.sources.filesystem import SharedPath
 from tapefit.sources.inputs import SCHEMAS, Data, Inputs
 from tapefit.sources.outputs import OutputFolder
@@ -71,7 +71,7 @@ class StreamJob:
         writer = (
             transform(arrivals)
             .writeStream.outputMode("update")
-            .foreachBatch(update)
+            .foreachBatch(short_lived_scratch()(update))
             .option("checkpointLocation", checkpoint)
             .trigger(**{"processingTime": interval} if interval else {"availableNow": True})
         )

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tapefit import session
 from tapefit.functions.literals import local_table
 from tapefit.operators.ranking import exact_medians, number_rows
+from tapefit.sources import stored_table
 from tapefit.sources.dictionaries import allowed_alerts
 from tapefit.sources.stored_table import BUCKETS_SETTING, StoredTable
 from tests.support import assert_same_rows, stopping_at
@@ -70,6 +71,18 @@ def test_only_old_versions_of_the_same_run_are_removed(spark, tmp_path, rows):
     for value in range(4):
         table.overwrite(rows(("this run", "", value)))
     assert sorted(folder.name[:2] for folder in tmp_path.glob("v*")) == ["v1", "v4", "v5"]
+    assert sorted(int(file.stem) for file in tmp_path.glob("_manifests/*.json")) == [1, 4, 5]
+
+
+def test_many_appends_are_combined(table, rows, monkeypatch):
+    monkeypatch.setattr(stored_table, "MAX_APPENDS", 3)
+    added, sizes = [("T1", "202109", value) for value in range(50, 54)], []
+    at_first = len(table.folders())
+    for row in added:
+        table.append_new(rows(row), ["ticker", "value"])
+        sizes.append(len(table.folders()) - at_first)
+    assert sizes == [1, 2, 0, 1]
+    assert_same_rows(table.read(), START + added)
 
 
 def test_replaced_and_unpublished_folders_are_listed_as_unused(table, rows):
@@ -111,6 +124,18 @@ def test_lineage_is_cut_in_the_shared_folder(spark):
     assert files and all(shared in file for file in files)
 
 
+def test_short_lived_scratch_removes_only_what_its_block_made(spark):
+    def stored_file():
+        file = session.materialise(spark.range(3)).inputFiles()[0]
+        return Path(file.removeprefix("file://"))
+
+    before = stored_file()
+    with session.short_lived_scratch():
+        inside = [stored_file(), *session.run_together(spark, stored_file)]
+        assert all(file.exists() for file in inside)
+    assert before.exists() and not any(file.exists() for file in inside)
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     cluster = mock.Mock()
