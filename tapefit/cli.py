@@ -10,7 +10,8 @@ from pyspark.sql import SparkSession
 
 from tapefit.jobs import JOBS
 from tapefit.plans.file_exchange import import_ticker_folders
-from tapefit.session import create_session
+from tapefit.session import create_session, size_shuffles
+from tapefit.sources.filesystem import SharedPath
 from tapefit.sources.inputs import Inputs
 from tapefit.sources.outputs import OutputFolder
 from tapefit.sources.stored_table import StoredTable
@@ -43,7 +44,7 @@ JOB_OPTIONS = {
     "since": {"type": datetime.date.fromisoformat, "help": "the UTC day from which rows are new"},
     "batches": {"type": int, "help": "the number of updates in which rows are applied"},
     "months_per_step": {"type": int, "help": "how many months are finished at a time"},
-    "generations": {"type": int, "help": "the number of generations"},
+    "generations": {"type": int, "help": "for how many generations recipes evolve"},
     "limit": {"type": int, "help": "the number of leading rows per group"},
     "reach": {"type": float, "help": "how widely peers are looked for; 1 is exact"},
     "clusters": {"type": int, "help": "the number of clusters"},
@@ -95,6 +96,7 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
     command.add_argument("--rows", type=int, default=0, help="print this many rows of the result")
     for name, content in CSV_OPTIONS.items():
         command.add_argument(f"--{name}", metavar="CSV", help=f"a file of {content}")
+    command.add_argument("--typed", metavar="TABLE", help="loaded observations to work on")
     parameters = inspect.signature(job).parameters
     for name, parameter in parameters.items():
         if parameter.kind is parameter.KEYWORD_ONLY:
@@ -116,7 +118,10 @@ def _list_folders(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
     job, given = JOBS[arguments.command], vars(arguments)
-    inputs = Inputs(spark, arguments.data, **{f"{name}_csv": given[name] for name in CSV_OPTIONS})
+    files = {f"{name}_csv": given[name] for name in CSV_OPTIONS}
+    inputs = Inputs(spark, arguments.data, typed_table=arguments.typed, **files)
+    folders = filter(None, [arguments.data, arguments.typed])
+    size_shuffles(spark, sum(SharedPath(spark, folder).size() for folder in folders))
     options = {name: value for name, value in given.items() if name in JOB_OPTIONS}
     if options.get("landing"):
         options["landing"] = Landing(given["landing"], given["files_per_batch"], given["interval"])

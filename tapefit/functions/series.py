@@ -59,8 +59,11 @@ def unscaled(value: Column, scale: Column) -> Column:
     return F.when(scale["constant"], scale["mean"]).otherwise(value * scale["sd"] + scale["mean"])
 
 
-def accuracy(actual: Column, predicted: Column) -> Column:
-    """The struct (mse, r2) of a predicted series. Errors within the noise count as 0."""
+def accuracy(actual: Column, predicted: Column, actual_moments: Column | None = None) -> Column:
+    """The struct (mse, r2) of a predicted series. Errors within the noise count as 0.
+
+    Callers that score many predictions of one series pass its moments, to measure it only once.
+    """
 
     def judged(known: Column) -> Column:
         mse, scale = known["mse"], known["scale"]
@@ -73,6 +76,6 @@ def accuracy(actual: Column, predicted: Column) -> Column:
     known = F.struct(
         F.size(actual).alias("n"),
         mean(errors, lambda error: error * error).alias("mse"),
-        bind(actual, moments).alias("scale"),
+        (bind(actual, moments) if actual_moments is None else actual_moments).alias("scale"),
     )
     return bind(known, judged)

@@ -5,11 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapefit.functions.literals import literal
 from tapefit.functions.names import PREDICTIONS_ENDING, model_file_name, result_file_stem
 from tapefit.functions.parsing import finite, number_to_date
 from tapefit.functions.scores import denoise, r_squared, score_label
-from tapefit.operators.matrices import MODEL, each_target
+from tapefit.operators.matrices import MODEL, catalog_position, each_target
 from tapefit.sources.dictionaries import Target
 
 SERIES = ["ticker", "file_name"]
@@ -60,9 +59,7 @@ def chart_series(charts: DataFrame, points: DataFrame) -> DataFrame:
 
 def fitted_series(predictions: DataFrame, targets: Sequence[Target]) -> DataFrame:
     """Chart series straight from the predictions of fresh fits, which carry their `r2_value`."""
-    catalog_order = literal([target.name for target in targets], "array<string>")
-    target_no = F.array_position(catalog_order, F.col("target_name"))
-    return _titled(predictions).withColumn("target_no", target_no)
+    return _titled(predictions).withColumn("target_no", catalog_position(targets))
 
 
 def last_point_per_day(series: DataFrame) -> DataFrame:

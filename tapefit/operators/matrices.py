@@ -35,6 +35,12 @@ def each_target(targets: Sequence[Target]) -> Column:
     return F.inline(literal(described, data_type))
 
 
+def catalog_position(targets: Sequence[Target]) -> Column:
+    """Where a row's `target_name` stands among the catalog's targets, from 1."""
+    names = literal([target.name for target in targets], "array<string>")
+    return F.array_position(names, F.col("target_name"))
+
+
 def candidate_models(
     cells: DataFrame,
     tickers: DataFrame,

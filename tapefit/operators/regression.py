@@ -13,7 +13,11 @@ from tapefit.numerics import linear
 from tapefit.operators.frames import computed_once
 from tapefit.operators.matrices import MODEL
 from tapefit.operators.per_model import solve_each
-from tapefit.operators.scaling import MIN_DAYS_TO_VALIDATE, with_validation_days
+from tapefit.operators.scaling import (
+    MIN_DAYS_TO_VALIDATE,
+    validation_accuracy,
+    with_validation_days,
+)
 
 RIDGE_PENALTIES = (0.01, 0.1, 1.0, 10.0, 100.0)
 EXPLAINED_SHARE = 0.95
@@ -77,7 +81,7 @@ def fit_tuned_ridge(models: DataFrame, penalties: Sequence[float] = RIDGE_PENALT
         "outputs",
         lambda penalty, predicted: F.struct(
             penalty.alias("penalty"),
-            accuracy(F.col("validation"), predicted)["mse"].alias("validation_mse"),
+            validation_accuracy(predicted)["mse"].alias("validation_mse"),
         ),
     )
     best = f"""inline(array(array_max(filter(trials, trial ->

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tapefit.functions.names import month_key
 from tapefit.functions.scores import denoise
-from tapefit.functions.series import after, bind, head, moments, scaled
+from tapefit.functions.series import accuracy, after, bind, head, moments, scaled
 from tapefit.operators.frames import computed_once
 from tapefit.operators.matrices import MODEL
 
@@ -53,9 +53,17 @@ def training_sets(matrices: DataFrame) -> DataFrame:
 def with_validation_days(models: DataFrame) -> DataFrame:
     """Add `n_fit`, the train days left for fitting, and `validation`, the target on the others."""
     n_validation = held_out(F.col("n_train"))
-    return models.withColumn("n_fit", F.col("n_train") - n_validation).withColumn(
-        "validation", F.slice("y", F.col("n_fit") + 1, n_validation)
+    n_fit = F.col("n_train") - n_validation
+    validation = bind(
+        F.slice("y", n_fit + 1, n_validation),
+        lambda days: F.struct(days.alias("y"), moments(days).alias("moments")),
     )
+    return computed_once(models, n_fit=n_fit, validation=validation)
+
+
+def validation_accuracy(predicted: Column) -> Column:
+    """The struct (mse, r2) of a prediction of the validation days."""
+    return accuracy(F.col("validation.y"), predicted, F.col("validation.moments"))
 
 
 def next_day_pairs(matrices: DataFrame) -> DataFrame:

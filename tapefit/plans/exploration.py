@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from tapefit.functions.literals import literal
 from tapefit.operators import field_statistics
 from tapefit.operators.neighbours import DEFAULT_REACH, nearest_peers
-from tapefit.operators.observations import as_cells, daily_cells, typed_rows
+from tapefit.operators.observations import as_cells, daily_cells
 from tapefit.operators.profiles import alert_profiles, cluster_tickers
+from tapefit.plans.stages import observation_rows
 from tapefit.session import materialise
 from tapefit.sources.inputs import Data, Inputs
 from tapefit.sources.outputs import OutputFolder
@@ -58,7 +59,7 @@ def ticker_clusters(
 
 
 def _rows(spark: SparkSession, data: Data) -> DataFrame:
-    return typed_rows(Inputs.of(spark, data).table("observations"))
+    return observation_rows(Inputs.of(spark, data))
 
 
 def _profiles(spark: SparkSession, data: Data, alerts: list[str]) -> DataFrame:

@@ -15,6 +15,7 @@ from tapefit.operators.observations import (
     typed_rows,
 )
 from tapefit.operators.pages import collected_records, records_as_downloads
+from tapefit.plans.stages import observation_rows
 from tapefit.session import materialise, run_together
 from tapefit.sources.inputs import Data, Inputs
 from tapefit.sources.outputs import OutputFolder
@@ -55,7 +56,7 @@ def quarantine_lines(out: OutputFolder, lines: DataFrame) -> StoredTable:
 
 def daily_field_cells(spark: SparkSession, data: Data) -> DataFrame:
     """Reduce repeated observations to one cell per ticker, day and field, and count the repeats."""
-    return daily_cells_with_repeats(typed_rows(Inputs.of(spark, data).table("observations")))
+    return daily_cells_with_repeats(observation_rows(Inputs.of(spark, data)))
 
 
 def replace_month_downloads(

@@ -10,9 +10,9 @@ from tapefit.functions.literals import local_table
 from tapefit.functions.scores import WEIGHT_NOISE
 from tapefit.operators.frames import watched
 from tapefit.operators.matrices import MODEL
-from tapefit.operators.observations import TICKER_MONTH, as_cells, typed_rows
+from tapefit.operators.observations import TICKER_MONTH, as_cells
 from tapefit.operators.regression import coefficient_rows
-from tapefit.plans.stages import Preparation, fit_cells
+from tapefit.plans.stages import Preparation, fit_cells, observation_lines, observation_rows
 from tapefit.session import materialise, run_together
 from tapefit.sources.inputs import Data, Inputs
 from tapefit.sources.outputs import OutputFolder
@@ -48,11 +48,11 @@ def refit_changed_tickers(
             table.overwrite(results(preparation.rows().where(~is_new), preparation.tickers, None))
 
     def find_changed() -> DataFrame:
-        arrived = typed_rows(preparation.inputs.table("observations").where(is_new))
+        arrived = observation_rows(preparation.inputs).where(is_new)
         return materialise(watched(arrived.select("ticker").distinct(), preparation.tickers))
 
     _, changed = run_together(spark, store_first_results, find_changed)
-    table.replace_groups(results(watched(preparation.rows(), changed), changed, since), changed)
+    table.replace_groups(results(preparation.rows(), changed, since), changed)
     refitted = F.col("update").eqNullSafe(since).alias("refitted")
     return table.read().select(*WEIGHT, refitted, *figures)
 
@@ -71,18 +71,18 @@ def monthly_model_backfill(
     results, so a restart skips them. Naming a `month` fits that one again and leaves the others.
     """
     inputs = Inputs.of(spark, data)
-    lines, tickers, targets = inputs.table("observations"), inputs.tickers(), inputs.targets()
+    rows, tickers, targets = observation_rows(inputs), inputs.tickers(), inputs.targets()
     out = OutputFolder(spark, out_dir)
     table = out.table("monthly_results", month="file_month", by_ticker=True, order=["target_name"])
     finished = set(table.manifest().notes.get("finished_months", []))
-    pending = [month] if month else sorted(_stored_months(lines) - finished)
+    pending = [month] if month else sorted(_stored_months(inputs) - finished)
 
     steps = list(itertools.batched(pending, months_per_step))
     if not steps and not finished:
         # Without any observations, one empty step still creates the table.
         steps = [()]
     for step in steps:
-        cells = as_cells(typed_rows(lines.where(F.col("file_month").isin(list(step)))))
+        cells = as_cells(rows.where(F.col("file_month").isin(list(step))))
         fits = fit_cells(cells, tickers, targets, TICKER_MONTH)
         figures = ["n_train", "n_test", "coefficient", "r2_value"]
         finished.update(step)
@@ -96,5 +96,6 @@ def monthly_model_backfill(
     return table.read()
 
 
-def _stored_months(lines: DataFrame) -> set[str]:
-    return {row.file_month for row in lines.select("file_month").distinct().collect()}
+def _stored_months(inputs: Inputs) -> set[str]:
+    months = observation_lines(inputs).select("file_month").distinct()
+    return {row.file_month for row in months.collect()}

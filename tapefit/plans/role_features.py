@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from tapefit.functions.literals import local_table
 from tapefit.functions.scores import WEIGHT_NOISE
 from tapefit.operators import roles
-from tapefit.operators.observations import as_cells, in_months, typed_rows
+from tapefit.operators.observations import as_cells, in_months
 from tapefit.operators.regression import coefficient_rows, fit_least_squares
 from tapefit.operators.roles import ROLE_FILL_THRESHOLD
 from tapefit.operators.scaling import training_sets
+from tapefit.plans.stages import observation_rows
 from tapefit.session import materialise, run_together
 from tapefit.sources.dictionaries import invalid_role_lines
 from tapefit.sources.inputs import Data, Inputs
@@ -104,6 +105,6 @@ def role_regressions(
 
 def _matrices(inputs: Inputs, month: str | None, threshold: float) -> DataFrame:
     """The role matrices of one month, or of each stored month on its own."""
-    lines = inputs.table("observations")
-    rows = typed_rows(lines.where(in_months(month)) if month else lines)
-    return roles.role_matrices(as_cells(rows), inputs.tickers(), inputs.roles(), threshold)
+    rows = observation_rows(inputs)
+    cells = as_cells(rows.where(in_months(month)) if month else rows)
+    return roles.role_matrices(cells, inputs.tickers(), inputs.roles(), threshold)

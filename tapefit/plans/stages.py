@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tapefit.operators.matrices import FILL_THRESHOLD, build_matrices, candidate_models, prepared
 from tapefit.operators.matrix_quality import model_statuses, unfitted_models
-from tapefit.operators.observations import as_cells, in_months, typed_rows
+from tapefit.operators.observations import as_cells, in_months, is_usable, parse_lines, typed_rows
 from tapefit.operators.regression import fit_least_squares
 from tapefit.operators.scaling import training_sets
 from tapefit.operators.scoring import deployable_models
@@ -15,6 +15,18 @@ from tapefit.sources.inputs import Data, Inputs
 from tapefit.sources.outputs import OutputFolder
 
 
+def observation_rows(inputs: Inputs) -> DataFrame:
+    """The usable observations: those of a typed table if one is named, else the raw ones, typed."""
+    typed = inputs.typed()
+    return typed.read().where(is_usable()) if typed else typed_rows(inputs.table("observations"))
+
+
+def observation_lines(inputs: Inputs) -> DataFrame:
+    """Like `observation_rows`, unusable lines included. Only columns that are read get parsed."""
+    typed = inputs.typed()
+    return typed.read() if typed else parse_lines(inputs.table("observations"))
+
+
 class Preparation:
     """The models of the watched tickers and the catalog's targets, for one month or the history."""
 
@@ -33,7 +45,7 @@ class Preparation:
 
     def rows(self) -> DataFrame:
         """The typed observation rows of the chosen months."""
-        return typed_rows(self.inputs.table("observations").where(in_months(self._month)))
+        return observation_rows(self.inputs).where(in_months(self._month))
 
     def candidates(self, targets: Sequence[Target] | None = None) -> DataFrame:
         """Every model with what the fill rule and alignment decide about it."""
@@ -50,8 +62,10 @@ class Preparation:
 
     def fingerprint(self, *parameters) -> str:
         """Changes when anything changes that the matrices depend on."""
-        tables = ["observations", "watchlists", "field_catalog"]
-        return self.inputs.fingerprint(tables, self._month, self._threshold, *parameters)
+        typed = self.inputs.typed()
+        rows = typed.folders() if typed else self.inputs.path("observations").signature()
+        tables = ["watchlists", "field_catalog"]
+        return self.inputs.fingerprint(tables, rows, self._month, self._threshold, *parameters)
 
     def stored_matrices(self, out: OutputFolder) -> DataFrame:
         """The table `matrices`, obstacles included; prepared first unless it is up to date."""

@@ -82,7 +82,7 @@ def observations_to_charts(
     preparation = Preparation(spark, data, month)
     folder = OutputFolder(spark, out_dir).ticker_folders()
     fits = materialise(fit_least_squares(preparation.training_sets()))
-    lines = fits_as_lines(coefficient_rows(fits))
+    lines = fits_as_lines(coefficient_rows(fits), preparation.targets)
     series = fitted_series(prediction_rows(fits, "r2_value"), preparation.targets)
 
     def rank() -> None:

@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tapefit.sources.filesystem import SharedPath
 
+INPUT_BYTES_PER_PARTITION = 32 << 20
+MAX_SHUFFLE_PARTITIONS = 200_000
+
 _short_lived = contextvars.ContextVar("short_lived_folders")
 
 
@@ -32,21 +35,35 @@ def create_session(master: str | None = None, settings: dict | None = None) -> S
 
 
 def apply_defaults(spark: SparkSession) -> None:
-    """Fill in a few settings that the session leaves open. None of them changes a result.
-
-    Scanner data compresses very well and parsing and fitting cost much per byte, so Spark's lower
-    limits on task size would leave cores idle on a month or a short watchlist.
-    """
+    """Fill in a few settings that the session leaves open. None of them changes a result."""
     defaults = {
+        # Scanner data compresses very well and costs much per byte, so Spark's lower limits on
+        # task size would leave cores idle on a month or a short watchlist.
         "spark.sql.files.openCostInBytes": "256k",
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+        # A hot ticker is split in a join even where that costs another shuffle.
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        # Ticker folders are many and small, so each listing task should take a lot of them.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(4 * cores(spark)),
+        # Jobs and stream batches share most steps, and so their compiled code if it isn't numbered.
+        "spark.sql.codegen.useIdInClassName": "false",
     }
     for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
 
 
+def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
+    """Start shuffles with enough partitions for that much input, unless a number was chosen.
+
+    Adaptive execution merges them again wherever a shuffle turns out to be small.
+    """
+    initial = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    if all(spark.conf.get(key, None) is None for key in (initial, "spark.sql.shuffle.partitions")):
+        by_size = min(input_bytes // INPUT_BYTES_PER_PARTITION, MAX_SHUFFLE_PARTITIONS)
+        spark.conf.set(initial, max(by_size, 2 * cores(spark)))
+
+
 def cores(spark: SparkSession) -> int:
     """The number of tasks that the application can run at once."""
     return spark.sparkContext.defaultParallelism

@@ -38,6 +38,10 @@ class SharedPath:
         matches = self._matches(pattern)
         return self._relative(matches[-1]) if matches else None
 
+    def size(self) -> int:
+        """The bytes in all files below this path; 0 if nothing is there."""
+        return self._fs.getContentSummary(self._path).getLength() if self.exists() else 0
+
     def signature(self) -> str:
         """A text that changes when files below this path are added, removed or rewritten."""
         summary = self._fs.getContentSummary(self._path)

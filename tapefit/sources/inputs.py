@@ -10,6 +10,7 @@ from tapefit.session import apply_defaults
 from tapefit.sources.csv_dialect import READ_OPTIONS
 from tapefit.sources.dictionaries import Roles, Target, allowed_alerts, catalog_targets, field_roles
 from tapefit.sources.filesystem import SharedPath
+from tapefit.sources.stored_table import StoredTable
 
 SCHEMAS = {
     "observations": (
@@ -50,7 +51,10 @@ def column_names(table: str) -> list[str]:
 
 @dataclass(frozen=True)
 class Inputs:
-    """A folder of `<table>.parquet` inputs, and CSV files that stand in for the hand-kept ones."""
+    """A folder of `<table>.parquet` inputs, and CSV files that stand in for the hand-kept ones.
+
+    `typed_table` names the output of a loading job, for later jobs to use instead of the raw lines.
+    """
 
     spark: SparkSession
     folder: str
@@ -58,6 +62,7 @@ class Inputs:
     alerts_csv: str | None = None
     catalog_csv: str | None = None
     roles_csv: str | None = None
+    typed_table: str | None = None
 
     @classmethod
     def of(cls, spark: SparkSession, data: "Inputs | str") -> "Inputs":
@@ -85,6 +90,10 @@ class Inputs:
         )
         return lines.select(*column_names(name))
 
+    def typed(self) -> StoredTable | None:
+        """The table of typed observations, if one was named."""
+        return StoredTable(self.spark, self.typed_table) if self.typed_table else None
+
     def tickers(self) -> DataFrame:
         """The watched tickers, each once and exactly as written."""
         return self.table("watchlists").select("ticker").dropna().distinct()

@@ -133,7 +133,7 @@ class StoredTable:
         partitions consist of `MAX_APPENDS` writes, which are then combined.
         """
         current = self.manifest()
-        touched = self._folders_of(current, within or rows)
+        touched = self._folders_of(current, rows if within is None else within)
         combined = touched if len(_writes_of(touched)) >= MAX_APPENDS else []
         if touched:
             rows = rows.join(self._read(current, touched), key, "left_anti").select(*rows.columns)

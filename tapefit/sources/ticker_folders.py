@@ -92,12 +92,12 @@ def write_result_files(
 ) -> int:
     """Write each ticker's results into one file, best score first; return the number of files.
 
-    Without a `month`, a file is named for the month of the ticker's best model. Results of a model
-    search have no coefficient columns; an `ending` keeps their files apart.
+    Without a `month`, a file is named for that of the ticker's first model in catalog order.
+    Results of a model search have no coefficient columns; an `ending` keeps their files apart.
     """
     order = [F.desc("r2_value"), F.desc("target_field")]
-    best_month = F.first("ticker_date").over(Window.partitionBy("ticker").orderBy(*order))
-    lines = lines.withColumn("file_month", F.lit(month) if month else best_month)
+    first_month = F.min_by("ticker_date", "target_no").over(Window.partitionBy("ticker"))
+    lines = lines.withColumn("file_month", F.lit(month) if month else first_month)
     name = F.concat(names.result_file_stem(F.col("ticker"), F.col("file_month")), F.lit(ending))
     headings = {head: name for head, name in RESULT_HEADINGS.items() if name in lines.columns}
     stem = _in_ticker_folder(names.to_folder_name(name))

@@ -14,6 +14,7 @@ from tapefit.sources.inputs import SCHEMAS, Data, Inputs
 from tapefit.sources.outputs import OutputFolder
 
 REPLAY_BATCHES = 3
+MIN_REPLAY_FILES = 2 * REPLAY_BATCHES
 REPLAY_ROWS_PER_FILE = 50_000
 MAX_FILES_PER_BATCH = 1000
 # By default Spark would ignore a file that arrives with a modification time over a week old.
@@ -93,7 +94,7 @@ class StreamJob:
             landing = SharedPath(self._spark, self.out.path("landing"))
             copy = landing / self.inputs.fingerprint([self._table])[:16]
             if not (copy / "_SUCCESS").exists():
-                file_size = min(math.ceil(rows.count() / REPLAY_BATCHES), REPLAY_ROWS_PER_FILE)
+                file_size = min(math.ceil(rows.count() / MIN_REPLAY_FILES), REPLAY_ROWS_PER_FILE)
                 rows.write.option("maxRecordsPerFile", file_size).parquet(str(copy), mode="append")
             folder, n_files = f"{landing}/*", len(copy.glob("*.parquet"))
         return Landing(folder, min(math.ceil(n_files / REPLAY_BATCHES), MAX_FILES_PER_BATCH))

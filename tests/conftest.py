@@ -9,8 +9,9 @@ from tests.support import write_tables
 
 @pytest.fixture(scope="session")
 def spark():
+    # Tasks get a second attempt, as on a cluster.
     session = create_session(
-        "local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
+        "local[*,2]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
     )
     session.sparkContext.setLogLevel("OFF")
     return session

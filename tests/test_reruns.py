@@ -111,6 +111,17 @@ def test_fitting_reads_prepared_matrices_until_the_data_changes(spark, tmp_path)
     assert [row[:4] for row in results.collect()] == [("A", "Gap", "Dip", "202108")]
 
 
+def test_later_jobs_can_work_on_the_loaded_table_and_notice_when_it_grows(spark, tmp_path):
+    out = tmp_path / "out"
+    typed = str(out / "typed_observations")
+    inputs = Inputs(spark, model_data(tmp_path / "no lines", []), typed_table=typed)
+    for load, first_day in enumerate([20210801, 20210901], 1):
+        lines = observation_lines("A", days(first_day, 10, "Peak", "Gap"), first_id=100 * load)
+        loading.load_observations(spark, model_data(tmp_path / str(load), lines), out)
+        [fit] = linear_models.fit_target_regressions(spark, inputs, out).collect()
+        assert fit.n_train + fit.n_test == 10 * load
+
+
 def test_a_run_for_one_watchlist_keeps_the_results_of_another(spark, tmp_path):
     lines = observation_lines("A", days(20210901, 10, "Peak", "Gap"))
     lines += observation_lines("B", days(20210901, 10, "Peak", "Gap"), first_id=100)

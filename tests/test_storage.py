@@ -7,6 +7,7 @@ from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tapefit import session
@@ -15,6 +16,7 @@ from tapefit.operators.ranking import exact_medians, number_rows
 from tapefit.sources import stored_table
 from tapefit.sources.dictionaries import allowed_alerts
 from tapefit.sources.stored_table import BUCKETS_SETTING, StoredTable
+from tapefit.sources.text_files import write_text_files
 from tests.support import assert_same_rows, stopping_at
 
 START = [(f"T{n}", month, n) for n in range(12) for month in ("202108", "202109", "", "n/a")]
@@ -145,6 +147,35 @@ def test_a_cluster_must_name_its_shared_folder(master):
         session.shared_folder(cluster)
 
 
+@pytest.mark.parametrize(
+    ("chosen", "input_bytes", "expected"),
+    [(None, 0, [16]), (None, 1 << 40, [32768]), (None, 100 << 40, [200_000]), ("8", 1 << 40, [])],
+)
+def test_shuffles_follow_the_input_unless_a_number_was_chosen(chosen, input_bytes, expected):
+    cluster = mock.Mock()
+    cluster.conf.get.return_value, cluster.sparkContext.defaultParallelism = chosen, 8
+    session.size_shuffles(cluster, input_bytes)
+    assert [call.args[1] for call in cluster.conf.set.call_args_list] == expected
+
+
+def test_tasks_that_die_halfway_leave_no_trace_in_tables_or_files(spark, tmp_path, settings):
+    def die_once(batches):
+        for number, batch in enumerate(batches):
+            if number == 7 and TaskContext.get().attemptNumber() == 0:
+                raise OSError("lost on purpose")
+            yield batch
+
+    settings("spark.sql.execution.arrow.maxRecordsPerBatch", "100")
+    numbers = spark.range(0, 2000, numPartitions=2).mapInArrow(die_once, "id bigint")
+    table = StoredTable(spark, tmp_path / "table").overwrite(numbers)
+    assert_same_rows(table, [(number,) for number in range(2000)])
+
+    pieces = numbers.selectExpr("concat(id DIV 250, '.txt') file", "'' header", "string(id) text")
+    assert write_text_files(pieces, tmp_path / "files") == 8
+    files = sorted(tmp_path.glob("files/*.txt"))
+    assert [int(line) for file in files for line in file.read_text().split()] == list(range(2000))
+
+
 def test_the_size_of_a_dictionary_is_checked(spark, settings):
     settings("spark.sql.pivotMaxValues", "3")
     with pytest.raises(ValueError, match="over 3 lines"):
