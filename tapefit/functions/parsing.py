@@ -31,21 +31,28 @@ def is_not_a_number(text: Column) -> Column:
     return (F.trim(text) != "") & to_number(text).isNull()
 
 
-def trailing_date(text: Column) -> Column:
-    """The real yyyyMMdd date in the last eight characters of the text.
+def trailing_digits(text: Column) -> Column:
+    """The last eight characters as a number; null or negative unless they are eight digits.
 
     This runs on every observation line, and cutting bytes and casting is several times quicker
-    than a date pattern. The cast would accept a final space or "T", and the year 0.
+    than a date pattern. A digit on either side keeps the cast from accepting signs and spaces.
     """
+    last_eight = F.substring(text.cast("binary"), -8, 8).cast("string")
+    framed = F.concat(F.lit("1"), last_eight, F.lit("0")).try_cast("int")
+    return (framed / 10).cast("int") - 100_000_000
 
-    def part(start: int, length: int) -> Column:
-        return F.substring(text.cast("binary"), start, length).cast("string")
 
-    year, month, day = part(-8, 4), part(-4, 2), part(-2, 2)
-    plausible = part(-1, 1).between("0", "9") & (year != "0000")
-    return F.when(plausible, F.concat_ws("-", year, month, day).try_cast("date"))
+def digits_to_date(digits: Column) -> Column:
+    """The real date that a yyyyMMdd number stands for, leading zeros implied."""
+    year, month, day = (digits / 10_000).cast("int"), (digits / 100).cast("int") % 100, digits % 100
+    is_leap = (year % 4 == 0) & ((year % 100 != 0) | (year % 400 == 0))
+    n_days = (
+        F.when(month == 2, is_leap.cast("int") + 28).when(month.isin(4, 6, 9, 11), 30).otherwise(31)
+    )
+    is_real = (year > 0) & month.between(1, 12) & day.between(1, n_days)
+    return F.when(is_real, F.make_date(year, month, day))
 
 
 def number_to_date(number: Column) -> Column:
-    """The real date that an eight-digit yyyyMMdd number stands for."""
-    return F.when(number.between(10_000_000, 99_999_999), trailing_date(number.cast("string")))
+    """The real date that a yyyyMMdd number of exactly eight digits stands for."""
+    return F.when(number.between(10_000_000, 99_999_999), digits_to_date(number))

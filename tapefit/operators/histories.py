@@ -13,6 +13,8 @@ from tapefit.operators.frames import watched
 # A pivot updates every one of its columns for every row. Pivoting blocks of this many slots keeps
 # that cost, and the size of the generated code, the same for any number of fields.
 BLOCK_WIDTH = 16
+# What a grid holds where the winning row had no number. Spark sorts it above all numbers.
+BLANK = "double('NaN')"
 
 # How each layer of a history is aggregated for the slot at one place of a block.
 _LAYERS = {
@@ -77,7 +79,7 @@ def ticker_histories(
 
 def n_filled(slot: str, grid: str = "grid") -> str:
     """SQL for the number of days on which a slot holds a number."""
-    return f"size(filter({grid}, day -> day[{slot}] < double('NaN')))"
+    return f"size(filter({grid}, day -> day[{slot}] < {BLANK}))"
 
 
 def zero_filled(slot: str, days: str, grid: str = "grid") -> str:
@@ -93,6 +95,9 @@ def _entries(cells: DataFrame, slots: Sequence[Slot], keys: Sequence[str]) -> Da
         [(*slot, *divmod(number, BLOCK_WIDTH)) for number, slot in enumerate(slots)],
         "field_name string, measure string, last_wins boolean, block int, place int",
     )
+    # Measures that no slot needs stay unmentioned, and so are neither read nor parsed.
+    measures = sorted({slot.measure for slot in slots})
+    choices = [f"IF(measure = '{measure}', {measure}, NULL)" for measure in measures]
     return (
         cells.where(F.col("field_name").isin(sorted({slot.field_name for slot in slots})))
         .join(F.broadcast(places), "field_name")
@@ -102,9 +107,6 @@ def _entries(cells: DataFrame, slots: Sequence[Slot], keys: Sequence[str]) -> Da
             "block",
             "place",
             "IF(last_wins, last_row_id, ~first_row_id) AS precedence",
-            """coalesce(
-                CASE measure WHEN 'alert_value' THEN alert_value WHEN 'value1' THEN value1
-                             ELSE value2 END,
-                double('NaN')) AS value""",
+            f"coalesce({', '.join([*choices, BLANK])}) AS value",
         )
     )

@@ -1,11 +1,12 @@
 """Typing, validating and de-duplicating observation lines."""
 
+import functools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapefit.functions.parsing import is_not_a_number, to_number, trailing_date
+from tapefit.functions.parsing import digits_to_date, is_not_a_number, to_number, trailing_digits
 from tapefit.operators.frames import computed_once
 from tapefit.session import materialise
 
@@ -31,7 +32,8 @@ def is_usable() -> Column:
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Type every raw line. Faulty days and values become null."""
-    return _typed(lines.withColumn("obs_date", trailing_date(F.col("ticker_date"))))
+    digits, day = _day_columns()
+    return _typed(lines.withColumn("digits", digits).withColumn("obs_date", day))
 
 
 def typed_rows(lines: DataFrame) -> DataFrame:
@@ -156,8 +158,15 @@ def daily_cells_with_repeats(rows: DataFrame) -> DataFrame:
     )
 
 
+@functools.cache
+def _day_columns() -> tuple[Column, Column]:
+    return trailing_digits(F.col("ticker_date")), digits_to_date(F.col("digits"))
+
+
 def _with_day(lines: DataFrame) -> DataFrame:
-    return computed_once(lines, obs_date=trailing_date(F.col("ticker_date")))
+    """Add `obs_date` so that filtering on it doesn't parse it again."""
+    digits, day = _day_columns()
+    return computed_once(lines.withColumn("digits", digits), obs_date=day)
 
 
 def _typed(dated: DataFrame) -> DataFrame:

@@ -46,7 +46,8 @@ def is_collected(alerts: list[str]) -> Column:
 
 def successful_pages(requests: DataFrame) -> DataFrame:
     """Every page that was fetched, once."""
-    return requests.where(succeeded()).select("fetch_id", *PAGE_DAY, "html").distinct()
+    fetched = requests.where(succeeded()).select("fetch_id", *PAGE_DAY, "html")
+    return fetched.dropDuplicates(["fetch_id"])
 
 
 def current_pages(requests: DataFrame) -> DataFrame:

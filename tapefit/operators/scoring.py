@@ -38,8 +38,8 @@ def deployable_models(fits: DataFrame, targets: Sequence[Target]) -> DataFrame:
 def score_pages(records: DataFrame, models: DataFrame) -> DataFrame:
     """One row per page and model of its ticker, for pages of later days that show an input.
 
-    Each page is reduced to one row before it meets the models, and nothing is aggregated after the
-    join, so Spark can split the pages of a hot ticker.
+    Each page is reduced to one row where it was parsed, and only then meets the models. Nothing is
+    aggregated after the join, so Spark can split the pages of a hot ticker.
     """
     page = ["fetch_id", *PAGE_DAY]
     values = F.struct(
@@ -47,8 +47,7 @@ def score_pages(records: DataFrame, models: DataFrame) -> DataFrame:
         F.min_by("value1", "record_no").alias("value1"),
     )
     pairs = (
-        records.repartition("fetch_id")
-        .groupBy(*page, "field_name")
+        records.groupBy(*page, "field_name")
         .agg(values.alias("values"))
         .groupBy(*page)
         .agg(F.expr("map_from_entries(collect_list((field_name, values))) AS fields"))

@@ -1,5 +1,8 @@
 """Observation streams: daily cells, input fill and monthly models that follow arriving lines."""
 
+import functools
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,14 +42,12 @@ def stream_fill_monitor(
     """Watch which inputs of each ticker-month are filled well enough to be kept."""
     job = StreamJob("fill_monitor", "observations", spark, data, out_dir, landing)
     inputs = job.inputs.roles().inputs
-    is_input = F.col("field_name").isin(inputs)
-    cells = job.out.table("cells", month="file_month", by_ticker=True)
+    absorb = _monthly_cells(job, inputs)
     figures = job.out.table("fill", month="file_month", by_ticker=True)
 
     def update(lines: DataFrame, batch_id: int) -> None:
         touched = touched_groups(lines, *TICKER_MONTH)
-        merged = cells.merge(as_cells(typed_rows(lines).where(is_input)), touched, _monthly_cells)
-        figures.replace_groups(input_fill(merged, inputs), touched)
+        figures.replace_groups(input_fill(absorb(lines, touched), inputs), touched)
 
     job.run(update)
     return figures.read()
@@ -61,15 +62,13 @@ def stream_model_refresh(
     """
     job = StreamJob("model_refresh", "observations", spark, data, out_dir, landing)
     tickers, targets = job.inputs.tickers(), job.inputs.targets()
-    is_used = F.col("field_name").isin(catalog_fields(targets))
-    cells = job.out.table("cells", month="file_month", by_ticker=True)
+    absorb = _monthly_cells(job, catalog_fields(targets))
     models = job.out.table("models", month="file_month", by_ticker=True, order=["target_name"])
     summary = [*TICKER_MONTH, "target_name", "n_inputs", "n_train", "n_test", "r2_value"]
 
     def update(lines: DataFrame, batch_id: int) -> None:
         touched = touched_groups(lines, *TICKER_MONTH)
-        merged = cells.merge(as_cells(typed_rows(lines).where(is_used)), touched, _monthly_cells)
-        fits = fit_cells(merged, tickers, targets, TICKER_MONTH)
+        fits = fit_cells(absorb(lines, touched), tickers, targets, TICKER_MONTH)
         fits = fits.withColumn("n_inputs", F.size("input_names"))
         models.replace_groups(fits.select(*summary, "input_names", "coefficients"), touched)
 
@@ -77,5 +76,20 @@ def stream_model_refresh(
     return models.read().select(*summary)
 
 
-def _monthly_cells(cells: DataFrame) -> DataFrame:
-    return merge_cells(cells, TICKER_MONTH)
+def _monthly_cells(job: StreamJob, fields: list[str]) -> Callable[..., DataFrame]:
+    """A step that merges lines into the job's cells and returns those of the touched ticker-months.
+
+    Only the given fields are stored, so a stream can't be resumed with more than it has kept.
+    """
+    table = job.out.table("cells", month="file_month", by_ticker=True)
+    added = sorted(set(fields).difference(table.manifest().notes.get("fields", fields)))
+    if added:
+        raise ValueError(f"earlier lines of {added} were not kept; start in a new output folder")
+    is_kept = F.col("field_name").isin(fields)
+    resolve = functools.partial(merge_cells, keys=TICKER_MONTH)
+
+    def absorb(lines: DataFrame, touched: DataFrame) -> DataFrame:
+        cells = as_cells(typed_rows(lines).where(is_kept))
+        return table.merge(cells, touched, resolve, fields=fields)
+
+    return absorb

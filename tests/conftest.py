@@ -9,9 +9,15 @@ from tests.support import write_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    # Tasks get a second attempt, as on a cluster.
+    # Tasks get a second attempt, as on a cluster. On small data, thorough compiling never pays off.
+    quick_start = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
     session = create_session(
-        "local[*,2]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
+        "local[*,2]",
+        {
+            "spark.sql.shuffle.partitions": "8",
+            "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": quick_start,
+        },
     )
     session.sparkContext.setLogLevel("OFF")
     return session

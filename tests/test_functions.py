@@ -56,12 +56,14 @@ def test_days_are_parsed_strictly(apply, settings, ansi):
     settings("spark.sql.ansi.enabled", ansi)
     chance = random.Random(1)
     texts = ["", "1", "2021091", "00000101", "00010101", "15821010", "19000229", "20000229"]
+    texts += ["20210229", "21000229", "99991231", "0010101", "2021e101", "2021.101", "-0010101"]
     for _ in range(5000):
         letters = list(f"T_2020{chance.randrange(14):02d}{chance.randrange(33):02d}")
         for _ in range(chance.randrange(3)):
             letters[chance.randrange(10)] = chance.choice(" T-+.:/\n\x00é２")
         texts.append("".join(letters))
-    assert apply(parsing.trailing_date, texts) == [python_date(text) for text in texts]
+    days = apply(lambda text: parsing.digits_to_date(parsing.trailing_digits(text)), texts)
+    assert days == [python_date(text) for text in texts]
 
 
 def test_only_more_than_spaces_can_be_a_faulty_number(apply):

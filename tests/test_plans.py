@@ -59,7 +59,7 @@ def test_fitting_scans_once_and_filters_before_it_shuffles(spark, small_data):
     fits = fit_least_squares(Preparation(spark, small_data, "202109").training_sets())
     [scan] = [part for part in plan_of(fits, "formatted").split("\n\n") if "/observations" in part]
     assert "EqualTo(file_month,202109)" in scan and "In(alert_filter_name" in scan
-    assert "saved_at" not in scan
+    assert "saved_at" not in scan and "filter_value2" not in scan
 
     # A plan is printed from its last step to its first, the watchlist's own steps at the end.
     steps = re.findall(r"Exchange hash|partial_max_by|LeftSemi|FileScan", plan_of(fits))
