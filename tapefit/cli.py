@@ -96,6 +96,7 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
     command.add_argument("--rows", type=int, default=0, help="print this many rows of the result")
     for name, content in CSV_OPTIONS.items():
         command.add_argument(f"--{name}", metavar="CSV", help=f"a file of {content}")
+    command.add_argument("--list", metavar="NAME", help="the one watchlist to work on")
     command.add_argument("--typed", metavar="TABLE", help="loaded observations to work on")
     parameters = inspect.signature(job).parameters
     for name, parameter in parameters.items():
@@ -119,7 +120,9 @@ def _list_folders(spark: SparkSession, arguments: argparse.Namespace) -> None:
 def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
     job, given = JOBS[arguments.command], vars(arguments)
     files = {f"{name}_csv": given[name] for name in CSV_OPTIONS}
-    inputs = Inputs(spark, arguments.data, typed_table=arguments.typed, **files)
+    inputs = Inputs(
+        spark, arguments.data, typed_table=arguments.typed, list_name=arguments.list, **files
+    )
     folders = filter(None, [arguments.data, arguments.typed])
     size_shuffles(spark, sum(SharedPath(spark, folder).size() for folder in folders))
     options = {name: value for name, value in given.items() if name in JOB_OPTIONS}

@@ -23,8 +23,10 @@ def succeeded() -> Column:
     return F.col("http_status").eqNullSafe(HTTP_OK)
 
 
-def in_page_month(month: str) -> Column:
-    """Select the pages of a yyyyMM month, as a date range that the scan can use."""
+def in_page_month(month: str | None) -> Column:
+    """Select the pages of a yyyyMM month, as a date range that the scan can use; else all pages."""
+    if not month:
+        return F.lit(True)
     first_day = F.lit(datetime.datetime.strptime(month, "%Y%m").date())
     return F.col("page_date").between(first_day, F.last_day(first_day))
 

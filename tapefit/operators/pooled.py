@@ -66,6 +66,7 @@ class Pool:
             .groupBy("target_name", "pos")
             .agg(F.sum("col").alias("total"))
         )
+        # The size of a statistic depends only on the catalog.
         by_target = totals.toArrow().to_pandas().sort_values("pos").groupby("target_name")
         return {target: rows["total"].to_numpy() for target, rows in by_target}
 
@@ -87,6 +88,7 @@ class Pool:
             yield {"predicted": linear.predict(fit, terms)}
 
         weights = ["pooled_inputs", "knots", "intercept", "coefficients"]
+        # `fitted` has one row per target of the catalog.
         predicted = solve_each(
             self._models.join(F.broadcast(fitted), "target_name"),
             apply,

@@ -68,27 +68,28 @@ def refetch_backlog(
     """List the days of a run that still lack a page, as the work list of the next run."""
     inputs = Inputs.of(spark, data)
     manifest = month_to_date_requests(inputs.tickers(), run_day)
-    backlog = open_requests(manifest, inputs.table("scanner_pages"))
+    requests = inputs.pruned_table("scanner_pages").where(pages.in_page_month(f"{run_day:%Y%m}"))
     table = OutputFolder(spark, out_dir).table("refetch_backlog", order=pages.PAGE_DAY)
-    return table.overwrite(backlog)
+    return table.overwrite(open_requests(manifest, requests))
 
 
-def extract_page_records(spark: SparkSession, data: Data) -> DataFrame:
+def extract_page_records(spark: SparkSession, data: Data, *, month: str | None = None) -> DataFrame:
     """Extract the alert and filter records of every page that was fetched successfully."""
-    fetched = pages.successful_pages(Inputs.of(spark, data).table("scanner_pages"))
-    return pages.page_records(fetched).select(
+    requests = Inputs.of(spark, data).table("scanner_pages").where(pages.in_page_month(month))
+    return pages.page_records(pages.successful_pages(requests)).select(
         "fetch_id", "record_no", *pages.PAGE_DAY, "kind", "field_name", *MEASURES
     )
 
 
-def discover_page_fields(spark: SparkSession, data: Data) -> DataFrame:
+def discover_page_fields(spark: SparkSession, data: Data, *, month: str | None = None) -> DataFrame:
     """Inventory the fields on the pages, to see which the allow-list and the catalog miss."""
     inputs = Inputs.of(spark, data)
-    return page_fields(extract_page_records(spark, inputs), inputs.alerts(), inputs.targets())
+    records = extract_page_records(spark, inputs, month=month)
+    return page_fields(records, inputs.alerts(), inputs.targets())
 
 
 def collect_month_observations(
-    spark: SparkSession, data: Data, out_dir: str | None = None
+    spark: SparkSession, data: Data, out_dir: str | None = None, *, month: str | None = None
 ) -> DataFrame:
     """Turn the watched tickers' latest pages into monthly observations and their CSV files.
 
@@ -97,7 +98,8 @@ def collect_month_observations(
     and go to `page_quarantine`.
     """
     inputs, out = Inputs.of(spark, data), OutputFolder(spark, out_dir)
-    requests, tickers = inputs.table("scanner_pages"), inputs.tickers()
+    requests = inputs.pruned_table("scanner_pages").where(pages.in_page_month(month))
+    tickers = inputs.tickers()
     records = materialise(pages.collected_records(requests, tickers, inputs.alerts()))
     records = records.withColumn("ticker_date", ticker_day_key(F.col("ticker"), F.col("page_date")))
     lines = records.select(*TICKER_MONTH, "ticker_date", *RECORD)

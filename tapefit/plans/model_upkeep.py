@@ -71,7 +71,8 @@ def monthly_model_backfill(
     results, so a restart skips them. Naming a `month` fits that one again and leaves the others.
     """
     inputs = Inputs.of(spark, data)
-    rows, tickers, targets = observation_rows(inputs), inputs.tickers(), inputs.targets()
+    rows = observation_rows(inputs).where(inputs.may_be_watched())
+    tickers, targets = inputs.tickers(), inputs.targets()
     out = OutputFolder(spark, out_dir)
     table = out.table("monthly_results", month="file_month", by_ticker=True, order=["target_name"])
     finished = set(table.manifest().notes.get("finished_months", []))

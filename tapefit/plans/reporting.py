@@ -26,7 +26,7 @@ def results_leaderboard(
     """
     inputs, out = Inputs.of(spark, data), OutputFolder(spark, out_dir)
     tickers = inputs.tickers()
-    lines = materialise(results.month_lines(inputs.table("past_results"), tickers, month))
+    lines = materialise(results.month_lines(inputs.pruned_table("past_results"), tickers, month))
     board = results.leaderboard(lines)
     rows_before, rows_after, *_ = run_together(
         spark,
@@ -149,6 +149,6 @@ def _past_results(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def _charts_and_points(inputs: Inputs, month: str) -> tuple[DataFrame, DataFrame]:
-    past_results = inputs.table("past_results")
+    past_results = inputs.pruned_table("past_results")
     wanted = charts.wanted_charts(past_results, inputs.tickers(), inputs.targets(), month)
-    return wanted, charts.prediction_points(inputs.table("past_predictions"))
+    return wanted, charts.prediction_points(inputs.pruned_table("past_predictions"))

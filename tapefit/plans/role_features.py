@@ -105,6 +105,6 @@ def role_regressions(
 
 def _matrices(inputs: Inputs, month: str | None, threshold: float) -> DataFrame:
     """The role matrices of one month, or of each stored month on its own."""
-    rows = observation_rows(inputs)
+    rows = observation_rows(inputs).where(inputs.may_be_watched())
     cells = as_cells(rows.where(in_months(month)) if month else rows)
     return roles.role_matrices(cells, inputs.tickers(), inputs.roles(), threshold)

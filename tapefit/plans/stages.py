@@ -44,8 +44,9 @@ class Preparation:
         self._threshold = threshold
 
     def rows(self) -> DataFrame:
-        """The typed observation rows of the chosen months."""
-        return observation_rows(self.inputs).where(in_months(self._month))
+        """The typed observation rows of the chosen months, for the watched tickers at least."""
+        chosen = in_months(self._month) & self.inputs.may_be_watched()
+        return observation_rows(self.inputs).where(chosen)
 
     def candidates(self, targets: Sequence[Target] | None = None) -> DataFrame:
         """Every model with what the fill rule and alignment decide about it."""

@@ -34,7 +34,7 @@ def pages_to_leaderboard(
     inputs = Inputs.of(spark, data)
     out = OutputFolder(spark, OutputFolder(spark, out_dir).path(f"months/{month}"))
     tickers, targets = inputs.tickers(), inputs.targets()
-    requests = inputs.table("scanner_pages").where(pages.in_page_month(month))
+    requests = inputs.pruned_table("scanner_pages").where(pages.in_page_month(month))
     read = ["scanner_pages", "watchlists", "alert_names", "field_catalog"]
     stage = functools.partial(out.stage, fingerprint=inputs.fingerprint(read, month))
 

@@ -3,7 +3,7 @@
 import hashlib
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapefit.session import apply_defaults
@@ -43,6 +43,9 @@ CSV_SCHEMAS = {
     "field_roles": "alert_filter_name string, input_target string",
 }
 
+# A watchlist of up to this many lines can be handed to a scan as a filter.
+SHORT_WATCHLIST = 256
+
 
 def column_names(table: str) -> list[str]:
     """The columns of an input table, in order."""
@@ -54,6 +57,7 @@ class Inputs:
     """A folder of `<table>.parquet` inputs, and CSV files that stand in for the hand-kept ones.
 
     `typed_table` names the output of a loading job, for later jobs to use instead of the raw lines.
+    `list_name` picks one of the watchlists; otherwise the tickers of all of them are watched.
     """
 
     spark: SparkSession
@@ -63,6 +67,7 @@ class Inputs:
     catalog_csv: str | None = None
     roles_csv: str | None = None
     typed_table: str | None = None
+    list_name: str | None = None
 
     @classmethod
     def of(cls, spark: SparkSession, data: "Inputs | str") -> "Inputs":
@@ -96,7 +101,22 @@ class Inputs:
 
     def tickers(self) -> DataFrame:
         """The watched tickers, each once and exactly as written."""
-        return self.table("watchlists").select("ticker").dropna().distinct()
+        return self._watchlist_lines().distinct()
+
+    def may_be_watched(self) -> Column:
+        """A filter that lets scans skip to the tickers of a chosen, short watchlist.
+
+        For any other watchlist it passes all rows, so it never replaces the join with `tickers`.
+        """
+        if self.watchlist_csv or self.list_name:
+            lines = self._watchlist_lines().take(SHORT_WATCHLIST + 1)
+            if len(lines) <= SHORT_WATCHLIST:
+                return F.col("ticker").isin([line.ticker for line in lines])
+        return F.lit(True)
+
+    def pruned_table(self, name: str) -> DataFrame:
+        """A table for a job that only needs the watched tickers. It may still hold others."""
+        return self.table(name).where(self.may_be_watched())
 
     def alerts(self) -> list[str]:
         """The allow-list of alerts."""
@@ -112,8 +132,13 @@ class Inputs:
 
     def fingerprint(self, tables: list[str], *parameters) -> str:
         """Identify the state of some tables and a job's parameters, to recognise finished work."""
-        state = [self.path(name).signature() for name in tables] + list(map(repr, parameters))
-        return hashlib.sha256("\n".join(state).encode()).hexdigest()
+        state = [self.path(name).signature() for name in tables], self.list_name, parameters
+        return hashlib.sha256(repr(state).encode()).hexdigest()
+
+    def _watchlist_lines(self) -> DataFrame:
+        lines = self.table("watchlists")
+        chosen = lines.where(F.col("list_name") == self.list_name) if self.list_name else lines
+        return chosen.select("ticker").dropna()
 
     def _csv_file(self, name: str) -> str | None:
         return {

@@ -13,6 +13,7 @@ from tapefit.operators.histories import Slot, ticker_histories
 from tapefit.operators.observations import as_cells
 from tapefit.operators.regression import fit_least_squares
 from tapefit.plans.stages import Preparation
+from tapefit.sources import inputs
 from tests.support import assert_same_rows, stated
 
 UNSCALABLE = {
@@ -67,6 +68,16 @@ def test_fitting_scans_once_and_filters_before_it_shuffles(spark, small_data):
     assert steps[:3] + steps[steps.index("LeftSemi") :][:2] == expected
 
 
+@pytest.mark.parametrize("short_watchlist", [2, 3])
+def test_a_short_watchlist_reaches_the_scan(spark, awkward_data, monkeypatch, short_watchlist):
+    monkeypatch.setattr(inputs, "SHORT_WATCHLIST", short_watchlist)
+    of_three = inputs.Inputs(spark, awkward_data, list_name="other")
+    profile = JOBS["column_fill_profile"](spark, of_three)
+    assert ("In(ticker, [AAA,FIVE,HOT])" in plan_of(profile, "formatted")) == (short_watchlist == 3)
+    everyone = stated(awkward_data, "column_fill_profile").to_pandas()
+    assert_same_rows(profile, everyone[everyone.ticker.isin(["AAA", "FIVE", "HOT"])])
+
+
 def test_pages_are_parsed_without_python(spark, small_data):
     assert "Python" not in plan_of(JOBS["extract_page_records"](spark, small_data))
 
