@@ -32,8 +32,13 @@ def is_usable() -> Column:
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Type every raw line. Faulty days and values become null."""
-    digits, day = _day_columns()
-    return _typed(lines.withColumn("digits", digits).withColumn("obs_date", day))
+    return _with_day(lines).select(
+        "row_id",
+        *DOWNLOAD,
+        "obs_date",
+        F.col("alert_filter_name").alias("field_name"),
+        *(to_number(F.col(raw)).alias(name) for raw, name in zip(RAW_MEASURES, MEASURES)),
+    )
 
 
 def typed_rows(lines: DataFrame) -> DataFrame:
@@ -42,7 +47,7 @@ def typed_rows(lines: DataFrame) -> DataFrame:
     Copies of a line are still in it. Most jobs pick one winner per day and field, which copies
     can't change, and so save the shuffle; those that count rows add `distinct()`.
     """
-    return _typed(_with_day(lines)).where(is_usable())
+    return parse_lines(lines).where(is_usable())
 
 
 def line_faults(lines: DataFrame) -> DataFrame:
@@ -169,16 +174,6 @@ def _with_day(lines: DataFrame) -> DataFrame:
     return computed_once(lines.withColumn("digits", digits), obs_date=day)
 
 
-def _typed(dated: DataFrame) -> DataFrame:
-    return dated.select(
-        "row_id",
-        *DOWNLOAD,
-        "obs_date",
-        F.col("alert_filter_name").alias("field_name"),
-        *(to_number(F.col(raw)).alias(name) for raw, name in zip(RAW_MEASURES, MEASURES)),
-    )
-
-
 def _winners() -> list[Column]:
     return [
         F.min("first_row_id").alias("first_row_id"),

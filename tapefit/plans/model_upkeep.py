@@ -12,7 +12,7 @@ from tapefit.operators.frames import watched
 from tapefit.operators.matrices import MODEL
 from tapefit.operators.observations import TICKER_MONTH, as_cells
 from tapefit.operators.regression import coefficient_rows
-from tapefit.plans.stages import Preparation, fit_cells, observation_lines, observation_rows
+from tapefit.plans.stages import Preparation, fit_cells, observation_origins, observation_rows
 from tapefit.session import materialise, run_together
 from tapefit.sources.inputs import Data, Inputs
 from tapefit.sources.outputs import OutputFolder
@@ -98,5 +98,5 @@ def monthly_model_backfill(
 
 
 def _stored_months(inputs: Inputs) -> set[str]:
-    months = observation_lines(inputs).select("file_month").distinct()
+    months = observation_origins(inputs).select("file_month").distinct()
     return {row.file_month for row in months.collect()}

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tapefit.operators.matrices import FILL_THRESHOLD, build_matrices, candidate_models, prepared
 from tapefit.operators.matrix_quality import model_statuses, unfitted_models
-from tapefit.operators.observations import as_cells, in_months, is_usable, parse_lines, typed_rows
+from tapefit.operators.observations import DOWNLOAD, as_cells, in_months, is_usable, parse_lines
 from tapefit.operators.regression import fit_least_squares
 from tapefit.operators.scaling import training_sets
 from tapefit.operators.scoring import deployable_models
@@ -16,17 +16,22 @@ from tapefit.sources.outputs import OutputFolder
 
 
 def observation_rows(inputs: Inputs) -> DataFrame:
-    """The usable observations: those of a typed table if one is named, else the raw ones, typed."""
-    typed = inputs.typed()
-    return typed.read().where(is_usable()) if typed else typed_rows(inputs.table("observations"))
+    """The observations that have a day and a name."""
+    return observation_lines(inputs).where(is_usable())
 
 
 def observation_lines(inputs: Inputs) -> DataFrame:
-    """Like `observation_rows`, unusable lines included. Only columns that are read get parsed."""
+    """The lines of the typed table if one is named, or else the raw lines, typed."""
     typed = inputs.typed()
     return typed.read() if typed else parse_lines(inputs.table("observations"))
 
 
+def observation_origins(inputs: Inputs) -> DataFrame:
+    """The download that each line came with. Nothing has to be parsed for this."""
+    typed = inputs.typed()
+    return (typed.read() if typed else inputs.table("observations")).select(*DOWNLOAD)
+
+
 class Preparation:
     """The models of the watched tickers and the catalog's targets, for one month or the history."""
 

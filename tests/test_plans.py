@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
+from tapefit.functions.parsing import trailing_digits
 from tapefit.jobs import JOBS
 from tapefit.operators.histories import Slot, ticker_histories
 from tapefit.operators.observations import as_cells
@@ -20,6 +21,7 @@ UNSCALABLE = {
     "pairs every row with every other": r"CartesianProduct|BroadcastNestedLoopJoin",
     "sorts or windows in one task": r"Sort \[[^\n]*\n[^\n]*Exchange SinglePartition",
     "calls Python row by row": r"BatchEvalPython",
+    "parses days inside a filter": r"Filter [^\n]*cast\(ticker_date#\d+ as binary",
 }
 
 
@@ -50,10 +52,12 @@ def test_job_plans_scalable_steps_and_takes_empty_tables(spark, empty_data, writ
     assert result.collect() == []
 
 
-def test_unscalable_steps_are_recognised(spark):
+def test_unscalable_steps_are_recognised(spark, small_data):
     numbers = spark.range(9).selectExpr("rank() OVER (ORDER BY id) AS place")
     flawed = numbers.crossJoin(spark.range(9)).select(F.udf(str, useArrow=False)("place"), "id")
-    assert all(re.search(pattern, plan_of(flawed)) for pattern in UNSCALABLE.values())
+    lines = inputs.Inputs(spark, small_data).table("observations")
+    plans = plan_of(flawed) + plan_of(lines.where(trailing_digits(F.col("ticker_date")) > 0))
+    assert all(re.search(pattern, plans) for pattern in UNSCALABLE.values())
 
 
 def test_fitting_scans_once_and_filters_before_it_shuffles(spark, small_data):
