@@ -83,7 +83,7 @@ class StoredTable:
 
     def unused_folders(self) -> list[str]:
         """The folders that replaced versions and stopped writes have left, for housekeeping."""
-        in_force = self.manifest().folders
+        in_force = self._existing(self.manifest()).folders
         depth = max((folder.count("/") for folder in in_force), default=0)
         written = set(self._root.glob("v[0-9]*" + "/*=*" * depth))
         return [f"{self._root}/{folder}" for folder in sorted(written.difference(in_force))]
@@ -167,10 +167,13 @@ class StoredTable:
 
         return [folder for folder in current.folders if partition_of(folder) in wanted]
 
-    def _read(self, current: Manifest, folders: list[str]) -> DataFrame:
+    def _existing(self, current: Manifest) -> Manifest:
         if not current.version:
             raise FileNotFoundError(f"no table has been written to {self._root}")
-        reader = self._spark.read.schema(StructType.fromJson(current.schema))
+        return current
+
+    def _read(self, current: Manifest, folders: list[str]) -> DataFrame:
+        reader = self._spark.read.schema(StructType.fromJson(self._existing(current).schema))
         return reader.parquet(*(f"{self._root}/{folder}" for folder in folders))
 
     def _write(self, current: Manifest, rows: DataFrame, folder: str) -> list[str]:

@@ -37,10 +37,12 @@ def test_from_csv_files_alone_to_a_fitted_model(spark, run, tmp_path, capsys):
     assert "Up, fast" in capsys.readouterr().out
 
 
-def test_a_report_is_stored_under_its_name(spark, run, small_data, tmp_path):
+def test_a_report_is_stored_under_its_name(spark, run, small_data, tmp_path, capsys):
     run("watchlist_coverage", "--data", small_data, "--out", tmp_path)
     report = stored(spark, tmp_path / "watchlist_coverage")
     assert_same_rows(report, stated(small_data, "watchlist_coverage"))
+    run("folders", tmp_path / "watchlist_coverage")
+    assert_same_rows(spark.read.parquet(*capsys.readouterr().out.splitlines()), report)
 
 
 @pytest.mark.parametrize(

@@ -99,6 +99,12 @@ def test_replaced_and_unpublished_folders_are_listed_as_unused(table, rows):
     assert len(table.unused_folders()) == 2
 
 
+def test_nothing_is_called_unused_in_a_folder_that_is_no_table(spark, tmp_path):
+    (tmp_path / "v1-of-something-else").mkdir()
+    with pytest.raises(FileNotFoundError, match="no table"):
+        StoredTable(spark, tmp_path).unused_folders()
+
+
 def test_merging_resolves_only_the_given_groups(table, rows):
     def total(group_rows):
         summed = (F.sum("value") + 100).cast("int").alias("value")
