@@ -114,14 +114,14 @@ def _dearest_configuration(sizes: np.ndarray, prices: np.ndarray, capacity: int)
 
 
 def _equal_groups(histogram: dict[int, int], n_groups: int) -> list[deque]:
-    """Groups of (length, count), longest first. All but the last hold equally many pieces."""
+    """Equally large groups of (length, count), longest first; those of one size are joined."""
     cardinality = -(-sum(histogram.values()) // n_groups)
     groups, room = [], 0
     for length, count in sorted(histogram.items(), reverse=True):
         while count:
-            if not room:
+            if not room and not (groups and groups[-1][0][0] == length):
                 groups.append(deque())
-                room = cardinality
+            room = room or cardinality
             taken = min(count, room)
             groups[-1].append((length, taken))
             count, room = count - taken, room - taken
