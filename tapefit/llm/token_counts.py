@@ -61,8 +61,8 @@ class UnigramCounter:
         for piece, score in scores.items():
             self._automaton.add_word(piece, (len(piece), score, False))
         self._automaton.make_automaton()
-        # If no piece reaches into a next word, every segmentation passes through each word's start.
-        self._words_are_independent = all(_WORD.fullmatch(piece) for piece in scores)
+        # If no token reaches into a next word, every segmentation passes through each word's start.
+        self._words_are_independent = SPACE_MARK in scores and all(map(_WORD.fullmatch, scores))
         self._counts = Memo(self._best_count)
 
     def count(self, text: str) -> int:
