@@ -6,16 +6,17 @@ whole codes are close are reranked by the cosine of the original vectors.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapefit.llm.linking import link_classes, meeting_cells, with_classes
-from tapefit.llm.tasks import annotate, stored_result
-from tapefit.llm.vectors import is_finite, resized, to_lists, to_matrix
+from tapefit.llm.linking import link_classes
+from tapefit.llm.vectors import is_finite, resized, to_matrix
 from tapefit.session import materialise
 
 ROTATION_STEPS = 20
@@ -64,16 +65,19 @@ def embedding_classes(
     """
     if not (0.5 <= threshold <= 1 and 0 < recall < 1):
         raise ValueError("threshold must be from 0.5 to 1, and recall between 0 and 1")
-    rows = embeddings.select(
-        F.col("vec_id").cast("bigint"), "label", F.col("embedding").alias("vector")
-    ).withColumnRenamed("vec_id", "id")
-    usable = rows.dropna().where(is_finite("vector") & F.exists("vector", lambda x: x != 0))
-    usable = usable.withColumn("kind", F.to_json(F.struct("label", F.size("vector"))))
-    sample = usable.orderBy(F.xxhash64("id", "vector")).limit(max_examples).select("vector")
-    coder = fit_coder(to_matrix(materialise(sample).toArrow()[0]), usable.count(), threshold, recall)
-
-    def index(vectors: pa.Array):
-        return (to_lists(coder.keys(to_matrix(vectors))),)
+    vector, label = F.col("embedding"), F.col("label")
+    is_usable = label.isNotNull() & is_finite(vector) & F.exists(vector, lambda x: x != 0)
+    kind = F.to_json(F.struct(label, F.size(vector).alias("length")))
+    item = F.when(is_usable, F.struct(kind.alias("kind"), vector.alias("vector")))
+    items = embeddings.select(F.col("vec_id").cast("bigint").alias("id"), item.alias("item"))
+    drawn = embeddings.where(is_usable).orderBy(F.xxhash64("vec_id", vector)).limit(max_examples)
+    sample = to_matrix(materialise(drawn.select(vector)).toArrow()[0])
+    coder = fit_coder(sample, embeddings.count(), threshold, recall)
+
+    def sign(batch: pa.Array):
+        signed = _signed_vectors(*batch.drop_null().flatten(), coder)
+        is_there = batch.is_valid().to_pylist()
+        return zip(*(next(signed) if there else (0, b"", [], 1) for there in is_there))
 
     def compare(tile: pa.Table, wanted: np.ndarray) -> np.ndarray:
         kinds, vectors = tile["item"].combine_chunks().flatten()
@@ -87,26 +91,9 @@ def embedding_classes(
         retrieved[np.ix_(ones, others)] &= cosines >= threshold
         return retrieved
 
-    def build() -> DataFrame:
-        keyed = annotate(usable, F.col("vector"), "keys array<bigint>", lambda: index)
-        postings = (
-            materialise(keyed.select("id", "kind", "keys"))
-            .select("id", "kind", F.posexplode("keys").alias("table_no", "key"))
-            .select("id", F.xxhash64("kind", "table_no", "key").alias("signature"))
-        )
-        item = F.struct("kind", "vector")
-        candidates = usable.join(meeting_cells(postings), "id").withColumns(
-            {"item": item, "digest": F.sha2(F.to_json(item), 256), "n_bytes": F.size("vector") * 8}
-        )
-        classes = link_classes(candidates, compare, chunk_items)
-        return with_classes(rows.select("id"), classes).select(
-            F.col("id").alias("vec_id"),
-            "n_links",
-            "component_id",
-            F.col("id").eqNullSafe(F.col("component_id")).alias("kept"),
-        )
-
-    return stored_result(embeddings.sparkSession, build)
+    return link_classes(items, sign, compare, chunk_items).selectExpr(
+        "id AS vec_id", "n_links", "component_id", "id <=> component_id AS kept"
+    )
 
 
 def fit_coder(sample: np.ndarray, n_vectors: int, threshold: float, recall: float) -> BinaryCoder:
@@ -142,6 +129,16 @@ def learn_rotation(centred: np.ndarray, random: np.random.Generator) -> np.ndarr
     return rotation
 
 
+def _signed_vectors(kinds: pa.Array, vectors: pa.Array, coder: BinaryCoder) -> Iterator[tuple]:
+    """A signature is a table's number and a key in it, set apart by the vector's kind."""
+    matrix = to_matrix(vectors)
+    entries = coder.keys(matrix) * coder.n_tables + np.arange(coder.n_tables)
+    lengths = vectors.value_lengths().to_pylist()
+    for kind, row, length, own in zip(kinds.to_pylist(), matrix, lengths, entries):
+        digest = xxhash.xxh3_128_digest(kind.encode() + row[:length].tobytes())
+        yield length, digest, own ^ (xxhash.xxh3_64_intdigest(kind.encode()) >> 1), 1
+
+
 def _scaled(vectors: np.ndarray) -> np.ndarray:
     """Rows in double precision, brought near 1 by powers of two, which changes no cosine."""
     _, exponents = np.frexp(np.abs(vectors).max(axis=1, keepdims=True))

@@ -1,6 +1,6 @@
 """An exact self-join of documents by the Jaccard similarity of their word shingles.
 
-Two similar sets must share one of the first quarter or so of their shingles in any fixed order, so
+Two similar sets must share some of the first third or so of their shingles in any fixed order, so
 only those are shuffled, to bring candidates together. Their whole sets are then indexed and
 searched tile by tile. The order puts rare shingles first; it changes the work, never the result.
 """
@@ -12,15 +12,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapefit.llm.divide_skip import similar_sets
-from tapefit.llm.linking import link_classes, meeting_cells, with_classes
-from tapefit.llm.tasks import annotate, prepare_session, stored_result, text_bytes
+from tapefit.llm.linking import link_classes
+from tapefit.llm.shingles import shingle_sets
+from tapefit.llm.tasks import prepare_session, text_bytes
 from tapefit.operators.ranking import top_rows
 from tapefit.session import materialise
 
 MAX_COMMON_SHINGLES = 1 << 19
-
-_MIXER = np.uint64(0x9E3779B97F4A7C15)
-_HASH_BITS = 56
+# Signing this much more of each set makes similar sets share as much of their signatures, which
+# rules out most documents that only have a line or a passage in common with others.
+EXTRA_PERCENT = 5
 
 
 def jaccard_classes(
@@ -42,34 +43,23 @@ def jaccard_classes(
         raise ValueError("words must be at least 1, and percent from 1 to 100")
     spark = docs.sparkSession
     prepare_session(spark)
-    texts = docs.select(F.col("doc_id").cast("bigint"), text_bytes("text")).toDF("id", "text")
+    texts = docs.select(F.col("doc_id").cast("bigint"), text_bytes("text")).toDF("id", "item")
     common = spark.sparkContext.broadcast(_common_shingles(texts, words))
+    extra = min(EXTRA_PERCENT, percent - 1)
 
     def sign(batch: pa.Array):
-        sets = [shingle_set(text, words) for text in batch.to_pylist()]
-        return list(map(len, sets)), [_rarest(one, percent, *common.value) for one in sets]
-
-    def shingle(batch: pa.Array):
-        packed = [shingle_set(text, words).tobytes() for text in batch.to_pylist()]
-        return packed, list(map(xxhash.xxh3_128_digest, packed)), list(map(len, packed))
+        sets = shingle_sets(batch, words)
+        sizes = np.array([len(shingles) for shingles in sets])
+        n_signatures = sizes * (100 - percent + extra) // 100 + 1
+        rarest = [_by_rarity(one, *common.value)[:n] for one, n in zip(sets, n_signatures)]
+        return sizes, list(map(xxhash.xxh3_128_digest, sets)), rarest, sizes * extra // 100 + 1
 
     def compare(tile: pa.Table, wanted: np.ndarray) -> np.ndarray:
-        sets = [np.frombuffer(packed, np.int64) for packed in tile["item"].to_pylist()]
-        return similar_sets(sets, wanted, percent)
-
-    def build() -> DataFrame:
-        text = F.col("text")
-        signed = annotate(texts, text, "n_shingles bigint, rarest array<bigint>", lambda: sign)
-        signed = materialise(signed.drop("text"))
-        cells = meeting_cells(signed.select("id", F.explode("rarest").alias("signature")))
-        schema = "item binary, digest binary, n_bytes bigint"
-        candidates = annotate(texts.join(cells, "id"), text, schema, lambda: shingle)
-        classes = link_classes(candidates.where("n_bytes > 0"), compare, chunk_items)
-        return with_classes(signed.drop("rarest"), classes).select(
-            F.col("id").alias("doc_id"), "n_shingles", "component_id", "n_links"
-        )
+        return similar_sets(shingle_sets(tile["item"], words), wanted, percent)
 
-    return stored_result(spark, build)
+    return link_classes(texts, sign, compare, chunk_items).selectExpr(
+        "id AS doc_id", "size AS n_shingles", "component_id", "n_links"
+    )
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFrame:
@@ -88,34 +78,17 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) ->
     return top_rows(kept, ["doc_id", "nameless"], ["row.text"], 1, "copy_no").select("row.*")
 
 
-def shingle_set(text: bytes, words: int) -> np.ndarray:
-    """A text's distinct shingles as sorted numbers. Longer ones, which are rarer, sort first."""
-    tokens = text.lower().split()
-    if not tokens:
-        return np.zeros(0, np.int64)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, tokens), np.uint64, len(tokens))
-    lengths = np.fromiter(map(len, tokens), np.uint64, len(tokens))
-    count = max(len(tokens) - words + 1, 1)
-    mixed, length = np.zeros((2, count), np.uint64)
-    for start in range(min(words, len(tokens))):
-        mixed = (mixed ^ mixed >> 32 ^ hashes[start : start + count]) * _MIXER
-        length += lengths[start : start + count]
-    shingles = np.sort((127 - np.minimum(length, 127)) << _HASH_BITS | mixed >> (64 - _HASH_BITS))
-    return shingles[np.append(True, shingles[1:] != shingles[:-1])].view(np.int64)
-
-
 def _common_shingles(texts: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
     """The shingles that repeat most within batches of the corpus, sorted, and how often they do."""
 
     def repeats(batches):
         for batch in batches:
-            sets = [shingle_set(text, words) for text in {b"", *batch["text"].to_pylist()}]
-            shingles = np.sort(np.concatenate(sets))
+            shingles = np.sort(np.concatenate(shingle_sets(batch["item"].unique(), words)))
             again = np.unique(shingles[1:][shingles[1:] == shingles[:-1]], return_counts=True)
             yield pa.record_batch(list(again), ["shingle", "repeats"])
 
     commonest = (
-        texts.select("text")
+        texts.select("item")
         .mapInArrow(repeats, "shingle bigint, repeats bigint")
         .groupBy("shingle")
         .agg(F.sum("repeats").alias("repeats"))
@@ -128,10 +101,6 @@ def _common_shingles(texts: DataFrame, words: int) -> tuple[np.ndarray, np.ndarr
     return np.append(table["shingle"], np.iinfo(np.int64).max), np.append(table["repeats"], 0)
 
 
-def _rarest(
-    shingles: np.ndarray, percent: int, common: np.ndarray, repeats: np.ndarray
-) -> np.ndarray:
-    """One shingle more than a similar set can lack, taken from the rare end."""
+def _by_rarity(shingles: np.ndarray, common: np.ndarray, repeats: np.ndarray) -> np.ndarray:
     at = np.searchsorted(common, shingles)
-    order = np.argsort(np.where(common[at] == shingles, repeats[at], 0), kind="stable")
-    return shingles[order[: len(shingles) * (100 - percent) // 100 + 1]]
+    return shingles[np.argsort(np.where(common[at] == shingles, repeats[at], 0), kind="stable")]

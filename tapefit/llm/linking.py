@@ -17,86 +17,96 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapefit.llm.components import connected_components
+from tapefit.llm.tasks import BatchFunction, annotate, stored_result
 from tapefit.session import materialise
 
-CHUNK_BYTES = 4 << 20
+# An item's elements, what marks its exact copies, its signatures, and how many of them it shares
+# with any item that it links with.
+SIGNED = "size bigint, digest binary, signatures array<bigint>, min_shared bigint"
+# About this many elements of items make a chunk.
+CHUNK_SIZE = 1 << 19
 
 # Given a tile's rows and the pairs to decide, as an upper triangular matrix, which of them link.
 Comparison = Callable[[pa.Table, np.ndarray], np.ndarray]
 
 
-def meeting_cells(postings: DataFrame) -> DataFrame:
-    """(id, cells) for the items of (id, signature) rows that share a signature with another item.
+def link_classes(
+    items: DataFrame, sign: BatchFunction, compare: Comparison, chunk_items: int
+) -> DataFrame:
+    """Per row of (id, item): id, size, n_links and component_id, the least id that it reaches.
 
-    An item has no more cells than signatures.
+    `sign` gives the columns of `SIGNED` for a batch of items. Items link if their digests are equal
+    or `compare` says so. An item of size 0 or without an id links with nothing. Of rows that share
+    an id, the one with the greatest digest counts.
     """
+    items = items.withColumn("version", F.xxhash64("item"))
+
+    def summarise(tile: pa.Table) -> pa.Table:
+        return _summarise_tile(tile, compare)
+
+    def build() -> DataFrame:
+        signed = materialise(annotate(items, F.col("item"), SIGNED, lambda: sign).drop("item"))
+        details = F.max(F.struct("digest", "version", "size", "min_shared")).alias("details")
+        members = signed.where("id IS NOT NULL AND size > 0").groupBy("id").agg(details)
+        members = materialise(members.select("id", "details.*"))
+        originals = materialise(
+            members.groupBy("digest")
+            .agg(F.min(F.struct(*members.columns)).alias("first"), F.count("*").alias("copies"))
+            .select("first.*", "copies")
+        )
+        findings = materialise(
+            _tiles(items, _seats(signed, originals, chunk_items))
+            .groupBy("cell", "low", "high")
+            .applyInArrow(summarise, "id bigint, n_links bigint, root bigint")
+        )
+        classes = members.select("id", "digest").join(_classes(originals, findings), "digest")
+        return signed.join(classes.drop("digest"), "id", "left").select(
+            "id",
+            "size",
+            F.zeroifnull("n_links").alias("n_links"),
+            F.coalesce("component_id", "id").alias("component_id"),
+        )
+
+    return stored_result(items.sparkSession, build)
+
+
+def _seats(signed: DataFrame, originals: DataFrame, chunk_items: int) -> DataFrame:
+    """The originals that meet others, each with its `seats`: its cells and their chunk counts.
+
+    An item has no more seats than signatures.
+    """
+    postings = signed.select("id", F.explode("signatures").alias("signature"))
     shared = (
         postings.groupBy("signature")
         .agg(F.min("id").alias("cell"), F.max("id").alias("last"))
         .where(F.col("cell") != F.col("last"))
     )
-    members = postings.dropna().join(shared, "signature")
-    return members.groupBy("id").agg(F.collect_set("cell").alias("cells"))
-
-
-def link_classes(candidates: DataFrame, compare: Comparison, chunk_items: int) -> DataFrame:
-    """(id, n_links, component_id) for candidates with id, cells, digest, n_bytes and item.
-
-    Equal digests mark exact copies, which link with each other. `item` is what `compare` needs, and
-    `n_bytes` its size. Of rows that share an id, the one with the greatest digest counts.
-    """
-    content = F.struct("cells", "digest", "n_bytes", "item")
-    stored = materialise(
-        candidates.groupBy("id").agg(F.max_by(content, "digest").alias("row")).select("id", "row.*")
+    guests = materialise(
+        postings.join(shared, "signature")
+        .groupBy("id")
+        .agg(F.collect_set("cell").alias("cells"), F.count("*").alias("n_shared"))
+        .join(originals, "id")
+        .where(F.col("n_shared") >= F.col("min_shared"))
+        .select("id", "version", "size", "copies", F.explode("cells").alias("cell"))
     )
-    originals = materialise(
-        stored.groupBy("digest").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
-    )
-
-    def summarise(tile: pa.Table) -> pa.Table:
-        return _summarise_tile(tile, compare)
-
-    findings = materialise(
-        _tiles(stored.join(originals.drop("digest"), "id"), chunk_items)
-        .groupBy("cell", "low", "high")
-        .applyInArrow(summarise, "id bigint, n_links bigint, root bigint")
-    )
-    components = connected_components(findings.select("id", "root")).toDF("id", "root")
-    facts = (
-        originals.select("id", "digest", (F.col("copies") - 1).alias("n_links"))
-        .unionByName(findings, allowMissingColumns=True)
-        .unionByName(components, allowMissingColumns=True)
-    )
-    classes = facts.groupBy("id").agg(
-        F.max("digest").alias("digest"),
-        F.sum("n_links").alias("n_links"),
-        F.least(F.min("root"), "id").alias("component_id"),
+    n_items = F.count("*")
+    wanted_chunks = F.ceil(F.greatest(n_items / chunk_items, F.sum("size") / CHUNK_SIZE))
+    cells = guests.groupBy("cell").agg(
+        n_items.alias("n_items"), F.least(wanted_chunks, n_items).alias("n_chunks")
     )
-    return stored.select("id", "digest").join(classes.drop("id"), "digest").drop("digest")
-
-
-def with_classes(rows: DataFrame, classes: DataFrame) -> DataFrame:
-    """Add n_links and component_id to rows with an id. An item without links is its own class."""
-    return rows.join(classes, "id", "left").withColumns(
-        {
-            "n_links": F.coalesce("n_links", F.lit(0)),
-            "component_id": F.coalesce("component_id", "id"),
-        }
+    return materialise(
+        guests.join(cells.where("n_items > 1"), "cell")
+        .groupBy("id", "version", "copies")
+        .agg(F.collect_list(F.struct("cell", "n_chunks")).alias("seats"))
     )
 
 
-def _tiles(items: DataFrame, chunk_items: int) -> DataFrame:
-    """Each item once for every tile that its chunk of each of its cells is part of."""
-    members = items.drop("digest").withColumn("cell", F.explode("cells"))
-    n_items = F.count("*")
-    wanted_chunks = F.ceil(F.greatest(n_items / chunk_items, F.sum("n_bytes") / CHUNK_BYTES))
-    cells = (
-        members.groupBy("cell")
-        .agg(n_items.alias("n_items"), F.least(wanted_chunks, n_items).alias("n_chunks"))
-        .where(F.col("n_items") > 1)
-    )
+def _tiles(items: DataFrame, seated: DataFrame) -> DataFrame:
+    """Each seated item once for every tile that its chunk of each of its cells is part of."""
     return (
-        members.join(cells, "cell")
+        items.join(seated, ["id", "version"])
+        .dropDuplicates(["id", "version"])
+        .select("id", "copies", "item", F.col("seats.cell").alias("cells"), F.inline("seats"))
         .withColumn("chunk", F.pmod(F.xxhash64("id"), "n_chunks"))
         .withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("n_chunks") - 1)))
         .withColumns({"low": F.least("chunk", "facing"), "high": F.greatest("chunk", "facing")})
@@ -104,6 +114,24 @@ def _tiles(items: DataFrame, chunk_items: int) -> DataFrame:
     )
 
 
+def _classes(originals: DataFrame, findings: DataFrame) -> DataFrame:
+    """(digest, n_links, component_id) of the originals that have a copy or a link."""
+    components = connected_components(findings.select("id", "root")).toDF("id", "root")
+    return (
+        originals.select("id", "digest", (F.col("copies") - 1).alias("n_links"))
+        .unionByName(findings, allowMissingColumns=True)
+        .unionByName(components, allowMissingColumns=True)
+        .groupBy("id")
+        .agg(
+            F.max("digest").alias("digest"),
+            F.sum("n_links").alias("n_links"),
+            F.least(F.min("root"), "id").alias("component_id"),
+        )
+        .where("n_links > 0")
+        .drop("id")
+    )
+
+
 def _summarise_tile(tile: pa.Table, compare: Comparison) -> pa.Table:
     tile = tile.sort_by([("chunk", "ascending"), ("id", "ascending")])
     ids, copies = tile["id"].to_numpy(), tile["copies"].to_numpy()

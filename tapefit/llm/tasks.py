@@ -15,6 +15,7 @@ from tapefit.session import apply_defaults, scratch_folder, short_lived_scratch
 BATCH_BYTES = 4 << 20
 MEMO_ENTRIES = 500_000
 MEMO_KEY_LENGTH = 64
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 BatchFunction = Callable[[pa.Array], Sequence]
 
@@ -67,11 +68,19 @@ def annotate(
 
 
 def stored_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
-    """Store what `build` returns in the shared folder, and free the tables it made on the way."""
+    """Store what `build` returns in the shared folder, and free the tables it made on the way.
+
+    Its steps hand over through such tables, so each one's shuffle files go as soon as it has ended.
+    """
     path = f"{scratch_folder(spark)}/rows"
-    with short_lived_scratch():
-        rows = build()
-        rows.write.parquet(path)
+    earlier = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        with short_lived_scratch():
+            rows = build()
+            rows.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, earlier)
     return spark.read.schema(rows.schema).parquet(path)
 
 
