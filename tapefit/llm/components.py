@@ -28,7 +28,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _least_parents(links: DataFrame) -> DataFrame:
-    return links.groupBy("child").agg(F.min("parent").alias("least"))
+    """Stored, as Spark can't split a join whose side comes straight from an aggregation."""
+    return materialise(links.groupBy("child").agg(F.min("parent").alias("least")))
 
 
 def _small_star(links: DataFrame) -> DataFrame:

@@ -6,6 +6,8 @@ doesn't travel at all. Exact copies are represented by one of them. A large cell
 and each pair of chunks is a *tile*: a task of bounded size. Two items are compared only in the
 least cell that both are in. A tile reports a link count per item and a spanning forest, from which
 distributed connected components make the classes.
+
+Aggregates are stored before they are joined back, as only then can Spark split a skewed key.
 """
 
 from collections import defaultdict
@@ -13,7 +15,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapefit.llm.components import connected_components
@@ -59,8 +61,8 @@ def link_classes(
             .groupBy("cell", "low", "high")
             .applyInArrow(summarise, "id bigint, n_links bigint, root bigint")
         )
-        classes = members.select("id", "digest").join(_classes(originals, findings), "digest")
-        return signed.join(classes.drop("digest"), "id", "left").select(
+        classes = members.join(materialise(_classes(originals, findings)), "digest")
+        return signed.join(classes.select("id", "n_links", "component_id"), "id", "left").select(
             "id",
             "size",
             F.zeroifnull("n_links").alias("n_links"),
@@ -73,21 +75,27 @@ def link_classes(
 def _seats(signed: DataFrame, originals: DataFrame, chunk_items: int) -> DataFrame:
     """The originals that meet others, each with its `seats`: its cells and their chunk counts.
 
-    An item has no more seats than signatures.
+    An item has no more seats than signatures. It gives up its slightest cells while they hold less
+    than half of its `min_shared`, which still leaves a common cell to any two items that link.
     """
-    postings = signed.select("id", F.explode("signatures").alias("signature"))
-    shared = (
+    postings = signed.join(originals, ["id", "version"], "left_semi").select(
+        "id", F.explode("signatures").alias("signature")
+    )
+    shared = materialise(
         postings.groupBy("signature")
         .agg(F.min("id").alias("cell"), F.max("id").alias("last"))
         .where(F.col("cell") != F.col("last"))
     )
+    by_item = Window.partitionBy("id")
     guests = materialise(
         postings.join(shared, "signature")
-        .groupBy("id")
-        .agg(F.collect_set("cell").alias("cells"), F.count("*").alias("n_shared"))
+        .groupBy("id", "cell")
+        .count()
         .join(originals, "id")
-        .where(F.col("n_shared") >= F.col("min_shared"))
-        .select("id", "version", "size", "copies", F.explode("cells").alias("cell"))
+        .withColumn("n_shared", F.sum("count").over(by_item))
+        .withColumn("n_up_to", F.sum("count").over(by_item.orderBy("count", "cell")))
+        .where("n_shared >= min_shared AND 2 * n_up_to >= min_shared")
+        .select("id", "version", "size", "copies", "cell")
     )
     n_items = F.count("*")
     wanted_chunks = F.ceil(F.greatest(n_items / chunk_items, F.sum("size") / CHUNK_SIZE))
@@ -95,16 +103,19 @@ def _seats(signed: DataFrame, originals: DataFrame, chunk_items: int) -> DataFra
         n_items.alias("n_items"), F.least(wanted_chunks, n_items).alias("n_chunks")
     )
     return materialise(
-        guests.join(cells.where("n_items > 1"), "cell")
+        guests.join(materialise(cells.where("n_items > 1")), "cell")
         .groupBy("id", "version", "copies")
         .agg(F.collect_list(F.struct("cell", "n_chunks")).alias("seats"))
     )
 
 
 def _tiles(items: DataFrame, seated: DataFrame) -> DataFrame:
-    """Each seated item once for every tile that its chunk of each of its cells is part of."""
+    """Each seated item once for every tile that its chunk of each of its cells is part of.
+
+    A hash join spares sorting the items, most of which have no seat.
+    """
     return (
-        items.join(seated, ["id", "version"])
+        items.join(seated.hint("shuffle_hash"), ["id", "version"])
         .dropDuplicates(["id", "version"])
         .select("id", "copies", "item", F.col("seats.cell").alias("cells"), F.inline("seats"))
         .withColumn("chunk", F.pmod(F.xxhash64("id"), "n_chunks"))
