@@ -1,5 +1,6 @@
 """Arithmetic on day series: arrays that hold one column of one model, a value per day."""
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -7,6 +8,10 @@ from pyspark.sql import functions as F
 
 from tapefit.functions.scores import denoise, r_squared
 
+# Series beyond this are summed in units of a power of two, which changes none of their digits.
+HUGE = 1e290
+HUGE_UNIT = 2.0**64
+
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate `value` once and hand it to `body`. Lambdas would recompute it for every element."""
@@ -30,33 +35,46 @@ def mean(series: Column, term: Callable[[Column], Column] = lambda value: value)
 
 
 def moments(series: Column) -> Column:
-    """The struct (mean, sd, constant) that standardises a series.
+    """The struct (mean, sd, constant) that standardises a series; finite for any finite values.
 
     `sd` is the population deviation, or 1 for a constant series. Deviations are measured in units
     of the series' range before they are squared, so that extreme values don't overflow.
     """
 
+    def in_units(ends: Column) -> Column:
+        low, high = ends[0], ends[1]
+        return bind(
+            F.when(F.greatest(-low, high) > HUGE, HUGE_UNIT).otherwise(1.0),
+            lambda unit: F.array(unit, mean(series, lambda x: x / unit), high / unit - low / unit),
+        )
+
     def described(known: Column) -> Column:
-        centre, width = known["centre"], known["width"]
-        spread = F.sqrt(mean(series, lambda value: F.pow((value - centre) / width, 2)))
+        unit, centre, width = known[0], known[1], known[2]
+        spread = F.sqrt(mean(series, lambda value: F.pow((value / unit - centre) / width, 2)))
+        sd = F.greatest(width * spread * unit, F.lit(math.ulp(0)))
         return F.struct(
-            F.when(width == 0, series[0]).otherwise(centre).alias("mean"),
-            F.when(width == 0, 1.0).otherwise(width * spread).alias("sd"),
+            F.when(width == 0, series[0]).otherwise(centre * unit).alias("mean"),
+            F.when(width == 0, 1.0).otherwise(sd).alias("sd"),
             (width == 0).alias("constant"),
         )
 
-    width = F.array_max(series) - F.array_min(series)
-    return bind(F.struct(mean(series).alias("centre"), width.alias("width")), described)
+    return bind(bind(F.array(F.array_min(series), F.array_max(series)), in_units), described)
 
 
 def scaled(series: Column, scale: Column) -> Column:
-    """A series in standardised units."""
-    return F.transform(series, lambda value: F.try_divide(value - scale["mean"], scale["sd"]))
+    """A series in standardised units. Wide ones are halved first, so no difference overflows."""
+
+    def by(known: Column) -> Column:
+        return F.transform(series, lambda value: (value * known[0] - known[1]) / known[2])
+
+    factor = F.when(scale["sd"] > 1, 0.5).otherwise(1.0)
+    return bind(F.array(factor, scale["mean"] * factor, scale["sd"] * factor), by)
 
 
 def unscaled(value: Column, scale: Column) -> Column:
     """A standardised target value in its own units. A constant target stays that constant."""
-    return F.when(scale["constant"], scale["mean"]).otherwise(value * scale["sd"] + scale["mean"])
+    half = value * (scale["sd"] / 2) + scale["mean"] / 2
+    return F.when(scale["constant"], scale["mean"]).otherwise(2 * half)
 
 
 def accuracy(actual: Column, predicted: Column, actual_moments: Column | None = None) -> Column:

@@ -1,6 +1,5 @@
 """The bridge from a row that holds one model's matrix to a NumPy solver."""
 
-import logging
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
@@ -17,18 +16,20 @@ def solve_each(
     """Call `solver` with the `reads` columns of every row, and emit a row per dict that it yields.
 
     The dicts fill the new columns declared in `adds`. Nothing is shuffled, only the `reads` leave
-    the JVM, and thousands of models share an Arrow batch. A model on which the solver breaks down
-    numerically gives no rows and doesn't stop the others.
+    the JVM, and thousands of models share an Arrow batch. If `adds` declares `failure`, a model on
+    which the solver breaks down numerically gives one row that holds only the reason there.
     """
     solutions_type = ArrayType(StructType.fromDDL(adds))
     arrow_type = to_arrow_type(solutions_type)
+    reports_failures = "failure" in solutions_type.elementType.names
 
     def solve(arguments: tuple) -> list[dict]:
         try:
             return list(solver(*arguments))
         except np.linalg.LinAlgError as error:
-            logging.getLogger(__name__).warning("skipped a model: %s", error)
-            return []
+            if not reports_failures:
+                raise
+            return [{"failure": str(error)}]
 
     def solve_batch(*columns: pa.Array) -> pa.Array:
         return pa.array([solve(arguments) for arguments in numpy_rows(columns)], arrow_type)

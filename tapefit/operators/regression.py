@@ -125,16 +125,26 @@ def with_test_score(fits: DataFrame) -> DataFrame:
     )
 
 
+def solved(fits: DataFrame) -> DataFrame:
+    """The fits whose solver didn't break down, for jobs that report the others as skipped.
+
+    Everywhere else such a model keeps its rows, with null weights, predictions and scores.
+    """
+    return fits.where("failure IS NULL")
+
+
 def coefficient_rows(fits: DataFrame, noise: float = NOISE) -> DataFrame:
     """One row per fit and input, with `input_name` and its standardised `coefficient`."""
-    weights = "inline(arrays_zip(input_names, coefficients)) AS (input_name, coefficient)"
+    pairs = "arrays_zip(input_names, coalesce(coefficients, array()))"
+    weights = f"inline({pairs}) AS (input_name, coefficient)"
     return fits.selectExpr("*", weights).withColumn("coefficient", denoise("coefficient", noise))
 
 
 def prediction_rows(fits: DataFrame, *carried: str) -> DataFrame:
     """One row per fit and test day, with `actual` and `predicted` in the target's own units."""
     known = [after(F.col(name), F.col("n_train")) for name in ("dates", "actual")]
-    days = F.inline(F.arrays_zip(*known, "predicted")).alias("obs_date", "actual", "predicted")
+    predicted = F.coalesce("predicted", F.array())
+    days = F.inline(F.arrays_zip(*known, predicted)).alias("obs_date", "actual", "predicted")
     return fits.select(*MODEL, *carried, "y_scale", days).select(
         *MODEL,
         "obs_date",
@@ -167,4 +177,4 @@ def _fit(
 
     adds = ["coefficients array<double>", "intercept double", "predicted array<double>", *details]
     reads = ["x", "y", "n_train", *arguments]
-    return with_test_score(solve_each(models, solve, reads, ", ".join(adds)))
+    return with_test_score(solve_each(models, solve, reads, ", ".join([*adds, "failure string"])))

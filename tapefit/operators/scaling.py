@@ -17,7 +17,7 @@ from tapefit.operators.frames import computed_once
 from tapefit.operators.matrices import MODEL
 
 TEST_SHARE = 0.3
-# Models with fewer train days are too short to hold validation days out of them.
+# With fewer train days, the plain search and the ridge search choose nothing.
 MIN_DAYS_TO_VALIDATE = 10
 MIN_BACKTEST_TRAIN_DAYS = 20
 N_FOLDS = 5
@@ -45,20 +45,24 @@ def standardise(models: DataFrame, *, on_train_days: bool = False) -> DataFrame:
 
 
 def training_sets(matrices: DataFrame) -> DataFrame:
-    """The models that have a test day and whose sums don't overflow, split and standardised."""
-    scalable = "forall(array_append(x_scale.sd, y_scale.sd), sd -> sd > 0 AND sd < double('inf'))"
-    return standardise(split_by_date(matrices).where("n_test > 0")).where(scalable)
+    """The models that have a test day, split and standardised."""
+    return standardise(split_by_date(matrices).where("n_test > 0"))
 
 
-def with_validation_days(models: DataFrame) -> DataFrame:
-    """Add `n_fit`, the train days left for fitting, and `validation`, the target on the others."""
-    n_validation = held_out(F.col("n_train"))
-    n_fit = F.col("n_train") - n_validation
+def with_validation_days(models: DataFrame, max_slices: int = 1) -> DataFrame:
+    """Hold out the latest train days, in up to `max_slices` slices of `slice_days`, two at least.
+
+    Adds `n_fit`, the train days before them, and `validation`, the target on them.
+    """
+    n_train = F.col("n_train")
+    slice_days = F.greatest(held_out(n_train), F.lit(2))
+    n_validation = F.least(n_train - n_train % slice_days, slice_days * max_slices)
+    n_fit = n_train - n_validation
     validation = bind(
         F.slice("y", n_fit + 1, n_validation),
         lambda days: F.struct(days.alias("y"), moments(days).alias("moments")),
     )
-    return computed_once(models, n_fit=n_fit, validation=validation)
+    return computed_once(models, n_fit=n_fit, slice_days=slice_days, validation=validation)
 
 
 def validation_accuracy(predicted: Column) -> Column:

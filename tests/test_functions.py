@@ -110,6 +110,15 @@ def test_moments_of_constant_and_extreme_series(apply):
     assert [scale["sd"] for scale in found[1:]] == pytest.approx([1e200, 1e-200], rel=1e-9, abs=0)
 
 
+def test_the_widest_and_the_narrowest_series_get_finite_units(apply):
+    def standardised(values):
+        return series.scaled(values, series.moments(values))
+
+    extremes = [[-1.7e308] + [1.7e308] * 4, [0.0, 5e-324]]
+    widest, narrowest = apply(standardised, extremes, "array<double>")
+    assert widest == pytest.approx([-2] + [0.5] * 4) and narrowest[0] < narrowest[1] <= 1
+
+
 def test_r_squared_edge_cases(apply):
     cases = [
         ([[1.0], [1.0]], None),
