@@ -126,14 +126,5 @@ def shares_explained_by_others(x: np.ndarray) -> np.ndarray:
     return shares
 
 
-def correlations(x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """Each input's Pearson correlation with the target; NaN where either is constant."""
-    series = centred(np.vstack([x, y]))
-    with np.errstate(invalid="ignore"):
-        series /= np.abs(series).max(axis=1, keepdims=True)
-    series /= np.linalg.norm(series, axis=1, keepdims=True)
-    return np.clip(series[:-1] @ series[-1], -1, 1)
-
-
 def _with_intercept(weights: np.ndarray, x: np.ndarray, y: np.ndarray) -> dict:
     return {"coefficients": weights, "intercept": (y - weights @ x).sum() / len(y)}

@@ -1,17 +1,15 @@
 """How fields are distributed, how far they reach, how they drift and how they move together."""
 
-import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapefit.functions.literals import literal
 from tapefit.functions.names import month_key
 from tapefit.functions.scores import denoise
-from tapefit.numerics import linear
+from tapefit.functions.series import bind, mean, moments, scaled
 from tapefit.operators.frames import computed_once
-from tapefit.operators.histories import Slot, ticker_histories
+from tapefit.operators.histories import BLANK, Slot, ticker_histories, zero_filled
 from tapefit.operators.observations import MEASURES
-from tapefit.operators.per_model import solve_each
 from tapefit.sources.dictionaries import Roles
 
 PERCENTS = [1, 25, 50, 75, 99]
@@ -100,31 +98,41 @@ def input_target_correlations(cells: DataFrame, roles: Roles) -> DataFrame:
     """Per ticker, the Pearson correlation of every input with every target.
 
     A target's days are those with a value for it and a cell of some input; missing inputs are 0.
-    Pairs are never formed per day: one matrix product per target gives all its correlations.
+    Pairs are never shuffled: each is the mean product of two standardised series of one row.
     """
     n_inputs, target_names = len(roles.inputs), roles.targets
     slots = [Slot(name) for name in roles.inputs]
     slots += [Slot(name, "value1", last_wins=False) for name in target_names]
-    days = f"filter(grid, day -> array_max(slice(day, 1, {n_inputs})) IS NOT NULL)"
-    histories = computed_once(ticker_histories(cells, slots), days=F.expr(days))
-
-    def correlate(days):
-        inputs = np.nan_to_num(days.T[:n_inputs])
-        for name, target in zip(target_names, days.T[n_inputs:]):
-            known = ~np.isnan(target)
-            if known.sum() >= MIN_CORRELATION_DAYS:
-                correlations = linear.correlations(inputs[:, known], target[known])
-                yield {"target_field": name, "n_days": known.sum(), "correlations": correlations}
-
-    correlated = solve_each(
-        histories.where(F.size("days") >= MIN_CORRELATION_DAYS).select("ticker", "days"),
-        correlate,
-        reads=["days"],
-        adds="target_field string, n_days int, correlations array<double>",
+    listed = literal(target_names, "array<string>")
+    targets = F.posexplode(listed).alias("target_no", "target_field")
+    days = f"""filter(sequence(0, size(grid) - 1), day ->
+        grid[day][{n_inputs} + target_no] < {BLANK}
+        AND array_max(slice(grid[day], 1, {n_inputs})) IS NOT NULL)"""
+    series = computed_once(ticker_histories(cells, slots).select("*", targets), days=F.expr(days))
+    long_enough = series.where(F.size("days") >= MIN_CORRELATION_DAYS)
+    input_slots = f"sequence(0, {max(n_inputs - 1, 0)})"
+    filled = computed_once(
+        long_enough,
+        x=F.expr(f"transform({input_slots}, slot -> {zero_filled('slot', 'days')})"),
+        y=bind(F.expr(zero_filled(f"{n_inputs} + target_no", "days")), _standardised),
     )
-    named = F.arrays_zip(literal(roles.inputs, "array<string>"), "correlations")
-    return (
-        correlated.select("*", F.inline(named).alias("input_name", "correlation"))
-        .where(~F.isnan("correlation"))
-        .select("ticker", "target_field", "input_name", "n_days", denoise("correlation"))
+
+    def correlation(x: Column) -> Column:
+        return bind(F.zip_with(_standardised(x), "y", lambda a, b: a * b), mean)
+
+    named = F.arrays_zip(literal(roles.inputs, "array<string>"), F.transform("x", correlation))
+    pairs = filled.select(
+        "ticker",
+        "target_field",
+        F.size("days").alias("n_days"),
+        F.inline(named).alias("input_name", "correlation"),
     )
+    clipped = F.greatest(F.least("correlation", F.lit(1.0)), F.lit(-1.0))
+    return pairs.dropna().select(
+        "ticker", "target_field", "input_name", "n_days", denoise(clipped).alias("correlation")
+    )
+
+
+def _standardised(series: Column) -> Column:
+    """A series in standardised units; null if it is constant."""
+    return bind(moments(series), lambda scale: F.when(~scale["constant"], scaled(series, scale)))

@@ -16,8 +16,9 @@ from tapefit.functions.literals import literal, local_table
 from tapefit.functions.scores import denoise, r_squared
 from tapefit.functions.series import after
 from tapefit.numerics import linear
+from tapefit.operators.frames import computed_once
 from tapefit.operators.matrices import MODEL
-from tapefit.operators.per_model import numpy_rows, solve_each
+from tapefit.operators.per_model import numpy_rows
 from tapefit.session import materialise
 
 HUBER_LIMIT = 1.35
@@ -81,23 +82,25 @@ class Pool:
 
     def predict_test_days(self, fitted: DataFrame) -> DataFrame:
         """One row per model and test day, with `actual_scaled` and `predicted_scaled`."""
-
-        def apply(n_train, x, input_names, pooled_inputs, knots, intercept, coefficients):
-            terms = _design(_widened(x[:, n_train:], input_names, pooled_inputs), knots)[1:]
-            fit = {"intercept": intercept, "coefficients": coefficients}
-            yield {"predicted": linear.predict(fit, terms)}
-
-        weights = ["pooled_inputs", "knots", "intercept", "coefficients"]
+        # Term t is pooled input t % n, itself for t < n and else its excess over a knot. An input
+        # that the model didn't keep is 0.
+        terms = """transform(coefficients, (weight, t) -> named_struct(
+            'weight', weight,
+            'knot', get(knots, int(t div size(pooled_inputs)) - 1),
+            'series', get(x, int(
+                array_position(input_names, pooled_inputs[t % size(pooled_inputs)])) - 1)))"""
+        output = """aggregate(terms, intercept, (total, term) -> total + term.weight * IF(
+            term.knot IS NULL,
+            coalesce(term.series[day], 0D),
+            greatest(coalesce(term.series[day], 0D) - term.knot, 0D)))"""
+        predicted = F.expr(f"transform(sequence(n_train, size(dates) - 1), day -> {output})")
+        known = [after(F.col(name), F.col("n_train")) for name in ("dates", "y")]
+        days = F.inline(F.arrays_zip(*known, predicted))
         # `fitted` has one row per target of the catalog.
-        predicted = solve_each(
-            self._models.join(F.broadcast(fitted), "target_name"),
-            apply,
-            reads=["n_train", "x", "input_names", *weights],
-            adds="predicted array<double>",
+        weighted = self._models.join(F.broadcast(fitted), "target_name")
+        return computed_once(weighted, terms=F.expr(terms)).select(
+            *MODEL, days.alias("obs_date", "actual_scaled", "predicted_scaled")
         )
-        known = [after(F.col(name), F.col("n_train")) for name in ("dates", "y")]
-        days = F.inline(F.arrays_zip(*known, "predicted"))
-        return predicted.select(*MODEL, days.alias("obs_date", "actual_scaled", "predicted_scaled"))
 
     def linear_report(self, fitted: DataFrame, noise: float) -> DataFrame:
         """One row per target and input, with its weight, the pool's sizes and its test scores."""
