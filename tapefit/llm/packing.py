@@ -4,26 +4,26 @@ Only documents longer than a sequence are cut. Spark counts the pieces by length
 whole corpus is made from those counts, and each piece finds its place in it by its rank.
 """
 
-import itertools
 import os
+from collections.abc import Callable, Sequence
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import AddedToken, Tokenizer
+from tokenizers import Tokenizer
 
 from tapefit.functions.literals import local_table
 from tapefit.llm.packing_plan import plan_packing
-from tapefit.llm.tasks import MEMO_ENTRIES, annotate, prepare_session, text_bytes
+from tapefit.llm.tasks import annotate, prepare_session, text_bytes
+from tapefit.llm.words import ID_BYTES, WordEncoder, pack_spans
 from tapefit.operators.ranking import number_rows
 from tapefit.session import materialise
 
-ID_BYTES = 4
-WORDS_PER_CALL = 256
-
+_SEPARATOR = b" \x01 "
+# Every ASCII character inside a word, to try out whether a tokenizer encodes words apart.
+_PROBE = b"".join(b"It%cs  is " % code for code in range(128))
 _PLAN_SCHEMA = (
     "length bigint, first_rank bigint, last_rank bigint, first_sequence bigint, "
     "per_sequence bigint, first_offset bigint"
@@ -46,10 +46,10 @@ def cut_documents(
     def start():
         # Spark runs a task per core already, so the tokenizer should start no threads.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder, ending = TextEncoder(definition.value), end_id.to_bytes(ID_BYTES, "little")
+        encode, ending = text_encoder(definition.value), end_id.to_bytes(ID_BYTES, "little")
 
         def cut(texts: pa.Array):
-            ended = (ids + ending for ids in encoder.encode(texts))
+            ended = (ids + ending for ids in encode(texts))
             return ([[ids[at : at + step] for at in range(0, len(ids), step)] for ids in ended],)
 
         return cut
@@ -124,47 +124,36 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
     )
 
 
-class TextEncoder:
-    """Turns batches of UTF-8 texts into packed ids.
+def text_encoder(definition: str) -> Callable[[pa.Array], list[bytes]]:
+    """A function from a batch of UTF-8 texts to their packed ids.
 
-    A tokenizer that drops white space encodes each word apart. Then only words that the task hasn't
-    met go to it, many in one call, with a line break between them as a token of its own.
+    A tokenizer that drops white space and splits at punctuation encodes each word apart. It gets
+    only new words, many in one call, with a separator between them. Any other gets whole texts.
     """
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.encode_special_tokens = True
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
 
-    def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        probe = b" It is\tso,\r\n\x0b\x0c. 1  2 "
-        apart = np.concatenate([self._ids(word) for word in probe.split()])
-        self._drops_white_space = np.array_equal(self._ids(probe), apart)
-        if self._drops_white_space:
-            self._tokenizer.add_tokens([AddedToken("\n", normalized=False)])
-        self._known: dict[bytes, bytes] = {}
-
-    def encode(self, texts: pa.Array) -> list[bytes]:
-        """The ids of each text."""
-        if not self._drops_white_space:
-            return [self._ids(text).tobytes() for text in texts.to_pylist()]
-        words = pc.ascii_split_whitespace(texts.cast(pa.string(), safe=False))
-        coded = words.flatten().cast(pa.binary()).dictionary_encode()
-        ids = self._word_ids(coded.dictionary.to_pylist()).take(coded.indices)
-        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"").to_pylist()
-
-    def _word_ids(self, words: list[bytes]) -> pa.Array:
-        if len(self._known) >= MEMO_ENTRIES:
-            self._known.clear()
-        new = [word for word in words if word not in self._known]
-        for some in itertools.batched(new, WORDS_PER_CALL):
-            ids = self._ids(b"\n".join(some) + b"\n")
-            ends = (np.flatnonzero(ids == self._tokenizer.token_to_id("\n")) * ID_BYTES).tolist()
-            packed, start = ids.tobytes(), 0
-            for word, end in zip(some, ends, strict=True):
-                self._known[word], start = packed[start:end], end + ID_BYTES
-        return pa.array(list(map(self._known.__getitem__, words)), pa.binary())
-
-    def _ids(self, text: bytes) -> np.ndarray:
+    def ids_of(text: bytes) -> np.ndarray:
         texts = [text.decode(errors="replace")]
-        (encoding,) = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return np.array(encoding.ids, "<u4")
+        return np.array(tokenizer.encode_batch_fast(texts, add_special_tokens=False)[0].ids, "<u4")
+
+    def one_by_one(texts: Sequence[bytes]) -> list[bytes]:
+        return [ids_of(text).tobytes() for text in texts]
+
+    def together(words: Sequence[bytes]) -> list[bytes]:
+        ids = ids_of(_SEPARATOR.join(words))
+        marks = np.flatnonzero(ids == separator_ids[0])
+        if len(marks) != len(words) - 1:
+            return one_by_one(words)
+        return pack_spans(ids, np.append(0, marks + 1), np.append(marks, len(ids)))
+
+    separator_ids, by_words = ids_of(_SEPARATOR), WordEncoder(together)
+    if (
+        len(separator_ids) == 1
+        and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
+        and by_words.encode_texts(pa.array([_PROBE])).to_pylist() == one_by_one([_PROBE])
+    ):
+        return lambda texts: by_words.encode_texts(texts).to_pylist()
+    return lambda texts: one_by_one(texts.to_pylist())
