@@ -13,7 +13,7 @@ from tapefit.plans.file_exchange import import_ticker_folders
 from tapefit.session import create_session, size_shuffles
 from tapefit.sources.filesystem import SharedPath
 from tapefit.sources.inputs import Inputs
-from tapefit.sources.outputs import OutputFolder
+from tapefit.sources.outputs import OutputFolder, read_output
 from tapefit.sources.stored_table import StoredTable
 from tapefit.streaming.runner import MAX_FILES_PER_BATCH, Landing
 
@@ -37,16 +37,15 @@ JOB_OPTIONS = {
     "month": {"type": month, "help": "the month to work on, as yyyyMM"},
     "threshold": {"type": float, "help": "the share of days on which a kept column is filled"},
     "export_csv": {"action": "store_true", "help": "also write CSV files by ticker"},
-    "run_day": {"type": datetime.date.fromisoformat, "help": "the last day to request"},
+    "run_day": {"type": datetime.date.fromisoformat, "help": "the last day (default: today)"},
     "url_format": {"help": "the page address, with %%s for the ticker and %%d for the time"},
-    "connections": {"type": int, "help": "how many pages are fetched at a time"},
-    "pause": {"type": float, "help": "the seconds that a connection waits before each request"},
-    "since": {"type": datetime.date.fromisoformat, "help": "the UTC day from which rows are new"},
+    "since": {"type": datetime.date.fromisoformat, "help": "the first new day (default: today)"},
     "batches": {"type": int, "help": "the number of updates in which rows are applied"},
     "months_per_step": {"type": int, "help": "how many months are finished at a time"},
     "generations": {"type": int, "help": "for how many generations recipes evolve"},
     "limit": {"type": int, "help": "the number of leading rows per group"},
-    "reach": {"type": float, "help": "how widely peers are looked for; 1 is exact"},
+    "recall": {"type": float, "help": "the share of true peers to find"},
+    "matrices": {"help": "the ticker folders with matrix files (default: those in --out)"},
     "clusters": {"type": int, "help": "the number of clusters"},
     "landing": {"help": "the folder in which files arrive; without it the table is replayed"},
 }
@@ -81,9 +80,9 @@ def build_parser() -> argparse.ArgumentParser:
     command = commands.add_parser("show", help="Print the first rows of an output table.")
     command.add_argument("table", help="the table's folder")
     command.add_argument("--rows", type=int, default=20, help="how many rows to print")
-    command.set_defaults(run=lambda spark, got: StoredTable(spark, got.table).read().show(got.rows))
+    command.set_defaults(run=lambda spark, got: read_output(spark, got.table).show(got.rows))
 
-    command = commands.add_parser("folders", help="List the Parquet folders of an output table.")
+    command = commands.add_parser("folders", help="List the Parquet folders of a merged table.")
     command.add_argument("table", help="the table's folder")
     command.add_argument("--unused", action="store_true", help="list those no longer in force")
     command.set_defaults(run=_list_folders)
@@ -131,7 +130,7 @@ def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
     if "out_dir" in inspect.signature(job).parameters:
         result = job(spark, inputs, arguments.out, **options)
     else:
-        table = OutputFolder(spark, arguments.out).table(arguments.command)
-        result = table.overwrite(job(spark, inputs, **options))
+        report = job(spark, inputs, **options)
+        result = OutputFolder(spark, arguments.out).publish(arguments.command, report)
     if arguments.rows:
         result.show(arguments.rows)

@@ -15,6 +15,9 @@ TARGET_MATRIX_ENDING = "_Output_Var"
 PREDICTIONS_ENDING = "PREDICTIONS"
 RESULT_FILE_STEM = "%s_InputToTarget_%s_regr_results"
 
+# File systems take names of 255 bytes; the rest is left for endings.
+MAX_NAME_BYTES = 226
+
 
 def day_key(day: Column) -> Column:
     """A date as yyyyMMdd."""
@@ -69,6 +72,12 @@ def to_folder_name(text: Column) -> Column:
     return F.when(is_plain, text).when(text == "", "%").otherwise(escaped)
 
 
+def shortened(name: Column) -> Column:
+    """A file or folder name that file systems take. The middle of a long one becomes a checksum."""
+    ends = F.left(name, F.lit(32)), F.left(F.md5(name), F.lit(16)), F.right(name, F.lit(20))
+    return F.when(F.octet_length(name) > MAX_NAME_BYTES, F.concat_ws("-", *ends)).otherwise(name)
+
+
 def percent_decoded(text: Column) -> Column:
     """Undo percent escapes. Plus signs, and text that isn't validly escaped, stay as they are."""
     decoded = F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))

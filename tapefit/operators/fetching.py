@@ -1,6 +1,7 @@
 """The requests on both sides of a collection run: what to fetch, and how fetching went."""
 
 import datetime
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,6 +14,13 @@ PAGE_URL = "https://scanner.example/day?symbol=%s&start_date=%d"
 PAGE_HOUR = 3
 # A longer pause between two requests of a ticker ends its collection run.
 RUN_GAP_SECONDS = 60
+DAY_SECONDS = 86_400
+TICKER_DAY = ["ticker", "fetch_day"]
+
+
+def today() -> datetime.date:
+    """The present UTC day."""
+    return datetime.datetime.now(datetime.UTC).date()
 
 
 def month_to_date_requests(
@@ -59,50 +67,75 @@ def open_requests(manifest: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
-def hourly_health(requests: DataFrame) -> DataFrame:
-    """Requests per UTC hour by outcome, each counted once. Works on tables and on streams."""
+def with_fetch_day(requests: DataFrame) -> DataFrame:
+    """Add `fetch_day`, the UTC day on which a request was made."""
+    day_no = F.floor(F.unix_seconds("fetched_at") / DAY_SECONDS).cast("int")
+    return requests.withColumn("fetch_day", F.date_from_unix_date(day_no))
+
+
+def request_outcomes(requests: DataFrame) -> DataFrame:
+    """Each request once, with its UTC hour and whether it brought a page without records."""
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("fetched_at") / 3600) * 3600)
     is_empty = (succeeded() & ~has_records()).alias("is_empty")
-    return (
-        requests.select("fetch_id", "fetched_at", "http_status", is_empty)
-        .dropDuplicates(["fetch_id"])
-        .groupBy(F.window("fetched_at", "1 hour")["start"].alias("window_start"))
-        .agg(
-            F.count("*").alias("n_requests"),
-            F.count_if(succeeded()).alias("n_ok"),
-            F.count_if(F.isnull("http_status")).alias("n_no_answer"),
-            F.count_if(F.isnotnull("http_status") & ~succeeded()).alias("n_errors"),
-            F.count_if("is_empty").alias("n_empty"),
-        )
+    columns = ["fetch_id", "fetch_day", hour.alias("window_start"), "http_status", is_empty]
+    return with_fetch_day(requests).select(*columns).distinct()
+
+
+def hourly_health(outcomes: DataFrame) -> DataFrame:
+    """The requests of each hour by outcome."""
+    return outcomes.groupBy("fetch_day", "window_start").agg(
+        F.count("*").alias("n_requests"),
+        F.count_if(succeeded()).alias("n_ok"),
+        F.count_if(F.isnull("http_status")).alias("n_no_answer"),
+        F.count_if(F.isnotnull("http_status") & ~succeeded()).alias("n_errors"),
+        F.count_if("is_empty").alias("n_empty"),
     )
 
 
-def request_spans(requests: DataFrame) -> DataFrame:
-    """Sum distinct requests into spans that `merge_spans` can join into runs.
+def daily_runs(requests: DataFrame) -> DataFrame:
+    """The runs of distinct requests within each ticker and `fetch_day`.
 
     Requests within one clock interval of the run gap's length always share a run. So however busy
-    a ticker is, it brings at most one span per interval to the window that follows.
+    a ticker is, it brings at most one span per interval of a day to the window that follows.
     """
-    return (
-        requests.groupBy("ticker", F.window("fetched_at", f"{RUN_GAP_SECONDS} seconds"))
-        .agg(
-            F.min("fetched_at").alias("started_at"),
-            F.max(F.struct("fetched_at", "fetch_id", (~succeeded()).alias("failed"))).alias("last"),
-            F.count("*").alias("n_requests"),
-            F.count_if(~succeeded()).alias("n_failed"),
-        )
-        .drop("window")
+    interval = F.floor(F.unix_seconds("fetched_at") / RUN_GAP_SECONDS)
+    spans = requests.groupBy(*TICKER_DAY, interval).agg(
+        F.min("fetched_at").alias("started_at"),
+        F.max(F.struct("fetched_at", "fetch_id", (~succeeded()).alias("failed"))).alias("last"),
+        F.count("*").alias("n_requests"),
+        F.count_if(~succeeded()).alias("n_failed"),
+    )
+    return _merge_spans(spans, TICKER_DAY)
+
+
+def whole_runs(by_day: DataFrame) -> DataFrame:
+    """Daily runs, joined across midnight. Only the few that come close to it are shuffled."""
+    start, end = (
+        F.pmod(F.unix_seconds(moment), F.lit(DAY_SECONDS))
+        for moment in ("started_at", "last.fetched_at")
+    )
+    is_open = (start <= RUN_GAP_SECONDS) | (end >= DAY_SECONDS - RUN_GAP_SECONDS)
+    runs = by_day.drop("fetch_day")
+    joined = _merge_spans(runs.where(is_open), ["ticker"]).unionByName(runs.where(~is_open))
+    return joined.selectExpr(
+        "ticker",
+        "started_at",
+        "last.fetched_at AS ended_at",
+        "n_requests",
+        "n_failed",
+        "last.failed AS broke_off",
     )
 
 
-def merge_spans(spans: DataFrame) -> DataFrame:
-    """Join a ticker's spans that overlap or lie within the run gap. A run is itself a span."""
-    by_start = Window.partitionBy("ticker").orderBy("started_at")
+def _merge_spans(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join a group's spans that overlap or lie within the run gap. A run is itself a span."""
+    by_start = Window.partitionBy(*keys).orderBy("started_at")
     earlier = by_start.rowsBetween(Window.unboundedPreceding, -1)
     pause = F.unix_micros("started_at") - F.unix_micros(F.max("last.fetched_at").over(earlier))
     return (
         spans.withColumn("opens_run", pause > RUN_GAP_SECONDS * 1_000_000)
         .withColumn("run_no", F.count_if("opens_run").over(by_start))
-        .groupBy("ticker", "run_no")
+        .groupBy(*keys, "run_no")
         .agg(
             F.min("started_at").alias("started_at"),
             F.max("last").alias("last"),

@@ -1,129 +1,154 @@
-"""Each ticker's nearest peers by profile, without comparing all pairs.
+"""Each ticker's nearest peers by profile, through nearest-neighbour descent (Dong et al., 2011).
 
-Profiles are divided into k-means cells. A profile is first compared with its own cell, which shows
-how far away its peers can be at most, and then with the cells whose border lies within reach.
+A neighbour's neighbour is likely a neighbour. So each pass compares the profiles within small
+groups, a profile's present neighbours and a few random ones, and keeps the nearest. A pass costs
+the same per profile however many there are. The search ends when it has found enough of the true
+peers of a sample, and widens its groups if it stalls before that.
 """
 
+import itertools
 import math
+from collections.abc import Iterator, Sequence
 
 import numpy as np
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapefit.functions.literals import local_table
 from tapefit.operators.per_model import solve_each
-from tapefit.operators.profiles import k_means_centres
 from tapefit.operators.ranking import top_rows
-from tapefit.session import materialise
-
-# The share of a profile's search radius within which other cells are visited. At 1 the search is
-# exact. Over dozens of alerts a peer rarely lies straight across a border, so less loses very few.
-DEFAULT_REACH = 0.5
-# Where profiles differ in few alerts it often does, so the nearest cells get the full radius.
-FULLY_SEARCHED_CELLS = 4
-# This bounds the broadcast: one profile per cell.
-MAX_CELLS = 1 << 16
-# Cells are compared in tiles of about this many profiles a side, however crowded they are.
+from tapefit.session import RollingCopy, materialise
+
+DEFAULT_RECALL = 0.98
+SAMPLE_SIZE = 256
+# Each profile keeps this many neighbours per wanted peer while the search goes on.
+NEIGHBOURS_PER_PEER = 3
+# The sample meets all profiles in tiles of about this many.
 TILE_SIZE = 1024
 
+_LINK = "point string, peer string, distance double"
+
 
-def nearest_peers(profiles: DataFrame, n_peers: int, reach: float = DEFAULT_REACH) -> DataFrame:
+def nearest_peers(profiles: DataFrame, n_peers: int, recall: float = DEFAULT_RECALL) -> DataFrame:
     """Rows of (ticker, peer_rank, peer, distance) from stored profiles; ties go to the first name.
 
-    Tickers with equal profiles are searched for once, and only the first few of them can be
-    anyone's peer. So a crowd of identical tickers costs no more than a handful.
+    Tickers with equal profiles are one point, and only the first few of them can be anyone's peer.
+    So a crowd of identical tickers costs no more than a handful.
     """
-    n_nearest = n_peers + 1
+    if n_peers < 1 or not 0 < recall <= 1:
+        raise ValueError("ask for at least one peer, and for a recall above 0 and up to 1")
     profiles = profiles.select("ticker", "profile")
-    centres = _cell_centres(profiles)
-    eligible = top_rows(profiles, ["profile"], ["ticker"], n_nearest, "copy_no")
-    members = materialise(_locate(eligible, centres))
-    queries = members.where("copy_no = 1")
-
-    nearby = materialise(_compare(queries, members, n_nearest))
-    radius = F.coalesce(F.get("nearest.distance", n_nearest - 1), F.lit(math.inf))
-    radii = nearby.groupBy("ticker").agg(F.min(radius).alias("radius"))
-    visits = _cells_within_reach(queries.join(radii, "ticker"), centres, reach)
-    found = nearby.unionByName(_compare(visits, members, n_nearest))
-
-    peers = found.select("ticker", F.inline("nearest"))
+    points = materialise(
+        top_rows(profiles, ["profile"], ["ticker"], n_peers + 1, "copy_no")
+        .groupBy("profile")
+        .agg(F.min("ticker").alias("point"), F.collect_list("ticker").alias("tickers"))
+    )
+    links = _descend(points.drop("tickers"), n_peers, recall).where(F.col("position") <= n_peers)
     shortlists = (
-        top_rows(peers, ["ticker"], ["distance", "peer"], n_nearest, "position")
-        .groupBy("ticker")
-        .agg(F.expr("sort_array(collect_list((distance, peer))) AS nearest"))
-        .join(queries, "ticker")
-        .select("profile", "nearest")
+        links.drop("position")
+        .union(points.selectExpr("point", "point AS peer", "0D AS distance"))
+        .join(points.selectExpr("point AS peer", "explode(tickers) AS name"), "peer")
+        .groupBy("point")
+        .agg(F.expr("sort_array(collect_list((distance, name))) AS nearest"))
+        .join(points, "point")
     )
-    others = f"slice(filter(nearest, near -> near.peer != ticker), 1, {n_peers})"
+    others = f"slice(filter(nearest, near -> near.name != ticker), 1, {n_peers})"
     return (
         profiles.join(shortlists, "profile")
         .selectExpr("ticker", f"posexplode({others})")
-        .selectExpr("ticker", "pos + 1 AS peer_rank", "col.peer", "col.distance")
+        .selectExpr("ticker", "pos + 1 AS peer_rank", "col.name AS peer", "col.distance")
     )
 
 
-def _cell_centres(profiles: DataFrame) -> Broadcast:
-    points = profiles.select("profile", F.lit(1).alias("weight")).distinct()
+def _descend(points: DataFrame, n_peers: int, recall: float) -> DataFrame:
+    """Links from each point to its nearest known others, with their `position`."""
     n_points = points.count()
-    n_cells = min(math.isqrt(n_points), MAX_CELLS)
-    centres = k_means_centres(points, n_points, n_cells, seed=0, maxIter=4, initMode="random")
-    return profiles.sparkSession.sparkContext.broadcast(np.array(centres))
+    true_links = _sample_links(points, n_points, n_peers)
+    n_wanted = recall * true_links.count()
+    links = local_table(points.sparkSession, [], f"{_LINK}, position int")
+    width, n_found, store = NEIGHBOURS_PER_PEER * n_peers, 0, RollingCopy()
+    for pass_no in itertools.count():
+        groups = _groups(points, links, width, math.ceil(n_points / (2 * width)), pass_no)
+        known = links.drop("position").union(_compare(groups, width)).distinct()
+        links = store(_nearest(known, width))
+        n_before, n_found = n_found, true_links.join(links, ["point", "peer"]).count()
+        if n_found >= n_wanted:
+            return links
+        # From a random start, it takes about log(points) passes until true peers turn up at all.
+        if width**pass_no > n_points and n_found - n_before <= min(n_found, n_wanted - n_found) / 2:
+            width += width // 2
+
+
+def _groups(
+    points: DataFrame, links: DataFrame, width: int, n_random: int, pass_no: int
+) -> DataFrame:
+    """A row per group: each point with its neighbours both ways, and a random split of all points.
+
+    A member's radius is the distance that a new neighbour has to beat.
+    """
+    incoming = _nearest(links.selectExpr("peer AS point", "point AS peer", "distance"), width)
+    both_ways = links.union(incoming).selectExpr("point AS centre", "peer AS point").distinct()
+    at_random = F.pmod(F.xxhash64("point", F.lit(pass_no)), F.lit(max(n_random, 1)))
+    members = both_ways.unionByName(
+        points.select(at_random.alias("draw"), "point"), allowMissingColumns=True
+    )
+    radii = links.where(F.col("position") == width).selectExpr("point", "distance AS radius")
+    described = points.join(radii, "point", "left").fillna({"radius": math.inf})
+    return (
+        members.join(described, "point")
+        .groupBy("centre", "draw")
+        .agg(F.expr("collect_list((point, profile, radius)) AS members"))
+        .select("members.point", "members.profile", "members.radius")
+    )
 
 
-def _locate(points: DataFrame, centres: Broadcast) -> DataFrame:
-    def locate(profile):
-        yield {"cell": ((centres.value - profile) ** 2).sum(axis=1).argmin()}
+def _compare(groups: DataFrame, width: int) -> DataFrame:
+    def within(names, profiles, radii):
+        return _close_links(names, profiles, radii, names, profiles, width)
 
-    return solve_each(points, locate, reads=["profile"], adds="cell int")
+    packed = groups.toDF("names", "profiles", "radii")
+    return solve_each(packed, within, packed.columns, _LINK).drop(*packed.columns)
 
 
-def _cells_within_reach(queries: DataFrame, centres: Broadcast, reach: float) -> DataFrame:
-    """One row per query and other cell whose border with the query's cell is within reach."""
+def _sample_links(points: DataFrame, n_points: int, n_peers: int) -> DataFrame:
+    """The true links of a fixed number of points, from comparing them with all."""
+    sample = points.orderBy(F.xxhash64("point")).take(SAMPLE_SIZE)
+    asking, asked = [row.point for row in sample], np.array([row.profile for row in sample])
 
-    def visit(profile, home, radius):
-        squared = ((centres.value - profile) ** 2).sum(axis=1)
-        apart = np.linalg.norm(centres.value - centres.value[home], axis=1)
-        to_border = (squared - squared[home]) / np.maximum(2 * apart, 1e-300)
-        shares = np.full(len(squared), reach, dtype=float)
-        shares[np.argsort(squared)[:FULLY_SEARCHED_CELLS]] = 1
-        for cell in np.flatnonzero(to_border <= radius * shares + 1e-12):
-            if cell != home:
-                yield {"cell": cell}
+    def against(names, profiles):
+        return _close_links(asking, asked, np.full(len(asking), np.inf), names, profiles, n_peers)
 
-    return solve_each(
-        queries.selectExpr("ticker", "profile", "cell AS home", "radius"),
-        visit,
-        reads=["profile", "home", "radius"],
-        adds="cell int",
+    tiles = (
+        points.groupBy(F.pmod(F.xxhash64("point"), F.lit(n_points // TILE_SIZE + 1)))
+        .agg(F.expr("collect_list((point, profile)) AS tile"))
+        .selectExpr("tile.point AS names", "tile.profile AS profiles")
     )
+    found = solve_each(tiles, against, tiles.columns, _LINK).drop(*tiles.columns)
+    return materialise(_nearest(found, n_peers).select("point", "peer"))
 
 
-def _tiles(points: DataFrame, prefix: str) -> DataFrame:
-    """Pack each cell's points into as many rows as it takes to keep them near the tile size."""
-    n_tiles = points.groupBy("cell").agg(F.ceil(F.count("*") / TILE_SIZE).alias("n_tiles"))
-    return (
-        points.join(n_tiles, "cell")
-        .groupBy("cell", F.pmod(F.xxhash64("ticker"), F.col("n_tiles")))
-        .agg(F.expr("sort_array(collect_list((ticker, profile))) AS tile"))
-        .selectExpr("cell", f"tile.ticker AS {prefix}_names", f"tile.profile AS {prefix}_profiles")
-    )
+def _nearest(links: DataFrame, count: int) -> DataFrame:
+    return top_rows(links, ["point"], ["distance", "peer"], count, "position")
 
 
-def _compare(queries: DataFrame, members: DataFrame, n_nearest: int) -> DataFrame:
-    """For each query and tile of its cell's members, the nearest of those members."""
-
-    def nearest_in_tile(query_names, query_profiles, member_names, member_profiles):
-        # One matrix product shortlists the members; only those get their exact distance.
-        rough = (member_profiles**2).sum(axis=1) - 2 * query_profiles @ member_profiles.T
-        last = min(n_nearest, len(member_names)) - 1
-        shortlisted = rough <= np.partition(rough, last, axis=1)[:, [last]] + 1e-9
-        for ticker, profile, is_close in zip(query_names, query_profiles, shortlisted):
-            close = np.flatnonzero(is_close)
-            distances = np.sqrt(((member_profiles[close] - profile) ** 2).sum(axis=1))
-            nearest = sorted(zip(distances, (member_names[member] for member in close)))
-            yield {"ticker": ticker, "nearest": nearest[:n_nearest]}
-
-    tiles = _tiles(queries, "query").join(_tiles(members, "member"), "cell")
-    packed = ["query_names", "query_profiles", "member_names", "member_profiles"]
-    adds = "ticker string, nearest array<struct<distance: double, peer: string>>"
-    return solve_each(tiles, nearest_in_tile, packed, adds).select("ticker", "nearest")
+def _close_links(
+    points: Sequence[str],
+    profiles: np.ndarray,
+    radii: np.ndarray,
+    peers: Sequence[str],
+    peer_profiles: np.ndarray,
+    count: int,
+) -> Iterator[tuple]:
+    """Each point's `count` nearest other peers within its radius, and any that tie with them.
+
+    One matrix product shortlists the peers; only those get their exact distance.
+    """
+    own, theirs = (profiles**2).sum(axis=1), (peer_profiles**2).sum(axis=1)
+    rough = own[:, None] + theirs - 2 * profiles @ peer_profiles.T
+    last = min(count, len(peers) - 1)
+    limits = np.minimum(np.partition(rough, last, axis=1)[:, last], radii**2)
+    rows, columns = np.nonzero(rough <= limits[:, None] + 1e-9)
+    distances = np.sqrt(((profiles[rows] - peer_profiles[columns]) ** 2).sum(axis=1))
+    for row, column, distance in zip(rows.tolist(), columns.tolist(), distances.tolist()):
+        if points[row] != peers[column]:
+            yield points[row], peers[column], distance

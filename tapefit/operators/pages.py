@@ -16,6 +16,8 @@ HTTP_OK = 200
 # A table row of this many cells is an alert, a longer one a filter, a shorter one layout.
 ALERT_CELLS = 4
 PAGE_DAY = ["ticker", "page_date"]
+# In the history, collected rows take the highest row ids, and so come after all downloaded ones.
+FIRST_COLLECTED_ID = (1 << 63) - (1 << 32)
 
 
 def succeeded() -> Column:
@@ -115,7 +117,8 @@ def records_as_downloads(records: DataFrame) -> DataFrame:
     """Collected months as downloads, saved when their last page came. Reads `records` twice."""
     saved = records.groupBy(*TICKER_MONTH).agg(F.max("fetched_at").alias("saved_at"))
     rows = records_as_rows(records).join(saved, TICKER_MONTH)
-    return rows.select("row_id", *DOWNLOAD, "obs_date", "field_name", *MEASURES)
+    row_id = (F.col("row_id") + FIRST_COLLECTED_ID).alias("row_id")
+    return rows.select(row_id, *DOWNLOAD, "obs_date", "field_name", *MEASURES)
 
 
 def with_page_markers(records: DataFrame, pages: DataFrame) -> DataFrame:

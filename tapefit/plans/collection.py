@@ -8,54 +8,30 @@ from pyspark.sql import functions as F
 from tapefit.functions.names import ticker_day_key
 from tapefit.operators import pages
 from tapefit.operators.audits import page_fields
-from tapefit.operators.fetching import PAGE_URL, month_to_date_requests, open_requests
+from tapefit.operators.fetching import PAGE_URL, month_to_date_requests, open_requests, today
 from tapefit.operators.frames import watched
 from tapefit.operators.observations import MEASURES, TICKER_MONTH
 from tapefit.session import materialise, run_together
 from tapefit.sources.inputs import Data, Inputs
 from tapefit.sources.outputs import OutputFolder
-from tapefit.sources.scanner import PAUSE_SECONDS, fetch_pages
 from tapefit.sources.ticker_folders import write_observation_files
 
-DEFAULT_RUN_DAY = datetime.date(2021, 10, 29)
 RECORD = ["record_no", "field_name", *MEASURES]
 
 
 def request_manifest(
-    spark: SparkSession,
-    data: Data,
-    out_dir: str | None = None,
-    *,
-    run_day: datetime.date = DEFAULT_RUN_DAY,
-    url_format: str = PAGE_URL,
-) -> DataFrame:
-    """List the page requests of a month-to-date run: every watched ticker, every calendar day."""
-    manifest = month_to_date_requests(Inputs.of(spark, data).tickers(), run_day, url_format)
-    table = OutputFolder(spark, out_dir).table("request_manifest", order=pages.PAGE_DAY)
-    return table.overwrite(manifest)
-
-
-def download_pages(
     spark: SparkSession,
     data: Data,
     out_dir: str | None = None,
     *,
     run_day: datetime.date | None = None,
     url_format: str = PAGE_URL,
-    connections: int = 1,
-    pause: float = PAUSE_SECONDS,
 ) -> DataFrame:
-    """Fetch the watched tickers' pages of the month up to `run_day`, or today, and store them.
-
-    They are added to `scanner_pages.parquet`, so `out_dir` can serve as the data folder of the
-    batch jobs, and that table as the landing folder of the page streams. Returns the whole table.
-    """
-    out = OutputFolder(spark, out_dir)
-    last_day = run_day or datetime.datetime.now(datetime.UTC).date()
-    manifest = month_to_date_requests(Inputs.of(spark, data).tickers(), last_day, url_format)
-    fetched = fetch_pages(manifest, connections, pause)
-    fetched.write.parquet(out.path("scanner_pages.parquet"), mode="append")
-    return Inputs(spark, out.path("")).table("scanner_pages")
+    """List the requests of a run: every watched ticker, every day up to `run_day` or today."""
+    tickers = Inputs.of(spark, data).tickers()
+    manifest = month_to_date_requests(tickers, run_day or today(), url_format)
+    in_order = manifest.sortWithinPartitions(*pages.PAGE_DAY)
+    return OutputFolder(spark, out_dir).publish("request_manifest", in_order)
 
 
 def refetch_backlog(
@@ -63,14 +39,14 @@ def refetch_backlog(
     data: Data,
     out_dir: str | None = None,
     *,
-    run_day: datetime.date = DEFAULT_RUN_DAY,
+    run_day: datetime.date | None = None,
 ) -> DataFrame:
     """List the days of a run that still lack a page, as the work list of the next run."""
-    inputs = Inputs.of(spark, data)
+    inputs, run_day = Inputs.of(spark, data), run_day or today()
     manifest = month_to_date_requests(inputs.tickers(), run_day)
     requests = inputs.pruned_table("scanner_pages").where(pages.in_page_month(f"{run_day:%Y%m}"))
-    table = OutputFolder(spark, out_dir).table("refetch_backlog", order=pages.PAGE_DAY)
-    return table.overwrite(open_requests(manifest, requests))
+    backlog = open_requests(manifest, requests).sortWithinPartitions(*pages.PAGE_DAY)
+    return OutputFolder(spark, out_dir).publish("refetch_backlog", backlog)
 
 
 def extract_page_records(spark: SparkSession, data: Data, *, month: str | None = None) -> DataFrame:
@@ -104,7 +80,9 @@ def collect_month_observations(
     records = records.withColumn("ticker_date", ticker_day_key(F.col("ticker"), F.col("page_date")))
     lines = records.select(*TICKER_MONTH, "ticker_date", *RECORD)
     newest_day_first = [F.desc("ticker_date"), "record_no"]
-    table = out.table("collected", month="file_month", by_ticker=True, order=newest_day_first)
+    table = out.table(
+        "collected", partition_by=["file_month"], by_ticker=True, order=newest_day_first
+    )
     file_lines = lines.withColumnsRenamed(
         {"field_name": "alert_filter_name", "value1": "filter_value1", "value2": "filter_value2"}
     )
@@ -122,5 +100,5 @@ def collect_month_observations(
 
 def quarantine_page_values(out: OutputFolder, records: DataFrame) -> None:
     """Add the records' non-numbers to the table `page_quarantine`, each once."""
-    quarantine = out.table("page_quarantine", month="page_date")
+    quarantine = out.table("page_quarantine", partition_by=["page_date"])
     quarantine.append_new(pages.value_faults(records), ["fetch_id", "record_no", "column_name"])

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tapefit.functions.literals import literal
 from tapefit.operators import field_statistics
-from tapefit.operators.neighbours import DEFAULT_REACH, nearest_peers
+from tapefit.operators.neighbours import DEFAULT_RECALL, nearest_peers
 from tapefit.operators.observations import as_cells, daily_cells
 from tapefit.operators.profiles import alert_profiles, cluster_tickers
 from tapefit.plans.stages import observation_rows
@@ -36,14 +36,14 @@ def approx_field_reach(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def similar_tickers(
-    spark: SparkSession, data: Data, *, limit: int = 5, reach: float = DEFAULT_REACH
+    spark: SparkSession, data: Data, *, limit: int = 5, recall: float = DEFAULT_RECALL
 ) -> DataFrame:
     """Find each ticker's nearest peers by alert behaviour, as candidates for sharing a model.
 
-    Distances are exact. The search is exact with `reach` 1 and misses very few peers by default.
+    Distances are exact. The search goes on until it has that `recall` on a sample of tickers.
     """
     alerts = Inputs.of(spark, data).alerts()
-    return nearest_peers(_profiles(spark, data, alerts), limit, reach)
+    return nearest_peers(_profiles(spark, data, alerts), limit, recall)
 
 
 def ticker_clusters(
@@ -54,7 +54,7 @@ def ticker_clusters(
     members, means = cluster_tickers(_profiles(spark, data, alerts), clusters)
     shares = F.inline(F.arrays_zip(literal(alerts, "array<string>"), "mean"))
     means = means.select("cluster_no", "n_tickers", shares.alias("alert", "mean_share"))
-    OutputFolder(spark, out_dir).table("cluster_means").overwrite(means)
+    OutputFolder(spark, out_dir).publish("cluster_means", means)
     return members
 
 

@@ -22,6 +22,7 @@ from tapefit.sources.outputs import OutputFolder
 from tapefit.sources.stored_table import StoredTable
 
 DEFAULT_BATCHES = 3
+HISTORY_TABLE = "merged_observations"
 
 
 def load_observations(spark: SparkSession, data: Data, out_dir: str | None = None) -> DataFrame:
@@ -30,7 +31,7 @@ def load_observations(spark: SparkSession, data: Data, out_dir: str | None = Non
     Only lines that the table doesn't hold yet are added, so a load can be repeated.
     """
     lines, out = Inputs.of(spark, data).table("observations"), OutputFolder(spark, out_dir)
-    table = out.table("typed_observations", month="file_month")
+    table = out.table("typed_observations", partition_by=["file_month"])
     run_together(
         spark,
         lambda: table.append_new(typed_rows(lines).distinct(), ["row_id"], within=lines),
@@ -49,7 +50,7 @@ def observation_quarantine(
 
 def quarantine_lines(out: OutputFolder, lines: DataFrame) -> StoredTable:
     """Add the lines' faults to the table `observation_quarantine`, each once."""
-    quarantine = out.table("observation_quarantine", month="file_month")
+    quarantine = out.table("observation_quarantine", partition_by=["file_month"])
     quarantine.append_new(line_faults(lines), ["row_id", "column_name"], within=lines)
     return quarantine
 
@@ -67,7 +68,7 @@ def replace_month_downloads(
     Batches may come in any order, cut a download in two, or be applied twice.
     """
     out = OutputFolder(spark, out_dir)
-    table = out.table("current_downloads", month="file_month", by_ticker=True)
+    table = out.table("current_downloads", partition_by=["file_month"], by_ticker=True)
     for batch in load_order_batches(Inputs.of(spark, data).table("observations"), batches):
         table.merge(parse_lines(batch), touched_groups(batch, *TICKER_MONTH), newest_downloads)
     return table.read().where(is_usable())
@@ -76,13 +77,20 @@ def replace_month_downloads(
 def merge_page_observations(
     spark: SparkSession, data: Data, out_dir: str | None = None
 ) -> DataFrame:
-    """Merge freshly collected months into the stored downloads, and tell what became of each.
+    """Merge freshly collected months into the stored downloads, and tell what became of each."""
+    inputs, out = Inputs.of(spark, data), OutputFolder(spark, out_dir)
+    return month_changes(*merge_into_history(inputs, out, inputs.table("scanner_pages")))
+
+
+def merge_into_history(
+    inputs: Inputs, out: OutputFolder, requests: DataFrame
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Collect pages into the history. Returns its earlier sizes, its rows and the merged months.
 
     The table `merged_observations` starts as the newest downloads, and is started again only when
     those change. Collected ticker-months then replace their stored rows in one update.
     """
-    inputs, out = Inputs.of(spark, data), OutputFolder(spark, out_dir)
-    table = out.table("merged_observations", month="file_month", by_ticker=True)
+    table = out.table(HISTORY_TABLE, partition_by=["file_month"], by_ticker=True)
     start = inputs.fingerprint(["observations"])
 
     def store_downloads() -> DataFrame:
@@ -91,8 +99,8 @@ def merge_page_observations(
             table.overwrite(downloads.where(is_usable()), start=start)
         return out.stage("months_before_merge", start, lambda: month_sizes(table.read()))
 
-    records = collected_records(inputs.table("scanner_pages"), inputs.tickers(), inputs.alerts())
-    before, records = run_together(spark, store_downloads, lambda: materialise(records))
+    records = collected_records(requests, inputs.tickers(), inputs.alerts())
+    before, records = run_together(inputs.spark, store_downloads, lambda: materialise(records))
     collected = records.select(*TICKER_MONTH).distinct()
     table.replace_groups(records_as_downloads(records), collected, start=start)
-    return month_changes(before, table.read(), collected)
+    return before, table.read(), collected

@@ -8,16 +8,16 @@ from pyspark.sql import functions as F
 
 from tapefit.functions.literals import local_table
 from tapefit.functions.scores import WEIGHT_NOISE
+from tapefit.operators.fetching import today
 from tapefit.operators.frames import watched
 from tapefit.operators.matrices import MODEL
 from tapefit.operators.observations import TICKER_MONTH, as_cells
 from tapefit.operators.regression import coefficient_rows
-from tapefit.plans.stages import Preparation, fit_cells, observation_origins, observation_rows
+from tapefit.plans.stages import Preparation, fit_cells, observation_rows
 from tapefit.session import materialise, run_together
-from tapefit.sources.inputs import Data, Inputs
+from tapefit.sources.inputs import Data, Inputs, checksum, digest
 from tapefit.sources.outputs import OutputFolder
 
-DEFAULT_SINCE = datetime.date(2021, 10, 1)
 DEFAULT_MONTHS_PER_STEP = 12
 WEIGHT = [*MODEL, "input_name"]
 
@@ -27,14 +27,14 @@ def refit_changed_tickers(
     data: Data,
     out_dir: str | None = None,
     *,
-    since: datetime.date = DEFAULT_SINCE,
+    since: datetime.date | None = None,
 ) -> DataFrame:
-    """Refit only the tickers with rows saved from the UTC day `since` on, and merge their models.
+    """Refit only the tickers with rows saved since a UTC day, or today, and merge their models.
 
     Their stored models are replaced whole, so inputs and models can appear and disappear. If no
     results are stored yet, those of the earlier rows are fitted first.
     """
-    preparation = Preparation(spark, data)
+    preparation, since = Preparation(spark, data), since or today()
     table = OutputFolder(spark, out_dir).table("refitted_results", by_ticker=True)
     is_new = F.col("saved_at") >= datetime.datetime.combine(since, datetime.time(), datetime.UTC)
     figures = ["n_train", "coefficient", "r2_value"]
@@ -68,15 +68,19 @@ def monthly_model_backfill(
     """Fit the models of every stored month from that month's rows alone.
 
     Each step fits several months in one pass and records them as finished together with their
-    results, so a restart skips them. Naming a `month` fits that one again and leaves the others.
+    results. A restart skips a month unless its lines, the watchlist or the catalog have changed.
+    Naming a `month` fits that one again and leaves the others.
     """
     inputs = Inputs.of(spark, data)
     rows = observation_rows(inputs).where(inputs.may_be_watched())
     tickers, targets = inputs.tickers(), inputs.targets()
     out = OutputFolder(spark, out_dir)
-    table = out.table("monthly_results", month="file_month", by_ticker=True, order=["target_name"])
-    finished = set(table.manifest().notes.get("finished_months", []))
-    pending = [month] if month else sorted(_stored_months(inputs) - finished)
+    table = out.table(
+        "monthly_results", partition_by=["file_month"], by_ticker=True, order=["target_name"]
+    )
+    finished = table.manifest().notes.get("finished_months", {})
+    states = _month_fingerprints(inputs, month)
+    pending = [month] if month else sorted(name for name, _ in states.items() - finished.items())
 
     steps = list(itertools.batched(pending, months_per_step))
     if not steps and not finished:
@@ -86,17 +90,22 @@ def monthly_model_backfill(
         cells = as_cells(rows.where(F.col("file_month").isin(list(step))))
         fits = fit_cells(cells, tickers, targets, TICKER_MONTH)
         figures = ["n_train", "n_test", "coefficient", "r2_value"]
-        finished.update(step)
+        finished |= {name: states.get(name) for name in step}
         table.replace_groups(
             coefficient_rows(fits, WEIGHT_NOISE).select(
                 *TICKER_MONTH, "target_name", "input_name", *figures
             ),
             local_table(spark, [(name,) for name in step], "file_month string"),
-            finished_months=sorted(finished),
+            finished_months=finished,
         )
     return table.read()
 
 
-def _stored_months(inputs: Inputs) -> set[str]:
-    months = observation_origins(inputs).select("file_month").distinct()
-    return {row.file_month for row in months.collect()}
+def _month_fingerprints(inputs: Inputs, month: str | None) -> dict[str, str]:
+    """What the results of one month, or of each stored month, depend on. Nothing is parsed."""
+    typed, tickers = inputs.typed(), inputs.tickers()
+    lines = typed.read() if typed else inputs.table("observations")
+    lines = lines.where(F.col("file_month") == month) if month else lines
+    lists = tickers.agg(checksum(tickers)).collect()[0][0], inputs.targets()
+    sums = lines.groupBy("file_month").agg(checksum(lines)).collect()
+    return {name: digest(total, lists) for name, total in sums}

@@ -31,6 +31,6 @@ def pooled_nonlinear_models(
 ) -> DataFrame:
     """Train and save one additive spline model per target, and predict all tickers' test days."""
     pool = pooled.Pool(Preparation(spark, data).training_sets())
-    table = OutputFolder(spark, out_dir).table("pooled_spline_models")
-    predictions = pool.predict_test_days(table.overwrite(pooled.fit_pooled_splines(pool)))
+    out, fitted = OutputFolder(spark, out_dir), pooled.fit_pooled_splines(pool)
+    predictions = pool.predict_test_days(out.publish("pooled_spline_models", fitted))
     return predictions.withColumn("actual_scaled", denoise("actual_scaled"))

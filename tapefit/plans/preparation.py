@@ -15,7 +15,7 @@ from tapefit.plans.stages import Preparation
 from tapefit.session import run_together
 from tapefit.sources.inputs import Data
 from tapefit.sources.outputs import OutputFolder
-from tapefit.sources.ticker_folders import write_matrix_files
+from tapefit.sources.ticker_folders import matrix_files
 
 
 def prepare_target_matrices(
@@ -92,7 +92,7 @@ def model_status_report(
     statuses = preparation.statuses(build_matrices(preparation.candidates()))
     statuses = matrix_quality.mark_tickers_without_data(statuses, preparation.rows())
     out = OutputFolder(spark, out_dir)
-    return out.replace_tickers("model_status", statuses, preparation.tickers, order=["target_name"])
+    return out.replace_tickers("model_status", statuses, preparation.tickers, ["target_name"])
 
 
 def _prepare(preparation: Preparation, out: OutputFolder, export_csv: bool) -> DataFrame:
@@ -100,6 +100,6 @@ def _prepare(preparation: Preparation, out: OutputFolder, export_csv: bool) -> D
     matrices = prepared(stored)
     steps = [lambda: out.report("unprepared_models", preparation.skipped(stored, matrices))]
     if export_csv:
-        steps.append(lambda: write_matrix_files(matrices, out.ticker_folders()))
+        steps.append(lambda: out.export("matrices", matrix_files(matrices), preparation.tickers))
     run_together(matrices.sparkSession, *steps)
     return matrices

@@ -10,8 +10,8 @@ from tapefit.operators.ranking import top_rows
 from tapefit.session import materialise, run_together
 from tapefit.sources.inputs import Data, Inputs
 from tapefit.sources.outputs import OutputFolder
-from tapefit.sources.text_files import write_csv_files
-from tapefit.sources.ticker_folders import write_chart_files, write_leaderboard_files
+from tapefit.sources.text_files import csv_files, write_text_files
+from tapefit.sources.ticker_folders import chart_files, write_leaderboard
 
 CHART_MONTH = "202109"
 
@@ -21,7 +21,7 @@ def results_leaderboard(
 ) -> DataFrame:
     """Combine a month's result files of all watched tickers into one ranked leaderboard.
 
-    It replaces the month's combined CSV file; combined files are never read back in. Tickers
+    It replaces the month's combined CSV, a folder of parts that is never read back in. Tickers
     without files and the row counts before and after filtering are reported.
     """
     inputs, out = Inputs.of(spark, data), OutputFolder(spark, out_dir)
@@ -32,7 +32,7 @@ def results_leaderboard(
         spark,
         lines.count,
         board.count,
-        lambda: write_leaderboard_files(board, out.ticker_folders(), month),
+        lambda: write_leaderboard(board, out.ticker_folders(), month),
         lambda: out.report("tickers_without_results", tickers.join(lines, "ticker", "left_anti")),
     )
     out.summarise("results_leaderboard", rows_before=rows_before, rows_after=rows_after)
@@ -49,10 +49,10 @@ def prediction_chart_series(
     inputs, out = Inputs.of(spark, data), OutputFolder(spark, out_dir)
     wanted, points = _charts_and_points(inputs, month)
     series = charts.chart_series(wanted, points)
-    order = ["target_no", "obs_date", "row_id"]
+    tickers, order = inputs.tickers(), ["target_no", "obs_date", "row_id"]
     stored, _ = run_together(
         spark,
-        lambda: out.replace_tickers("chart_series", series, inputs.tickers(), order=order),
+        lambda: out.replace_tickers("chart_series", series, tickers, order, unbounded=True),
         lambda: out.report("chart_gaps", charts.chart_gaps(wanted, points)),
     )
     return stored.drop("target_no")
@@ -65,9 +65,10 @@ def draw_prediction_charts(
 
     Returns the number of panels and days on each page.
     """
-    series = charts.chart_series(*_charts_and_points(Inputs.of(spark, data), month))
+    inputs = Inputs.of(spark, data)
+    series = charts.chart_series(*_charts_and_points(inputs, month))
     drawings = materialise(chart_pages(charts.last_point_per_day(series)))
-    write_chart_files(drawings, OutputFolder(spark, out_dir).ticker_folders())
+    OutputFolder(spark, out_dir).export("charts", chart_files(drawings), inputs.tickers())
     return drawings.drop("svg")
 
 
@@ -90,7 +91,7 @@ def upsert_result_files(
     Late older files and replayed ones change nothing.
     """
     out = OutputFolder(spark, out_dir)
-    table = out.table("current_results", month="ticker_date", by_ticker=True)
+    table = out.table("current_results", partition_by=["ticker_date"], by_ticker=True)
     for batch in load_order_batches(_past_results(spark, data), batches):
         lines = results.result_lines(batch)
         table.merge(lines, touched_groups(lines, "ticker", "ticker_date"), results.latest_fits)
@@ -116,15 +117,15 @@ def derive_field_catalog(
     out = OutputFolder(spark, out_dir)
     weights = results.useful_weights(results.current_results(_past_results(spark, data)))
     heaviest = results.heaviest_inputs(materialise(weights), limit)
-    proposal = out.table("derived_field_catalog").overwrite(heaviest)
-    write_csv_files(
+    proposal = out.publish("derived_field_catalog", heaviest)
+    file = csv_files(
         proposal,
-        out.path(""),
         F.lit("derived_field_catalog"),
         {"Targets": F.col("target_field"), "Inputs": F.col("input_name")},
         order=["target_field", "input_pos"],
         even_if_empty=["derived_field_catalog"],
     )
+    write_text_files(file, out.path(""))
     return proposal
 
 

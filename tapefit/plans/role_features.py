@@ -14,9 +14,9 @@ from tapefit.plans.stages import observation_rows
 from tapefit.session import materialise, run_together
 from tapefit.sources.dictionaries import invalid_role_lines
 from tapefit.sources.inputs import Data, Inputs
-from tapefit.sources.outputs import OutputFolder
+from tapefit.sources.outputs import OutputFolder, scoped
 from tapefit.sources.text_files import write_text_files
-from tapefit.sources.ticker_folders import write_role_matrix_files
+from tapefit.sources.ticker_folders import role_matrix_files
 
 DEFAULT_MONTH = "202108"
 
@@ -37,15 +37,14 @@ def prepare_role_matrices(
     """
     inputs, out = Inputs.of(spark, data), OutputFolder(spark, out_dir)
     sides = roles.matrix_sides(_matrices(inputs, month, threshold))
-    table = out.table("role_matrices", month="file_month", by_ticker=True, order=["side"])
-    ticker_months = inputs.tickers().withColumn("file_month", F.lit(month))
+    tickers = inputs.tickers()
     stored, _ = run_together(
         spark,
-        lambda: table.replace_groups(sides, ticker_months),
+        lambda: out.replace_tickers(scoped("role_matrices", month), sides, tickers, ["side"]),
         lambda: out.report("invalid_role_lines", invalid_role_lines(inputs.table("field_roles"))),
     )
     if export_csv:
-        write_role_matrix_files(stored, out.ticker_folders())
+        out.export("role_matrices", role_matrix_files(stored), tickers)
     return roles.side_cells(stored).drop("file_month")
 
 
@@ -60,7 +59,7 @@ def common_features(
     """Find the columns that every watched ticker keeps, and write each side's as a JSON array."""
     out = OutputFolder(spark, out_dir)
     kept = roles.kept_names(_matrices(Inputs.of(spark, data), month, threshold))
-    common = out.table("common_features").overwrite(roles.common_columns(materialise(kept)))
+    common = out.publish("common_features", roles.common_columns(materialise(kept)))
     files = (
         local_table(spark, [(side,) for side in roles.SIDES], "side string")
         .join(common, "side", "left")
@@ -77,7 +76,7 @@ def common_features_by_list(
     """Find the common and nearly common columns of every watchlist and month in one run."""
     inputs = Inputs.of(spark, data)
     kept = roles.kept_names(_matrices(inputs, None, threshold))
-    return roles.common_columns_by_list(kept, inputs.table("watchlists"), inputs.roles())
+    return roles.common_columns_by_list(kept, inputs.watchlist_lines(), inputs.roles())
 
 
 def shared_input_sets(

@@ -1,18 +1,26 @@
 """The first stages of the modelling jobs, from the input tables to matrices and saved models."""
 
+import functools
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapefit.operators.matrices import FILL_THRESHOLD, build_matrices, candidate_models, prepared
+from tapefit.operators.matrices import (
+    FILL_THRESHOLD,
+    MODEL,
+    build_matrices,
+    candidate_models,
+    prepared,
+)
 from tapefit.operators.matrix_quality import model_statuses, unfitted_models
 from tapefit.operators.observations import DOWNLOAD, as_cells, in_months, is_usable, parse_lines
-from tapefit.operators.regression import fit_least_squares
+from tapefit.operators.regression import fit_least_squares, solved
 from tapefit.operators.scaling import training_sets
 from tapefit.operators.scoring import deployable_models
+from tapefit.session import materialise
 from tapefit.sources.dictionaries import Target
 from tapefit.sources.inputs import Data, Inputs
-from tapefit.sources.outputs import OutputFolder
+from tapefit.sources.outputs import OutputFolder, scoped
 
 
 def observation_rows(inputs: Inputs) -> DataFrame:
@@ -45,12 +53,12 @@ class Preparation:
         self.inputs = Inputs.of(spark, data)
         self.tickers = self.inputs.tickers()
         self.targets = self.inputs.targets()
-        self._month = month
+        self.month = month
         self._threshold = threshold
 
     def rows(self) -> DataFrame:
         """The typed observation rows of the chosen months, for the watched tickers at least."""
-        chosen = in_months(self._month) & self.inputs.may_be_watched()
+        chosen = in_months(self.month) & self.inputs.may_be_watched()
         return observation_rows(self.inputs).where(chosen)
 
     def candidates(self, targets: Sequence[Target] | None = None) -> DataFrame:
@@ -66,18 +74,19 @@ class Preparation:
         """The matrices that are long enough to fit, split and standardised."""
         return training_sets(self.matrices())
 
-    def fingerprint(self, *parameters) -> str:
+    @functools.cached_property
+    def fingerprint(self) -> str:
         """Changes when anything changes that the matrices depend on."""
         typed = self.inputs.typed()
-        rows = typed.folders() if typed else self.inputs.path("observations").signature()
-        tables = ["watchlists", "field_catalog"]
-        return self.inputs.fingerprint(tables, rows, self._month, self._threshold, *parameters)
+        tables = ["watchlists", "field_catalog"] + ([] if typed else ["observations"])
+        loaded = typed.folders() if typed else None
+        return self.inputs.fingerprint(tables, loaded, self.month, self._threshold)
 
     def stored_matrices(self, out: OutputFolder) -> DataFrame:
         """The table `matrices`, obstacles included; prepared first unless it is up to date."""
         return out.stage(
-            "matrices",
-            self.fingerprint(),
+            scoped("matrices", self.month),
+            self.fingerprint,
             lambda: build_matrices(self.candidates()),
             self.tickers,
             order=["target_name"],
@@ -85,13 +94,14 @@ class Preparation:
 
     def saved_linear_models(self, out: OutputFolder) -> DataFrame:
         """The table `linear_models`, with weights and scaling; fitted first unless up to date."""
-        return out.stage(
-            "linear_models",
-            self.fingerprint(),
-            lambda: deployable_models(fit_least_squares(self.training_sets()), self.targets),
-            self.tickers,
-            order=["target_name"],
-        )
+
+        def fit() -> DataFrame:
+            fits = materialise(fit_least_squares(self.training_sets()))
+            out.report("unsaved_models", fits.dropna(subset="failure").select(*MODEL, "failure"))
+            return deployable_models(solved(fits), self.targets)
+
+        order = ["target_name"]
+        return out.stage("linear_models", self.fingerprint, fit, self.tickers, order=order)
 
     def statuses(self, matrices: DataFrame) -> DataFrame:
         """A status for every watched ticker and target, from matrices with their obstacles."""

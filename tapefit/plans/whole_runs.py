@@ -1,5 +1,7 @@
-"""Whole runs: from stored pages to the leaderboard, and from observations to finished charts."""
+"""Whole runs: from stored pages to models and the leaderboard, and from observations to charts."""
 
+import dataclasses
+import datetime
 import functools
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,12 +11,21 @@ from tapefit.functions.scores import NOISE, WEIGHT_NOISE, is_on_board
 from tapefit.operators import pages
 from tapefit.operators.charts import fitted_series
 from tapefit.operators.drawing import chart_pages
+from tapefit.operators.fetching import today
+from tapefit.operators.frames import watched
 from tapefit.operators.matrices import MODEL, build_matrices, candidate_models, prepared
 from tapefit.operators.matrix_quality import model_statuses, unfitted_models
 from tapefit.operators.observations import MEASURES, as_cells
-from tapefit.operators.regression import coefficient_rows, fit_least_squares, prediction_rows
-from tapefit.operators.results import fits_as_lines, leaderboard
+from tapefit.operators.regression import (
+    coefficient_rows,
+    fit_least_squares,
+    prediction_rows,
+    solved,
+)
+from tapefit.operators.results import board_order, fits_as_lines
 from tapefit.operators.scaling import training_sets
+from tapefit.plans.linear_models import publish_predictions, publish_results
+from tapefit.plans.loading import HISTORY_TABLE, merge_into_history
 from tapefit.plans.stages import Preparation
 from tapefit.session import materialise, run_together
 from tapefit.sources import ticker_folders
@@ -23,16 +34,18 @@ from tapefit.sources.outputs import OutputFolder
 
 
 def pages_to_leaderboard(
-    spark: SparkSession, data: Data, out_dir: str | None = None, *, month: str = "202110"
+    spark: SparkSession, data: Data, out_dir: str | None = None, *, month: str | None = None
 ) -> DataFrame:
     """Run a month from its stored pages to the ranked leaderboard, resuming after a stop.
 
     Every stage is a table under `<out_dir>/months/<month>`. A stage counts as finished only once it
     is published, and is skipped as long as the inputs are the same. The table `skipped` says why
-    any watched model has no result.
+    any watched model has no result. The run ends with the month's combined CSV. Without a `month`,
+    it is the present one.
     """
-    inputs = Inputs.of(spark, data)
-    out = OutputFolder(spark, OutputFolder(spark, out_dir).path(f"months/{month}"))
+    inputs, month = Inputs.of(spark, data), month or f"{today():%Y%m}"
+    shared_out = OutputFolder(spark, out_dir)
+    out = OutputFolder(spark, shared_out.path(f"months/{month}"))
     tickers, targets = inputs.tickers(), inputs.targets()
     requests = inputs.pruned_table("scanner_pages").where(pages.in_page_month(month))
     read = ["scanner_pages", "watchlists", "alert_names", "field_catalog"]
@@ -44,8 +57,7 @@ def pages_to_leaderboard(
 
     def rank() -> DataFrame:
         return (
-            coefficient_rows(fits.where(is_on_board(F.col("r2_value"), NOISE)), WEIGHT_NOISE)
-            .withColumns({"n_days": F.size("dates"), "coeff_abs": F.abs("coefficient")})
+            useful.withColumns({"n_days": F.size("dates"), "coeff_abs": F.abs("coefficient")})
             .select(*MODEL, "input_name", "n_days", "r2_value", "coefficient", "coeff_abs")
             .orderBy(F.desc("r2_value"), F.desc("coeff_abs"), *MODEL, "input_name")
         )
@@ -61,16 +73,64 @@ def pages_to_leaderboard(
     matrices = stage(
         "matrices", build=lambda: build_matrices(candidate_models(cells, tickers, targets))
     )
-    fits = stage("results", build=lambda: fit_least_squares(training_sets(prepared(matrices))))
+    models = training_sets(prepared(matrices))
+    fits = stage("results", build=lambda: solved(fit_least_squares(models)))
+    useful = coefficient_rows(fits.where(is_on_board(F.col("r2_value"), NOISE)), WEIGHT_NOISE)
     board, *_ = run_together(
         spark,
         lambda: stage("leaderboard", build=rank),
         lambda: stage("predictions", build=lambda: prediction_rows(fits)),
         lambda: stage("skipped", build=explain_gaps),
+        lambda: _write_board(fits_as_lines(useful, targets), shared_out, month),
     )
     return board
 
 
+def collect_and_fit_history(
+    spark: SparkSession,
+    data: Data,
+    out_dir: str | None = None,
+    *,
+    run_day: datetime.date | None = None,
+) -> DataFrame:
+    """Collect the pages up to `run_day`, or today, into the history and fit every model on it.
+
+    Each collected ticker-month replaces its download whole. Results and predictions go to
+    `history_results` and `history_predictions`. Months held back by a failed day are reported, as
+    are skipped models. `n_collected` counts a model's days that came from pages.
+    """
+    inputs, out = Inputs.of(spark, data), OutputFolder(spark, out_dir)
+    is_due = F.col("page_date") <= (run_day or today())
+    requests = inputs.pruned_table("scanner_pages").where(is_due)
+    _, history, _ = merge_into_history(inputs, out, requests)
+    on_history = dataclasses.replace(inputs, typed_table=out.path(HISTORY_TABLE))
+    preparation = Preparation(spark, on_history)
+    matrices, tickers = preparation.stored_matrices(out), preparation.tickers
+    fits = materialise(solved(fit_least_squares(training_sets(prepared(matrices)))))
+
+    collected = history.where(F.col("row_id") >= pages.FIRST_COLLECTED_ID)
+    page_days = collected.groupBy("ticker").agg(F.collect_set("obs_date").alias("page_days"))
+    results = coefficient_rows(fits.join(page_days, "ticker", "left"), WEIGHT_NOISE).select(
+        *MODEL,
+        "input_name",
+        "model_month",
+        F.array_max("dates").alias("last_date"),
+        F.zeroifnull(F.array_size(F.array_intersect("dates", "page_days"))).alias("n_collected"),
+        "n_train",
+        "n_test",
+        "coefficient",
+        "r2_value",
+    )
+    stored, *_ = run_together(
+        spark,
+        lambda: publish_results(out, "history_results", results, tickers),
+        lambda: publish_predictions(out, "history_predictions", prediction_rows(fits), tickers),
+        lambda: out.report("failed_days", watched(pages.failed_days(requests), tickers)),
+        lambda: out.report("unfitted_models", preparation.skipped(matrices, fits)),
+    )
+    return stored
+
+
 def observations_to_charts(
     spark: SparkSession, data: Data, out_dir: str | None = None, *, month: str = "202109"
 ) -> DataFrame:
@@ -79,21 +139,21 @@ def observations_to_charts(
     Every ticker's folder gets its result file, a prediction file per target and a page of charts.
     Returns the chart series.
     """
-    preparation = Preparation(spark, data, month)
-    folder = OutputFolder(spark, out_dir).ticker_folders()
-    fits = materialise(fit_least_squares(preparation.training_sets()))
+    preparation, out = Preparation(spark, data, month), OutputFolder(spark, out_dir)
+    fits, tickers = materialise(fit_least_squares(preparation.training_sets())), preparation.tickers
     lines = fits_as_lines(coefficient_rows(fits), preparation.targets)
     series = fitted_series(prediction_rows(fits, "r2_value"), preparation.targets)
-
-    def rank() -> None:
-        board = leaderboard(lines, ties=[*MODEL, "coefficient_field"])
-        ticker_folders.write_leaderboard_files(board, folder, month)
-
     run_together(
         spark,
-        rank,
-        lambda: ticker_folders.write_result_files(lines, folder, month),
-        lambda: ticker_folders.write_prediction_files(series, folder),
-        lambda: ticker_folders.write_chart_files(chart_pages(series), folder),
+        lambda: _write_board(lines.where(is_on_board(F.col("r2_value"))), out, month),
+        lambda: out.export("results", ticker_folders.result_files(lines, month), tickers, month),
+        lambda: out.export("predictions", ticker_folders.prediction_files(series), tickers),
+        lambda: out.export("charts", ticker_folders.chart_files(chart_pages(series)), tickers),
     )
     return series.drop("target_no")
+
+
+def _write_board(lines: DataFrame, out: OutputFolder, month: str) -> None:
+    board = lines.withColumn("coeff_abs", F.abs("coefficient_value"))
+    order = board_order(ties=[*MODEL, "coefficient_field"])
+    ticker_folders.write_leaderboard(board, out.ticker_folders(), month, order)

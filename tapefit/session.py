@@ -104,10 +104,21 @@ def short_lived_scratch() -> Iterator[None]:
 
 def materialise(rows: DataFrame) -> DataFrame:
     """Cut lineage through a table in the shared folder, so a lost executor loses none of it."""
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, scratch_folder(rows.sparkSession))
+
+
+class RollingCopy:
+    """Materialises each state of a loop, and then removes its copy of the state before."""
+
+    def __init__(self):
+        self._folder = None
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        earlier, self._folder = self._folder, scratch_folder(rows.sparkSession)
+        stored = _store(rows, self._folder)
+        if earlier:
+            SharedPath(rows.sparkSession, earlier).remove()
+        return stored
 
 
 def run_together(spark: SparkSession, *actions: Callable) -> list:
@@ -118,3 +129,8 @@ def run_together(spark: SparkSession, *actions: Callable) -> list:
             for action in actions
         ]
     return [future.result() for future in running]
+
+
+def _store(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")

@@ -2,7 +2,8 @@
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 class SharedPath:
@@ -42,12 +43,6 @@ class SharedPath:
         """The bytes in all files below this path; 0 if nothing is there."""
         return self._fs.getContentSummary(self._path).getLength() if self.exists() else 0
 
-    def signature(self) -> str:
-        """A text that changes when files below this path are added, removed or rewritten."""
-        summary = self._fs.getContentSummary(self._path)
-        changed_at = self._fs.getFileStatus(self._path).getModificationTime()
-        return f"{self} {summary.getFileCount()} {summary.getLength()} {changed_at}"
-
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
         stream = self._fs.open(self._path)
@@ -67,6 +62,23 @@ class SharedPath:
         if self.exists() or not self._fs.rename(draft, self._path):
             raise FileExistsError(str(self))
 
+    def move_to(self, target: "SharedPath") -> None:
+        """Rename this file or folder. A file takes the place of one that is there already."""
+        if not target.exists():
+            if not self._fs.rename(self._path, target._path):
+                raise OSError(f"cannot move {self} to {target}")
+            return
+        hadoop = self._spark._jvm.org.apache.hadoop.fs
+        options = self._spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(self._path.toUri(), self._fs.getConf())
+        context.rename(self._path, target._path, options)
+
+    def copy_to(self, target: "SharedPath") -> None:
+        """Copy a small file."""
+        copy = self._spark._jvm.org.apache.hadoop.fs.FileUtil.copy
+        copy(self._fs, self._path, target._fs, target._path, False, self._fs.getConf())
+
     def make_temporary_folder(self) -> None:
         """Create this folder, which must be new, and have it removed when the application ends."""
         if self.exists():
@@ -84,3 +96,12 @@ class SharedPath:
 
     def _relative(self, status) -> str:
         return status.getPath().toString().removeprefix(f"{self}/")
+
+
+def leaf_files(spark: SparkSession, *paths: SharedPath) -> DataFrame:
+    """The path, length and modification time of every data file at or below the paths.
+
+    Spark lists them in parallel and opens none.
+    """
+    files = spark.read.load(list(map(str, paths)), "binaryFile", recursiveFileLookup=True)
+    return files.select("path", "length", F.unix_millis("modificationTime").alias("changed_at"))

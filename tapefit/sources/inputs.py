@@ -1,6 +1,8 @@
 """The input tables of all jobs, read with declared schemas."""
 
+import functools
 import hashlib
+import operator
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 from tapefit.session import apply_defaults
 from tapefit.sources.csv_dialect import READ_OPTIONS
 from tapefit.sources.dictionaries import Roles, Target, allowed_alerts, catalog_targets, field_roles
-from tapefit.sources.filesystem import SharedPath
+from tapefit.sources.filesystem import SharedPath, leaf_files
 from tapefit.sources.stored_table import StoredTable
 
 SCHEMAS = {
@@ -43,15 +45,22 @@ CSV_SCHEMAS = {
     "field_roles": "alert_filter_name string, input_target string",
 }
 
-# A watchlist of up to this many lines can be handed to a scan as a filter.
-SHORT_WATCHLIST = 256
-
 
 def column_names(table: str) -> list[str]:
     """The columns of an input table, in order."""
     return [column.split()[0] for column in SCHEMAS[table].split(",")]
 
 
+def checksum(rows: DataFrame) -> Column:
+    """An aggregate that changes with any value of the rows, but not with their order."""
+    return F.sum(F.xxhash64(*rows.columns).cast("decimal(20)"))
+
+
+def digest(*state) -> str:
+    """A short text that stands for some plain values."""
+    return hashlib.sha256(repr(state).encode()).hexdigest()
+
+
 @dataclass(frozen=True)
 class Inputs:
     """A folder of `<table>.parquet` inputs, and CSV files that stand in for the hand-kept ones.
@@ -99,20 +108,26 @@ class Inputs:
         """The table of typed observations, if one was named."""
         return StoredTable(self.spark, self.typed_table) if self.typed_table else None
 
+    def watchlist_lines(self) -> DataFrame:
+        """The lines that name a ticker, of the chosen watchlist or else of all."""
+        lines = self.table("watchlists").dropna(subset="ticker")
+        return lines.where(F.col("list_name") == self.list_name) if self.list_name else lines
+
     def tickers(self) -> DataFrame:
         """The watched tickers, each once and exactly as written."""
-        return self._watchlist_lines().distinct()
+        return self.watchlist_lines().select("ticker").distinct()
 
     def may_be_watched(self) -> Column:
-        """A filter that lets scans skip to the tickers of a chosen, short watchlist.
+        """A filter that lets scans skip to the tickers of a chosen watchlist, however long it is.
 
-        For any other watchlist it passes all rows, so it never replaces the join with `tickers`.
+        It has a range of tickers per first character, so it never replaces the join with `tickers`.
         """
-        if self.watchlist_csv or self.list_name:
-            lines = self._watchlist_lines().take(SHORT_WATCHLIST + 1)
-            if len(lines) <= SHORT_WATCHLIST:
-                return F.col("ticker").isin([line.ticker for line in lines])
-        return F.lit(True)
+        if not (self.watchlist_csv or self.list_name):
+            return F.lit(True)
+        by_initial = self.watchlist_lines().groupBy(F.least(F.ascii("ticker"), F.lit(128)))
+        ranges = sorted(by_initial.agg(F.min("ticker"), F.max("ticker")).collect())
+        tests = [F.col("ticker").between(first, last) for _, first, last in ranges]
+        return functools.reduce(operator.or_, tests, F.lit(False))
 
     def pruned_table(self, name: str) -> DataFrame:
         """A table for a job that only needs the watched tickers. It may still hold others."""
@@ -132,13 +147,8 @@ class Inputs:
 
     def fingerprint(self, tables: list[str], *parameters) -> str:
         """Identify the state of some tables and a job's parameters, to recognise finished work."""
-        state = [self.path(name).signature() for name in tables], self.list_name, parameters
-        return hashlib.sha256(repr(state).encode()).hexdigest()
-
-    def _watchlist_lines(self) -> DataFrame:
-        lines = self.table("watchlists")
-        chosen = lines.where(F.col("list_name") == self.list_name) if self.list_name else lines
-        return chosen.select("ticker").dropna()
+        files = leaf_files(self.spark, *map(self.path, tables))
+        return digest(files.agg(checksum(files)).collect()[0][0], self.list_name, parameters)
 
     def _csv_file(self, name: str) -> str | None:
         return {

@@ -3,17 +3,33 @@
 import datetime
 import json
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tapefit.session import scratch_folder, short_lived_scratch
+from tapefit.session import materialise, scratch_folder, short_lived_scratch
 from tapefit.sources.filesystem import SharedPath
+from tapefit.sources.part_folder import PartFolder
 from tapefit.sources.stored_table import StoredTable
+from tapefit.sources.text_files import write_text_files, written_files
+from tapefit.sources.ticker_folders import ticker_folder
 
 log = logging.getLogger(__name__)
 
 
+def scoped(name: str, month: str | None) -> str:
+    """The part of an output that belongs to the runs for one month, or for the history."""
+    return f"{name}/scope={month or 'history'}"
+
+
+def read_output(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of an output, be it a plain Parquet folder or a table with a manifest."""
+    table = StoredTable(spark, path)
+    is_plain = SharedPath(spark, path).exists() and not table.manifest().version
+    return spark.read.parquet(str(path)) if is_plain else table.read()
+
+
 class OutputFolder:
     """`path`, or a scratch folder if the caller only wants the rows that the job returns."""
 
@@ -30,18 +46,60 @@ class OutputFolder:
         """Where the per-ticker CSV exports of all jobs go."""
         return self.path("tickers")
 
+    def publish(self, name: str, rows: DataFrame) -> DataFrame:
+        """Replace a plain Parquet folder and return it as stored."""
+        return PartFolder(self._spark, self.path(name)).replace(rows)
+
+    def replace_tickers(
+        self,
+        name: str,
+        rows: DataFrame,
+        tickers: DataFrame,
+        order: Sequence[Column | str],
+        *,
+        unbounded: bool = False,
+    ) -> DataFrame:
+        """Replace what a plain Parquet folder holds for `tickers`; other watchlists keep theirs.
+
+        Each ticker's rows lie together in one file, in the given order. Where nothing bounds their
+        number, pass `unbounded`: a large ticker then continues in the next files.
+        """
+        folder = PartFolder(self._spark, self.path(name))
+        is_shared = folder.exists()
+        if is_shared:
+            rows = rows.unionByName(folder.read(rows).join(tickers, "ticker", "left_anti"))
+        order = ["ticker", *order]
+        dealt = rows.repartitionByRange(*order) if unbounded else rows.repartition("ticker")
+        stored = folder.replace(dealt.sortWithinPartitions(*order))
+        own = stored.join(tickers, "ticker", "left_semi") if is_shared else stored
+        return own.select(*rows.columns)
+
+    def export(self, kind: str, files: DataFrame, tickers: DataFrame, month: str | None = None):
+        """Write rows of (file, header, text) into the ticker folders, in place of earlier exports.
+
+        `exports/<kind>` lists the files in force. Those of the `tickers` and the `month` that this
+        run doesn't write again are cut down to their header, so no reader takes them for current.
+        """
+        ledger = PartFolder(self._spark, self.path(f"exports/{kind}"))
+        scope = F.lit(month or "").alias("month")
+        in_force = written_files(files, self.ticker_folders()).select(
+            F.substring_index("file", "/", 1).alias("folder"), scope, "file", "header"
+        )
+        if ledger.exists():
+            in_force = materialise(in_force)
+            earlier = ledger.read(in_force).join(in_force, "file", "left_anti")
+            covered = tickers.select(ticker_folder().alias("folder"), scope)
+            outdated = earlier.join(covered, covered.columns, "left_semi")
+            write_text_files(outdated.withColumn("text", F.lit("")), self.ticker_folders())
+            in_force = in_force.unionByName(earlier.join(covered, covered.columns, "left_anti"))
+        ledger.replace(in_force)
+
     def table(self, name: str, **layout) -> StoredTable:
-        """A table inside the folder. When it is first asked for, `layout` goes to `StoredTable`."""
+        """A table for merges and restarts. When first asked for, `layout` goes to `StoredTable`."""
         if name not in self._tables:
             self._tables[name] = StoredTable(self._spark, self.path(name), **layout)
         return self._tables[name]
 
-    def replace_tickers(
-        self, name: str, rows: DataFrame, tickers: DataFrame, **layout
-    ) -> DataFrame:
-        """Replace all that a table holds for `tickers`. Other watchlists keep their rows."""
-        return self.table(name, by_ticker=True, **layout).replace_groups(rows, tickers)
-
     def stage(
         self, name: str, fingerprint: str, build: Callable[[], DataFrame], tickers=None, **layout
     ) -> DataFrame:
@@ -60,7 +118,7 @@ class OutputFolder:
 
     def report(self, name: str, rows: DataFrame) -> None:
         """Record under `reports/` what the latest run skipped or found."""
-        self.table(f"reports/{name}").overwrite(rows)
+        self.publish(f"reports/{name}", rows)
         log.info("wrote report %s", self.path(f"reports/{name}"))
 
     def summarise(self, name: str, **counts: int) -> None:

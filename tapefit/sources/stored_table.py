@@ -1,42 +1,46 @@
-"""Output tables that change all at once or not at all.
+"""Tables that change all at once or not at all, for merges and for stages that a restart skips.
 
 Spark's overwrite modes delete the old files before the new ones are in place, cannot read the table
-they write, and cannot empty a partition. So every update here is an ordinary Spark write into a
-new folder, followed by one small manifest that lists the folders now in force:
+they write, and cannot empty a partition. So every update here is an ordinary partitioned Spark
+write into a new folder, followed by one small manifest that lists the folders now in force:
 
-    results/_manifests/00000002.json
-    results/v1-3f9a61c2/month_no=202108/bucket=0/part-....parquet
-    results/v2-8b07de15/month_no=202109/bucket=0/part-....parquet
+    downloads/_manifests/00000002.json
+    downloads/version=1-3f9a61c2/file_month=202108/part-....parquet
+    downloads/version=2-8b07de15/file_month=202109/part-....parquet
 
 A job that stops before its manifest is written has changed nothing. A table has one writer at a
-time.
+time. Outputs that need no such commit are plain folders; see `part_folder`.
 """
 
 import json
+import math
 import uuid
-from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import asdict, dataclass, field, replace
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructType
+from pyspark.sql.types import StringType, StructType
 
-from tapefit.session import cores
 from tapefit.sources.filesystem import SharedPath
 
 BUCKETS_SETTING = "spark.tapefit.tickerBuckets"
-CORES_PER_BUCKET = 8
+BUCKET_BYTES_SETTING = "spark.tapefit.bucketBytes"
+BUCKET_BYTES = 256 << 20
 MAX_APPENDS = 32
+# The folder name that Spark gives to an empty partition value.
+EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
 class Manifest:
-    """One version of a table. Version 0 stands for a table that was never written."""
+    """One version of a table, 0 if it was never written. Each folder has its rough size."""
 
     buckets: int
     version: int = 0
     schema: dict | None = None
-    folders: list[str] = field(default_factory=list)
+    folders: dict[str, int] = field(default_factory=dict)
     notes: dict = field(default_factory=dict)
 
     @property
@@ -46,11 +50,11 @@ class Manifest:
 
 
 class StoredTable:
-    """A Parquet table, optionally partitioned by month and by a hash of the ticker.
+    """A Parquet table, partitioned by month or day columns that are never null.
 
-    `month` names a yyyyMM or date column. With `by_ticker` the rows are also spread over ticker
-    buckets, so that an update for a few tickers rewrites only a slice of their month; a folder per
-    ticker would mean millions of tiny files. `order` sorts the rows within each file.
+    With `by_ticker`, partitions that grow large are split into ticker buckets, so that an update
+    for a few tickers rewrites only a slice of them; a folder per ticker would mean millions of
+    tiny files. `order` sorts the rows within each file.
     """
 
     def __init__(
@@ -58,24 +62,23 @@ class StoredTable:
         spark: SparkSession,
         path: str,
         *,
-        month: str | None = None,
+        partition_by: Sequence[str] = (),
         by_ticker: bool = False,
         order: Sequence[Column | str] = (),
     ):
         self._spark = spark
         self._root = SharedPath(spark, path)
-        self._month = month
+        self._partition_by = list(partition_by)
         self._by_ticker = by_ticker
         self._order = ["ticker", *order] if by_ticker else list(order)
         self._written_here: set[str] = set()
 
     def manifest(self) -> Manifest:
-        """The version in force. The number of buckets is fixed when the table is first written."""
+        """The version in force."""
         latest = self._root.last_match("_manifests/*.json")
         if latest:
             return Manifest(**json.loads((self._root / latest).read_text()))
-        default = max(1, cores(self._spark) // CORES_PER_BUCKET)
-        return Manifest(buckets=int(self._spark.conf.get(BUCKETS_SETTING, str(default))))
+        return Manifest(buckets=int(self._spark.conf.get(BUCKETS_SETTING, "1")))
 
     def folders(self) -> list[str]:
         """The folders that hold the current rows, for readers outside this library."""
@@ -85,7 +88,7 @@ class StoredTable:
         """The folders that replaced versions and stopped writes have left, for housekeeping."""
         in_force = self._existing(self.manifest()).folders
         depth = max((folder.count("/") for folder in in_force), default=0)
-        written = set(self._root.glob("v[0-9]*" + "/*=*" * depth))
+        written = set(self._root.glob("version=*" + "/*=*" * depth))
         return [f"{self._root}/{folder}" for folder in sorted(written.difference(in_force))]
 
     def read(self) -> DataFrame:
@@ -108,7 +111,7 @@ class StoredTable:
 
         A group for which `rows` holds nothing is thereby deleted.
         """
-        current = self.manifest()
+        current = self._with_enough_buckets()
         return self._replace(current, self._folders_of(current, groups), rows, groups, notes)
 
     def merge(
@@ -118,7 +121,7 @@ class StoredTable:
 
         Every row must belong to one of the groups. Other rows of their partitions are only copied.
         """
-        current = self.manifest()
+        current = self._with_enough_buckets()
         touched = self._folders_of(current, groups)
         if touched:
             stored = _matching(self._read(current, touched), groups)
@@ -141,29 +144,40 @@ class StoredTable:
             rows = rows.unionByName(self._read(current, combined)).hint("rebalance")
         self._publish(current, rows, combined, {})
 
+    def _with_enough_buckets(self) -> Manifest:
+        """The version in force, after a rewrite if the mean bucket has outgrown its size.
+
+        The number of buckets at least doubles then, so each row is rewritten only a few times.
+        """
+        current = self.manifest()
+        depth = len(self._partition_by)
+        n_partitions = len({tuple(folder.split("/")[1:][:depth]) for folder in current.folders})
+        bucket_bytes = int(self._spark.conf.get(BUCKET_BYTES_SETTING, str(BUCKET_BYTES)))
+        needed = math.ceil(sum(current.folders.values()) / max(n_partitions, 1) / bucket_bytes)
+        if not self._by_ticker or needed <= current.buckets:
+            return current
+        grown = replace(current, buckets=max(needed, 2 * current.buckets))
+        self._publish(grown, self.read(), current.folders, current.notes)
+        return self.manifest()
+
     def _partitioning(self, current: Manifest, rows: DataFrame) -> dict[str, Column]:
         """The partition columns that can be computed from the columns of `rows`."""
-        columns = {}
-        if self._month in rows.columns:
-            month = F.col(self._month)
-            if rows.schema[self._month].dataType == DateType():
-                month = F.year(month) * 100 + F.month(month)
-            columns["month_no"] = F.coalesce(month.try_cast("int"), F.lit(0))
+        columns = {name: F.col(name) for name in self._partition_by if name in rows.columns}
         if self._by_ticker and current.buckets > 1 and "ticker" in rows.columns:
             columns["bucket"] = F.pmod(F.xxhash64("ticker"), F.lit(current.buckets))
         return columns
 
     def _folders_of(self, current: Manifest, rows: DataFrame) -> list[str]:
-        """The stored folders that `rows` fall in. At most months x buckets values are fetched."""
+        """The stored folders that `rows` fall in. At most days x buckets values are fetched."""
         columns = self._partitioning(current, rows)
         if not columns or not current.folders:
-            return current.folders
-        partitions = rows.select(*columns.values()).distinct().collect()
-        wanted = {tuple(map(str, partition)) for partition in partitions}
+            return list(current.folders)
+        as_text = [column.cast("string").alias(name) for name, column in columns.items()]
+        wanted = set(map(tuple, rows.select(*as_text).distinct().collect()))
 
         def partition_of(folder: str) -> tuple[str, ...]:
-            values = dict(level.split("=") for level in folder.split("/")[1:])
-            return tuple(values[name] for name in columns)
+            values = dict(level.split("=") for level in folder.split("/"))
+            return tuple(unquote(values[name]).replace(EMPTY_PARTITION, "") for name in columns)
 
         return [folder for folder in current.folders if partition_of(folder) in wanted]
 
@@ -172,9 +186,12 @@ class StoredTable:
             raise FileNotFoundError(f"no table has been written to {self._root}")
         return current
 
-    def _read(self, current: Manifest, folders: list[str]) -> DataFrame:
-        reader = self._spark.read.schema(StructType.fromJson(self._existing(current).schema))
-        return reader.parquet(*(f"{self._root}/{folder}" for folder in folders))
+    def _read(self, current: Manifest, folders: Collection[str]) -> DataFrame:
+        schema = StructType.fromJson(self._existing(current).schema)
+        reader = self._spark.read.schema(schema).option("basePath", str(self._root))
+        rows = reader.parquet(*(f"{self._root}/{folder}" for folder in folders))
+        levels = {level.partition("=")[0] for folder in folders for level in folder.split("/")}
+        return rows.select(*schema.names).fillna("", sorted(levels.intersection(schema.names)))
 
     def _write(self, current: Manifest, rows: DataFrame, folder: str) -> list[str]:
         """Write `rows` into a new folder and return its partition folders."""
@@ -183,9 +200,10 @@ class StoredTable:
             # Generated, not projected: Spark would fold a constant month out of the sort below,
             # and then replace that sort by its own.
             named = F.struct(*(column.alias(name) for name, column in columns.items()))
-            rows = rows.select("*", F.inline(F.array(named)))
-        if "bucket" in columns:
-            # Unlike a repartition, a rebalance splits the bucket of a hot ticker over many tasks.
+            rows = rows.select(*rows.drop(*columns).columns, F.inline(F.array(named)))
+        if any(rows.schema[name].dataType != StringType() for name in columns):
+            # Days and buckets are too many for each task to write them all. Unlike a repartition, a
+            # rebalance splits the partition of a hot ticker over many tasks.
             rows = rows.hint("rebalance", *columns)
         if self._order:
             rows = rows.sortWithinPartitions(*columns, *self._order)
@@ -201,12 +219,14 @@ class StoredTable:
         return _matching(self._publish(current, rows.unionByName(others), touched, notes), groups)
 
     def _publish(
-        self, current: Manifest, rows: DataFrame, replaced: list[str], notes: dict
+        self, current: Manifest, rows: DataFrame, replaced: Collection[str], notes: dict
     ) -> DataFrame:
         """Write `rows`, put them in force instead of the `replaced` folders, and read them back."""
-        new_folder = f"v{current.version + 1}-{uuid.uuid4().hex[:8]}"
+        new_folder = f"version={current.version + 1}-{uuid.uuid4().hex[:8]}"
         written = self._write(current, rows, new_folder)
-        folders = sorted(set(current.folders).difference(replaced).union(written))
+        kept = sorted(set(current.folders).difference(replaced))
+        mean_size = (self._root / new_folder).size() // max(len(written), 1)
+        folders = {name: current.folders[name] for name in kept} | dict.fromkeys(written, mean_size)
         schema = rows.schema.jsonValue()
         new = Manifest(current.buckets, current.version + 1, schema, folders, notes)
         (self._root / new.file).create_text(json.dumps(asdict(new)))
@@ -220,7 +240,7 @@ class StoredTable:
         return self._read(new, written)
 
 
-def _writes_of(folders: list[str]) -> set[str]:
+def _writes_of(folders: Collection[str]) -> set[str]:
     """The top folders, one per write, in which partition folders lie."""
     return {folder.partition("/")[0] for folder in folders}
 

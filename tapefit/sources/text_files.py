@@ -20,10 +20,17 @@ from tapefit.sources.filesystem import SharedPath
 
 BYTE_ORDER_MARK = "\ufeff"
 LINES_PER_WRITE = 1000
+# A multi-line CSV file is read by one task, so the parts of a large one stay this short.
+LINES_PER_PART = 250_000
 
 
 def write_text_files(pieces: DataFrame, folder: str) -> int:
-    """Write rows of (file, header, text) below `folder` and return the number of files.
+    """Write rows of (file, header, text) below `folder` and return the number of files."""
+    return written_files(pieces, folder).count()
+
+
+def written_files(pieces: DataFrame, folder: str) -> DataFrame:
+    """(file, header) of the files that evaluating it writes from rows of (file, header, text).
 
     The rows of a file must follow each other in one partition; they are streamed, never gathered.
     Each file is written under a hidden name and then renamed, so readers see it whole, and a task
@@ -37,7 +44,7 @@ def write_text_files(pieces: DataFrame, folder: str) -> int:
             zip(*(column.to_numpy(zero_copy_only=False) for column in batch.columns))
             for batch in batches
         )
-        n_files = 0
+        written = []
         for (name, header), lines in itertools.groupby(rows, key=lambda row: row[:2]):
             path = posixpath.join(root, name)
             draft = posixpath.join(posixpath.dirname(path), f".draft-{uuid.uuid4().hex}")
@@ -47,11 +54,12 @@ def write_text_files(pieces: DataFrame, folder: str) -> int:
                 for chunk in itertools.batched(lines, LINES_PER_WRITE):
                     stream.write("".join(f"{text}\n" for _, _, text in chunk if text).encode())
             filesystem.move(draft, path)
-            n_files += 1
-        yield pa.record_batch({"n_files": [n_files]})
+            written.append({"file": name, "header": header})
+        if written:
+            yield pa.RecordBatch.from_pylist(written)
 
-    counts = pieces.select("file", "header", "text").mapInArrow(write_partition, "n_files bigint")
-    return counts.agg(F.sum("n_files")).first()[0] or 0
+    schema = "file string, header string"
+    return pieces.select("file", "header", "text").mapInArrow(write_partition, schema)
 
 
 def csv_header(line: Column) -> Column:
@@ -59,17 +67,16 @@ def csv_header(line: Column) -> Column:
     return F.concat(F.lit(BYTE_ORDER_MARK), line, F.lit("\n"))
 
 
-def write_csv_files(
+def csv_files(
     rows: DataFrame,
-    folder: str,
     stem: Column,
     columns: dict[str, Column],
     order: Sequence[Column | str],
     *,
     split_large: bool = False,
     even_if_empty: Sequence[str] = (),
-) -> int:
-    """Write each row as a line of the file `<folder>/<stem>.csv`. `columns` are keyed by heading.
+) -> DataFrame:
+    """Each row as a line of the file `<stem>.csv`, ready to write. `columns` are keyed by heading.
 
     Where nothing bounds a file's size, pass `split_large`: files are then named
     `<stem>.part<n>.csv`, and Spark spreads the rows of an oversized stem over several of them.
@@ -79,15 +86,10 @@ def write_csv_files(
     if even_if_empty:
         blanks = local_table(rows.sparkSession, [(name,) for name in even_if_empty], "stem string")
         named = named.unionByName(blanks, allowMissingColumns=True)
-    if split_large:
-        named = named.hint("rebalance", "stem")
-        ending = F.concat(F.lit(".part"), F.spark_partition_id(), F.lit(".csv"))
-    else:
-        named = named.repartition("stem")
-        ending = F.lit(".csv")
-    pieces = named.sortWithinPartitions("stem", *order).select(
-        F.concat("stem", ending).alias("file"),
+    dealt = named.hint("rebalance", "stem") if split_large else named.repartition("stem")
+    part = F.expr(f"concat('.part', monotonically_increasing_id() div {LINES_PER_PART})")
+    return dealt.sortWithinPartitions("stem", *order).select(
+        F.concat("stem", part if split_large else F.lit(""), F.lit(".csv")).alias("file"),
         csv_header(csv_line(*map(F.lit, columns))).alias("header"),
         F.when(F.col("is_line"), csv_line(*columns.values())).alias("text"),
     )
-    return write_text_files(pieces, folder)

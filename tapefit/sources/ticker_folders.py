@@ -6,16 +6,21 @@
     BRK.B/BRK.B_InputToTarget_202109_regr_results.csv    scores and coefficients
     BRK.B/BRKBJitter PREDICTIONS.csv                     actual and predicted test days
     BRK.B/BRK.B_plot_predictions.svg                     their charts
-    202109_InputToTarget_RegressionResults_Combined.csv  the month's leaderboard
+    202109_InputToTarget_RegressionResults_Combined.csv/ the month's leaderboard, in parts
+
+The functions named `*_files` give rows of (file, header, text), ready to be written.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tapefit.functions import names
-from tapefit.sources.csv_dialect import READ_OPTIONS, quoted
-from tapefit.sources.filesystem import SharedPath
-from tapefit.sources.text_files import csv_header, write_csv_files, write_text_files
+from tapefit.functions.series import bind
+from tapefit.sources.csv_dialect import READ_OPTIONS, WRITE_OPTIONS, quoted
+from tapefit.sources.part_folder import PartFolder
+from tapefit.sources.text_files import csv_files, csv_header, write_text_files
 
 # The headings of each kind of file, in order, with the column that each is read into.
 OBSERVATION_HEADINGS = {
@@ -38,31 +43,50 @@ PREDICTION_HEADINGS = {"Date": "date_value", "Actual": "actual", "Predictions":
 MATRIX_DAY_HEADING = "DATE_VALUE"
 
 CHART_ENDING = "_plot_predictions.svg"
-LEADERBOARD_STEM = "%s_InputToTarget_RegressionResults_Combined"
-LEADERBOARD_ROWS_PER_FILE = 1_000_000
+LEADERBOARD_NAME = "%s_InputToTarget_RegressionResults_Combined.csv"
+
+
+def ticker_folder() -> Column:
+    """The name of the folder of a row's ticker."""
+    return bind(names.to_folder_name(F.col("ticker")), names.shortened)
+
+
+def in_ticker_folder(name: Column) -> Column:
+    """The path of a file of a row's ticker."""
+    return F.concat(ticker_folder(), F.lit("/"), bind(name, names.shortened))
+
+
+def with_checksum(target: Column) -> Column:
+    """A target's name for file names, set apart from those that differ only in punctuation."""
+    return F.concat(target, F.format_string(" %08x ", F.crc32(F.encode("target_name", "UTF-8"))))
 
 
 def write_observation_files(
-    lines: DataFrame, folder: str, order: list[Column | str], *, split_large: bool = False
+    lines: DataFrame, folder: str, order: list[Column | str], *, archive: bool = False
 ) -> int:
-    """Write observation lines by ticker and month, and return the number of files."""
+    """Write observation lines by ticker and month, and return the number of files.
+
+    An `archive` holds every download. It has a folder per month above those of the tickers, so that
+    reading a month lists no other, and it cuts long files into parts.
+    """
     ticker, month = (names.to_folder_name(F.col(name)) for name in ("ticker", "file_month"))
-    stem = F.concat(ticker, F.lit("/"), ticker, F.lit("_"), month)
-    columns = _columns(OBSERVATION_HEADINGS)
-    return write_csv_files(lines, folder, stem, columns, order, split_large=split_large)
+    stem = in_ticker_folder(F.concat(ticker, F.lit("_"), month))
+    stem = F.concat(month, F.lit("/"), stem) if archive else stem
+    files = csv_files(lines, stem, _columns(OBSERVATION_HEADINGS), order, split_large=archive)
+    return write_text_files(files, folder)
 
 
-def read_observation_files(spark: SparkSession, folder: str, months: str = "[0-9]*") -> DataFrame:
-    """The lines of the files whose month matches a glob pattern. Other files are never opened."""
-    lines = _read(spark, folder, f"*_{months}{{.csv,.part*.csv}}", OBSERVATION_HEADINGS)
+def read_observation_files(spark: SparkSession, *folders: str) -> DataFrame:
+    """The lines of the monthly files in the ticker folders. Other files are never opened."""
+    lines = _read(spark, folders, "*_[0-9]*.csv", OBSERVATION_HEADINGS)
     month = F.regexp_extract("path", r"(?s)\A([^/]*)/\1_([0-9].*?)(?:\.part[0-9]+)?\.csv\z", 2)
     return lines.withColumn("file_month", names.percent_decoded(month)).where("file_month != ''")
 
 
-def write_matrix_files(matrices: DataFrame, folder: str) -> int:
-    """Write an input and a target matrix per model, and return the number of files."""
+def matrix_files(matrices: DataFrame) -> DataFrame:
+    """An input and a target matrix per model."""
     ticker, target = F.col("ticker"), _unambiguous(F.col("target_name"))
-    return _write_matrices(
+    return _matrix_files(
         matrices.withColumn("target", target).selectExpr(
             "ticker",
             "target",
@@ -70,27 +94,23 @@ def write_matrix_files(matrices: DataFrame, folder: str) -> int:
             """stack(2, 'input', input_names, x, 'target', array(target_field), array(y))
                AS (side, column_names, values)""",
         ),
-        folder,
         input_name=names.model_file_name(ticker, F.col("target"), names.INPUT_MATRIX_ENDING),
         target_name=names.model_file_name(ticker, F.col("target"), names.TARGET_MATRIX_ENDING),
     )
 
 
-def write_role_matrix_files(matrices: DataFrame, folder: str) -> int:
-    """Write both role matrices of each ticker, and return the number of files."""
+def role_matrix_files(matrices: DataFrame) -> DataFrame:
+    """Both role matrices of each ticker."""
     ticker = names.to_folder_name(F.col("ticker"))
-    return _write_matrices(
+    return _matrix_files(
         matrices,
-        folder,
         input_name=F.concat(ticker, F.lit(f"{names.INPUT_MATRIX_ENDING}.csv")),
         target_name=F.concat(ticker, F.lit(f"{names.TARGET_MATRIX_ENDING}.csv")),
     )
 
 
-def write_result_files(
-    lines: DataFrame, folder: str, month: str | None = None, ending: str = ""
-) -> int:
-    """Write each ticker's results into one file, best score first; return the number of files.
+def result_files(lines: DataFrame, month: str | None = None, ending: str = "") -> DataFrame:
+    """One file of results per ticker, best score first.
 
     Without a `month`, a file is named for that of the ticker's first model in catalog order.
     Results of a model search have no coefficient columns; an `ending` keeps their files apart.
@@ -100,37 +120,28 @@ def write_result_files(
     lines = lines.withColumn("file_month", F.lit(month) if month else first_month)
     name = F.concat(names.result_file_stem(F.col("ticker"), F.col("file_month")), F.lit(ending))
     headings = {head: name for head, name in RESULT_HEADINGS.items() if name in lines.columns}
-    stem = _in_ticker_folder(names.to_folder_name(name))
-    return write_csv_files(lines, folder, stem, _columns(headings), order)
+    stem = in_ticker_folder(names.to_folder_name(name))
+    return csv_files(lines, stem, _columns(headings), order)
 
 
 def read_result_files(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of all result files. Those of a model search get null coefficients."""
-    lines = _read(spark, folder, "*_regr_results*", RESULT_HEADINGS)
+    lines = _read(spark, [folder], "*_regr_results*", RESULT_HEADINGS)
     return _typed(lines, r2_value="double", coefficient_value="double")
 
 
-def write_leaderboard_files(board: DataFrame, folder: str, month: str) -> int:
-    """Write a ranked board as the month's combined file, and return the number of files.
-
-    A board that no spreadsheet could open continues in `.part2.csv` and so on, each written by its
-    own task. Parts that an earlier, longer board left are emptied.
-    """
-    name = LEADERBOARD_STEM % month
-    earlier = SharedPath(board.sparkSession, folder).glob(f"{name}.part*.csv")
-    part = F.ceil(F.col("board_rank") / LEADERBOARD_ROWS_PER_FILE)
-    return write_csv_files(
-        board,
-        folder,
-        F.when(part == 1, name).otherwise(F.concat(F.lit(f"{name}.part"), part)),
-        _columns(LEADERBOARD_HEADINGS),
-        ["board_rank"],
-        even_if_empty=[name, *(file.removesuffix(".csv") for file in earlier)],
-    )
+def write_leaderboard(
+    board: DataFrame, folder: str, month: str, order: Sequence[Column | str] = ("board_rank",)
+) -> None:
+    """Replace the month's combined CSV: a folder of parts in rank order, each with the header."""
+    columns = [column.alias(head) for head, column in _columns(LEADERBOARD_HEADINGS).items()]
+    path = f"{folder}/{LEADERBOARD_NAME % month}"
+    parts = PartFolder(board.sparkSession, path, "csv", **WRITE_OPTIONS)
+    parts.replace(board.orderBy(*order).select(*columns))
 
 
-def write_prediction_files(predictions: DataFrame, folder: str) -> int:
-    """Write each model's actual and predicted days, and return the number of files."""
+def prediction_files(predictions: DataFrame, ending: str = "") -> DataFrame:
+    """Each model's actual and predicted days. An `ending` keeps those of a search apart."""
     named = predictions.withColumns(
         {
             "target": _unambiguous(names.target_field(F.col("target_name"))),
@@ -138,23 +149,22 @@ def write_prediction_files(predictions: DataFrame, folder: str) -> int:
         }
     )
     stem = names.model_file_stem(F.col("ticker"), F.col("target"), names.PREDICTIONS_ENDING)
-    columns = _columns(PREDICTION_HEADINGS)
-    return write_csv_files(named, folder, _in_ticker_folder(stem), columns, ["obs_date"])
+    path = in_ticker_folder(F.concat(stem, F.lit(ending)))
+    return csv_files(named, path, _columns(PREDICTION_HEADINGS), ["obs_date"])
 
 
 def read_prediction_files(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of all prediction files."""
-    lines = _read(spark, folder, f"*{names.PREDICTIONS_ENDING}.csv", PREDICTION_HEADINGS)
+    lines = _read(spark, [folder], f"*{names.PREDICTIONS_ENDING}.csv", PREDICTION_HEADINGS)
     return _typed(lines, date_value="int", actual="double", predicted="double")
 
 
-def write_chart_files(drawings: DataFrame, folder: str) -> int:
-    """Write each ticker's page of charts, and return the number of files."""
+def chart_files(drawings: DataFrame) -> DataFrame:
+    """Each ticker's page of charts."""
     name = F.concat(names.to_folder_name(F.col("ticker")), F.lit(CHART_ENDING))
-    files = drawings.select(
-        _in_ticker_folder(name).alias("file"), F.lit("").alias("header"), F.col("svg").alias("text")
+    return drawings.select(
+        in_ticker_folder(name).alias("file"), F.lit("").alias("header"), F.col("svg").alias("text")
     )
-    return write_text_files(files, folder)
 
 
 def _columns(headings: dict[str, str]) -> dict[str, Column]:
@@ -165,23 +175,16 @@ def _typed(lines: DataFrame, **types: str) -> DataFrame:
     return lines.withColumns({name: F.col(name).try_cast(kind) for name, kind in types.items()})
 
 
-def _in_ticker_folder(name: Column) -> Column:
-    return F.concat(names.to_folder_name(F.col("ticker")), F.lit("/"), name)
-
-
 def _unambiguous(target: Column) -> Column:
     """A target's name for file names, with a checksum where another model's would look the same."""
     look = names.model_file_stem(F.col("ticker"), target, "")
     alike = Window.partitionBy("ticker", look)
     is_alone = F.min("target_name").over(alike) == F.max("target_name").over(alike)
-    checksum = F.format_string(" %08x ", F.crc32(F.encode("target_name", "UTF-8")))
-    return F.concat(target, F.when(is_alone, "").otherwise(checksum))
+    return F.when(is_alone, target).otherwise(with_checksum(target))
 
 
-def _write_matrices(
-    matrices: DataFrame, folder: str, input_name: Column, target_name: Column
-) -> int:
-    """Write rows of (ticker, side, dates, column_names, values), one file per row."""
+def _matrix_files(matrices: DataFrame, input_name: Column, target_name: Column) -> DataFrame:
+    """One file per row of (ticker, side, dates, column_names, values)."""
 
     def line(first: Column, others: Column) -> Column:
         return F.concat_ws(",", quoted(first), others)
@@ -191,22 +194,22 @@ def _write_matrices(
 
     name = F.when(F.col("side") == "input", input_name).otherwise(target_name)
     headings = line(F.lit(MATRIX_DAY_HEADING), F.transform("column_names", quoted))
-    files = matrices.select(
-        _in_ticker_folder(name).alias("file"),
+    return matrices.select(
+        in_ticker_folder(name).alias("file"),
         csv_header(headings).alias("header"),
         F.array_join(F.transform("dates", day_line), "\n").alias("text"),
     )
-    return write_text_files(files, folder)
 
 
-def _read(spark: SparkSession, folder: str, pattern: str, headings: dict[str, str]) -> DataFrame:
+def _read(
+    spark: SparkSession, folders: Sequence[str], pattern: str, headings: dict[str, str]
+) -> DataFrame:
     """Lines as text, with `ticker`, `file_name` and `saved_at` of their file.
 
     A file is read by one task, so `line_id` rises with the lines of each file.
     """
-    root = SharedPath(spark, folder)
     lines = spark.read.csv(
-        [str(root)] if root.exists() else [],
+        list(map(str, folders)),
         ", ".join(f"{name} string" for name in headings.values()),
         recursiveFileLookup=True,
         pathGlobFilter=pattern,

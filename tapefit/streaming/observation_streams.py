@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapefit.operators.frames import touched_groups
-from tapefit.operators.observations import TICKER_MONTH, as_cells, merge_cells, typed_rows
+from tapefit.operators.observations import TICKER_MONTH, daily_cells, merge_cells, typed_rows
 from tapefit.operators.roles import input_fill
 from tapefit.plans.loading import quarantine_lines
 from tapefit.plans.stages import fit_cells
-from tapefit.session import run_together
+from tapefit.session import materialise, run_together
 from tapefit.sources.dictionaries import catalog_fields
 from tapefit.sources.inputs import Data
 from tapefit.streaming.runner import Landing, StreamJob
@@ -22,10 +22,10 @@ def stream_daily_cells(
 ) -> DataFrame:
     """Maintain the daily cells as lines arrive. The row id picks the winners, never the arrival."""
     job = StreamJob("daily_cells", "observations", spark, data, out_dir, landing)
-    table = job.out.table("cells", month="obs_date", by_ticker=True)
+    table = job.out.table("cells", partition_by=["obs_date"], by_ticker=True)
 
-    def update(lines: DataFrame, batch_id: int) -> None:
-        cells = as_cells(typed_rows(lines))
+    def update(lines: DataFrame) -> None:
+        cells = materialise(daily_cells(typed_rows(lines)))
         run_together(
             spark,
             lambda: table.merge(cells, touched_groups(cells, "ticker", "obs_date"), merge_cells),
@@ -43,11 +43,11 @@ def stream_fill_monitor(
     job = StreamJob("fill_monitor", "observations", spark, data, out_dir, landing)
     inputs = job.inputs.roles().inputs
     absorb = _monthly_cells(job, inputs)
-    figures = job.out.table("fill", month="file_month", by_ticker=True)
+    figures = job.out.table("fill", partition_by=["file_month"], by_ticker=True)
 
-    def update(lines: DataFrame, batch_id: int) -> None:
-        touched = touched_groups(lines, *TICKER_MONTH)
-        figures.replace_groups(input_fill(absorb(lines, touched), inputs), touched)
+    def update(lines: DataFrame) -> None:
+        touched, cells = absorb(lines)
+        figures.replace_groups(input_fill(cells, inputs), touched)
 
     job.run(update)
     return figures.read()
@@ -63,12 +63,14 @@ def stream_model_refresh(
     job = StreamJob("model_refresh", "observations", spark, data, out_dir, landing)
     tickers, targets = job.inputs.tickers(), job.inputs.targets()
     absorb = _monthly_cells(job, catalog_fields(targets))
-    models = job.out.table("models", month="file_month", by_ticker=True, order=["target_name"])
+    models = job.out.table(
+        "models", partition_by=["file_month"], by_ticker=True, order=["target_name"]
+    )
     summary = [*TICKER_MONTH, "target_name", "n_inputs", "n_train", "n_test", "r2_value"]
 
-    def update(lines: DataFrame, batch_id: int) -> None:
-        touched = touched_groups(lines, *TICKER_MONTH)
-        fits = fit_cells(absorb(lines, touched), tickers, targets, TICKER_MONTH)
+    def update(lines: DataFrame) -> None:
+        touched, cells = absorb(lines)
+        fits = fit_cells(cells, tickers, targets, TICKER_MONTH)
         fits = fits.withColumn("n_inputs", F.size("input_names"))
         models.replace_groups(fits.select(*summary, "input_names", "coefficients"), touched)
 
@@ -77,19 +79,22 @@ def stream_model_refresh(
 
 
 def _monthly_cells(job: StreamJob, fields: list[str]) -> Callable[..., DataFrame]:
-    """A step that merges lines into the job's cells and returns those of the touched ticker-months.
+    """A step that merges lines into their days, and returns the touched ticker-months and cells.
 
     Only the given fields are stored, so a stream can't be resumed with more than it has kept.
     """
-    table = job.out.table("cells", month="file_month", by_ticker=True)
+    table = job.out.table("cells", partition_by=["file_month", "obs_date"], by_ticker=True)
     added = sorted(set(fields).difference(table.manifest().notes.get("fields", fields)))
     if added:
         raise ValueError(f"earlier lines of {added} were not kept; start in a new output folder")
     is_kept = F.col("field_name").isin(fields)
     resolve = functools.partial(merge_cells, keys=TICKER_MONTH)
 
-    def absorb(lines: DataFrame, touched: DataFrame) -> DataFrame:
-        cells = as_cells(typed_rows(lines).where(is_kept))
-        return table.merge(cells, touched, resolve, fields=fields)
+    def absorb(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+        cells = materialise(daily_cells(typed_rows(lines).where(is_kept), TICKER_MONTH))
+        days = touched_groups(cells, *TICKER_MONTH, "obs_date")
+        table.merge(cells, days, resolve, fields=fields)
+        touched = days.select(*TICKER_MONTH).distinct()
+        return touched, table.read_groups(touched)
 
     return absorb

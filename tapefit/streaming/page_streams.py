@@ -22,9 +22,9 @@ def stream_page_ingest(
     """
     job = StreamJob("page_ingest", "scanner_pages", spark, data, out_dir, landing)
     tickers, alerts = job.inputs.tickers(), job.inputs.alerts()
-    table = job.out.table("records", month="page_date", by_ticker=True)
+    table = job.out.table("records", partition_by=["page_date"], by_ticker=True)
 
-    def update(requests: DataFrame, batch_id: int) -> None:
+    def update(requests: DataFrame) -> None:
         found = pages.page_records(watched(pages.current_pages(requests), tickers))
         records, arrived = run_together(
             spark,
@@ -50,9 +50,9 @@ def stream_page_scoring(
     job = StreamJob("page_scoring", "scanner_pages", spark, data, out_dir, landing)
     models = Preparation(spark, data).saved_linear_models(job.shared_out)
     alerts = job.inputs.alerts()
-    table = job.out.table("scores", month="page_date")
+    table = job.out.table("scores", partition_by=["page_date"])
 
-    def update(requests: DataFrame, batch_id: int) -> None:
+    def update(requests: DataFrame) -> None:
         records = pages.page_records(pages.successful_pages(requests))
         scores = score_pages(records.where(pages.is_collected(alerts)), models)
         table.append_new(scores, ["fetch_id"], within=requests)
@@ -66,18 +66,20 @@ def stream_fetch_health(
 ) -> DataFrame:
     """Count requests, failures and empty pages per hour while pages are collected.
 
-    Spark's state store holds the running counts and the request ids seen. Each batch publishes the
-    new totals of the hours that it changed.
+    Requests are stored by day, each once, and a batch recounts only the hours that it touches.
     """
     job = StreamJob("fetch_health", "scanner_pages", spark, data, out_dir, landing)
-    table = job.out.table("hours", order=["window_start"])
+    seen = job.out.table("requests", partition_by=["fetch_day"])
+    table = job.out.table("hours", partition_by=["fetch_day"], order=["window_start"])
 
-    def update(changed_hours: DataFrame, batch_id: int) -> None:
-        hours = materialise(changed_hours)
-        table.replace_groups(hours, hours.select("window_start"))
+    def update(requests: DataFrame) -> None:
+        arrived = materialise(fetching.request_outcomes(requests))
+        seen.append_new(arrived, ["fetch_id"])
+        hours = arrived.select("fetch_day", "window_start").distinct()
+        table.replace_groups(fetching.hourly_health(seen.read_groups(hours)), hours)
 
-    job.run(update, fetching.hourly_health)
-    return table.read()
+    job.run(update)
+    return table.read().drop("fetch_day")
 
 
 def stream_collection_runs(
@@ -85,25 +87,18 @@ def stream_collection_runs(
 ) -> DataFrame:
     """Group each ticker's arriving requests into collection runs, and spot runs that broke off.
 
-    New requests are merged with the stored runs, not with all earlier requests, and a late one can
-    join two runs. As counts add up, the table notes the last batch that it holds.
+    Requests are stored by day, each once, and a batch regroups only the ticker-days it touches,
+    so a late request can join two runs. The table cuts runs at midnight; the result joins them.
     """
     job = StreamJob("collection_runs", "scanner_pages", spark, data, out_dir, landing)
-    table = job.out.table("runs", by_ticker=True, order=["started_at"])
-
-    def update(new_requests: DataFrame, batch_id: int) -> None:
-        # Even a replayed batch is read to its end, which is what commits its state.
-        spans = materialise(fetching.request_spans(new_requests))
-        if table.manifest().notes.get("batch_id") != batch_id:
-            tickers = spans.select("ticker").distinct()
-            table.merge(spans, tickers, fetching.merge_spans, batch_id=batch_id)
-
-    job.run(update, lambda requests: requests.drop("html").dropDuplicates(["fetch_id"]))
-    return table.read().selectExpr(
-        "ticker",
-        "started_at",
-        "last.fetched_at AS ended_at",
-        "n_requests",
-        "n_failed",
-        "last.failed AS broke_off",
-    )
+    seen = job.out.table("requests", partition_by=["fetch_day"])
+    table = job.out.table("runs", partition_by=["fetch_day"], by_ticker=True, order=["started_at"])
+
+    def update(requests: DataFrame) -> None:
+        arrived = materialise(fetching.with_fetch_day(requests.drop("html").distinct()))
+        seen.append_new(arrived, ["fetch_id"])
+        days = arrived.select(*fetching.TICKER_DAY).distinct()
+        table.replace_groups(fetching.daily_runs(seen.read_groups(days)), days)
+
+    job.run(update)
+    return fetching.whole_runs(table.read())

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tapefit.operators.frames import touched_groups, watched
 from tapefit.operators.results import latest_fits, monthly_top_rows, result_lines
+from tapefit.session import materialise
 from tapefit.sources.inputs import Data
 from tapefit.streaming.runner import Landing, StreamJob
 
@@ -23,11 +24,11 @@ def stream_leaderboard(
     """
     job = StreamJob("leaderboard", "past_results", spark, data, out_dir, landing)
     tickers = job.inputs.tickers()
-    current = job.out.table("current_results", month="ticker_date", by_ticker=True)
-    boards = job.out.table("boards", month="ticker_date", order=["board_rank"])
+    current = job.out.table("current_results", partition_by=["ticker_date"], by_ticker=True)
+    boards = job.out.table("boards", partition_by=["ticker_date"], order=["board_rank"])
 
-    def update(past_results: DataFrame, batch_id: int) -> None:
-        lines = result_lines(past_results)
+    def update(past_results: DataFrame) -> None:
+        lines = materialise(result_lines(past_results))
         touched = touched_groups(lines, "ticker", "ticker_date")
         current.merge(lines, touched, latest_fits)
         months = touched.select("ticker_date").distinct()

@@ -1,25 +1,25 @@
 """Reading a landing folder as a stream, and running a job's update on each batch."""
 
-import contextlib
+import json
 import math
-from collections.abc import Callable, Iterator
+import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tapefit.functions.literals import local_table
-from tapefit.session import cores, short_lived_scratch
-from tapefit.sources.filesystem import SharedPath
-from tapefit.sources.inputs import SCHEMAS, Data, Inputs
+from tapefit.session import short_lived_scratch
+from tapefit.sources.filesystem import SharedPath, leaf_files
+from tapefit.sources.inputs import SCHEMAS, Data, Inputs, column_names
 from tapefit.sources.outputs import OutputFolder
 
 REPLAY_BATCHES = 3
 MIN_REPLAY_FILES = 2 * REPLAY_BATCHES
-REPLAY_ROWS_PER_FILE = 50_000
+REPLAY_ROWS_PER_FILE = 1_000_000
 MAX_FILES_PER_BATCH = 1000
 # By default Spark would ignore a file that arrives with a modification time over a week old.
 MAX_FILE_AGE = "36500d"
-DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 @dataclass(frozen=True)
@@ -56,12 +56,8 @@ class StreamJob:
         self._table = table
         self._landing = landing or self._replay()
 
-    def run(
-        self,
-        update: Callable[[DataFrame, int], None],
-        transform: Callable[[DataFrame], DataFrame] = lambda arrivals: arrivals,
-    ) -> None:
-        """Call `update(batch, batch_id)` for each batch of arrivals, after their `transform`."""
+    def run(self, update: Callable[[DataFrame], None]) -> None:
+        """Call `update` with each batch of arrivals. After a stop, a batch may come again."""
         arrivals = (
             self._spark.readStream.schema(SCHEMAS[self._table])
             .option("maxFilesPerTrigger", self._landing.files_per_batch)
@@ -70,49 +66,39 @@ class StreamJob:
         )
         checkpoint, interval = self.out.path("checkpoint"), self._landing.interval
         writer = (
-            transform(arrivals)
-            .writeStream.outputMode("update")
-            .foreachBatch(short_lived_scratch()(update))
+            arrivals.writeStream.foreachBatch(lambda batch, _: short_lived_scratch()(update)(batch))
             .option("checkpointLocation", checkpoint)
             .trigger(**{"processingTime": interval} if interval else {"availableNow": True})
         )
-        with _state_settings(self._spark):
-            query = writer.start()
+        query = writer.start()
         try:
             query.awaitTermination()
         finally:
             query.stop()
         if not SharedPath(self._spark, checkpoint).last_match("commits/[0-9]*"):
             # Nothing has ever arrived. An empty batch creates the tables, so they can be read.
-            update(transform(local_table(self._spark, [], SCHEMAS[self._table])), -1)
+            update(local_table(self._spark, [], SCHEMAS[self._table]))
 
     def _replay(self) -> Landing:
-        """The table's own folder or, if it has too few files to make batches of, a cut-up copy."""
-        rows = self.inputs.table(self._table)
-        folder, n_files = str(self.inputs.path(self._table)), len(rows.inputFiles())
-        if n_files < REPLAY_BATCHES:
-            landing = SharedPath(self._spark, self.out.path("landing"))
-            copy = landing / self.inputs.fingerprint([self._table])[:16]
-            if not (copy / "_SUCCESS").exists():
-                file_size = min(math.ceil(rows.count() / MIN_REPLAY_FILES), REPLAY_ROWS_PER_FILE)
-                rows.write.option("maxRecordsPerFile", file_size).parquet(str(copy), mode="append")
-            folder, n_files = f"{landing}/*", len(copy.glob("*.parquet"))
-        return Landing(folder, min(math.ceil(n_files / REPLAY_BATCHES), MAX_FILES_PER_BATCH))
-
-
-@contextlib.contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """Start a stream with disk-backed state and one store per core, unless told otherwise."""
-    choices = {
-        "spark.sql.streaming.stateStore.providerClass": DISK_STATE_STORE,
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.shuffle.partitions": str(cores(spark)),
-    }
-    unset = [key for key in choices if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, choices[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+        """Land the table's new and changed files, cut into enough pieces to make batches of.
+
+        Each delivery is a numbered folder that appears at once, with the list of its source files.
+        """
+        source = self.inputs.path(self._table)
+        landing = SharedPath(self._spark, self.out.path("landing"))
+        lists = [(landing / name).read_text() for name in landing.glob("[0-9]*/_sources.json")]
+        landed = {tuple(file) for listed in lists for file in json.loads(listed)}
+        new = [file for file in leaf_files(self._spark, source).collect() if file not in landed]
+        if new:
+            reader = self._spark.read.schema(SCHEMAS[self._table])
+            if new[0].path != str(source):
+                reader = reader.option("basePath", str(source))
+            rows = reader.parquet(*(file.path for file in new)).select(*column_names(self._table))
+            file_size = min(math.ceil(rows.count() / MIN_REPLAY_FILES), REPLAY_ROWS_PER_FILE)
+            draft = landing / f"_draft-{uuid.uuid4().hex}"
+            rows.write.option("maxRecordsPerFile", file_size).parquet(str(draft))
+            (draft / "_sources.json").create_text(json.dumps(new))
+            draft.move_to(landing / f"{len(lists) + 1:08d}")
+        n_files = len(landing.glob(f"{len(lists) + bool(new):08d}/*.parquet"))
+        files_per_batch = min(math.ceil(n_files / REPLAY_BATCHES), MAX_FILES_PER_BATCH)
+        return Landing(f"{landing}/[0-9]*", max(files_per_batch, 1))

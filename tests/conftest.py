@@ -1,10 +1,18 @@
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame
 
 from tapefit.session import create_session
 from tests.awkward_data import write_awkward_tables
-from tests.support import write_tables
+from tests.support import flaws_of, write_tables
+
+
+def generated_tables(name: str) -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", returncode=4)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
 @pytest.fixture(scope="session")
@@ -19,12 +27,12 @@ def spark():
 
 @pytest.fixture(scope="session")
 def small_data():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return generated_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def sample_data():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return generated_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -58,3 +66,25 @@ def settings(spark):
             spark.conf.unset(key)
         else:
             spark.conf.set(key, value)
+
+
+@pytest.fixture
+def run_plans(monkeypatch):
+    """The plans of all that a test writes or fetches as Arrow. Each of them has to scale."""
+    plans = []
+
+    def explain_first(owner, name):
+        action = getattr(owner, name)
+
+        def explain_and_act(subject, *arguments, **options):
+            rows = subject if isinstance(subject, DataFrame) else subject._df
+            plans.append(rows._jdf.queryExecution().executedPlan().toString())
+            return action(subject, *arguments, **options)
+
+        monkeypatch.setattr(owner, name, explain_and_act)
+
+    explain_first(DataFrameWriter, "parquet")
+    explain_first(DataFrameWriter, "save")
+    explain_first(DataFrame, "toArrow")
+    yield plans
+    assert [flaw for plan in plans for flaw in flaws_of(plan)] == []

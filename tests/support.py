@@ -4,6 +4,7 @@ import contextlib
 import csv
 import datetime
 import functools
+import re
 from pathlib import Path
 from unittest import mock
 
@@ -15,9 +16,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
+from tapefit.jobs import JOBS
+from tapefit.plans import dated_runs
 from tapefit.sources.filesystem import SharedPath
 from tapefit.sources.inputs import SCHEMAS
-from tapefit.sources.stored_table import StoredTable
+from tapefit.sources.outputs import read_output
 from tapefit.statements import statement
 
 ARROW_TYPES = {
@@ -28,6 +31,22 @@ ARROW_TYPES = {
     "date": pa.date32(),
     "timestamp": pa.timestamp("us", "UTC"),
 }
+UNSCALABLE = {
+    "pairs every row with every other": r"CartesianProduct|BroadcastNestedLoopJoin",
+    "sorts or windows in one task": r"Sort \[[^\n]*\n[^\n]*Exchange SinglePartition",
+    "calls Python row by row": r"BatchEvalPython",
+    "parses days inside a filter": r"Filter [^\n]*cast\(ticker_date#\d+ as binary",
+}
+
+
+def flaws_of(plan: str) -> list[str]:
+    """The steps of a physical plan that wouldn't scale."""
+    return [flaw for flaw, pattern in UNSCALABLE.items() if re.search(pattern, plan)]
+
+
+def dated(name: str):
+    """A job, on the days of the test tables if it would otherwise work on today."""
+    return getattr(dated_runs, name, JOBS[name])
 
 
 def utc(text: str) -> datetime.datetime:
@@ -103,7 +122,7 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
 
 def stored(spark, folder) -> DataFrame:
     """The current rows of an output table."""
-    return StoredTable(spark, folder).read()
+    return read_output(spark, folder)
 
 
 def csv_rows(path: Path) -> list[list[str]]:

@@ -30,19 +30,27 @@ def test_from_csv_files_alone_to_a_fitted_model(spark, run, tmp_path, capsys):
     places = ["--data", tmp_path / "data", "--out", tmp_path / "out"]
     lists = ["--watchlist", watchlist, "--catalog", catalog]
     run("fit_target_regressions", *places, *lists, "--month", "202109", "--export-csv")
-    results = stored(spark, tmp_path / "out/linear_results")
+    results = stored(spark, tmp_path / "out/linear_results/scope=202109")
     assert_same_rows(results, [("T", "Gap_Max", "Up, fast", "202109", 7, 3, 1, 1, 1)])
     assert (tmp_path / "out/tickers/T/T_InputToTarget_202109_regr_results.csv").exists()
     run("show", tmp_path / "out/linear_results")
     assert "Up, fast" in capsys.readouterr().out
 
 
-def test_a_report_is_stored_under_its_name(spark, run, small_data, tmp_path, capsys):
+def test_a_report_is_stored_under_its_name(spark, run, small_data, tmp_path):
     run("watchlist_coverage", "--data", small_data, "--out", tmp_path)
-    report = stored(spark, tmp_path / "watchlist_coverage")
+    report = spark.read.parquet(str(tmp_path / "watchlist_coverage"))
     assert_same_rows(report, stated(small_data, "watchlist_coverage"))
-    run("folders", tmp_path / "watchlist_coverage")
-    assert_same_rows(spark.read.parquet(*capsys.readouterr().out.splitlines()), report)
+
+
+def test_the_folders_of_a_merged_table_serve_other_tools(spark, run, small_data, tmp_path, capsys):
+    run("upsert_result_files", "--data", small_data, "--out", tmp_path)
+    table = tmp_path / "current_results"
+    run("folders", table)
+    rows = spark.read.option("basePath", str(table)).parquet(*capsys.readouterr().out.splitlines())
+    expected = stated(small_data, "upsert_result_files")
+    rows = rows.withColumn("ticker_date", rows.ticker_date.cast("string"))
+    assert_same_rows(rows.select(expected.column_names), expected)
 
 
 @pytest.mark.parametrize(

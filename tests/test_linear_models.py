@@ -5,13 +5,25 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from tapefit.plans import linear_models, model_upkeep, role_features, whole_runs
-from tapefit.sources.stored_table import StoredTable
+from tapefit.numerics import linear
+from tapefit.plans import dated_runs, linear_models, model_upkeep, preparation, role_features
+from tapefit.plans.file_exchange import fit_matrix_files
 from tapefit.statements import statement
 from tapefit.streaming import observation_streams, page_streams
 from tests import brute_force as plain
 from tests.brute_force import history_matrices, linear_fits, root, snap
-from tests.support import assert_same_rows, observation_lines, sql, stated, utc, write_tables
+from tests.support import (
+    assert_same_rows,
+    observation_lines,
+    sql,
+    stated,
+    stored,
+    to_pandas,
+    utc,
+    write_tables,
+)
+
+pytestmark = pytest.mark.usefixtures("run_plans")
 
 
 def test_fit_target_regressions(spark, data):
@@ -83,7 +95,7 @@ def test_refit_changed_tickers(spark, data):
         for name, weight in zip(m.names, weights)
     ]
     assert {row[3] for row in expected} == {True, False}
-    assert_same_rows(model_upkeep.refit_changed_tickers(spark, data), expected)
+    assert_same_rows(dated_runs.refit_changed_tickers(spark, data), expected)
 
 
 def test_pages_to_leaderboard(spark, data):
@@ -98,7 +110,45 @@ def test_pages_to_leaderboard(spark, data):
         if r2 is not None and 0 < root(r2) < 1 - 1e-9
     ]
     assert expected
-    assert_same_rows(whole_runs.pages_to_leaderboard(spark, data), expected)
+    assert_same_rows(dated_runs.pages_to_leaderboard(spark, data), expected)
+
+
+def test_collect_and_fit_history(spark, data):
+    from_pages = f"""SELECT *, record_no + 1e19::HUGEINT AS row_id,
+            strptime(right(ticker_date, 8), '%Y%m%d')::DATE AS obs_date
+        FROM ({statement("collect_month_observations")})"""
+    from_pages = from_pages.replace(
+        "FROM scanner_pages", "FROM (FROM scanner_pages WHERE page_date <= '2021-11-03')"
+    )
+    history = f"""{from_pages} UNION ALL BY NAME
+        FROM ({statement("replace_month_downloads")})
+        ANTI JOIN ({from_pages}) USING (ticker, file_month)"""
+    query = statement("prepare_target_matrices").replace(statement("load_observations"), history)
+    collected = sql(data, from_pages).to_pandas()
+    page_days = collected.groupby("ticker").obs_date.agg(set)
+    expected = [
+        (*m.key, name, f"{m.dates[0]:%Y%m}", m.dates[-1])
+        + (len(page_days.get(m.key[0], set()).intersection(m.dates)),)
+        + (m.n_train, m.n_test, snap(weight, 1e-6), root(r2))
+        for m, (weights, _), r2 in linear_fits(plain.matrices_of(data, query))
+        for name, weight in zip(m.names, weights)
+    ]
+    assert {row[5] > 0 for row in expected} == {True, False}
+    assert_same_rows(dated_runs.collect_and_fit_history(spark, data), expected)
+
+
+def test_exported_matrices_give_the_fits_of_their_month(spark, data, tmp_path):
+    days = preparation.prepare_month_matrices(spark, data, tmp_path, month="202109")
+    orders = {row[:2]: row.input_names for row in days.collect()}
+    expected = [
+        (ticker, target, name, orders[ticker, target].index(name) + 1, target.removesuffix("_Max"))
+        + (f"{m.dates[0]:%Y%m}", m.n_train, m.n_test, snap(weight, 1e-6), root(r2))
+        for m, (weights, _), r2 in linear_fits(plain.month_matrices(data))
+        for ticker, month, target in [m.key]
+        for name, weight in zip(m.names, weights)
+        if month == "202109"
+    ]
+    assert_same_rows(fit_matrix_files(spark, data, tmp_path), expected)
 
 
 def page_scores(data):
@@ -154,7 +204,7 @@ def worked_example(tmp_path_factory):
     lines = []
     for number, (rising, turning) in enumerate(zip(RISING, TURNING), 1):
         day = 20210900 + number
-        alerts = {"x": number, "twice x": 2 * number, "zero": 0, "huge": f"1.{number}e308"}
+        alerts = {"x": number, "twice x": 2 * number, "zero": 0, "huge": f"{3 * number - 13}e307"}
         filters = dict.fromkeys(["plain", "redundant", "overflowing"], rising)
         filters["turning"] = turning
         lines += [(day, name, value, None, None) for name, value in alerts.items()]
@@ -175,6 +225,7 @@ def test_worked_example_weights_and_scores(spark, worked_example):
         results.select("target_name", "input_name", "n_test", "coefficient", "r2", "r2_value"),
         [
             ("plain", "x", 3, 1.018475, 0.815871, 0.903256),
+            ("overflowing", "huge", 3, 1.018475, 0.815871, 0.903256),
             ("redundant", "x", 3, 0.509237, 0.815871, 0.903256),
             ("redundant", "twice x", 3, 0.509237, 0.815871, 0.903256),
             ("redundant", "zero", 3, 0.0, 0.815871, 0.903256),
@@ -191,8 +242,29 @@ def test_worked_example_predictions(spark, worked_example):
     assert [day.predicted for day in days] == pytest.approx([17.428571, 19.464286, 21.5])
 
 
-def test_a_model_that_breaks_down_is_reported_and_stops_nothing(spark, worked_example, tmp_path):
+def test_values_near_the_largest_number_are_standardised(spark, worked_example):
+    cells = preparation.standardised_split_cells(spark, worked_example)
+    huge = to_pandas(cells.where("input_name = 'huge'")).sort_values("day_no")
+    assert huge.x_mean.tolist() == pytest.approx([3.5e307] * 10)
+    assert huge.x_scaled.tolist() == pytest.approx((np.arange(10) - 4.5) / np.sqrt(8.25))
+
+
+def test_a_model_that_breaks_down_is_reported_and_stops_nothing(
+    spark, worked_example, tmp_path, monkeypatch
+):
+    solve = linear.least_squares
+
+    def fail_on_several_inputs(x, y):
+        if len(x) > 1:
+            raise np.linalg.LinAlgError("failed on purpose")
+        return solve(x, y)
+
+    monkeypatch.setattr(linear, "least_squares", fail_on_several_inputs)
     results = linear_models.fit_target_regressions(spark, worked_example, tmp_path)
     assert results.select("target_name").distinct().count() == 3
-    report = StoredTable(spark, tmp_path / "reports/unfitted_models").read()
-    assert_same_rows(report, [("T", "overflowing", 10, "fit_failed")])
+    report = stored(spark, tmp_path / "reports/unfitted_models")
+    assert_same_rows(report, [("T", "redundant", 10, "fit_failed")])
+
+    by_month = model_upkeep.monthly_model_backfill(spark, worked_example)
+    without_figures = by_month.where("coefficient IS NULL AND r2_value IS NULL").collect()
+    assert [row.target_name for row in without_figures] == ["redundant"] * 3

@@ -5,7 +5,7 @@ import io
 import re
 
 import pytest
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapefit.functions.parsing import trailing_digits
@@ -15,14 +15,7 @@ from tapefit.operators.observations import as_cells
 from tapefit.operators.regression import fit_least_squares
 from tapefit.plans.stages import Preparation
 from tapefit.sources import inputs
-from tests.support import assert_same_rows, stated
-
-UNSCALABLE = {
-    "pairs every row with every other": r"CartesianProduct|BroadcastNestedLoopJoin",
-    "sorts or windows in one task": r"Sort \[[^\n]*\n[^\n]*Exchange SinglePartition",
-    "calls Python row by row": r"BatchEvalPython",
-    "parses days inside a filter": r"Filter [^\n]*cast\(ticker_date#\d+ as binary",
-}
+from tests.support import UNSCALABLE, assert_same_rows, dated, flaws_of, spreadsheet_csv, stated
 
 
 def plan_of(rows: DataFrame, mode: str = "simple") -> str:
@@ -31,25 +24,9 @@ def plan_of(rows: DataFrame, mode: str = "simple") -> str:
     return text.getvalue()
 
 
-@pytest.fixture
-def written_plans(monkeypatch):
-    """The plans of all tables that are written during a test."""
-    plans, write = [], DataFrameWriter.parquet
-
-    def explain_and_write(writer, *arguments, **options):
-        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
-        write(writer, *arguments, **options)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
-    return plans
-
-
 @pytest.mark.parametrize("name", JOBS)
-def test_job_plans_scalable_steps_and_takes_empty_tables(spark, empty_data, written_plans, name):
-    result = JOBS[name](spark, empty_data)
-    for plan in [*written_plans, plan_of(result)]:
-        assert [flaw for flaw, pattern in UNSCALABLE.items() if re.search(pattern, plan)] == []
-    assert result.collect() == []
+def test_job_plans_scalable_steps_and_takes_empty_tables(spark, empty_data, run_plans, name):
+    assert dated(name)(spark, empty_data).toArrow().num_rows == 0
 
 
 def test_unscalable_steps_are_recognised(spark, small_data):
@@ -57,7 +34,7 @@ def test_unscalable_steps_are_recognised(spark, small_data):
     flawed = numbers.crossJoin(spark.range(9)).select(F.udf(str, useArrow=False)("place"), "id")
     lines = inputs.Inputs(spark, small_data).table("observations")
     plans = plan_of(flawed) + plan_of(lines.where(trailing_digits(F.col("ticker_date")) > 0))
-    assert all(re.search(pattern, plans) for pattern in UNSCALABLE.values())
+    assert flaws_of(plans) == list(UNSCALABLE)
 
 
 def test_fitting_scans_once_and_filters_before_it_shuffles(spark, small_data):
@@ -72,23 +49,31 @@ def test_fitting_scans_once_and_filters_before_it_shuffles(spark, small_data):
     assert steps[:3] + steps[steps.index("LeftSemi") :][:2] == expected
 
 
-@pytest.mark.parametrize("short_watchlist", [2, 3])
-def test_a_short_watchlist_reaches_the_scan(spark, awkward_data, monkeypatch, short_watchlist):
-    monkeypatch.setattr(inputs, "SHORT_WATCHLIST", short_watchlist)
-    of_three = inputs.Inputs(spark, awkward_data, list_name="other")
-    profile = JOBS["column_fill_profile"](spark, of_three)
-    assert ("In(ticker, [AAA,FIVE,HOT])" in plan_of(profile, "formatted")) == (short_watchlist == 3)
+@pytest.mark.parametrize("n_others", [0, 1000])
+def test_a_watchlist_of_any_length_reaches_the_scan(spark, awkward_data, tmp_path, n_others):
+    others = [f"FIVE{number}" for number in range(n_others)]
+    watchlist = spreadsheet_csv(tmp_path / "list.csv", "Ticker", "AAA", "FIVE", "HOT", *others)
+    profile = JOBS["column_fill_profile"](spark, inputs.Inputs(spark, awkward_data, watchlist))
+    pushed = "And(GreaterThanOrEqual(ticker,HOT),LessThanOrEqual(ticker,HOT))"
+    assert pushed in plan_of(profile, "formatted")
     everyone = stated(awkward_data, "column_fill_profile").to_pandas()
     assert_same_rows(profile, everyone[everyone.ticker.isin(["AAA", "FIVE", "HOT"])])
 
 
+def test_one_month_of_the_typed_table_is_a_partition_filter(spark, small_data, tmp_path):
+    JOBS["load_observations"](spark, small_data, tmp_path)
+    typed = inputs.Inputs(spark, small_data, typed_table=str(tmp_path / "typed_observations"))
+    plan = plan_of(Preparation(spark, typed, "202109").rows(), "formatted")
+    assert re.search(r"PartitionFilters: \[[^\n]*file_month[^\n]*202109", plan)
+
+
 def test_pages_are_parsed_without_python(spark, small_data):
     assert "Python" not in plan_of(JOBS["extract_page_records"](spark, small_data))
 
 
 @pytest.mark.parametrize("name", ["refetch_backlog", "watchlist_coverage"])
-def test_jobs_about_requests_read_no_page_bodies(spark, small_data, written_plans, name):
-    plans = [plan_of(JOBS[name](spark, small_data)), *written_plans]
+def test_jobs_about_requests_read_no_page_bodies(spark, small_data, run_plans, name):
+    plans = [plan_of(dated(name)(spark, small_data)), *run_plans]
     assert not any("html" in plan for plan in plans)
 
 

@@ -1,11 +1,13 @@
 """Pooled models, fitted from sums, agree with fitting all days at once."""
 
 import numpy as np
+import pytest
 
 from tapefit.plans import pooled_models
-from tapefit.sources.stored_table import StoredTable
 from tests.brute_force import fit, pools, r2, score, snap
-from tests.support import assert_same_rows, to_pandas
+from tests.support import assert_same_rows, stored, to_pandas
+
+pytestmark = pytest.mark.usefixtures("run_plans")
 
 
 def test_pooled_target_regressions(spark, data):
@@ -48,7 +50,7 @@ def test_nonlinear_models_cover_all_test_days_and_keep_up_with_linear_ones(spark
         for m in models:
             days += [(*m.key, *day) for day in zip(m.dates, m.y)][m.n_train :]
     assert_same_rows(rows.drop(columns="predicted_scaled"), days)
-    saved = StoredTable(spark, tmp_path / "pooled_spline_models").read()
+    saved = stored(spark, tmp_path / "pooled_spline_models")
     assert saved.count() == rows.target_name.nunique()
 
 

@@ -1,23 +1,34 @@
 """What batch jobs do when they run again: after a stop, with late data, or for another list."""
 
+import datetime
+
+import pyarrow.parquet as pq
 import pytest
 
-from tapefit.plans import linear_models, loading, model_upkeep, preparation, reporting, whole_runs
+from tapefit.plans import dated_runs, linear_models, loading, model_upkeep, preparation, reporting
+from tapefit.plans.model_search import search_target_models
 from tapefit.plans.role_features import prepare_role_matrices
+from tapefit.plans.whole_runs import collect_and_fit_history
 from tapefit.sources.inputs import Inputs
 from tapefit.sources.stored_table import BUCKETS_SETTING, StoredTable
 from tests.support import (
+    arrow_table,
     assert_same_rows,
+    csv_rows,
     observation_lines,
+    page,
     spreadsheet_csv,
     sql,
     stated,
     stopping_at,
     stored,
     to_pandas,
+    utc,
     write_tables,
 )
 
+pytestmark = pytest.mark.usefixtures("run_plans")
+
 CATALOG = [(1, "Gap", "Peak"), (2, "Gap", "Dip"), (3, "Level", "Peak")]
 
 
@@ -71,11 +82,11 @@ def test_a_stopped_merge_replaces_nothing_and_can_be_repeated(spark, awkward_dat
 
 def test_a_stopped_month_run_resumes_without_redoing_stages(spark, awkward_data, tmp_path):
     with stopping_at("matrices", version=1):
-        whole_runs.pages_to_leaderboard(spark, awkward_data, tmp_path)
+        dated_runs.pages_to_leaderboard(spark, awkward_data, tmp_path)
     with stopping_at("leaderboard", version=1):
-        whole_runs.pages_to_leaderboard(spark, awkward_data, tmp_path)
-    resumed = whole_runs.pages_to_leaderboard(spark, awkward_data, tmp_path)
-    assert_same_rows(resumed, whole_runs.pages_to_leaderboard(spark, awkward_data))
+        dated_runs.pages_to_leaderboard(spark, awkward_data, tmp_path)
+    resumed = dated_runs.pages_to_leaderboard(spark, awkward_data, tmp_path)
+    assert_same_rows(resumed, dated_runs.pages_to_leaderboard(spark, awkward_data))
 
     month = tmp_path / "months/202110"
     attempts = {stage.name: len(list(stage.glob("v*"))) for stage in month.iterdir()}
@@ -86,6 +97,80 @@ def test_a_stopped_month_run_resumes_without_redoing_stages(spark, awkward_data,
     assert reasons["AAA", "Self"] == "no_target_rows"
     assert ("AAA", "Gap (%)") not in reasons
 
+    parts = sorted(tmp_path.glob("tickers/202110_*_Combined.csv/part-*"))
+    ranked = [(float(line[3]), float(line[6])) for part in parts for line in csv_rows(part)[1:]]
+    assert ranked == sorted(resumed.select("r2_value", "coeff_abs").collect(), reverse=True)
+
+
+def test_the_history_fit_follows_new_pages_and_holds_back_broken_months(spark, tmp_path):
+    def request(fetch_id, day, status=200):
+        body = page(("Peak", day % 3), ("Gap", day, 0))
+        return fetch_id, "A", datetime.date(2021, 10, day), utc("2021-10-20"), status, body
+
+    def fitted(requests, last_day):
+        pq.write_table(arrow_table("scanner_pages", requests), f"{data}/scanner_pages.parquet")
+        run_day = datetime.date(2021, 10, last_day)
+        [fit] = collect_and_fit_history(spark, data, tmp_path, run_day=run_day).collect()
+        return fit.n_train + fit.n_test, fit.n_collected, fit.last_date.day
+
+    lines = days(20210901, 10, "Peak", "Gap") + days(20211011, 5, "Peak", "Gap")
+    data = model_data(tmp_path / "data", observation_lines("A", lines))
+    pq.write_table(arrow_table("alert_names", [("Peak",)]), f"{data}/alert_names.parquet")
+    requests = [request(day, day) for day in range(1, 5)]
+    assert fitted(requests, last_day=2) == (12, 2, 2)
+    assert fitted(requests, last_day=9) == (14, 4, 4)
+    assert fitted([*requests, request(5, 5), request(6, 6, 503)], last_day=9) == (14, 4, 4)
+    held_back = stored(spark, tmp_path / "reports/failed_days")
+    assert_same_rows(held_back, [("A", "202110", datetime.date(2021, 10, 6))])
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (linear_models.fit_target_regressions, "linear_results"),
+        (linear_models.regression_predictions, "linear_predictions"),
+        (search_target_models, "search_results"),
+    ],
+)
+def test_a_run_for_one_month_keeps_the_others_in_plain_parquet(spark, tmp_path, job, table):
+    lines = days(20210801, 10, "Peak", "Gap") + days(20210901, 10, "Peak", "Gap")
+    data = model_data(tmp_path / "data", observation_lines("A", lines))
+    months = ["202108", "202109", "202109"]
+    counts = {int(month): job(spark, data, tmp_path, month=month).count() for month in months}
+    everything = spark.read.parquet(str(tmp_path / table))
+    assert all(counts.values()) and dict(everything.groupBy("scope").count().collect()) == counts
+
+
+def test_a_revision_of_equal_size_deep_in_a_table_is_refitted(spark, tmp_path):
+    data = tmp_path / "data"
+    file = data / "observations.parquet/file_month=202109/lines.parquet"
+    file.parent.mkdir(parents=True)
+    pq.write_table(arrow_table("watchlists", [("list", "A")]), data / "watchlists.parquet")
+    pq.write_table(arrow_table("field_catalog", CATALOG), data / "field_catalog.parquet")
+    sizes, weights = [], []
+    for lows in (range(10), range(9, -1, -1)):
+        lines = [
+            (20210901 + day, name, day, low, None)
+            for day, low in enumerate(lows)
+            for name in ("Peak", "Gap")
+        ]
+        rows = arrow_table("observations", observation_lines("A", lines))
+        pq.write_table(rows.drop_columns("file_month"), file, compression="none")
+        sizes.append(file.stat().st_size)
+        [fit] = linear_models.fit_target_regressions(spark, data, tmp_path).collect()
+        weights.append(fit.coefficient)
+    assert sizes[0] == sizes[1] and weights == pytest.approx([1, -1])
+
+
+def test_each_tickers_series_stays_together_and_in_order(spark, sample_data, tmp_path, settings):
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    reporting.prediction_chart_series(spark, sample_data, tmp_path)
+    parts = sorted(tmp_path.glob("chart_series/part-*"))
+    rows = pq.read_table(parts, columns=["ticker", "target_no", "obs_date", "row_id"])
+    assert len(parts) > 1
+    assert rows == rows.sort_by([(name, "ascending") for name in rows.column_names])
+
 
 def test_fitting_reads_prepared_matrices_until_the_data_changes(spark, tmp_path):
     data, out = tmp_path / "data", tmp_path / "out"
@@ -93,7 +178,7 @@ def test_fitting_reads_prepared_matrices_until_the_data_changes(spark, tmp_path)
     lines += observation_lines("B", days(20210901, 3, "Peak", "Gap"), first_id=100)
     preparation.prepare_target_matrices(spark, model_data(data, lines), out)
     assert linear_models.fit_target_regressions(spark, data, out).count() == 2
-    assert version(spark, out / "matrices") == 1
+    assert version(spark, out / "matrices/scope=history") == 1
     assert stored(spark, out / "reports/unprepared_models").count() == 3
     assert_same_rows(
         stored(spark, out / "reports/unfitted_models"),
@@ -141,7 +226,7 @@ def test_refitting_inserts_updates_and_deletes_only_for_changed_tickers(spark, t
     new += observation_lines("C", days(20211001, 10, "Peak", "Gap"), 300, saved_at="2021-10-20")
     with stopping_at("refitted_results", version=2):
         data = model_data(tmp_path / "first", old + unchanged + new)
-        model_upkeep.refit_changed_tickers(spark, data, tmp_path)
+        dated_runs.refit_changed_tickers(spark, data, tmp_path)
     first = stored(spark, tmp_path / "refitted_results").collect()
     assert sorted(row[:3] for row in first) == [
         ("A", "Gap", "Peak"),
@@ -152,7 +237,7 @@ def test_refitting_inserts_updates_and_deletes_only_for_changed_tickers(spark, t
     # Without B's rows, its model can only still be there if it isn't fitted again.
     data = model_data(tmp_path / "second", old + new)
     for _ in range(2):
-        final = model_upkeep.refit_changed_tickers(spark, data, tmp_path).collect()
+        final = dated_runs.refit_changed_tickers(spark, data, tmp_path).collect()
         assert sorted(row[:5] for row in final) == [
             ("A", "Gap", "Dip", True, 20),
             ("A", "Level", "Peak", True, 6),
@@ -161,19 +246,25 @@ def test_refitting_inserts_updates_and_deletes_only_for_changed_tickers(spark, t
         ]
 
 
-def test_the_backfill_skips_finished_months_and_reruns_a_named_one(spark, tmp_path):
-    def backfill(name, n_days, **options):
-        lines = days(20210701, n_days, "Peak", "Gap") + days(20210801, n_days, "Peak", "Gap")
-        data = model_data(tmp_path / name, observation_lines("A", lines))
+def test_the_backfill_skips_unchanged_months_and_refits_grown_and_named_ones(spark, tmp_path):
+    table = StoredTable(spark, tmp_path / "out/monthly_results")
+
+    def backfill(name, in_july, in_august, **options):
+        lines = observation_lines("A", days(20210701, in_july, "Peak", "Gap"))
+        lines += observation_lines("A", days(20210801, in_august, "Peak", "Gap"), first_id=100)
+        data = model_data(tmp_path / name, lines)
         rows = model_upkeep.monthly_model_backfill(spark, data, tmp_path / "out", **options)
         return {row.file_month: row.n_train + row.n_test for row in rows.collect()}
 
     with stopping_at("monthly_results", version=2):
-        backfill("stopped", 10, months_per_step=1)
-    assert backfill("restarted", 12) == {"202107": 10, "202108": 12}
-    assert backfill("nothing to do", 14) == {"202107": 10, "202108": 12}
-    assert backfill("july again", 16, month="202107") == {"202107": 16, "202108": 12}
-    assert backfill("august too short", 3, month="202108") == {"202107": 16}
+        backfill("stopped", 10, 10, months_per_step=1)
+    [july] = table.folders()
+    assert backfill("restarted", 10, 10) == {"202107": 10, "202108": 10}
+    assert backfill("nothing to do", 10, 10) and table.manifest().version == 2
+    assert backfill("august grew", 10, 20) == {"202107": 10, "202108": 20}
+    assert july in table.folders()
+    assert backfill("july again", 16, 12, month="202107") == {"202107": 16, "202108": 20}
+    assert backfill("august too short", 10, 3, month="202108") == {"202107": 16}
 
 
 @pytest.mark.parametrize("threshold", [0, 1, -0.5, float("nan")])

@@ -4,13 +4,15 @@ import pytest
 
 from tapefit.jobs import JOBS
 from tapefit.statements import has_statement
-from tests.support import assert_same_rows, stated
+from tests.support import assert_same_rows, dated, stated
+
+pytestmark = pytest.mark.usefixtures("run_plans")
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if has_statement(name)])
 def test_job_matches_its_statement(spark, data, name):
     expected = stated(data, name)
-    actual = JOBS[name](spark, data).toArrow()
+    actual = dated(name)(spark, data).toArrow()
     assert expected.num_rows > 0
     assert [kind.id for kind in actual.schema.types] == [kind.id for kind in expected.schema.types]
     assert_same_rows(actual, expected)

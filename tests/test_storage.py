@@ -15,9 +15,11 @@ from tapefit.functions.literals import local_table
 from tapefit.operators.ranking import exact_medians, number_rows
 from tapefit.sources import stored_table
 from tapefit.sources.dictionaries import allowed_alerts
-from tapefit.sources.stored_table import BUCKETS_SETTING, StoredTable
+from tapefit.sources.filesystem import SharedPath
+from tapefit.sources.part_folder import PartFolder
+from tapefit.sources.stored_table import BUCKET_BYTES_SETTING, BUCKETS_SETTING, StoredTable
 from tapefit.sources.text_files import write_text_files
-from tests.support import assert_same_rows, stopping_at
+from tests.support import Stop, assert_same_rows, stopping_at
 
 START = [(f"T{n}", month, n) for n in range(12) for month in ("202108", "202109", "", "n/a")]
 
@@ -30,7 +32,8 @@ def rows(spark):
 @pytest.fixture(params=[1, 4], ids=lambda buckets: f"{buckets} buckets")
 def table(request, spark, settings, tmp_path, rows):
     settings(BUCKETS_SETTING, str(request.param))
-    table = StoredTable(spark, tmp_path / "table", month="month", by_ticker=True, order=["value"])
+    layout = {"partition_by": ["month"], "by_ticker": True, "order": ["value"]}
+    table = StoredTable(spark, tmp_path / "table", **layout)
     table.overwrite(rows(*START))
     # The table must go on with the number of buckets that it was created with.
     settings(BUCKETS_SETTING, "7")
@@ -72,7 +75,7 @@ def test_only_old_versions_of_the_same_run_are_removed(spark, tmp_path, rows):
     table = StoredTable(spark, tmp_path)
     for value in range(4):
         table.overwrite(rows(("this run", "", value)))
-    assert sorted(folder.name[:2] for folder in tmp_path.glob("v*")) == ["v1", "v4", "v5"]
+    assert sorted(folder.name[len("version=")] for folder in tmp_path.glob("v*")) == [*"145"]
     assert sorted(int(file.stem) for file in tmp_path.glob("_manifests/*.json")) == [1, 4, 5]
 
 
@@ -126,6 +129,43 @@ def test_files_are_sorted_by_ticker_and_order(table, rows):
         assert file == file.sort_by([("ticker", "ascending"), ("value", "ascending")])
 
 
+def test_buckets_follow_the_bytes_of_a_table(table, rows, settings):
+    before = table.manifest()
+    settings(BUCKET_BYTES_SETTING, str(sum(before.folders.values()) // 4 // 8 + 1))
+    changed = rows(("T1", "202109", 1))
+    table.replace_groups(changed, changed.drop("value"))
+    assert table.manifest().buckets == 8
+    assert_same_rows(table.read(), START)
+    assert_same_rows(table.read_groups(changed.drop("value")), changed)
+
+
+def test_a_plain_folder_stays_readable_as_reruns_shrink_or_stop(spark, tmp_path):
+    def numbers():
+        return sorted(row.id for row in spark.read.parquet(str(tmp_path)).collect())
+
+    PartFolder(spark, tmp_path).replace(spark.range(0, 40, numPartitions=4))
+    PartFolder(spark, tmp_path).replace(spark.range(50, 60, numPartitions=2))
+    assert numbers() == pq.read_table(tmp_path)["id"].to_pylist() == list(range(50, 60))
+
+    move_to = SharedPath.move_to
+
+    def stop_at_second_part(part, target):
+        if str(target).endswith(f"{tmp_path.name}/part-000001.parquet"):
+            raise Stop
+        move_to(part, target)
+
+    with mock.patch.object(SharedPath, "move_to", stop_at_second_part), pytest.raises(Stop):
+        PartFolder(spark, tmp_path).replace(spark.range(70, 79, numPartitions=3))
+    assert PartFolder(spark, tmp_path).exists() and numbers() == list(range(70, 79))
+
+
+def test_a_loop_keeps_only_its_latest_copy(spark):
+    store = session.RollingCopy()
+    first = store(spark.range(3))
+    file = Path(first.inputFiles()[0].removeprefix("file://"))
+    assert store(first.union(first)).count() == 6 and not file.exists()
+
+
 def test_lineage_is_cut_in_the_shared_folder(spark):
     shared = session.shared_folder(spark).removeprefix("file:")
     files = session.materialise(spark.range(3)).inputFiles()

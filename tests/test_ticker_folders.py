@@ -6,9 +6,12 @@ from xml.etree import ElementTree
 import pytest
 
 from tapefit.plans import linear_models, model_search, preparation, reporting, role_features
-from tapefit.plans.file_exchange import import_ticker_folders, read_observation_files
+from tapefit.plans.file_exchange import (
+    fit_matrix_files,
+    import_ticker_folders,
+    read_observation_files,
+)
 from tapefit.plans.whole_runs import observations_to_charts
-from tapefit.sources import ticker_folders
 from tapefit.sources.inputs import Inputs
 from tests import brute_force as plain
 from tests.support import (
@@ -113,6 +116,79 @@ def test_exported_results_and_predictions_come_back_by_import(spark, tiny_data,
     )
 
 
+def test_searched_predictions_do_not_take_the_place_of_linear_ones(spark, tiny_data, tmp_path):
+    linear_models.regression_predictions(spark, tiny_data, tmp_path, export_csv=True)
+    linear = {file: file.stat().st_mtime_ns for file in tmp_path.glob("tickers/B.B/*")}
+    model_search.searched_model_predictions(spark, tiny_data, tmp_path, export_csv=True)
+    assert all(file.stat().st_mtime_ns == written_at for file, written_at in linear.items())
+    assert len(list(tmp_path.glob("tickers/B.B/*PREDICTIONS_search.csv"))) == len(linear) == 3
+
+
+def test_a_model_that_no_longer_qualifies_leaves_no_rows_in_its_files(spark, tiny_data, tmp_path):
+    def lines_after(data):
+        preparation.prepare_target_matrices(spark, data, tmp_path, export_csv=True)
+        linear_models.fit_target_regressions(spark, data, tmp_path, export_csv=True)
+        linear_models.regression_predictions(spark, data, tmp_path, export_csv=True)
+        return [len(csv_rows(file)) - 1 for file in sorted(tmp_path.glob("tickers/B.B/*"))]
+
+    at_first = lines_after(tiny_data)
+    assert len(at_first) == 10 and all(at_first)
+    assert lines_after(write_tables(tmp_path / "other", watchlists=[("list", "C")])) == at_first
+    assert lines_after(write_tables(tmp_path / "gone", watchlists=[("list", "B.B")])) == [0] * 10
+
+
+def test_very_long_target_names_get_files_of_their_own(spark, tmp_path):
+    targets = [f"{'long ' * 30}{middle}{' name' * 30}" for middle in "AB"]
+    lines = [
+        (20210900 + day, name, day, day * number, None)
+        for day in range(1, 11)
+        for number, name in enumerate(["Peak", *targets])
+    ]
+    data = write_tables(
+        tmp_path / "data",
+        observations=observation_lines("T", lines),
+        watchlists=[("list", "T")],
+        field_catalog=[(number, name, "Peak") for number, name in enumerate(targets)],
+    )
+    preparation.prepare_month_matrices(spark, data, tmp_path)
+    fits = fit_matrix_files(spark, data, tmp_path).select("target_name", "target_field")
+    assert_same_rows(fits, list(zip(targets, targets)))
+    assert len(list(tmp_path.glob("tickers/T/*PREDICTIONS.csv"))) == 2
+
+
+def test_hand_made_matrix_files_are_paired_by_day_and_fitted(spark, tmp_path):
+    folder, days = tmp_path / "old files/T.X", range(1, 11)
+    inputs = [f"202109{day:02d},{day}," for day in reversed(days)]
+    inputs += ["20210931,1,1", "20210911,1,1"]
+    lows = [f'"202109{day:02d}","{30 - 2 * day}"' for day in days]
+    for name in ("Gap", "Short", "Half"):
+        header = 'DATE_VALUE,"Up, ""fast""\nσ", Blank'
+        spreadsheet_csv(folder / f"TX{name}InputVar.csv", header, *inputs)
+    (folder / "TXGapOutputVar.csv").write_text("\n".join(['"DATE_VALUE","Gap%"', *lows, ""]))
+    spreadsheet_csv(folder / "TXShortOutputVar.csv", "DATE_VALUE,Short", *lows[:3])
+    targets = ["Gap%", "Gap$", "Short", "Half", "Absent"]
+    lists = Inputs(
+        spark,
+        tmp_path / "no tables",
+        watchlist_csv=spreadsheet_csv(tmp_path / "list.csv", "Ticker", "T.X", "T.X"),
+        catalog_csv=spreadsheet_csv(tmp_path / "pairs.csv", "T,I", *(f"{t},any" for t in targets)),
+    )
+    fits = fit_matrix_files(spark, lists, tmp_path, matrices=str(folder.parent))
+    assert_same_rows(
+        fits,
+        [
+            ("T.X", "Gap%", 'Up, "fast"\nσ', 1, "Gap%", "202109", 7, 3, -1.0, 1.0),
+            ("T.X", "Gap%", " Blank", 2, "Gap%", "202109", 7, 3, 0.0, 1.0),
+        ],
+    )
+    skipped = stored(spark, tmp_path / "reports/unfitted_models").select("target_name", "status")
+    reasons = ["no_target_file", "no_test_rows", "no_target_file", "no_input_file"]
+    assert_same_rows(skipped, list(zip(targets[1:], reasons)))
+    predicted = csv_rows(tmp_path / "tickers/T.X/TXGapPREDICTIONS.csv")[1:]
+    assert [line[0] for line in predicted] == ["20210908", "20210909", "20210910"]
+    assert len(csv_rows(tmp_path / "tickers/T.X/T.X_InputToTarget_202109_regr_results.csv")) == 3
+
+
 def test_importing_hand_made_files_keeps_line_order_and_text(spark, tmp_path):
     tree = tmp_path / "old files"
     spreadsheet_csv(
@@ -142,14 +218,16 @@ def test_one_month_is_selected_by_path(spark, awkward_data):
     assert_same_rows(figures, expected[expected.file_month == "202108"])
 
 
-def test_a_long_leaderboard_continues_in_parts_that_a_rerun_empties(
-    spark, small_data, empty_data, tmp_path, monkeypatch
+def test_the_leaderboard_is_a_folder_of_ranked_parts_that_a_rerun_replaces(
+    spark, small_data, empty_data, tmp_path, settings
 ):
-    monkeypatch.setattr(ticker_folders, "LEADERBOARD_ROWS_PER_FILE", 40)
+    settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    folder = tmp_path / "tickers/202108_InputToTarget_RegressionResults_Combined.csv"
 
     def written(data):
-        reporting.results_leaderboard(spark, data, tmp_path)
-        files = sorted(tmp_path.glob("tickers/202108_InputToTarget_RegressionResults_Combined*"))
+        n_rows = reporting.results_leaderboard(spark, data, tmp_path).count()
+        assert spark.read.csv(str(folder), header=True).count() == n_rows
+        files = sorted(folder.glob("part-*"))
         assert len(files) > 1 and csv_rows(files[0])[0][-1] == "Coeff_Abs"
         return [(row[0], float(row[3]), row[4] or None) for f in files for row in csv_rows(f)[1:]]
 
@@ -215,5 +293,5 @@ def test_observations_to_charts_delivers_every_file(spark, data, tmp_path):
 
     assert count("*.svg") == count("*_regr_results.csv") == len({row[0] for row in expected})
     assert count("*PREDICTIONS.csv") == len({row[:2] for row in expected})
-    [board] = tmp_path.glob("tickers/*_Combined.csv")
-    assert len(csv_rows(board)) - 1 == useful
+    parts = tmp_path.glob("tickers/*_Combined.csv/part-*")
+    assert sum(len(csv_rows(part)) - 1 for part in parts) == useful
