@@ -5,7 +5,8 @@ in which training jobs map them into memory. Neither direction shuffles.
 """
 
 import base64
-import struct
+import itertools
+from collections.abc import Callable, Iterator, Sequence
 from heapq import heappop, heappush
 
 import numpy as np
@@ -14,7 +15,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapefit.llm.tasks import Memo, annotate, text_bytes
+from tapefit.llm.tasks import annotate, text_bytes
+from tapefit.llm.words import ID_BYTES, WordEncoder, pack_spans
 
 # The pattern that cuts a text into pre-tokens for the public 50k byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -40,29 +42,16 @@ def encode_texts(
     """
     if any(bytes([value]) not in ranks for value in range(256)):
         raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
+    if regex.compile(pattern).groups:
+        raise ValueError("the split pattern must not have capturing groups")
     vocabulary = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def start():
-        token_ranks = vocabulary.value
-        queue = RankQueue(max(token_ranks.values()) + 1)
-        splitter = regex.compile(pattern)
-
-        def packed_ids(pre_token: str) -> bytes:
-            ids = merge_bytes(pre_token.encode(), token_ranks, queue)
-            return struct.pack(f"<{len(ids)}I", *ids)
-
-        look_up = Memo(packed_ids).__getitem__
-
-        def encode(texts: pa.Array):
-            matches = (splitter.findall(raw.decode(errors="replace")) for raw in texts.to_pylist())
-            return ([b"".join(map(look_up, pre_tokens)) for pre_tokens in matches],)
+        encode = text_encoder(vocabulary.value, pattern)
+        return lambda texts: (encode(texts),)
 
-        return encode
-
-    if regex.compile(pattern).groups:
-        raise ValueError("the split pattern must not have capturing groups")
     encoded = annotate(docs, text_bytes(text), "ids binary", start)
-    return encoded.withColumn("n_tokens", F.expr("length(ids) div 4"))
+    return encoded.withColumn("n_tokens", F.expr(f"length(ids) div {ID_BYTES}"))
 
 
 def decode_ids(rows: DataFrame, ranks: Ranks, ids: str = "ids") -> DataFrame:
@@ -76,7 +65,7 @@ def decode_ids(rows: DataFrame, ranks: Ranks, ids: str = "ids") -> DataFrame:
     tokens = pa.array([by_rank.get(rank) for rank in range(unknown + 1)], pa.binary())
 
     def decode_one(packed: bytes) -> bytes | None:
-        if len(packed) % 4:
+        if len(packed) % ID_BYTES:
             return None
         parts = tokens.take(np.minimum(np.frombuffer(packed, "<u4"), unknown))
         if parts.null_count:
@@ -89,6 +78,29 @@ def decode_ids(rows: DataFrame, ranks: Ranks, ids: str = "ids") -> DataFrame:
     return annotate(rows, text_bytes(ids), "decoded binary", lambda: decode)
 
 
+def text_encoder(ranks: Ranks, pattern: str) -> Callable[[pa.Array], Sequence[bytes]]:
+    """A function from a batch of UTF-8 texts to their packed ids, which remembers recent words.
+
+    The standard pattern never matches across words, so it only has to see each distinct word.
+    """
+    queue, splitter = RankQueue(max(ranks.values()) + 1), regex.compile(pattern)
+
+    def split(text: bytes) -> list[bytes]:
+        if text.removeprefix(b" ").isalpha() and pattern == SPLIT_PATTERN:
+            return [text]
+        return list(map(str.encode, splitter.findall(text.decode(errors="replace"))))
+
+    def split_and_merge(words: Sequence[bytes]) -> list[bytes]:
+        parts = list(map(split, words))
+        ids = iter(merge_bytes(list(itertools.chain.from_iterable(parts)), ranks, queue))
+        return [b"".join(itertools.islice(ids, len(own))) for own in parts]
+
+    if pattern == SPLIT_PATTERN:
+        return WordEncoder(split_and_merge).encode_texts
+    merge = WordEncoder(lambda pre_tokens: merge_bytes(pre_tokens, ranks, queue)).encode_words
+    return lambda texts: [b"".join(merge(split(text))) for text in texts.to_pylist()]
+
+
 class RankQueue:
     """Positions waiting to merge, in one bucket per rank.
 
@@ -99,64 +111,75 @@ class RankQueue:
     def __init__(self, n_ranks: int):
         self.buckets = [[] for _ in range(n_ranks)]
         self.leaves = [0] * ((n_ranks >> 8) + 1)
-        self.root = 0
+        self.root = self._lowest = 0
 
     def push(self, rank: int, position: int) -> None:
         """Add a position to the bucket of a rank."""
-        heappush(self.buckets[rank], position)
-        self.leaves[rank >> 8] |= 1 << (rank & 255)
-        self.root |= 1 << (rank >> 8)
-
-    def pop(self) -> tuple[int, int]:
-        """Take the leftmost position of the lowest rank. `root` is 0 once none is left."""
-        root_bit = self.root & -self.root
-        leaf_no = root_bit.bit_length() - 1
-        leaf = self.leaves[leaf_no]
-        leaf_bit = leaf & -leaf
-        rank = (leaf_no << 8) + leaf_bit.bit_length() - 1
         bucket = self.buckets[rank]
-        position = heappop(bucket)
         if not bucket:
-            self.leaves[leaf_no] = leaf ^ leaf_bit
-            if leaf == leaf_bit:
-                self.root ^= root_bit
-        return rank, position
-
-
-def merge_bytes(data: bytes, ranks: Ranks, queue: RankQueue) -> list[int]:
-    """The ids of one pre-token. The queue must be empty, and is left so.
-
-    The parts form a linked list over their start positions. A queue entry is stale, and skipped,
-    if the pair that starts at its position no longer has the entry's rank.
+            self.leaves[rank >> 8] |= 1 << (rank & 255)
+            self.root |= 1 << (rank >> 8)
+            self._lowest = min(self._lowest, rank)
+        heappush(bucket, position)
+
+    def drain(self) -> Iterator[tuple[int, int]]:
+        """Take out the lowest (rank, position) until none is left. Pushes may come in between."""
+        while self.root:
+            leaf_no = _first_set(self.root)
+            rank = self._lowest = (leaf_no << 8) + _first_set(self.leaves[leaf_no])
+            bucket = self.buckets[rank]
+            while bucket and self._lowest == rank:
+                yield rank, heappop(bucket)
+            if not bucket:
+                self.leaves[leaf_no] ^= 1 << (rank & 255)
+                if not self.leaves[leaf_no]:
+                    self.root ^= 1 << leaf_no
+
+
+def merge_bytes(pre_tokens: Sequence[bytes], ranks: Ranks, queue: RankQueue) -> list[bytes]:
+    """The packed ids of each pre-token. All share the queue, which must be empty and is left so.
+
+    The parts form a linked list over their start positions, which is broken before each pre-token.
+    A queue entry is stale, and skipped, if the pair at its position no longer has the entry's rank.
     """
-    if data in ranks:
-        return [ranks[data]]
-    size, rank_of = len(data), ranks.get
-    following, preceding = list(range(1, size + 1)), list(range(-1, size))
-    pair_ranks = [rank_of(data[start : start + 2]) for start in range(size - 1)] + [None]
+    data, rank_of = b"".join(pre_tokens), ranks.get
+    bounds = list(itertools.accumulate(map(len, pre_tokens), initial=0))
+    following, preceding = list(range(1, len(data) + 1)), list(range(-1, len(data)))
+    ids = list(map([ranks[bytes([value])] for value in range(256)].__getitem__, data))
+    pair_ranks = [rank_of(data[start : start + 2]) for start in range(len(data))] + [None]
+    for bound in bounds:
+        preceding[bound] = pair_ranks[bound - 1] = None
+    push = queue.push
     for start, rank in enumerate(pair_ranks):
         if rank is not None:
-            queue.push(rank, start)
+            push(rank, start)
 
-    while queue.root:
-        rank, start = queue.pop()
+    for rank, start in queue.drain():
         if pair_ranks[start] != rank:
             continue
-        absorbed = following[start]
+        before, absorbed = preceding[start], following[start]
         end = following[start] = following[absorbed]
-        preceding[end] = start
-        pair_ranks[absorbed] = None
-        rank = pair_ranks[start] = rank_of(data[start : following[end]]) if end < size else None
-        if rank is not None:
-            queue.push(rank, start)
-        if start:
-            before = preceding[start]
-            rank = pair_ranks[before] = rank_of(data[before:end])
-            if rank is not None:
-                queue.push(rank, before)
-
-    ids, start = [], 0
-    while start < size:
-        ids.append(ranks[data[start : following[start]]])
-        start = following[start]
-    return ids
+        ids[start], ids[absorbed] = rank, -1
+        pair_ranks[start] = pair_ranks[absorbed] = None
+        if preceding[end] is not None:
+            preceding[end] = start
+            opened = pair_ranks[start] = rank_of(data[start : following[end]])
+            if opened is not None:
+                push(opened, start)
+        if before is not None:
+            opened = pair_ranks[before] = rank_of(data[before:end])
+            if opened is not None:
+                push(opened, before)
+
+    ids = np.array(ids, int)
+    remaining = np.flatnonzero(ids >= 0)
+    cuts = np.searchsorted(remaining, bounds)
+    # A pre-token that is in the vocabulary is that token, even if no merges lead to it.
+    return [
+        ranks[whole].to_bytes(ID_BYTES, "little") if whole in ranks else merged
+        for whole, merged in zip(pre_tokens, pack_spans(ids[remaining], cuts[:-1], cuts[1:]))
+    ]
+
+
+def _first_set(bits: int) -> int:
+    return (bits & -bits).bit_length() - 1
