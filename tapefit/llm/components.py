@@ -7,7 +7,7 @@ its share of the join is split like any skewed key. The steps needed grow with l
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapefit.llm.tasks import prepare_session
+from tapefit.llm.tasks import prepare_session, stored_result
 from tapefit.session import materialise
 
 
@@ -23,10 +23,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
         ends.select(F.greatest(*ends).alias("child"), F.least(*ends).alias("parent")).distinct()
     )
     while not _are_stars(links):
-        links = materialise(_large_star(_small_star(links)).distinct())
+        links = _step(links)
     return links.toDF("node", "component")
 
 
+def _step(links: DataFrame) -> DataFrame:
+    return stored_result(links.sparkSession, lambda: _large_star(_small_star(links)).distinct())
+
+
 def _least_parents(links: DataFrame) -> DataFrame:
     """Stored, as Spark can't split a join whose side comes straight from an aggregation."""
     return materialise(links.groupBy("child").agg(F.min("parent").alias("least")))
