@@ -172,7 +172,7 @@ class _Rooms:
 
 
 class _BlockCutter:
-    """Cuts each file into blocks by the hash of the group, and oversized blocks into parts by row."""
+    """Cuts each file into blocks by the hash of the group, and oversized blocks by row."""
 
     def __init__(self, files: Sequence[tuple[str, int]], block_bytes: float):
         self._block_bytes = block_bytes

@@ -51,7 +51,7 @@ def plan_transfers(sizes: Sequence[int], capacities: Sequence[int]) -> list[dict
 def min_cost_flow(arcs: Iterable[tuple]) -> dict[tuple, int]:
     """The cheapest greatest flow from SOURCE to SINK over (tail, head, capacity, cost) arcs.
 
-    Each phase finds the cheapest distances in the residual network and fills all paths of that cost.
+    Each phase finds the cheapest distances in the residual network and fills all such paths.
     """
     forward, leaving = [Arc(*arc) for arc in arcs], defaultdict(list)
     for arc in forward:
