@@ -5,7 +5,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapefit.functions.names import ticker_day_key
+from tapefit.functions.names import month_key, ticker_day_key
 from tapefit.operators import pages
 from tapefit.operators.audits import page_fields
 from tapefit.operators.fetching import PAGE_URL, month_to_date_requests, open_requests, today
@@ -100,5 +100,6 @@ def collect_month_observations(
 
 def quarantine_page_values(out: OutputFolder, records: DataFrame) -> None:
     """Add the records' non-numbers to the table `page_quarantine`, each once."""
-    quarantine = out.table("page_quarantine", partition_by=["page_date"])
-    quarantine.append_new(pages.value_faults(records), ["fetch_id", "record_no", "column_name"])
+    quarantine = out.table("page_quarantine", partition_by=["file_month"])
+    faults = pages.value_faults(records).withColumn("file_month", month_key(F.col("page_date")))
+    quarantine.append_new(faults, ["fetch_id", "record_no", "column_name"])

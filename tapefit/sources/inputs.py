@@ -148,7 +148,7 @@ class Inputs:
     def fingerprint(self, tables: list[str], *parameters) -> str:
         """Identify the state of some tables and a job's parameters, to recognise finished work."""
         files = leaf_files(self.spark, *map(self.path, tables))
-        return digest(files.agg(checksum(files)).collect()[0][0], self.list_name, parameters)
+        return digest(sorted(map(tuple, files.collect())), self.list_name, parameters)
 
     def _csv_file(self, name: str) -> str | None:
         return {
