@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from tapefit.functions.literals import literal, local_table
 from tapefit.functions.scores import denoise, r_squared
 from tapefit.functions.series import after
-from tapefit.numerics import linear
 from tapefit.operators.frames import computed_once
 from tapefit.operators.matrices import MODEL
 from tapefit.operators.per_model import numpy_rows

@@ -111,8 +111,7 @@ class StoredTable:
 
         A group for which `rows` holds nothing is thereby deleted.
         """
-        current = self._with_enough_buckets()
-        return self._replace(current, self._folders_of(current, groups), rows, groups, notes)
+        return self._replace(groups, lambda stored: rows, notes)
 
     def merge(
         self, rows: DataFrame, groups: DataFrame, resolve: Callable[[DataFrame], DataFrame], **notes
@@ -121,12 +120,11 @@ class StoredTable:
 
         Every row must belong to one of the groups. Other rows of their partitions are only copied.
         """
-        current = self._with_enough_buckets()
-        touched = self._folders_of(current, groups)
-        if touched:
-            stored = _matching(self._read(current, touched), groups)
-            rows = stored.union(rows.select(*stored.columns))
-        return self._replace(current, touched, resolve(rows), groups, notes)
+
+        def resolved(stored: DataFrame | None) -> DataFrame:
+            return resolve(rows if stored is None else stored.union(rows.select(*stored.columns)))
+
+        return self._replace(groups, resolved, notes)
 
     def append_new(self, rows: DataFrame, key: list[str], within: DataFrame | None = None) -> None:
         """Add the rows whose key the table lacks.
@@ -210,13 +208,16 @@ class StoredTable:
         rows.write.parquet(f"{self._root}/{folder}", partitionBy=list(columns) or None)
         return self._root.glob("/".join([folder, *(f"{name}=*" for name in columns)]))
 
-    def _replace(
-        self, current: Manifest, touched: list[str], rows: DataFrame, groups: DataFrame, notes: dict
-    ) -> DataFrame:
+    def _replace(self, groups: DataFrame, update: Callable, notes: dict) -> DataFrame:
+        """Replace the groups by `update` of their stored rows, or of None if none can be there."""
+        current = self._with_enough_buckets()
+        touched = self._folders_of(current, groups)
         if not touched:
-            return self._publish(current, rows, [], notes)
-        others = self._read(current, touched).join(groups, groups.columns, "left_anti")
-        return _matching(self._publish(current, rows.unionByName(others), touched, notes), groups)
+            return self._publish(current, update(None), [], notes)
+        stored = self._read(current, touched)
+        others = stored.join(groups, groups.columns, "left_anti")
+        rows = update(_matching(stored, groups)).unionByName(others)
+        return _matching(self._publish(current, rows, touched, notes), groups)
 
     def _publish(
         self, current: Manifest, rows: DataFrame, replaced: Collection[str], notes: dict
