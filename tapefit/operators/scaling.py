@@ -54,6 +54,11 @@ def with_validation_days(models: DataFrame, max_slices: int = 1) -> DataFrame:
 
     Adds `n_fit`, the train days before them, and `validation`, the target on them.
     """
+    return computed_once(models, **_validation_columns(max_slices))
+
+
+@functools.cache
+def _validation_columns(max_slices: int) -> dict[str, Column]:
     n_train = F.col("n_train")
     slice_days = F.greatest(held_out(n_train), F.lit(2))
     n_validation = F.least(n_train - n_train % slice_days, slice_days * max_slices)
@@ -62,7 +67,7 @@ def with_validation_days(models: DataFrame, max_slices: int = 1) -> DataFrame:
         F.slice("y", n_fit + 1, n_validation),
         lambda days: F.struct(days.alias("y"), moments(days).alias("moments")),
     )
-    return computed_once(models, n_fit=n_fit, slice_days=slice_days, validation=validation)
+    return {"n_fit": n_fit, "slice_days": slice_days, "validation": validation}
 
 
 def validation_accuracy(predicted: Column) -> Column:
