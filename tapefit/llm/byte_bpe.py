@@ -14,8 +14,9 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex, pre_tokenizers
 
-from tapefit.llm.tasks import annotate, text_bytes
+from tapefit.llm.tasks import Memo, annotate, text_bytes
 from tapefit.llm.words import ID_BYTES, WordEncoder, pack_spans
 
 # The pattern that cuts a text into pre-tokens for the public 50k byte-level vocabularies.
@@ -83,12 +84,7 @@ def text_encoder(ranks: Ranks, pattern: str) -> Callable[[pa.Array], Sequence[by
 
     The standard pattern never matches across words, so it only has to see each distinct word.
     """
-    queue, splitter = RankQueue(max(ranks.values()) + 1), regex.compile(pattern)
-
-    def split(text: bytes) -> list[bytes]:
-        if text.removeprefix(b" ").isalpha() and pattern == SPLIT_PATTERN:
-            return [text]
-        return list(map(str.encode, splitter.findall(text.decode(errors="replace"))))
+    queue, split = RankQueue(max(ranks.values()) + 1), pre_token_splitter(pattern)
 
     def split_and_merge(words: Sequence[bytes]) -> list[bytes]:
         parts = list(map(split, words))
@@ -101,6 +97,29 @@ def text_encoder(ranks: Ranks, pattern: str) -> Callable[[pa.Array], Sequence[by
     return lambda texts: [b"".join(merge(split(text))) for text in texts.to_pylist()]
 
 
+def pre_token_splitter(pattern: str) -> Callable[[bytes], list[bytes]]:
+    """A function from UTF-8 text to the matches of a pattern.
+
+    `regex` is quick, but takes characters for letters and digits that are too new for tiktoken. The
+    engine of `tokenizers` agrees with tiktoken on those, so it gets the texts that hold a character
+    which it doesn't know.
+    """
+    quick = regex.compile(pattern)
+    exact = pre_tokenizers.Split(Regex(pattern), "removed", invert=True)
+    unassigned = pre_tokenizers.Split(Regex(r"\p{Cn}"), "removed", invert=True)
+    is_unknown = Memo(lambda character: bool(unassigned.pre_tokenize_str(character))).__getitem__
+
+    def split(raw: bytes) -> list[bytes]:
+        if raw.removeprefix(b" ").isalpha() and pattern == SPLIT_PATTERN:
+            return [raw]
+        text = raw.decode(errors="replace")
+        if text.isascii() or not any(map(is_unknown, text)):
+            return list(map(str.encode, quick.findall(text)))
+        return [match.encode() for match, _ in exact.pre_tokenize_str(text)]
+
+    return split
+
+
 class RankQueue:
     """Positions waiting to merge, in one bucket per rank.
 

@@ -6,6 +6,7 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as some
@@ -81,6 +82,15 @@ def test_cutting_into_words_changes_no_token(ranks, pattern):
     assert list(map(unpacked, encoded.to_pylist())) == list(map(library(ranks, pattern), texts))
 
 
+def test_letters_and_digits_too_new_for_the_library_split_as_they_do_there(ranks):
+    everything = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    known = bytes(library({bytes([n]): n for n in range(256)}, r"[\p{L}\p{N}]")(everything))
+    too_new = sorted(set(regex.findall(r"[\p{L}\p{N}]", everything)).difference(known.decode()))
+    texts = [f"it{new}'s é{new}., 1{new}'re \n\n{new}" for new in [*too_new, "\U000effff"]]
+    encoded = byte_bpe.text_encoder(ranks, byte_bpe.SPLIT_PATTERN)(pa.array(texts, pa.binary()))
+    assert list(map(unpacked, encoded.to_pylist())) == list(map(library(ranks), texts))
+
+
 def test_null_unknown_and_cut_ids_have_defined_decodings(spark, ranks):
     values = [None, b"", (10**6).to_bytes(4, "little"), b"\x01", ranks[b"a"].to_bytes(4, "little")]
     rows = local_table(spark, list(enumerate(values)), "number int, ids binary")
