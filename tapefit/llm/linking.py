@@ -56,8 +56,9 @@ def link_classes(
             .agg(F.min(F.struct(*members.columns)).alias("first"), F.count("*").alias("copies"))
             .select("first.*", "copies")
         )
+        seated = stored_result(items.sparkSession, lambda: _seats(signed, originals, chunk_items))
         findings = materialise(
-            _tiles(items, _seats(signed, originals, chunk_items))
+            _tiles(items, seated)
             .groupBy("cell", "low", "high")
             .applyInArrow(summarise, "id bigint, n_links bigint, root bigint")
         )
@@ -78,9 +79,9 @@ def _seats(signed: DataFrame, originals: DataFrame, chunk_items: int) -> DataFra
     An item has no more seats than signatures. It gives up its slightest cells while they hold less
     than half of its `min_shared`, which still leaves a common cell to any two items that link.
     """
-    postings = signed.join(originals, ["id", "version"], "left_semi").select(
-        "id", F.explode("signatures").alias("signature")
-    )
+    # Stored, as both uses of the postings would otherwise shuffle all signatures for this join.
+    own = signed.join(originals, ["id", "version"], "left_semi").select("id", "signatures")
+    postings = materialise(own).select("id", F.explode("signatures").alias("signature"))
     shared = materialise(
         postings.groupBy("signature")
         .agg(F.min("id").alias("cell"), F.max("id").alias("last"))
@@ -102,7 +103,7 @@ def _seats(signed: DataFrame, originals: DataFrame, chunk_items: int) -> DataFra
     cells = guests.groupBy("cell").agg(
         n_items.alias("n_items"), F.least(wanted_chunks, n_items).alias("n_chunks")
     )
-    return materialise(
+    return (
         guests.join(materialise(cells.where("n_items > 1")), "cell")
         .groupBy("id", "version", "copies")
         .agg(F.collect_list(F.struct("cell", "n_chunks")).alias("seats"))
