@@ -65,17 +65,22 @@ def jaccard_classes(
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFrame:
     """Keep, with all its columns, the document with the least id of each class.
 
-    Of rows that share an id one stays, as does one of the rows without an id for each text.
+    Of rows that share an id one stays, as does one of the rows without an id for each text. Only
+    such rows are brought together; all others just pass an anti-join with a stored list of ids.
     """
     classes = jaccard_classes(docs, words, percent)
-    later = classes.where(F.col("doc_id") != F.col("component_id"))
-    rows = docs.select(
-        F.col("doc_id").cast("bigint"),
-        F.when(F.col("doc_id").isNull(), F.sha2("text", 256)).alias("nameless"),
-        F.struct("*").alias("row"),
-    )
-    kept = rows.join(later, "doc_id", "left_anti")
-    return top_rows(kept, ["doc_id", "nameless"], ["row.text"], 1, "copy_no").select("row.*")
+    is_first = F.col("doc_id") == F.col("component_id")
+    n_rows = classes.where(is_first).groupBy("doc_id").count()
+    repeated = materialise(n_rows.where(F.col("count") > 1).select("doc_id"))
+    held_back = materialise(classes.where(~is_first).select("doc_id").union(repeated))
+
+    rows = docs.select(F.col("doc_id").cast("bigint"), F.struct("*").alias("row"))
+    has_no_id = F.col("doc_id").isNull()
+    single = rows.where(~has_no_id).join(held_back, "doc_id", "left_anti")
+    copies = rows.join(repeated, "doc_id", "left_semi").union(rows.where(has_no_id))
+    copies = copies.withColumn("nameless", F.when(has_no_id, F.sha2("row.text", 256)))
+    chosen = top_rows(copies, ["doc_id", "nameless"], ["row.text"], 1, "copy_no")
+    return single.select("row").union(chosen.select("row")).select("row.*")
 
 
 def _common_shingles(texts: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:

@@ -20,10 +20,12 @@ from tests.llm.support import (
     classes_of,
     documents,
     jumbled_texts,
+    physical_plan,
     prose,
     stated,
     tuples,
     with_clashes,
+    write_folder,
 )
 from tests.support import assert_same_rows
 
@@ -94,6 +96,17 @@ def test_repeated_rows_and_null_ids(spark):
     assert [row[:2] for row in tuples(kept)] == [(3, "A  B"), (8, None), (None, "a b"), (None, "c")]
 
 
+def test_dropping_copies_shuffles_no_row_whose_id_is_unique(spark, tmp_path):
+    texts = [f"text number {number // 2}" for number in range(400)]
+    folder = write_folder(tmp_path, documents=documents(spark, texts))
+    kept = drop_near_duplicates(queries.read_table(spark, folder, "documents"))
+    assert tuples(kept) == list(enumerate(texts))[::2]
+    final_plan = physical_plan(kept).partition("== Initial Plan ==")[0]
+    unshuffled, _, shuffled = final_plan.partition("Exchange hashpartitioning")
+    assert "LeftAnti" in unshuffled and "FileScan" in unshuffled
+    assert re.findall(r"PushedFilters: \[(.*?)\]", shuffled) == ["IsNull(doc_id)"]
+
+
 @pytest.mark.parametrize("size", [1, 3])
 def test_shingles_get_equal_numbers_exactly_when_they_are_equal(size):
     texts = jumbled_texts() + ["x" * n + end for n in range(70) for end in ("", "y", "\0", " z")]
