@@ -80,8 +80,10 @@ def _seats(signed: DataFrame, originals: DataFrame, chunk_items: int) -> DataFra
     than half of its `min_shared`, which still leaves a common cell to any two items that link.
     """
     # Stored, as both uses of the postings would otherwise shuffle all signatures for this join.
-    own = signed.join(originals, ["id", "version"], "left_semi").select("id", "signatures")
-    postings = materialise(own).select("id", F.explode("signatures").alias("signature"))
+    # A hash join spares sorting them.
+    own = signed.join(originals.hint("shuffle_hash"), ["id", "version"], "left_semi")
+    own = materialise(own.select("id", "signatures"))
+    postings = own.select("id", F.explode("signatures").alias("signature"))
     shared = materialise(
         postings.groupBy("signature")
         .agg(F.min("id").alias("cell"), F.max("id").alias("last"))
