@@ -1,6 +1,8 @@
 """A small bidirectional gated recurrent network that labels every byte of a window.
 
 Arrays run over (step, feature, window), so each step is a few matrix products over all windows.
+Gates and proposals saturate by softsign, x / (1 + |x|). It labels as well as tanh, which on
+processors without AVX-512 costs about as much as all the rest of a step.
 """
 
 import numpy as np
@@ -49,11 +51,11 @@ def label_positions(weights: Weights, symbols: np.ndarray, tapes: dict | None =
             driven, recalled = from_input @ inputs[step], from_state @ state
             gates, proposal = driven[: 2 * size], driven[2 * size :]
             gates += recalled[: 2 * size]
-            np.tanh(gates, out=gates)
+            _squash(gates)
             gates += 1
             gates *= 0.5
             proposal += gates[:size] * recalled[2 * size :]
-            np.tanh(proposal, out=proposal)
+            _squash(proposal)
             earlier, state = state, proposal - state
             state *= gates[size:]
             state += earlier
@@ -84,9 +86,9 @@ def gradients(weights: Weights, symbols: np.ndarray, classes: np.ndarray) -> Wei
         for step, earlier, state, gates, proposal, recalled in reversed(tape):
             reset, update = gates[:size], gates[size:]
             at_state = carried + to_output.T @ errors[step]
-            at_proposal = at_state * update * (1 - proposal * proposal)
+            at_proposal = at_state * update * _squash_slope(proposal)
             at_gates = np.concatenate([at_proposal * recalled, at_state * (proposal - earlier)])
-            at_gates *= 2 * gates * (1 - gates)
+            at_gates *= _squash_slope(2 * gates - 1) / 2
             at_driven = np.concatenate([at_gates, at_proposal])
             at_recalled = np.concatenate([at_gates, at_proposal * reset])
             output_slope += errors[step] @ state.T
@@ -120,5 +122,17 @@ def train(windows: np.ndarray, classes: np.ndarray, n_updates: int, seed: int =
     return weights
 
 
+def _squash(values: np.ndarray) -> None:
+    """Bring the values between -1 and 1, in place."""
+    divisors = np.abs(values)
+    divisors += 1
+    values /= divisors
+
+
+def _squash_slope(squashed: np.ndarray) -> np.ndarray:
+    """The derivative of `_squash`, from its results."""
+    return np.square(1 - np.abs(squashed))
+
+
 def _matrices(weights: Weights, direction: str) -> list[np.ndarray]:
     return [weights[f"{direction}_{name}"] for name in ("input", "state", "output")]

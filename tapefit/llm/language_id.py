@@ -21,7 +21,7 @@ from tapefit.session import materialise
 UNDETERMINED = "und"
 WINDOW_BYTES = 64
 WINDOWS_PER_EXAMPLE = 8
-WINDOWS_PER_PASS = 512
+WINDOWS_PER_PASS = 2048
 
 
 @dataclass(frozen=True)
