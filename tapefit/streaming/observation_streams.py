@@ -1,13 +1,18 @@
 """Observation streams: daily cells, input fill and monthly models that follow arriving lines."""
 
-import functools
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapefit.operators.frames import touched_groups
-from tapefit.operators.observations import TICKER_MONTH, daily_cells, merge_cells, typed_rows
+from tapefit.operators.observations import (
+    TICKER_MONTH,
+    as_cells,
+    daily_cells,
+    merge_cells,
+    typed_rows,
+)
 from tapefit.operators.roles import input_fill
 from tapefit.plans.loading import quarantine_lines
 from tapefit.plans.stages import fit_cells
@@ -88,13 +93,15 @@ def _monthly_cells(job: StreamJob, fields: list[str]) -> Callable[..., DataFrame
     if added:
         raise ValueError(f"earlier lines of {added} were not kept; start in a new output folder")
     is_kept = F.col("field_name").isin(fields)
-    resolve = functools.partial(merge_cells, keys=TICKER_MONTH)
+
+    def combine(cells: DataFrame, keys: list[str]) -> DataFrame:
+        return merge_cells(cells, [*TICKER_MONTH, *keys])
 
     def absorb(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-        cells = materialise(daily_cells(typed_rows(lines).where(is_kept), TICKER_MONTH))
+        cells = as_cells(typed_rows(lines).where(is_kept))
         days = touched_groups(cells, *TICKER_MONTH, "obs_date")
-        table.merge(cells, days, resolve, fields=fields)
-        touched = days.select(*TICKER_MONTH).distinct()
+        table.upsert(cells, days, combine, fields=fields)
+        touched = touched_groups(days, *TICKER_MONTH)
         return touched, table.read_groups(touched)
 
     return absorb
