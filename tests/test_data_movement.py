@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from tapefit import session
 from tapefit.jobs import JOBS
 from tapefit.sources import stored_table
 from tapefit.streaming.runner import Landing
@@ -43,3 +44,18 @@ def test_an_upsert_combines_its_groups_and_copies_the_others(
     expected = [(str(n), datetime.date(1970, 1, 1 + n % 2), 1 + (6 <= n < 9)) for n in range(15)]
     assert_same_rows(table.read(), expected)
     assert ("LeftAnti, BuildRight" in run_plans[-2]) == bool(max_broadcast)
+
+
+def test_more_lines_make_more_tasks_of_a_bounded_size(spark, awkward_data, monkeypatch, settings):
+    initial = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    scan, shuffle = session.LINE_TASK_SIZES
+    settings(initial, "8")
+    settings(shuffle, "48m")
+    settings(scan, "1g")
+    spark.conf.unset(scan)
+    monkeypatch.setattr(session, "LINE_BYTES_PER_PARTITION", 1)
+    monkeypatch.setattr(session, "MAX_SHUFFLE_PARTITIONS", 11)
+    figures = JOBS["stream_fill_monitor"](spark, awkward_data)
+    assert_same_rows(figures, stated(awkward_data, "stream_fill_monitor"))
+    session.bound_tasks(spark, 0)
+    assert [spark.conf.get(key) for key in (scan, shuffle, initial)] == ["16m", "48m", "11"]
