@@ -18,6 +18,12 @@ def shuffle_keys(plan: str) -> list[list[str]]:
     return [re.findall(r"(\w+)#", keys) for keys in exchanges]
 
 
+def groups_a_scan(plan: str, key: str) -> bool:
+    """Whether a hash table with an entry per `key` is built before anything has been shuffled."""
+    pattern = rf"HashAggregate\(keys=\[[^\]]*{key}#(?:(?!Exchange hash).)*?FileScan"
+    return bool(re.search(pattern, plan, re.DOTALL))
+
+
 def test_monthly_cells_of_a_batch_are_shuffled_once(spark, awkward_data, tmp_path, run_plans):
     JOBS["stream_model_refresh"](spark, awkward_data, landing=Landing(str(tmp_path)))
     [plan] = [plan for plan in run_plans if "min_by(" in plan]
@@ -59,3 +65,9 @@ def test_more_lines_make_more_tasks_of_a_bounded_size(spark, awkward_data, monke
     assert_same_rows(figures, stated(awkward_data, "stream_fill_monitor"))
     session.bound_tasks(spark, 0)
     assert [spark.conf.get(key) for key in (scan, shuffle, initial)] == ["16m", "48m", "11"]
+
+
+def test_revisions_hold_no_scan_of_cells_in_memory(spark, awkward_data, run_plans):
+    revisions = JOBS["download_revisions"](spark, awkward_data)
+    assert_same_rows(revisions, stated(awkward_data, "download_revisions"))
+    assert not any(groups_a_scan(plan, "field_name") for plan in run_plans)
