@@ -6,17 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapefit.operators.frames import touched_groups
-from tapefit.operators.observations import (
-    TICKER_MONTH,
-    as_cells,
-    daily_cells,
-    merge_cells,
-    typed_rows,
-)
+from tapefit.operators.observations import TICKER_MONTH, as_cells, merge_cells, typed_rows
 from tapefit.operators.roles import input_fill
 from tapefit.plans.loading import quarantine_lines
 from tapefit.plans.stages import fit_cells
-from tapefit.session import materialise, run_together
+from tapefit.session import run_together
 from tapefit.sources.dictionaries import catalog_fields
 from tapefit.sources.inputs import Data
 from tapefit.streaming.runner import Landing, StreamJob
@@ -29,11 +23,14 @@ def stream_daily_cells(
     job = StreamJob("daily_cells", "observations", spark, data, out_dir, landing)
     table = job.out.table("cells", partition_by=["obs_date"], by_ticker=True)
 
+    def combine(cells: DataFrame, keys: list[str]) -> DataFrame:
+        return merge_cells(cells, ["ticker", *keys])
+
     def update(lines: DataFrame) -> None:
-        cells = materialise(daily_cells(typed_rows(lines)))
+        cells = as_cells(typed_rows(lines))
         run_together(
             spark,
-            lambda: table.merge(cells, touched_groups(cells, "ticker", "obs_date"), merge_cells),
+            lambda: table.upsert(cells, touched_groups(cells, "ticker", "obs_date"), combine),
             lambda: quarantine_lines(job.out, lines),
         )
 

@@ -71,3 +71,9 @@ def test_revisions_hold_no_scan_of_cells_in_memory(spark, awkward_data, run_plan
     revisions = JOBS["download_revisions"](spark, awkward_data)
     assert_same_rows(revisions, stated(awkward_data, "download_revisions"))
     assert not any(groups_a_scan(plan, "field_name") for plan in run_plans)
+
+
+def test_daily_cells_of_a_batch_are_shuffled_once(spark, empty_data, run_plans):
+    JOBS["stream_daily_cells"](spark, empty_data)
+    [plan] = [plan for plan in run_plans if "min_by(" in plan]
+    assert shuffle_keys(plan) == [["obs_date", "slice_no"]]
