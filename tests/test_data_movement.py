@@ -2,6 +2,7 @@
 
 import datetime
 import re
+from unittest import mock
 
 import pytest
 
@@ -77,3 +78,12 @@ def test_daily_cells_of_a_batch_are_shuffled_once(spark, empty_data, run_plans):
     JOBS["stream_daily_cells"](spark, empty_data)
     [plan] = [plan for plan in run_plans if "min_by(" in plan]
     assert shuffle_keys(plan) == [["obs_date", "slice_no"]]
+
+
+def test_archived_lines_are_shuffled_once(spark, awkward_data, run_plans):
+    figures = JOBS["read_observation_files"](spark, awkward_data)
+    assert_same_rows(figures, stated(awkward_data, "read_observation_files"))
+    with mock.patch("tapefit.sources.ticker_folders.write_text_files") as write:
+        JOBS["read_observation_files"](spark, awkward_data)
+    write.call_args.args[0].toArrow()
+    assert shuffle_keys(run_plans[-1]) == [["ticker", "file_month", "row_id"]]
