@@ -8,7 +8,9 @@ import pytest
 
 from tapefit import session
 from tapefit.jobs import JOBS
+from tapefit.operators.observations import DOWNLOAD, newest_downloads, parse_lines
 from tapefit.sources import stored_table
+from tapefit.sources.inputs import Inputs
 from tapefit.streaming.runner import Landing
 from tests.support import assert_same_rows, stated
 
@@ -87,3 +89,10 @@ def test_archived_lines_are_shuffled_once(spark, awkward_data, run_plans):
         JOBS["read_observation_files"](spark, awkward_data)
     write.call_args.args[0].toArrow()
     assert shuffle_keys(run_plans[-1]) == [["ticker", "file_month", "row_id"]]
+
+
+def test_newest_downloads_shuffle_their_lines_once(spark, awkward_data, settings, run_plans):
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    newest_downloads(parse_lines(Inputs(spark, awkward_data).table("observations"))).toArrow()
+    of_lines, of_winners = shuffle_keys(run_plans[-1])
+    assert of_lines == of_winners == DOWNLOAD
