@@ -96,3 +96,9 @@ def test_newest_downloads_shuffle_their_lines_once(spark, awkward_data, settings
     newest_downloads(parse_lines(Inputs(spark, awkward_data).table("observations"))).toArrow()
     of_lines, of_winners = shuffle_keys(run_plans[-1])
     assert of_lines == of_winners == DOWNLOAD
+
+
+def test_cells_and_their_repeats_take_one_shuffle(spark, awkward_data, run_plans):
+    cells = JOBS["daily_field_cells"](spark, awkward_data)
+    assert_same_rows(cells, stated(awkward_data, "daily_field_cells"))
+    assert shuffle_keys(run_plans[-1]) == [["ticker", "obs_date", "field_name"]]
