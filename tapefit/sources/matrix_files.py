@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from tapefit.functions import names
 from tapefit.functions.parsing import number_to_date, to_number
 from tapefit.operators.frames import computed_once
-from tapefit.sources.filesystem import SharedPath
-from tapefit.sources.text_files import BYTE_ORDER_MARK
+from tapefit.sources.text_files import BYTE_ORDER_MARK, read_whole_files
 from tapefit.sources.ticker_folders import MATRIX_DAY_HEADING, in_ticker_folder, with_checksum
 
 # The header may hold line breaks inside quotes; the lines after it hold only numbers.
@@ -27,7 +26,9 @@ def read_matrix_files(models: DataFrame, folder: str) -> DataFrame:
     file's last line counts and the target file's first. Cells that hold no number are 0, and a file
     without lines counts as missing.
     """
-    files = _wanted_files(models).join(_read_files(models.sparkSession, folder), "path", "left")
+    # Spark can't know how much the tasks will read, and would take it for little and broadcast it.
+    stored = _read_files(models.sparkSession, folder).hint("merge")
+    files = _wanted_files(models).join(stored, "path", "left")
 
     def file_of(side: str) -> Column:
         """A name with a checksum is the model's own, and so comes before the plain one."""
@@ -78,13 +79,7 @@ def _wanted_files(models: DataFrame) -> DataFrame:
 
 def _read_files(spark: SparkSession, folder: str) -> DataFrame:
     """`path` within the folder and `file`, a struct of its headings, days and lines of numbers."""
-    root = SharedPath(spark, folder)
-    files = spark.read.load(
-        [str(root)] if root.exists() else [],
-        "binaryFile",
-        recursiveFileLookup=True,
-        pathGlobFilter="*putVar.csv",
-    )
+    files = read_whole_files(spark, folder, "putVar.csv")
     text = F.col("content").cast("string")
     header, body = (F.regexp_extract(text, _HEADER_AND_BODY, part) for part in (1, 2))
     headings = F.regexp_extract_all(F.concat(F.lit(","), header), F.lit(_HEADING), 1)

@@ -1,7 +1,8 @@
-"""Export of text files with chosen names, written by the executors.
+"""Text files with chosen names, written and read by the executors.
 
 Spark's own writers name the files, cannot start them with a byte order mark, and give all of them
-one header. The per-ticker CSV files need all three to be otherwise.
+one header. The per-ticker CSV files need all three to be otherwise. Spark's own readers gather
+the list of all files in one place first, which is too long where every model has its own.
 """
 
 import itertools
@@ -11,10 +12,11 @@ from collections.abc import Iterable, Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.fs
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapefit.functions.literals import local_table
+from tapefit.session import cores
 from tapefit.sources.csv_dialect import csv_line
 from tapefit.sources.filesystem import SharedPath
 
@@ -22,6 +24,50 @@ BYTE_ORDER_MARK = "\ufeff"
 LINES_PER_WRITE = 1000
 # A multi-line CSV file is read by one task, so the parts of a large one stay this short.
 LINES_PER_PART = 250_000
+FILES_PER_BATCH = 256
+READ_TASKS_PER_CORE = 4
+
+
+def read_whole_files(spark: SparkSession, folder: str, ending: str) -> DataFrame:
+    """`path` and `content` of the files below `folder` that have the ending and aren't hidden.
+
+    The folder's entries are dealt to tasks, which each list and read their own. File systems that
+    PyArrow can't open are left to Spark's reader.
+    """
+    root, schema = SharedPath(spark, folder), "path string, content binary"
+    if not root.exists():
+        return local_table(spark, [], schema)
+    uri = _arrow_uri(root)
+    try:
+        pyarrow.fs.FileSystem.from_uri(uri)
+    except (pa.ArrowException, OSError):
+        options = {"recursiveFileLookup": True, "pathGlobFilter": f"*{ending}"}
+        return spark.read.load(str(root), "binaryFile", **options).select("path", "content")
+
+    def list_root(_: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        entries = _visible_entries(*pyarrow.fs.FileSystem.from_uri(uri))
+        return map(pa.RecordBatch.from_pylist, itertools.batched(entries, FILES_PER_BATCH))
+
+    def read_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filesystem, _ = pyarrow.fs.FileSystem.from_uri(uri)
+
+        def files_in(entries: Iterable[dict]) -> Iterator[dict]:
+            for entry in entries:
+                if entry["is_folder"]:
+                    yield from files_in(_visible_entries(filesystem, entry["path"]))
+                elif entry["path"].endswith(ending):
+                    with filesystem.open_input_stream(entry["path"], compression=None) as stream:
+                        yield {"path": entry["path"], "content": stream.read()}
+
+        files = files_in(entry for batch in batches for entry in batch.to_pylist())
+        return map(pa.RecordBatch.from_pylist, itertools.batched(files, FILES_PER_BATCH))
+
+    return (
+        spark.range(1, numPartitions=1)
+        .mapInArrow(list_root, "path string, is_folder boolean")
+        .repartition(READ_TASKS_PER_CORE * cores(spark), "path")
+        .mapInArrow(read_partition, schema)
+    )
 
 
 def write_text_files(pieces: DataFrame, folder: str) -> int:
@@ -36,7 +82,7 @@ def written_files(pieces: DataFrame, folder: str) -> DataFrame:
     Each file is written under a hidden name and then renamed, so readers see it whole, and a task
     that runs twice writes the same file twice.
     """
-    uri = SharedPath(pieces.sparkSession, folder).uri().replace("s3a://", "s3://", 1)
+    uri = _arrow_uri(SharedPath(pieces.sparkSession, folder))
 
     def write_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, root = pyarrow.fs.FileSystem.from_uri(uri)
@@ -96,3 +142,15 @@ def csv_files(
         csv_header(csv_line(*map(F.lit, columns))).alias("header"),
         F.when(F.col("is_line"), csv_line(*columns.values())).alias("text"),
     )
+
+
+def _arrow_uri(path: SharedPath) -> str:
+    return path.uri().replace("s3a://", "s3://", 1)
+
+
+def _visible_entries(filesystem: pyarrow.fs.FileSystem, folder: str) -> Iterator[dict]:
+    """What a folder holds, without the names that Spark's readers skip too."""
+    for entry in filesystem.get_file_info(pyarrow.fs.FileSelector(folder)):
+        name = entry.base_name
+        if not (name.startswith(".") or (name.startswith("_") and "=" not in name)):
+            yield {"path": entry.path, "is_folder": entry.type == pyarrow.fs.FileType.Directory}

@@ -11,8 +11,9 @@ from tapefit.jobs import JOBS
 from tapefit.operators.observations import DOWNLOAD, newest_downloads, parse_lines
 from tapefit.sources import stored_table
 from tapefit.sources.inputs import Inputs
+from tapefit.sources.matrix_files import read_matrix_files
 from tapefit.streaming.runner import Landing
-from tests.support import assert_same_rows, stated
+from tests.support import assert_same_rows, spreadsheet_csv, stated
 
 
 def shuffle_keys(plan: str) -> list[list[str]]:
@@ -102,3 +103,15 @@ def test_cells_and_their_repeats_take_one_shuffle(spark, awkward_data, run_plans
     cells = JOBS["daily_field_cells"](spark, awkward_data)
     assert_same_rows(cells, stated(awkward_data, "daily_field_cells"))
     assert shuffle_keys(run_plans[-1]) == [["ticker", "obs_date", "field_name"]]
+
+
+def test_matrix_files_are_listed_and_read_by_tasks(spark, tmp_path, run_plans):
+    for folder, ticker in [("A", "A"), ("older runs/B", "B"), (".hidden/C", "C")]:
+        for side, heading in [("Input", "Peak"), ("Output", "Gap")]:
+            file = tmp_path / folder / f"{ticker}Gap{side}Var.csv"
+            spreadsheet_csv(file, f"DATE_VALUE,{heading}", "20210901,2")
+    columns = "explode(array('A', 'B', 'C')) AS ticker", "'Gap' target_name", "'Gap' target_field"
+    found = read_matrix_files(spark.range(1).selectExpr(*columns), str(tmp_path))
+    outcomes = found.selectExpr("ticker", "coalesce(obstacle, string(x)) AS outcome")
+    assert_same_rows(outcomes, [("A", "[[2.0]]"), ("B", "[[2.0]]"), ("C", "no_input_file")])
+    assert found.inputFiles() == [] and "Broadcast" not in run_plans[-1]
