@@ -11,7 +11,7 @@ import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapefit.functions.literals import local_table
@@ -27,6 +27,8 @@ NEIGHBOURS_PER_PEER = 3
 TILE_SIZE = 1024
 
 _LINK = "point string, peer string, distance double"
+# The types in which the entries of a packed profile are held, by their size in bytes.
+_ENTRY_TYPES = {1: np.dtype("u1"), 2: np.dtype("<u2"), 8: np.dtype("<f8")}
 
 
 def nearest_peers(profiles: DataFrame, n_peers: int, recall: float = DEFAULT_RECALL) -> DataFrame:
@@ -37,13 +39,24 @@ def nearest_peers(profiles: DataFrame, n_peers: int, recall: float = DEFAULT_REC
     """
     if n_peers < 1 or not 0 < recall <= 1:
         raise ValueError("ask for at least one peer, and for a recall above 0 and up to 1")
-    profiles = profiles.select("ticker", "profile")
-    points = materialise(
+    n_days = F.col("n_days") if "n_days" in profiles.columns else F.lit(1)
+    profiles = profiles.select("ticker", "profile", n_days.alias("n_days"))
+    grouped = (
         top_rows(profiles, ["profile"], ["ticker"], n_peers + 1, "copy_no")
         .groupBy("profile")
-        .agg(F.min("ticker").alias("point"), F.collect_list("ticker").alias("tickers"))
+        .agg(
+            F.min("ticker").alias("point"),
+            F.collect_list("ticker").alias("tickers"),
+            F.min("n_days").alias("n_days"),
+        )
     )
-    links = _descend(points.drop("tickers"), n_peers, recall).where(F.col("position") <= n_peers)
+
+    def pack(profile, n_days):
+        yield {"packed": _packed(profile, n_days or 1)}
+
+    points = materialise(solve_each(grouped, pack, ["profile", "n_days"], "packed binary"))
+    packed = points.selectExpr("point", "packed AS profile")
+    links = _descend(packed, n_peers, recall).where(F.col("position") <= n_peers)
     shortlists = (
         links.drop("position")
         .union(points.selectExpr("point", "point AS peer", "0D AS distance"))
@@ -60,6 +73,24 @@ def nearest_peers(profiles: DataFrame, n_peers: int, recall: float = DEFAULT_REC
     )
 
 
+def _packed(profile: np.ndarray, n_days: int) -> bytes:
+    """A profile in few bytes, as every pass sends it to dozens of groups.
+
+    It is held as counts out of `n_days` if those give it back exactly, and otherwise as it is.
+    """
+    counts = np.rint(profile * n_days).clip(0, 2**16 - 1)
+    size = 1 if counts.max(initial=0) < 2**8 else 2
+    if not np.array_equal(counts / n_days, profile):
+        counts, n_days, size = profile, 1, 8
+    return bytes([size]) + n_days.to_bytes(4) + counts.astype(_ENTRY_TYPES[size]).tobytes()
+
+
+def _unpacked(profiles: Sequence[bytes]) -> np.ndarray:
+    """Packed profiles as the rows of a matrix."""
+    counts = np.array([np.frombuffer(one, _ENTRY_TYPES[one[0]], -1, 5) for one in profiles], float)
+    return counts / np.array([[int.from_bytes(one[1:5])] for one in profiles])
+
+
 def _descend(points: DataFrame, n_peers: int, recall: float) -> DataFrame:
     """Links from each point to its nearest known others, with their `position`."""
     n_points = points.count()
@@ -69,8 +100,7 @@ def _descend(points: DataFrame, n_peers: int, recall: float) -> DataFrame:
     width, n_found, store = NEIGHBOURS_PER_PEER * n_peers, 0, RollingCopy()
     for pass_no in itertools.count():
         groups = _groups(points, links, width, math.ceil(n_points / (2 * width)), pass_no)
-        known = links.drop("position").union(_compare(groups, width)).distinct()
-        links = store(_nearest(known, width))
+        links = store(_nearest(links.drop("position").union(_compare(groups, width)), width))
         n_before, n_found = n_found, true_links.join(links, ["point", "peer"]).count()
         if n_found >= n_wanted:
             return links
@@ -104,6 +134,7 @@ def _groups(
 
 def _compare(groups: DataFrame, width: int) -> DataFrame:
     def within(names, profiles, radii):
+        profiles = _unpacked(profiles)
         return _close_links(names, profiles, radii, names, profiles, width)
 
     packed = groups.toDF("names", "profiles", "radii")
@@ -113,10 +144,11 @@ def _compare(groups: DataFrame, width: int) -> DataFrame:
 def _sample_links(points: DataFrame, n_points: int, n_peers: int) -> DataFrame:
     """The true links of a fixed number of points, from comparing them with all."""
     sample = points.orderBy(F.xxhash64("point")).take(SAMPLE_SIZE)
-    asking, asked = [row.point for row in sample], np.array([row.profile for row in sample])
+    asking, asked = [row.point for row in sample], _unpacked([row.profile for row in sample])
 
     def against(names, profiles):
-        return _close_links(asking, asked, np.full(len(asking), np.inf), names, profiles, n_peers)
+        radii = np.full(len(asking), np.inf)
+        return _close_links(asking, asked, radii, names, _unpacked(profiles), n_peers)
 
     tiles = (
         points.groupBy(F.pmod(F.xxhash64("point"), F.lit(n_points // TILE_SIZE + 1)))
@@ -128,7 +160,9 @@ def _sample_links(points: DataFrame, n_points: int, n_peers: int) -> DataFrame:
 
 
 def _nearest(links: DataFrame, count: int) -> DataFrame:
-    return top_rows(links, ["point"], ["distance", "peer"], count, "position")
+    """Each point's `count` nearest links, each once. Spark trims them before their only shuffle."""
+    position = F.dense_rank().over(Window.partitionBy("point").orderBy("distance", "peer"))
+    return links.withColumn("position", position).where(F.col("position") <= count).distinct()
 
 
 def _close_links(
