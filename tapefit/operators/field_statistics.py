@@ -21,11 +21,16 @@ MIN_CORRELATION_DAYS = 10
 
 
 def value_quantiles(rows: DataFrame) -> DataFrame:
-    """Estimated percentiles of each field's values, from sketches that merge across tasks."""
+    """Estimated percentiles of each field's values, from sketches that merge across tasks.
+
+    Copies of a line are dropped only after the shuffle. They are rare, so looking for them before
+    it would hold a whole scan in memory and save nothing.
+    """
     shares = [percent / 100 for percent in PERCENTS]
     each_percent = F.inline(F.arrays_zip(F.lit(PERCENTS), "estimates")).alias("pct", "estimate")
     return (
         rows.select("row_id", "field_name", *MEASURES)
+        .repartition("row_id")
         .distinct()
         .unpivot("field_name", MEASURES, "value_column", "value")
         .dropna(subset="value")

@@ -115,3 +115,8 @@ def test_matrix_files_are_listed_and_read_by_tasks(spark, tmp_path, run_plans):
     outcomes = found.selectExpr("ticker", "coalesce(obstacle, string(x)) AS outcome")
     assert_same_rows(outcomes, [("A", "[[2.0]]"), ("B", "[[2.0]]"), ("C", "no_input_file")])
     assert found.inputFiles() == [] and "Broadcast" not in run_plans[-1]
+
+
+def test_quantiles_hold_no_scan_of_lines_in_memory(spark, awkward_data, run_plans):
+    assert JOBS["approx_field_quantiles"](spark, awkward_data).toArrow().num_rows
+    assert not groups_a_scan(run_plans[-1], "row_id")
