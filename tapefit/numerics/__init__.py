@@ -1,4 +1,4 @@
-"""NumPy solvers for a single model's small matrix, called inside Spark tasks.
+"""NumPy solvers for the small matrices of single models, called inside Spark tasks.
 
 Throughout, `x` has one row per input and one column per day, and `y` one value per day.
 """
